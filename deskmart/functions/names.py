@@ -1,0 +1,14 @@
+"""Safe references to columns whose names come from the data."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def quoted(name: str) -> str:
+    """``name`` as one SQL identifier, even if it holds dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def column(name: str) -> Column:
+    """The top-level column called exactly ``name``."""
+    return F.col(quoted(name))
