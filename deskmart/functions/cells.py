@@ -16,8 +16,8 @@ MISSING_TOKENS = (
 _NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _EXACT_IN_A_DOUBLE = 2.0**53
 
-# Double-quoted strings without raw control characters, and no single quote between them.
-_STRICT_JSON_STRINGS = r"""\A(?>[^"']*)(?:"(?>[^"\\\x00-\x1f]*)(?:\\.(?>[^"\\\x00-\x1f]*))*+"(?>[^"']*))*+\z"""
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = "<end of document>"
 
 
 def is_missing(name: str) -> Column:
@@ -50,11 +50,14 @@ def parse_whole_number(text: Column) -> Column:
 def json_number(document: Column, member: str) -> Column:
     """The first top-level ``member`` of a valid JSON object, if it is a number or a string holding one.
 
-    Spark's JSON reader is lenient in three ways, which are undone here. It ignores text after the closing
-    brace, so the document is wrapped in an array. It passes over a null member to a later one of the same
-    name, so nulls are read as booleans. And it accepts single quotes and raw control characters.
+    Spark's JSON functions stop at the closing brace and ignore whatever follows. The document is therefore read
+    as the first of two array elements, and counts only if the second is the mark that was put behind it.
     """
-    wrapped = F.concat(F.lit("["), F.replace(document, F.lit("null"), F.lit("true")), F.lit("]"))
-    text = F.get_json_object(wrapped, f"$[0]['{member.replace('null', 'true')}']")
-    # The one-element array binds the extracted text to a name, so that the document is parsed only once.
-    return F.when(document.rlike(_STRICT_JSON_STRINGS), F.transform(F.array(text), parse_number)[0])
+    marked = F.concat(F.lit("["), document, F.lit(f',{{"{_END_MARK}":""}}]'))
+    parsed = F.from_json(marked, "array<map<string, string>>", _STRICT_JSON)
+
+    def number(pair: Column) -> Column:
+        return F.when(F.get(pair, 1)[_END_MARK].isNotNull(), parse_number(F.get(pair, 0)[member]))
+
+    # The one-element array binds the parsed document to a name, so that it is parsed only once.
+    return F.transform(F.array(parsed), number)[0]

@@ -40,7 +40,7 @@ def skew_join(facts: DataFrame, lookup: DataFrame, keys: str | Sequence[str], ho
 
     is_hot = F.expr(f"_key_hash IN ({', '.join(map(str, frequent))})")
     # Equal keys hash alike only if they have the same type.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType.simpleString()) for key in keys))
     salts = shuffle_partitions(facts)
     # Content spreads distinct rows, and the input partition spreads exact copies. Unlike a random number,
     # both come out the same when a lost task is run again.

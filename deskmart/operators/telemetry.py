@@ -55,7 +55,8 @@ def heavy_customers(events: DataFrame, min_share: float = 0.005, tolerance: floa
     threshold = min_share - tolerance / 2
     sketches = (
         events.where(F.col("id_cliente").isNotNull())
-        .groupBy(F.spark_partition_id() % shuffle_partitions(events))
+        .withColumn("merger", F.spark_partition_id() % shuffle_partitions(events))
+        .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(id_cliente, {tracked})").alias("sketch"), F.count("*").alias("n"))
     )
     leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {math.ceil(2 / threshold)})")

@@ -10,7 +10,7 @@ from deskmart.operators.chunking import DEFAULT_CHUNKING, Chunking, chunk_manual
 from deskmart.search.encoders import Encoder
 from deskmart.search.manual_index import ManualIndex
 from deskmart.sources import files
-from deskmart.sources.manuals import read_manual_folder
+from deskmart.sources.manuals import list_manuals, read_manuals
 from deskmart.sources.published import PublishedTable
 
 logger = logging.getLogger(__name__)
@@ -41,10 +41,17 @@ def store_chunks(
 
     ``manuals`` is a folder tree, or a table of files with ``file_path``, ``modified_at`` and ``file_bytes``.
     """
-    source = _open(spark, manuals)
-    if source is not None:
-        _store_chunks(source, root, chunking)
-    return source is not None
+    listed = _open(spark, manuals)
+    if listed is None:
+        return False
+    provenance = _provenance(listed, chunking)
+    source = read_manuals(listed) if isinstance(manuals, str) else listed
+    report = unreadable_report(spark, root)
+    unreadable = report.read(report.replace(source.where(F.col("file_bytes").isNull()).select("file_path")))
+    if not unreadable.isEmpty():
+        logger.warning("Some manuals could not be read; they are listed at %s", report.root)
+    chunk_store(spark, root).replace(chunk_manuals(source, chunking), **provenance)
+    return True
 
 
 def refresh_index(
@@ -55,14 +62,14 @@ def refresh_index(
     The old index stays in force if there are no chunks or the run stops. If an earlier run got as far as the
     chunk store and the manuals have not changed since, this one starts at the embedding.
     """
-    source = _open(spark, manuals)
-    if source is None:
+    listed = _open(spark, manuals)
+    if listed is None:
         return IndexCounts(0, 0)
     store, index = chunk_store(spark, root), ManualIndex(spark, root)
     chunked, indexed = store.current(), index.table.current()
     unfinished = chunked and (indexed is None or indexed.notes.get("chunks_version") != chunked.number)
-    if not (unfinished and chunked.notes == _provenance(source, chunking)):
-        _store_chunks(source, root, chunking)
+    if not (unfinished and chunked.notes == _provenance(listed, chunking)):
+        store_chunks(spark, manuals, root, chunking)
         chunked = store.current()
 
     chunks = store.read(chunked)
@@ -79,17 +86,11 @@ def _open(spark: SparkSession, manuals: str | DataFrame) -> DataFrame | None:
     if isinstance(manuals, DataFrame):
         return manuals.where(is_manual_path())
     if files.exists(spark, manuals):
-        return read_manual_folder(spark, manuals)
+        return list_manuals(spark, manuals)
     logger.warning("There is no folder of manuals at %s", manuals)
     return None
 
 
-def _store_chunks(source: DataFrame, root: str, chunking: Chunking) -> None:
-    spark = source.sparkSession
-    unreadable_report(spark, root).replace(source.where(F.col("file_bytes").isNull()).select("file_path"))
-    chunk_store(spark, root).replace(chunk_manuals(source, chunking), **_provenance(source, chunking))
-
-
 def _provenance(source: DataFrame, chunking: Chunking) -> dict[str, object]:
     """What a chunk store was made from: the settings, and a digest of the files' paths and times."""
     listing = source.agg(F.bit_xor(F.xxhash64("file_path", "modified_at"))).first()[0]

@@ -124,7 +124,7 @@ def load_events(warehouse: Warehouse, path: str) -> LoadCounts:
 
 def load_legacy_events(warehouse: Warehouse, path: str) -> None:
     """Replace the event table from a JSON export whose fields are not known beforehand, unless it is empty."""
-    if files.exists(warehouse.spark, path):
+    if files.first_bytes(warehouse.spark, path, 1):
         records = exports.read_unknown_json(warehouse.spark, path)
         if not records.isEmpty():
             warehouse.replace(EVENTS, map_events(records))

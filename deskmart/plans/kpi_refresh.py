@@ -1,11 +1,11 @@
 """Keeps stored KPIs current as updates are merged into the visit table.
 
 A stored KPI notes how many merges it reflects, and a refresh takes in the journal entries after that. So
-refreshing twice changes nothing, and a refresh that was missed is made up by the next one. After a full reload
-of the visits or customers, store the KPIs anew.
+refreshing twice changes nothing, and a refresh that was missed is made up by the next one. A KPI that has
+never been stored, or whose tables have been reloaded since, is computed in full.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,61 +17,61 @@ from deskmart.operators.recurrence import WINDOW_DAYS, recurring_customers
 from deskmart.plans.visit_updates import changed_rows, finish_pending_merge
 from deskmart.sources import scratch
 from deskmart.sources.published import PublishedTable
-from deskmart.sources.warehouse import CUSTOMERS, VISITS, Warehouse
+from deskmart.sources.warehouse import CUSTOMERS, VISITS, Table, Warehouse
 
 # A total this much smaller than the amounts that cancelled in it has lost too many digits to be kept.
 _MAX_CANCELLATION = 1e6
 
 
-def store_recurrence(warehouse: Warehouse, kpi: PublishedTable) -> None:
-    """Compute and store the recurrence KPI over the whole visit table."""
-    merges = finish_pending_merge(warehouse)
-    kpi.replace(recurring_customers(warehouse.read(VISITS)), merges=merges)
-
-
 def refresh_recurrence(warehouse: Warehouse, kpi: PublishedTable) -> None:
     """Recompute only the days that the new merges can reach: up to 30 after each old and new processing day."""
-    merges = _new_merges(warehouse, kpi)
-    if not merges:
-        return
-    changed = changed_rows(warehouse, merges).select(utc_day("fecha_proceso")).distinct().collect()
-    reached = _widen([day for (day,) in changed], after=WINDOW_DAYS)
-    needed = _widen(reached, before=WINDOW_DAYS)
-    # The table is partitioned by visit day, but this range still lets Parquet statistics skip most files.
-    in_span = F.col("fecha_proceso").between(start_of(min(needed)), start_of(max(needed)))
-    visits = warehouse.read(VISITS).where(in_span).withColumn("day", utc_day("fecha_proceso")).where(on_days("day", needed))
-    is_reached = on_days("fecha_proceso", reached)
-    recomputed = recurring_customers(visits).where(is_reached)
-    kpi.replace(kpi.read().where(~is_reached).unionByName(recomputed), merges=merges[-1])
-
-
-def store_segment_value(warehouse: Warehouse, kpi: PublishedTable) -> None:
-    """Compute and store the segment KPI over the whole tables, with the sums that a refresh adds to."""
-    merges = finish_pending_merge(warehouse)
-    totals = billing.segment_totals(warehouse.read(VISITS), warehouse.read(CUSTOMERS))
-    kpi.replace(billing.with_segment_value(totals), merges=merges)
+
+    def update(changes: DataFrame) -> DataFrame:
+        changed = changes.select(utc_day("fecha_proceso")).dropna().distinct().collect()
+        reached = _widen([day for (day,) in changed], after=WINDOW_DAYS)
+        needed = _widen(reached, before=WINDOW_DAYS)
+        # The table is partitioned by visit day, but this range still lets Parquet statistics skip most files.
+        in_span = F.col("fecha_proceso").between(start_of(min(needed)), start_of(max(needed)))
+        nearby = warehouse.read(VISITS).where(in_span).withColumn("day", utc_day("fecha_proceso"))
+        recomputed = recurring_customers(nearby.where(on_days("day", needed)))
+        is_reached = on_days("fecha_proceso", reached)
+        return kpi.read().where(~is_reached).unionByName(recomputed.where(is_reached))
+
+    _refresh(warehouse, kpi, [VISITS], lambda: recurring_customers(warehouse.read(VISITS)), update)
 
 
 def refresh_segment_value(warehouse: Warehouse, kpi: PublishedTable) -> None:
     """Subtract the visits that the new merges removed and add those they brought, without reading the others."""
-    merges = _new_merges(warehouse, kpi)
-    if not merges:
-        return
-    changes = billing.segment_totals(changed_rows(warehouse, merges), warehouse.read(CUSTOMERS), by=["sign"])
-    signed = changes.select(*billing.GROUP, *((F.col("sign") * F.col(name)).alias(name) for name in billing.TOTALS))
-    both = kpi.read().select(signed.columns).union(signed)
-    totals = scratch.checkpoint(billing.add_totals(both, F.sum(F.abs("amount")).alias("gross")))
-    if totals.where(f"n_amounts > 0 AND gross > {_MAX_CANCELLATION} * abs(amount)").isEmpty():
-        kpi.replace(billing.with_segment_value(totals.drop("gross")), merges=merges[-1])
-    else:
-        store_segment_value(warehouse, kpi)
-
-
-def _new_merges(warehouse: Warehouse, kpi: PublishedTable) -> range:
-    stored, merges = kpi.current(), finish_pending_merge(warehouse)
-    if stored is None or stored.notes["merges"] > merges:
-        raise ValueError(f"The KPI at {kpi.root} has not been stored since the visits were last loaded")
-    return range(stored.notes["merges"] + 1, merges + 1)
+
+    def compute() -> DataFrame:
+        return billing.with_segment_value(billing.segment_totals(warehouse.read(VISITS), warehouse.read(CUSTOMERS)))
+
+    def update(changes: DataFrame) -> DataFrame:
+        moved = billing.segment_totals(changes, warehouse.read(CUSTOMERS), by=["sign"])
+        signed = moved.selectExpr(*billing.GROUP, *(f"sign * {name} AS {name}" for name in billing.TOTALS))
+        both = kpi.read().select(signed.columns).union(signed)
+        totals = scratch.checkpoint(billing.add_totals(both, F.sum(F.abs("amount")).alias("gross")))
+        imprecise = totals.where(f"n_amounts > 0 AND NOT gross / {_MAX_CANCELLATION} - abs(amount) <= 0")
+        return billing.with_segment_value(totals.drop("gross")) if imprecise.isEmpty() else compute()
+
+    _refresh(warehouse, kpi, [VISITS, CUSTOMERS], compute, update)
+
+
+def _refresh(
+    warehouse: Warehouse,
+    kpi: PublishedTable,
+    tables: Collection[Table],
+    compute: Callable[[], DataFrame],
+    update: Callable[[DataFrame], DataFrame],
+) -> None:
+    merges = finish_pending_merge(warehouse)
+    loads = [warehouse.load_id(table) for table in tables]
+    stored = kpi.current()
+    if stored is None or stored.notes["loads"] != loads:
+        kpi.replace(compute(), loads=loads, merges=merges)
+    elif stored.notes["merges"] < merges:
+        changes = changed_rows(warehouse, range(stored.notes["merges"] + 1, merges + 1))
+        kpi.replace(update(changes), loads=loads, merges=merges)
 
 
 def _widen(days: Collection[date], before: int = 0, after: int = 0) -> set[date]:

@@ -1,27 +1,24 @@
-"""The knowledge base as a folder tree of Markdown files."""
+"""The knowledge base as a folder tree of Markdown files.
+
+Spark passes over empty files, and over names that start with ``_`` or ``.``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmart import schemas
-from deskmart.sources import files
+from deskmart.sources import files, scratch
 
 
-def read_manual_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``*.md`` file at any depth, as ``(file_path, modified_at, file_bytes)``.
+def list_manuals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``*.md`` file at any depth as ``(file_path, modified_at, file_bytes)``, with relative paths.
 
-    Paths are relative to ``folder``. A file that is listed but cannot be read has null bytes, so that it can
-    be reported; an absent folder has no rows. Spark passes over empty files, and over names that start with
-    ``_`` or ``.``.
+    A file is opened only if its bytes are asked for, and its row is then skipped if it cannot be read.
     """
-    if not files.exists(spark, folder):
-        return spark.createDataFrame([], schemas.MANUAL_FILES)
     root = files.qualified(spark, folder).rstrip("/") + "/"
-    tree = (
+    return (
         spark.read.format("binaryFile")
-        .options(
-            recursiveFileLookup=True, pathGlobFilter="*.md", ignoreCorruptFiles=True, ignoreMissingFiles=True
-        )
+        .options(recursiveFileLookup=True, pathGlobFilter="*.md")
+        .options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
         .load(folder)
         .select(
             F.substr("path", F.lit(len(root) + 1)).alias("file_path"),
@@ -29,7 +26,10 @@ def read_manual_folder(spark: SparkSession, folder: str) -> DataFrame:
             F.col("content").alias("file_bytes"),
         )
     )
-    # A file is opened only when its content is asked for, so the listing alone includes unreadable files.
-    readable = tree.where(F.length("file_bytes") >= 0)
-    unreadable = tree.drop("file_bytes").join(readable.select("file_path"), "file_path", "left_anti")
+
+
+def read_manuals(listed: DataFrame) -> DataFrame:
+    """Open each file of ``list_manuals`` once. One that cannot be read stays, with null bytes."""
+    readable = scratch.stage(listed)
+    unreadable = listed.drop("file_bytes").join(readable, "file_path", "left_anti")
     return readable.unionByName(unreadable, allowMissingColumns=True)

@@ -16,6 +16,7 @@ from deskmart.sources import files, scratch
 
 # The partition column. Spark prunes partitions only on a filter that names it.
 DAY = "dia"
+_LOAD_ID_FILE = "_load_id"
 
 
 @dataclass(frozen=True)
@@ -120,6 +121,12 @@ class Warehouse:
         """Make ``rows`` the table's whole content."""
         self.create(table)
         lay_out(table, rows).write.insertInto(self.identifier(table.name), overwrite=True)
+        files.write_text(self.spark, self.folder(f"{table.name}/{_LOAD_ID_FILE}"), uuid.uuid4().hex)
+
+    def load_id(self, table: Table) -> str | None:
+        """A token that changes with every ``replace``, by which derived results notice a reload."""
+        path = self.folder(f"{table.name}/{_LOAD_ID_FILE}")
+        return files.read_text(self.spark, path) if files.exists(self.spark, path) else None
 
     def read(self, table: Table) -> DataFrame:
         """The stored rows, with the ``DAY`` column if the table is partitioned."""
