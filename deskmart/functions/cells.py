@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deskmart.functions.names import quoted
+from deskmart.functions.columns import quoted
 
 # The spellings of "no value" that spreadsheets and pandas write into CSV files.
 MISSING_TOKENS = (

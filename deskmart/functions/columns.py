@@ -1,4 +1,4 @@
-"""Safe references to columns whose names come from the data."""
+"""Helpers for naming and defining columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +12,11 @@ def quoted(name: str) -> str:
 def column(name: str) -> Column:
     """The top-level column called exactly ``name``."""
     return F.col(quoted(name))
+
+
+def computed_once(value: Column) -> Column:
+    """``value`` for a new column that later filters and expressions read rather than compute again.
+
+    The optimizer copies a column's definition into every filter on it, but it cannot see through a generator.
+    """
+    return F.explode(F.array(value))

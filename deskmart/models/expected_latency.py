@@ -8,6 +8,7 @@ never seen falls back on its nearest known ancestor. Fitting is a single rollup.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskmart.functions.columns import computed_once
 from deskmart.operators.skew import skew_join
 from deskmart.sources.published import PublishedTable
 
@@ -23,6 +24,8 @@ def _path() -> list[Column]:
 
 def measured(events: DataFrame) -> DataFrame:
     """The events that have a time and a positive latency."""
+    for name in ("fecha_evento", "latencia_ms"):
+        events = events.withColumn(name, computed_once(F.col(name)))
     return events.where("fecha_evento IS NOT NULL AND latencia_ms > 0")
 
 

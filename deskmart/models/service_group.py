@@ -1,7 +1,6 @@
 """Suggests a visit's service group from its detail text, by multinomial naive Bayes.
 
-The model is a table with one row per token, so the vocabulary needs no size limit. Log-likelihoods are stored
-as whole millionths: their sums are exact, so equal texts get equal predictions in any order of addition.
+The model is a table with one row per token, so the vocabulary needs no size limit.
 """
 
 import math
@@ -10,13 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.functions.text import tokenize
-from deskmart.operators.vocabulary import join_on_token
+from deskmart.operators.token_lookup import look_up_tokens
 from deskmart.sources import scratch
 from deskmart.sources.published import PublishedTable
 
 MAX_GROUPS = 1000
 _SMOOTHING = 1.0
-_UNITS = 1_000_000
 
 
 def service_group() -> Column:
@@ -52,7 +50,7 @@ def fit(visits: DataFrame, model: PublishedTable) -> None:
 
     def log_likelihood(name: Column, unseen_chance: Column) -> Column:
         count = F.coalesce(F.try_element_at("by_group", name), F.lit(0))
-        return F.round(_UNITS * F.ln(unseen_chance * (1 + count / _SMOOTHING))).cast("long")
+        return F.ln(unseen_chance * (1 + count / _SMOOTHING))
 
     weights = F.zip_with(F.lit(names).cast("array<string>"), unseen.cast("array<double>"), log_likelihood)
     vocabulary = (
@@ -61,21 +59,23 @@ def fit(visits: DataFrame, model: PublishedTable) -> None:
         .agg(F.map_from_entries(F.collect_list(F.struct("group", "count"))).alias("by_group"), F.sum("count").alias("visits"))
         .select("token", "visits", weights.alias("weights"))
     )
-    model.replace(vocabulary, groups=names, priors=[round(_UNITS * math.log(group["visits"])) for group in groups])
+    model.replace(vocabulary, groups=names, priors=[math.log(group["visits"]) for group in groups])
 
 
 def predict(visits: DataFrame, model: PublishedTable) -> DataFrame:
     """Add ``predicted_group``, which is null only if the model was fitted on nothing."""
     version = model.current()
-    vocabulary = model.read(version)
-    if not version.notes["groups"]:
+    vocabulary, groups = model.read(version), version.notes["groups"]
+    if not groups:
         return visits.withColumn("predicted_group", F.lit(None).cast("string"))
-    rows = scratch.stage(visits.withColumn("_row", F.monotonically_increasing_id()))
-    evidence = join_on_token(rows.select("_row", F.explode_outer(_words()).alias("token")), vocabulary, "visits")
-    scores = ", ".join(f"{prior} + coalesce(sum(weights[{at}]), 0)" for at, prior in enumerate(version.notes["priors"]))
-    best = F.element_at(F.lit(version.notes["groups"]), F.expr("int(array_position(scores, array_max(scores)))"))
-    scored = evidence.groupBy("_row").agg(F.expr(f"array({scores})").alias("scores"))
-    return rows.join(scored.select("_row", best.alias("predicted_group")), "_row").drop("_row")
+    evidence = look_up_tokens(visits, _words(), vocabulary, "weights", "visits", value_bytes=8 * len(groups))
+    scores = F.aggregate(
+        F.array_compact("weights"),
+        F.lit(version.notes["priors"]).cast("array<double>"),
+        lambda totals, weights: F.zip_with(totals, weights, lambda total, weight: total + weight),
+    )
+    best = F.array_max(F.arrays_zip(scores.alias("score"), F.lit(groups).alias("group")))
+    return evidence.withColumn("predicted_group", best["group"]).drop("weights")
 
 
 def accuracy(predictions: DataFrame) -> dict[str, float | None]:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskmart.functions.columns import computed_once
 from deskmart.functions.text import fold_case_and_spacing
 from deskmart.functions.times import parse_time, utc_day
 
@@ -57,7 +58,7 @@ def daily_unanswered(log: DataFrame) -> DataFrame:
 
 def sliding_unanswered(log: DataFrame, length: str = "24 hours", every: str = "6 hours") -> DataFrame:
     """The share of records without citations in sliding windows, from a table or a stream."""
-    windows = log.withColumn("logged_at", _logged_at()).groupBy(F.window("logged_at", length, every))
+    windows = log.withColumn("logged_at", computed_once(_logged_at())).groupBy(F.window("logged_at", length, every))
     return windows.agg(*_unanswered_share()).select(F.col("window.start").alias("window_start"), "*").drop("window")
 
 

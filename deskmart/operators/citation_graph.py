@@ -9,8 +9,9 @@ from deskmart.operators.skew import skew_join
 from deskmart.sources import scratch
 
 # Scores are broadcast while all file names and scores together take no more than this.
-_MAX_BROADCAST_BYTES = 32 << 20
+MAX_BROADCAST_BYTES = 32 << 20
 _BYTES_PER_SCORE = 32
+_ITERATIONS_PER_CHECKPOINT = 4
 
 
 def _file_sets(log: DataFrame) -> DataFrame:
@@ -55,28 +56,31 @@ def rank_files(log: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     Scores flow into the records and back out, so the pairs of files within a record are never built.
     """
     cited = F.sort_array(cited_files(F.col("citas")))
-    lists = scratch.stage(log.groupBy(cited.alias("files")).agg(F.count("*").alias("records")))
-    citations = lists.withColumn("archivo", F.explode("files"))
-    counts = scratch.checkpoint(citations.groupBy("archivo").agg(F.sum("records").alias("n_citations")))
+    distinct = log.groupBy(cited.alias("files")).agg(F.count("*").alias("records"))
+    lists = scratch.stage(distinct.withColumn("list", F.monotonically_increasing_id()))
+    counts = lists.withColumn("archivo", F.explode("files")).groupBy("archivo").agg(F.sum("records").alias("n_citations"))
     n_files, n_bytes = counts.agg(F.count("*"), F.sum(F.octet_length("archivo") + _BYTES_PER_SCORE)).first()
     if n_files == 0:
         return counts.withColumn("score", F.lit(0.0))
 
     scores = counts.withColumn("score", F.lit(1 / n_files))
-    for _ in range(iterations):
-        shares = scores.selectExpr("archivo", "score / n_citations AS share")
-        if n_bytes <= _MAX_BROADCAST_BYTES:
-            inflow = citations.join(F.broadcast(shares), "archivo")
-        else:
-            inflow = skew_join(citations, shares, "archivo")
-        scores = scratch.checkpoint(
-            inflow.groupBy("files", "records")
-            .agg(F.avg("share").alias("share"))
-            .withColumn("archivo", F.explode("files"))
-            .groupBy("archivo")
-            .agg(
-                F.sum("records").alias("n_citations"),
-                ((1 - damping) / n_files + damping * F.expr("sum(records * share)")).alias("score"),
+    # Kept together and in order, a list's citations need no shuffle and no sort to pool their shares.
+    in_lists = lists.repartition("list").sortWithinPartitions("list").select("list", "records", F.explode("files").alias("archivo"))
+    with scratch.cached(in_lists) as citations:
+        for remaining in reversed(range(iterations)):
+            shares = scores.selectExpr("archivo", "score / n_citations AS share")
+            if n_bytes <= MAX_BROADCAST_BYTES:
+                inflow = citations.join(F.broadcast(shares), "archivo")
+            else:
+                inflow = skew_join(citations, shares, "archivo")
+            scores = (
+                inflow.selectExpr("archivo", "records", "avg(share) OVER (PARTITION BY list) AS share")
+                .groupBy("archivo")
+                .agg(
+                    F.expr("sum(records) AS n_citations"),
+                    F.expr(f"{(1 - damping) / n_files}D + {damping}D * sum(records * share) AS score"),
+                )
             )
-        )
+            if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
+                scores = scratch.checkpoint(scores)
     return scores

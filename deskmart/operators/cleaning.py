@@ -25,7 +25,7 @@ from pyspark.sql.types import (
 
 from deskmart import schemas
 from deskmart.functions.cells import is_missing, parse_number, parse_whole_number
-from deskmart.functions.names import column
+from deskmart.functions.columns import column, computed_once
 from deskmart.functions.times import parse_time, utc_midnight
 
 PARSERS = {TimestampType(): parse_time, DoubleType(): parse_number, LongType(): parse_whole_number}
@@ -104,6 +104,8 @@ def clean_table(
 ) -> DataFrame:
     """The complete rows with readable times, typed as ``schema`` declares and upper-cased."""
     typed = conform(drop_incomplete(raw), schema, carry)
+    for name in _declared(typed, schema, TimestampType()):
+        typed = typed.withColumn(name, computed_once(column(name)))
     return upper_strings(typed.where(~has_unreadable_time(typed, schema)), exclude=keep_case)
 
 

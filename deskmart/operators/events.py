@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from deskmart import schemas
-from deskmart.functions.names import column, quoted
+from deskmart.functions.columns import column, quoted
 from deskmart.operators.cleaning import convert
 
 # For each event column, the source fields that can supply it, best first.

@@ -15,13 +15,15 @@ _ROW_BITS = 33
 _COPIES_PER_BLOCK = 10_000
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> DataFrame:
+def with_position(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0, tasks: int | None = None) -> DataFrame:
     """Number all rows from ``start`` in the given order, as ``row_number`` over the whole table would.
 
     Each partition of a range sort numbers its own rows, and adds the sizes of the partitions before it.
-    The sort is checkpointed, because its range boundaries differ from one run to the next.
+    The sort is checkpointed, because its range boundaries differ from one run to the next. Spark sizes the
+    partitions by their bytes, unless ``tasks`` fixes their number for the sake of costly work that follows.
     """
-    ranged = scratch.checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order) if tasks else rows.orderBy(*order)
+    ranged = scratch.checkpoint(ordered.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     partitions = ranged.rdd.getNumPartitions()
     sizes = dict(ranged.groupBy(partition).count().collect()) if partitions > 1 else {}
@@ -42,7 +44,8 @@ def seeded_shuffle(rows: DataFrame, seed: int, name: str = "shuffle_position") -
     Exact copies are told apart by a copy number, so they are scattered like any other rows.
     """
     numbered = _number_copies(rows).withColumn("_draw", F.xxhash64(F.lit(seed), "_copy", *rows.columns))
-    return with_position(numbered, ["_draw", "_copy", *rows.columns], name).drop("_draw", "_copy")
+    shuffled = with_position(numbered, ["_draw", "_copy", *rows.columns], name, tasks=shuffle_partitions(rows))
+    return shuffled.drop("_draw", "_copy")
 
 
 def _number_copies(rows: DataFrame) -> DataFrame:

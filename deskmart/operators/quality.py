@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskmart.functions.cells import is_missing
-from deskmart.functions.names import column
+from deskmart.functions.columns import column
 from deskmart.operators.cleaning import PARSERS
 from deskmart.operators.events import flatten
 

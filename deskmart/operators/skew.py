@@ -1,13 +1,18 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Keeping tasks evenly loaded when one key holds a large share of the rows."""
 
+import json
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Keys above this share of the rows are salted, so there are at most 500 of them. Lesser imbalance is left
-# to adaptive execution, which splits oversized join partitions by itself.
+# Keys with this share of the rows are salted, so there are only some hundreds of them. Lesser imbalance is
+# left to adaptive execution, which splits oversized join partitions by itself.
 HOT_KEY_SHARE = 0.002
+# Pieces of a hot key are hashed to tasks like any key, so they must be small for collisions not to matter.
+_PIECES_PER_TASK = 32
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -17,15 +22,48 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size statistics put ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a few small files over all cores ahead of costly work on each row. Larger inputs are left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_small = _estimated_bytes(scan) < cores * _settings(scan).filesMaxPartitionBytes()
+    return scan.repartition(cores) if is_small and 2 * len(scan.inputFiles()) <= cores else scan
+
+
+def frequent_values(rows: DataFrame, value: Column | str, min_share: float, tolerance: float) -> DataFrame:
+    """``(value, count, total)`` for each value with ``min_share`` of the non-null ones, approximately.
+
+    No value more than ``tolerance`` below that share is listed, and counts err by less than half of it.
+    Sketches of fixed size replace a shuffle of all values. They are merged in two steps, so that no task
+    receives one from every input partition.
+    """
+    # A sketch that tracks m items errs by less than 4 / m of the rows.
+    tracked = math.ceil(4 / (tolerance / 2))
+    threshold = min_share - tolerance / 2
+    sketches = (
+        rows.select(value)
+        .toDF("value")
+        .where("value IS NOT NULL")
+        .withColumn("merger", F.spark_partition_id() % shuffle_partitions(rows))
+        .groupBy("merger")
+        .agg(F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"), F.count("*").alias("total"))
+    )
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {math.ceil(2 / threshold)})"
+    return (
+        sketches.groupBy(F.lit(True))
+        .agg(F.expr(leaders).alias("leaders"), F.sum("total").alias("total"))
+        .select(F.inline("leaders").alias("value", "count"), "total")
+        .where(F.col("count") >= threshold * F.col("total"))
+    )
 
 
 def skew_join(facts: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """``facts.join(lookup, keys, how)`` for facts that may be dominated by a few keys.
 
     A small lookup is broadcast, which makes skew harmless. Otherwise a pass over the keys finds the frequent
-    ones; their facts are spread over all tasks and their lookup rows are copied to each.
+    ones. Each is cut into pieces in proportion to its share, and its lookup rows are copied to every piece.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of the lookup rows")
@@ -33,20 +71,23 @@ def skew_join(facts: DataFrame, lookup: DataFrame, keys: str | Sequence[str], ho
     if fits_broadcast(lookup):
         return facts.join(lookup, keys, how)
 
-    key_hashes = facts.select(F.xxhash64(*keys).alias("key_hash"))
-    frequent = key_hashes.freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]
-    if not frequent:
-        return facts.join(lookup, keys, how)
-
-    is_hot = F.expr(f"_key_hash IN ({', '.join(map(str, frequent))})")
     # Equal keys hash alike only if they have the same type.
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType.simpleString()) for key in keys))
-    salts = shuffle_partitions(facts)
+    all_pieces = _PIECES_PER_TASK * shuffle_partitions(facts)
+    hot_keys = frequent_values(facts, key_hash, HOT_KEY_SHARE, HOT_KEY_SHARE / 2).collect()
+    pieces_by_key = {key: min(count, math.ceil(all_pieces * count / total)) for key, count, total in hot_keys}
+    pieces = F.coalesce(F.from_json(F.lit(json.dumps(pieces_by_key)), "map<string, int>").cast("map<bigint, int>")[key_hash], F.lit(1))
+
     # Content spreads distinct rows, and the input partition spreads exact copies. Unlike a random number,
     # both come out the same when a lost task is run again.
-    row_salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(salts))
-    salted = facts.withColumn("_key_hash", key_hash).withColumn("_salt", F.when(is_hot, row_salt).otherwise(0))
-    copied = lookup.withColumn("_key_hash", key_hash).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    )
-    return salted.drop("_key_hash").join(copied.drop("_key_hash"), [*keys, "_salt"], how).drop("_salt")
+    salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), "*"), pieces))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _settings(rows: DataFrame) -> JavaObject:
+    return rows.sparkSession._jsparkSession.sessionState().conf()

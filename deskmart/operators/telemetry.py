@@ -1,16 +1,16 @@
 """Latency and errors of the apps, from typed events and from the JSON detail of events and visits."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmart.functions.cells import json_number
+from deskmart.functions.columns import computed_once
 from deskmart.functions.times import utc_day, utc_month
 from deskmart.operators.gauge import ACCEPTABLE_MS, EXCELLENT_MS
 from deskmart.operators.ordering import exact_median
-from deskmart.operators.skew import shuffle_partitions
+from deskmart.operators.skew import frequent_values
 from deskmart.sources import scratch
 
 
@@ -27,7 +27,8 @@ def platform_latency(events: DataFrame, *by: Column | str) -> DataFrame:
 
 def hourly_platform_latency(events: DataFrame) -> DataFrame:
     """The latency KPI for each UTC hour, from a table or a stream. Events without a time are left out."""
-    hours = platform_latency(events, F.window("fecha_evento", "1 hour"))
+    timed = events.withColumn("fecha_evento", computed_once(F.col("fecha_evento")))
+    hours = platform_latency(timed, F.window("fecha_evento", "1 hour"))
     return hours.select(
         F.col("window.start").alias("hour_start"), "plataforma", "event_name", "volumen_eventos", "latencia_promedio"
     )
@@ -45,34 +46,16 @@ def latency_percentiles(events: DataFrame, accuracy: int = 2_000) -> DataFrame:
 
 
 def heavy_customers(events: DataFrame, min_share: float = 0.005, tolerance: float = 0.001) -> DataFrame:
-    """Every customer with ``min_share`` of the identified events, and none more than ``tolerance`` below.
-
-    Frequent-items sketches of fixed size replace a shuffle of all customer ids. They are merged in two steps,
-    so that no task receives one from every input partition.
-    """
-    # A sketch that tracks m items errs by less than 4 / m of the rows.
-    tracked = math.ceil(4 / (tolerance / 2))
-    threshold = min_share - tolerance / 2
-    sketches = (
-        events.where(F.col("id_cliente").isNotNull())
-        .withColumn("merger", F.spark_partition_id() % shuffle_partitions(events))
-        .groupBy("merger")
-        .agg(F.expr(f"approx_top_k_accumulate(id_cliente, {tracked})").alias("sketch"), F.count("*").alias("n"))
-    )
-    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {math.ceil(2 / threshold)})")
-    return (
-        sketches.groupBy(F.lit(True))
-        .agg(leaders.alias("leaders"), F.sum("n").alias("total_events"))
-        .select(F.inline("leaders").alias("id_cliente", "n_events"), "total_events")
-        .where(F.col("n_events") >= threshold * F.col("total_events"))
-    )
+    """Every customer with ``min_share`` of the identified events, and none more than ``tolerance`` below."""
+    return frequent_values(events, "id_cliente", min_share, tolerance).toDF("id_cliente", "n_events", "total_events")
 
 
 def daily_health(events: DataFrame) -> DataFrame:
     """Each platform's events per gauge band and day, with the day's mean and that of the week before."""
     latency = F.col("latencia_ms")
     days = (
-        events.groupBy("plataforma", utc_day("fecha_evento").alias("event_day"))
+        events.withColumn("event_day", computed_once(utc_day("fecha_evento")))
+        .groupBy("plataforma", "event_day")
         .agg(
             F.count_if(latency <= EXCELLENT_MS).alias("n_excellent"),
             F.count_if((latency > EXCELLENT_MS) & (latency <= ACCEPTABLE_MS)).alias("n_acceptable"),

@@ -1,21 +1,17 @@
 """Vocabularies as tables, and texts as lists of token ids."""
 
 import math
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskmart.functions.text import tokenize
 from deskmart.operators.ordering import with_position
-from deskmart.operators.skew import fits_broadcast, skew_join
-from deskmart.sources import scratch
+from deskmart.operators.token_lookup import look_up_tokens
 
 UNKNOWN_TOKEN, UNKNOWN_ID = "<unk>", 0
 TRAIN, VALIDATION = "train", "val"
 
-# The part of a large vocabulary that is broadcast: at most this many tokens of at most this many bytes.
-_COMMON_TOKENS, _COMMON_TOKEN_BYTES = 100_000, 64
-
 
 def with_split(shuffled: DataFrame, train_share: float, position: str = "shuffle_position") -> DataFrame:
     """Mark exactly the first floor(``train_share`` * n) positions ``train`` and the others ``val``."""
@@ -25,51 +21,32 @@ def with_split(shuffled: DataFrame, train_share: float, position: str = "shuffle
     return shuffled.withColumn("split", F.when(F.col(position) < n_train, TRAIN).otherwise(VALIDATION))
 
 
-def fit_vocabulary(texts: DataFrame, order: Sequence[str], tokens: str = "tokens") -> DataFrame:
+def fit_vocabulary(texts: DataFrame, text: str, position: str, copies: Column | None = None) -> DataFrame:
     """``(token, token_id, occurrences)``, numbered from 1 by first appearance, plus ``<unk>`` as 0.
 
-    Texts are taken in the order of the ``order`` columns. Frequency plays no part and nothing is left out.
+    Texts are taken in the order of their unique, whole ``position``, and each stands for ``copies`` equal ones.
+    Frequency plays no part in the numbering, and nothing is left out.
     """
+    # As one number rather than a pair, the first appearance can be found by hashing instead of sorting.
+    stride = 1 + (texts.agg(F.max(F.octet_length(text))).first()[0] or 0)
     seen = (
-        texts.select(*order, F.posexplode(tokens).alias("_place", "token"))
+        texts.select("*", F.posexplode(tokenize(text)).alias("_place", "token"))
         .groupBy("token")
-        .agg(F.min(F.struct(*order, "_place")).alias("_first"), F.count("*").alias("occurrences"))
+        .agg(
+            F.min(F.col(position).cast("long") * stride + F.col("_place")).alias("_first"),
+            (F.count("*") if copies is None else F.sum(copies)).alias("occurrences"),
+        )
     )
     numbered = with_position(seen, ["_first"], "token_id", start=UNKNOWN_ID + 1)
     unknown = texts.sparkSession.range(1, numPartitions=1).select(F.lit(UNKNOWN_TOKEN), F.lit(UNKNOWN_ID), F.lit(0))
     return numbered.select("token", "token_id", "occurrences").union(unknown)
 
 
-def join_on_token(occurrences: DataFrame, table: DataFrame, frequency: str) -> DataFrame:
-    """Left-join token occurrences to a stored table that has one row per ``token``.
-
-    A few words make up most of any text. When the table is too large to broadcast, its most frequent rows
-    are broadcast alone, and only the occurrences of rarer tokens are shuffled to meet the rest.
-    """
-    if fits_broadcast(table):
-        return occurrences.join(table, "token", "left")
-    short = table.where(F.octet_length("token") <= _COMMON_TOKEN_BYTES)
-    common = scratch.stage(short.orderBy(F.desc(frequency), "token").limit(_COMMON_TOKENS))
-    looked_up = occurrences.join(F.broadcast(common), "token", "left")
-    is_rare = F.col("token").isNotNull() & F.col(frequency).isNull()
-    rare = skew_join(looked_up.where(is_rare).select(*occurrences.columns), table, "token", "left")
-    return looked_up.where(~is_rare).unionByName(rare)
-
-
-def encode(texts: DataFrame, vocabulary: DataFrame, key: str, tokens: str = "tokens") -> DataFrame:
-    """Replace ``tokens`` by ``token_ids``, with 0 for unknown tokens. ``key`` must be unique per row.
-
-    Nothing is padded or cut, and a text without tokens gets an empty list.
-    """
-    occurrences = texts.select(key, F.posexplode(tokens).alias("place", "token"))
-    placed_id = F.struct("place", F.coalesce("token_id", F.lit(UNKNOWN_ID)).alias("id"))
-    encoded = (
-        join_on_token(occurrences, vocabulary, "occurrences")
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list(placed_id))["id"].alias("token_ids"))
-    )
-    joined = texts.drop(tokens).join(encoded, key, "left")
-    return joined.withColumn("token_ids", F.coalesce("token_ids", F.array()))
+def encode(texts: DataFrame, text: str, vocabulary: DataFrame) -> DataFrame:
+    """Add ``token_ids``, with 0 for each unknown token. Nothing is padded or cut."""
+    found = look_up_tokens(texts, tokenize(text), vocabulary, "token_id", frequency="occurrences")
+    ids = F.transform("token_id", lambda token_id: F.coalesce(token_id, F.lit(UNKNOWN_ID)))
+    return found.withColumn("token_ids", ids).drop("token_id")
 
 
 def summarize_ids(encoded: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmart.operators.chunking import DEFAULT_CHUNKING, Chunking, chunk_manuals, is_manual_path
+from deskmart.operators.skew import spread
 from deskmart.search.encoders import Encoder
 from deskmart.search.manual_index import ManualIndex
 from deskmart.sources import files
@@ -50,7 +51,7 @@ def store_chunks(
     unreadable = report.read(report.replace(source.where(F.col("file_bytes").isNull()).select("file_path")))
     if not unreadable.isEmpty():
         logger.warning("Some manuals could not be read; they are listed at %s", report.root)
-    chunk_store(spark, root).replace(chunk_manuals(source, chunking), **provenance)
+    chunk_store(spark, root).replace(chunk_manuals(spread(source), chunking), **provenance)
     return True
 
 

@@ -6,7 +6,7 @@ Every output is replaced rather than appended to, so a run can be repeated after
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -108,17 +108,23 @@ def load_customers(warehouse: Warehouse, path: str, strict: bool = False) -> Non
 
 
 def load_events(warehouse: Warehouse, path: str) -> LoadCounts:
-    """Replace the event table from a JSON export, unless that holds no events. Broken records are set aside."""
-    with scratch.cached(exports.read_events(warehouse.spark, path)) as records:
-        is_event = F.col(exports.UNPARSED_RECORD).isNull()
-        counts = LoadCounts(*records.agg(F.count_if(is_event), F.count_if(~is_event)).first())
-        if counts.loaded or counts.dropped:
-            broken = records.where(~is_event).select(exports.UNPARSED_RECORD)
-            broken.write.parquet(rejects_folder(warehouse, EVENTS), mode="overwrite")
-        if counts.loaded:
-            warehouse.replace(EVENTS, map_events(records.where(is_event)))
-        else:
-            logger.warning("No events at %s; %s stays as it is", path, EVENTS.name)
+    """Replace the event table from a JSON export, unless that holds no events.
+
+    Records that are not JSON are set aside. They are counted during the load, so that an export without any
+    is parsed only once.
+    """
+    records = exports.read_events(warehouse.spark, path)
+    is_event = F.col(exports.UNPARSED_RECORD).isNull()
+    tally = (F.count_if(is_event).alias("loaded"), F.count_if(~is_event).alias("dropped"))
+    if records.where(is_event).isEmpty():
+        logger.warning("No events at %s; %s stays as it is", path, EVENTS.name)
+        counts = LoadCounts(*records.agg(*tally).first())
+    else:
+        seen = Observation()
+        warehouse.replace(EVENTS, map_events(records.observe(seen, *tally).where(is_event)))
+        counts = LoadCounts(**seen.get)
+    broken = records.where(~is_event if counts.dropped else F.lit(False)).select(exports.UNPARSED_RECORD)
+    broken.write.parquet(rejects_folder(warehouse, EVENTS), mode="overwrite")
     return counts
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from deskmart.functions.times import start_of
 from deskmart.models import customer_return, expected_latency, service_group
 from deskmart.operators.recurrence import customer_days
+from deskmart.operators.skew import spread
 from deskmart.sources import files, scratch
 from deskmart.sources.published import PublishedTable
 
@@ -35,7 +36,7 @@ def classify_visits(visits: DataFrame, cutoff: date, output_dir: str) -> Outcome
     """Suggest the service group of the visits from ``cutoff`` on."""
     model = PublishedTable(visits.sparkSession, f"{output_dir}/model")
     is_past = F.col("fecha_atencion") < start_of(cutoff)
-    service_group.fit(visits.where(is_past), model)
+    service_group.fit(spread(visits.where(is_past)), model)
     newer = visits.where(~is_past).select("id_atencion", service_group.service_group().alias("service_group"), "json_detalle")
     return _record(service_group.predict(newer, model).drop("json_detalle"), service_group.accuracy, output_dir)
 

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmart.functions.text import tokenize
 from deskmart.operators.cleaning import clean_customers, clean_visits
 from deskmart.operators.customers import enrich
-from deskmart.operators.ordering import seeded_shuffle
+from deskmart.operators.ordering import seeded_shuffle, with_position
+from deskmart.operators.skew import shuffle_partitions
 from deskmart.operators.vocabulary import TRAIN, VALIDATION, encode, fit_vocabulary, with_split
 from deskmart.sources import exports, scratch
 
@@ -43,17 +43,17 @@ def prepare_training_text(
     Visits are joined to their customers, shuffled and split. Only training rows feed the vocabulary, so the
     validation rows show how a model meets unknown words.
     """
-    joined = enrich(
-        clean_visits(exports.read_csv(spark, visits_path)), clean_customers(exports.read_csv(spark, customers_path))
-    )
-    if text_column not in joined.columns:
+    visits = clean_visits(exports.read_csv(spark, visits_path))
+    customers = clean_customers(exports.read_csv(spark, customers_path))
+    if text_column not in visits.columns + customers.columns:
         raise ValueError(f"The exports have no text column {text_column!r}")
-    texts = joined.select([name for name in joined.columns if name in ("id_atencion", text_column)])
-    rows = with_split(seeded_shuffle(texts, seed), train_share).withColumn("tokens", tokenize(text_column))
+    # Staged and narrow, the customers are known to be small far more often than their CSV file suggests.
+    joined = enrich(visits, scratch.stage(_keep(customers, "id_cliente", text_column)))
+    rows = with_split(seeded_shuffle(_keep(joined, "id_atencion", text_column), seed), train_share)
 
-    training_rows = rows.where(F.col("split") == TRAIN)
-    vocabulary = _save(fit_vocabulary(training_rows, ["shuffle_position"]), f"{output_dir}/vocabulary")
-    encoded = _save(encode(rows, vocabulary, "shuffle_position"), f"{output_dir}/encoded", "split")
+    fitted = fit_vocabulary(rows.where(F.col("split") == TRAIN), text_column, "shuffle_position")
+    vocabulary = _save(fitted, f"{output_dir}/vocabulary")
+    encoded = _save(encode(rows, text_column, vocabulary), f"{output_dir}/encoded", "split")
 
     sizes = dict(encoded.groupBy("split").count().collect())
     result = TrainingText(encoded, vocabulary, sizes.get(TRAIN, 0), sizes.get(VALIDATION, 0), vocabulary.count())
@@ -63,17 +63,19 @@ def prepare_training_text(
 
 def save_visit_vocabulary(visits: DataFrame, path: str) -> DataFrame:
     """Number the tokens of the visits' details by first appearance in time, and store them at ``path``."""
-    texts = visits.withColumn("tokens", tokenize(TEXT_COLUMN))
-    return _save(fit_vocabulary(texts, ["fecha_atencion", "id_atencion", TEXT_COLUMN]), path)
+    order = ["fecha_atencion", "id_atencion", TEXT_COLUMN]
+    texts = with_position(visits.groupBy(order).count(), order, "position", tasks=shuffle_partitions(visits))
+    return _save(fit_vocabulary(texts, TEXT_COLUMN, "position", copies=F.col("count")), path)
 
 
 def encode_visits(visits: DataFrame, vocabulary_path: str, path: str) -> DataFrame:
     """Store ``(id_atencion, token_ids)`` at ``path``, using a saved vocabulary that is never extended."""
     vocabulary = visits.sparkSession.read.parquet(vocabulary_path)
-    # Visit ids repeat, so rows get a key of their own, which staging pins down.
-    keyed = scratch.stage(visits.select(F.monotonically_increasing_id().alias("row"), "id_atencion", TEXT_COLUMN))
-    encoded = encode(keyed.withColumn("tokens", tokenize(TEXT_COLUMN)), vocabulary, "row")
-    return _save(encoded.select("id_atencion", "token_ids"), path)
+    return _save(encode(visits.select("id_atencion", TEXT_COLUMN), TEXT_COLUMN, vocabulary).drop(TEXT_COLUMN), path)
+
+
+def _keep(rows: DataFrame, *names: str) -> DataFrame:
+    return rows.select([name for name in rows.columns if name in names])
 
 
 def _save(rows: DataFrame, path: str, *partitions: str) -> DataFrame:

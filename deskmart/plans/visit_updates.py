@@ -35,8 +35,8 @@ def upsert_visits(warehouse: Warehouse, raw_updates: DataFrame, rejects_path: st
     Invalid updates are written to ``rejects_path`` with their reason.
     """
     finish_pending_merge(warehouse)
-    judged = raw_updates.withColumn("reason", rejection_reason(raw_updates, schemas.VISITS))
-    judged.where(F.col("reason").isNotNull()).write.parquet(rejects_path, mode="overwrite")
+    screened = raw_updates.withColumn("reason", rejection_reason(raw_updates, schemas.VISITS))
+    screened.where(F.col("reason").isNotNull()).write.parquet(rejects_path, mode="overwrite")
 
     stored = warehouse.read(VISITS)
     newest = scratch.stage(latest_per_key(clean_visits(raw_updates, carry=["update_id"]), ["id_atencion"], "update_id"))

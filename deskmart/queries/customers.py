@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskmart.operators import customers
 from deskmart.queries import inputs
+from deskmart.sources import scratch
 from deskmart.sources.feeds import read_feed
 
 
@@ -16,7 +17,7 @@ def enrich_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits that the segment KPI loses because no customer has their id, and the likely cause."""
-    visits = inputs.visits(spark, data_dir).select("id_atencion", "id_cliente", "valor_facturado")
+    visits = scratch.stage(inputs.visits(spark, data_dir).select("id_atencion", "id_cliente", "valor_facturado"))
     lost = customers.orphans(visits, inputs.customers(spark, data_dir), read_feed(spark, data_dir, "raw_customers"))
     return lost.select(*visits.columns, "cause")
 

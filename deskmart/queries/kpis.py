@@ -49,7 +49,8 @@ def kpi_recurrence_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_visit_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visit with its customer's number of visits in the trailing 30 days."""
     visits = inputs.visits(spark, data_dir).select("id_atencion", "id_cliente", "fecha_proceso")
-    return recurrence.with_rolling_count(visits)
+    # The visits are read for their counts and again for themselves; staged, they are cleaned only once.
+    return recurrence.with_rolling_count(scratch.stage(visits))
 
 
 def recurrence_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

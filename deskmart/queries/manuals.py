@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskmart.operators import chunking
 from deskmart.operators.chunking import Chunking
+from deskmart.operators.skew import spread
 from deskmart.plans import indexing
 from deskmart.search import clustering
 from deskmart.search.encoders import DEFAULT_ENCODER, Encoder
@@ -25,7 +26,7 @@ def chunk_kb_files(spark: SparkSession, data_dir: str, index_root: str | None =
 
 def chunking_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index volume and the number of tiny chunks under five choices of size and overlap."""
-    return chunking.compare_chunkings(read_feed(spark, data_dir, "kb_files"), CHUNKINGS_TO_COMPARE)
+    return chunking.compare_chunkings(spread(read_feed(spark, data_dir, "kb_files")), CHUNKINGS_TO_COMPARE)
 
 
 def refresh_kb_index(

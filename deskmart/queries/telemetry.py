@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskmart.operators import gauge, telemetry
 from deskmart.operators.cleaning import clean_visits
+from deskmart.operators.skew import spread
 from deskmart.plans import dashboard
 from deskmart.queries import inputs
 from deskmart.sources import scratch
@@ -12,7 +13,7 @@ from deskmart.sources.feeds import read_feed
 
 def kpi_json_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean server latency in the events' JSON detail, per platform."""
-    return telemetry.server_latency(read_feed(spark, data_dir, "raw_events"))
+    return telemetry.server_latency(spread(read_feed(spark, data_dir, "raw_events")))
 
 
 def platform_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,12 +23,12 @@ def platform_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_rate_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Server errors and the customers they hit, per platform and app version."""
-    return telemetry.error_rates(read_feed(spark, data_dir, "raw_events"))
+    return telemetry.error_rates(spread(read_feed(spark, data_dir, "raw_events")))
 
 
 def visit_telemetry_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and exact median latency in the visits' JSON detail, per intake channel and month."""
-    visits = clean_visits(read_feed(spark, data_dir, "raw_visits"), keep_case=["json_detalle"])
+    visits = clean_visits(spread(read_feed(spark, data_dir, "raw_visits")), keep_case=["json_detalle"])
     return telemetry.channel_latency(visits)
 
 

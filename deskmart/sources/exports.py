@@ -29,9 +29,9 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
     return spark.read.options(**_CSV_DIALECT).csv(path, multiLine=multiline, enforceSchema=False)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with headered CSV files that ``read_csv`` reads back cell for cell."""
-    rows.write.options(**_CSV_DIALECT).csv(
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = 500_000) -> None:
+    """Overwrite ``path`` with headered CSV files that ``read_csv`` reads back cell for cell, one per task."""
+    rows.write.options(**_CSV_DIALECT, maxRecordsPerFile=rows_per_file).csv(
         path, mode="overwrite", quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 

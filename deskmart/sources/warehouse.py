@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from deskmart import schemas
-from deskmart.functions.names import quoted
+from deskmart.functions.columns import quoted
 from deskmart.functions.times import utc_day
 from deskmart.sources import files, scratch
 

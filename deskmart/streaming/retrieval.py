@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deskmart import schemas
 from deskmart.operators.answers import DEFAULT_POLICY, AnswerPolicy, audit_records, once_each
-from deskmart.plans.answering import ANSWERS, AUDIT_LOG, QUESTIONS, SearchIndex, file_questions, judge
+from deskmart.plans.answering import ANSWERS, AUDIT_LOG, QUESTIONS, SearchIndex, file_questions, screen
 from deskmart.search.encoders import Encoder
 from deskmart.search.exact import find_answers
 from deskmart.search.manual_index import ManualIndex
@@ -34,7 +34,7 @@ def start_answering(
         questions_dir, answers_dir, audit_dir = (
             f"{output_dir}/{name}/batch-{batch_id:010d}" for name in (QUESTIONS, ANSWERS, AUDIT_LOG)
         )
-        accepted = file_questions(judge(batch, index), questions_dir).where("accepted")
+        accepted = file_questions(screen(batch, index), questions_dir).where("accepted")
         if files.exists(spark, f"{audit_dir}/_SUCCESS"):
             return
         find_answers(accepted, index.chunks, policy, index.dimension).write.parquet(answers_dir, mode="overwrite")

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from deskmart.operators import citation_graph, token_lookup
 from deskmart.search import top_k
 from deskmart.session import build_session
 from deskmart.sources.warehouse import Warehouse
@@ -55,6 +56,8 @@ def as_if_large(configure: Callable[[str, object], None], monkeypatch: pytest.Mo
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     monkeypatch.setattr(top_k, "MAX_BROADCAST_QUESTIONS", 0)
     monkeypatch.setattr(top_k, "MIN_BLOCK_ROWS", 4)
+    monkeypatch.setattr(token_lookup, "MAX_COMMON_BYTES", 200)
+    monkeypatch.setattr(citation_graph, "MAX_BROADCAST_BYTES", 0)
 
 
 @pytest.fixture(params=["small", "large"])

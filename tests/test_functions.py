@@ -112,12 +112,12 @@ def test_json_numbers_agree_with_pythons_parser_on_damaged_documents(spark):
 
 def test_white_space_is_what_python_strips(spark):
     assert set(text.WHITE_SPACE) == {chr(point) for point in range(0x110000) if chr(point).isspace()}
-    check(spark, text.strip, {f"{text.WHITE_SPACE}a ​{text.WHITE_SPACE}": "a ​"})
+    check(spark, text.strip, {f"{text.WHITE_SPACE}a \u200b{text.WHITE_SPACE}": "a \u200b"})
     check(spark, text.fold_case_and_spacing, {f"\t¿QUÉ{text.WHITE_SPACE}es?\xa0": "¿qué es?"})
 
 
 @settings(max_examples=8, deadline=None)
-@given(st.lists(st.text("aZñÓ_9²予п🙂İß́ \n.\"{", max_size=20), min_size=20, max_size=40))
+@given(st.lists(st.text("aZñÓ_9²予п🙂İß\u0301 \n.\"{", max_size=20), min_size=20, max_size=40))
 def test_tokens_are_pythons_words(spark, texts):
     assert evaluate(spark, text.tokenize, [*texts, None]) == [re.findall(r"\w+", one.lower()) for one in [*texts, ""]]
 

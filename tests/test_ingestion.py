@@ -142,14 +142,14 @@ def test_cleaned_files_keep_unparsed_cells_and_set_bad_times_aside(spark, source
 
 def test_any_cell_survives_a_csv_round_trip(spark, tmp_path):
     draw = random.Random(1)
-    pieces = ["a", " ", '"', "\\", "\r", "\n", "\r\n", ",", "#", "\0", "﻿", "\t", "é", "'", "🙂"]
+    pieces = ["a", " ", '"', "\\", "\r", "\n", "\r\n", ",", "#", "\0", "\ufeff", "\t", "é", "'", "🙂"]
     rows = [tuple("".join(draw.choices(pieces, k=draw.randint(1, 5))) for _ in range(3)) for _ in range(3000)]
     exports.write_csv(spark.createDataFrame(rows, "a string, b string, c string"), str(tmp_path / "cells"))
     assert_rows(exports.read_csv(spark, str(tmp_path / "cells")), rows)
 
 
 def test_a_spreadsheet_export_with_a_byte_order_mark_and_crlf(spark, tmp_path):
-    (tmp_path / "export.csv").write_bytes('﻿id,note\r\n007,"a,""b"""\r\n'.encode())
+    (tmp_path / "export.csv").write_bytes('\ufeffid,note\r\n007,"a,""b"""\r\n'.encode())
     assert exports.read_csv(spark, str(tmp_path / "export.csv")).first().asDict() == {"id": "007", "note": 'a,"b"'}
 
 
