@@ -11,7 +11,17 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 
 from deskmart import schemas
-from deskmart.plans import answering, governance, indexing, ingestion, kpi_refresh, kpi_views, snapshots, training_text, visit_updates
+from deskmart.plans import (
+    answering,
+    governance,
+    indexing,
+    ingestion,
+    kpi_refresh,
+    kpi_views,
+    snapshots,
+    training_text,
+    visit_updates,
+)
 from deskmart.queries.catalog import QUERIES
 from deskmart.search.encoders import DEFAULT_ENCODER, Encoder, sentence_encoder
 from deskmart.session import build_session
@@ -24,7 +34,8 @@ Arguments = argparse.Namespace
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Load the CSV and JSON exports into the warehouse and publish the KPI views."""
-    ingestion.ingest(spark, args.source_dir, args.namespace, args.strict).show(truncate=False)
+    options = ingestion.LoadOptions(args.strict, not args.single_line, tuple(args.time_format))
+    ingestion.ingest(spark, args.source_dir, args.namespace, options).show(truncate=False)
 
 
 def upsert_visits(spark: SparkSession, args: Arguments) -> None:
@@ -118,9 +129,10 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(name)
         return command
 
-    add(ingest, "source_dir", "namespace").add_argument(
-        "--strict", action="store_true", help="stop on unreadable times and fractional scores"
-    )
+    load = add(ingest, "source_dir", "namespace")
+    load.add_argument("--strict", action="store_true", help="stop on unreadable times and fractional scores")
+    load.add_argument("--single-line", action="store_true", help="no CSV cell holds a line break")
+    load.add_argument("--time-format", action="append", default=[], help="such as dd/MM/yyyy; repeatable")
     add(upsert_visits, "updates", "namespace")
     expiry = add(expire, "namespace")
     expiry.add_argument("--today", type=date.fromisoformat, default=datetime.now(UTC).date())

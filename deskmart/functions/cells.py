@@ -47,6 +47,11 @@ def parse_whole_number(text: Column) -> Column:
     )
 
 
+def or_empty_object(document: Column) -> Column:
+    """JSON text, with ``{}`` in place of null."""
+    return F.coalesce(document, F.lit("{}"))
+
+
 def json_number(document: Column, member: str) -> Column:
     """The first top-level ``member`` of a valid JSON object, if it is a number or a string holding one.
 

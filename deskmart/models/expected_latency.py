@@ -34,7 +34,9 @@ def fit(events: DataFrame, model: PublishedTable) -> None:
     logs = events.select(*_path(), F.ln("latencia_ms").alias("log_ms"))
     levels = logs.columns[:-1]
     leaves = logs.groupBy(*levels).agg(F.count("*").alias("n"), F.sum("log_ms").alias("log_total"))
-    nodes = leaves.rollup(*levels).agg(F.sum("n").alias("n"), F.round(F.sum("log_total") / F.sum("n"), 9).alias("log_mean"))
+    nodes = leaves.rollup(*levels).agg(
+        F.sum("n").alias("n"), F.round(F.sum("log_total") / F.sum("n"), 9).alias("log_mean")
+    )
     model.replace(nodes.select(F.array_compact(F.array(*levels)).alias("node"), "n", "log_mean"))
 
 

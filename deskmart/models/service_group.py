@@ -56,7 +56,10 @@ def fit(visits: DataFrame, model: PublishedTable) -> None:
     vocabulary = (
         counts.where(is_word)
         .groupBy("token")
-        .agg(F.map_from_entries(F.collect_list(F.struct("group", "count"))).alias("by_group"), F.sum("count").alias("visits"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("group", "count"))).alias("by_group"),
+            F.sum("count").alias("visits"),
+        )
         .select("token", "visits", weights.alias("weights"))
     )
     model.replace(vocabulary, groups=names, priors=[math.log(group["visits"]) for group in groups])

@@ -83,17 +83,13 @@ def top_cities(visits: DataFrame, customers: DataFrame, places: int = 3) -> Data
     """The cities with the most completed billing in each month and segment, with their share of it."""
     priced = visits.where(F.col("valor_facturado").isNotNull()).withColumn("visit_month", utc_month("fecha_atencion"))
     cities = segment_totals(priced, customers, by=["visit_month"]).withColumn("total_facturado", F.round("amount", 2))
-    rivals = Window.partitionBy("visit_month", "segmento")
+    rivals = ["visit_month", "segmento"]
     # Rounding again makes totals that cancel out add up to exactly zero.
-    segment_total = F.round(F.sum("total_facturado").over(rivals), 2)
-    return cities.select(
-        "visit_month",
-        "segmento",
-        F.row_number().over(rivals.orderBy(F.desc("total_facturado"), "ciudad")).alias("city_rank"),
-        "ciudad",
-        "total_facturado",
-        F.try_divide("total_facturado", segment_total).alias("billing_share"),
-    ).where(F.col("city_rank") <= places)
+    segments = cities.groupBy(rivals).agg(F.round(F.sum("total_facturado"), 2).alias("segment_total"))
+    rank = F.row_number().over(Window.partitionBy(rivals).orderBy(F.desc("total_facturado"), "ciudad"))
+    share = F.try_divide("total_facturado", "segment_total").alias("billing_share")
+    leaders = cities.withColumn("city_rank", rank).where(F.col("city_rank") <= places)
+    return leaders.join(segments, rivals).select(*rivals, "city_rank", "ciudad", "total_facturado", share)
 
 
 def reconcile_billing(raw_visits: DataFrame, customers: DataFrame) -> DataFrame:

@@ -58,14 +58,20 @@ def rank_files(log: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     cited = F.sort_array(cited_files(F.col("citas")))
     distinct = log.groupBy(cited.alias("files")).agg(F.count("*").alias("records"))
     lists = scratch.stage(distinct.withColumn("list", F.monotonically_increasing_id()))
-    counts = lists.withColumn("archivo", F.explode("files")).groupBy("archivo").agg(F.sum("records").alias("n_citations"))
+    counts = (
+        lists.withColumn("archivo", F.explode("files")).groupBy("archivo").agg(F.sum("records").alias("n_citations"))
+    )
     n_files, n_bytes = counts.agg(F.count("*"), F.sum(F.octet_length("archivo") + _BYTES_PER_SCORE)).first()
     if n_files == 0:
         return counts.withColumn("score", F.lit(0.0))
 
     scores = counts.withColumn("score", F.lit(1 / n_files))
     # Kept together and in order, a list's citations need no shuffle and no sort to pool their shares.
-    in_lists = lists.repartition("list").sortWithinPartitions("list").select("list", "records", F.explode("files").alias("archivo"))
+    in_lists = (
+        lists.repartition("list")
+        .sortWithinPartitions("list")
+        .select("list", "records", F.explode("files").alias("archivo"))
+    )
     with scratch.cached(in_lists) as citations:
         for remaining in reversed(range(iterations)):
             shares = scores.selectExpr("archivo", "score / n_citations AS share")

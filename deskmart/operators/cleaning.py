@@ -24,9 +24,9 @@ from pyspark.sql.types import (
 )
 
 from deskmart import schemas
-from deskmart.functions.cells import is_missing, parse_number, parse_whole_number
+from deskmart.functions.cells import is_missing, or_empty_object, parse_number, parse_whole_number
 from deskmart.functions.columns import column, computed_once
-from deskmart.functions.times import parse_time, utc_midnight
+from deskmart.functions.times import iso_seconds, parse_time, utc_midnight
 
 PARSERS = {TimestampType(): parse_time, DoubleType(): parse_number, LongType(): parse_whole_number}
 
@@ -82,6 +82,18 @@ def _declared(rows: DataFrame, schema: StructType, kind: DataType) -> list[str]:
     return [field.name for field in schema if field.dataType == kind and field.name in rows.columns]
 
 
+def respell_times(raw: DataFrame, schema: StructType, formats: Collection[str]) -> DataFrame:
+    """Rewrite in ISO 8601 the time cells of a text export that are written in one of ``formats``."""
+
+    def as_iso(cell: Column) -> Column:
+        # With the zone spelled out, the session's own zone plays no part.
+        attempts = (F.try_to_timestamp(F.concat(F.trim(cell), F.lit(" Z")), F.lit(f"{form} X")) for form in formats)
+        return F.coalesce(iso_seconds(F.coalesce(*attempts)), cell)
+
+    times = _declared(raw, schema, TimestampType()) if formats else []
+    return raw.withColumns({name: as_iso(column(name)) for name in times})
+
+
 def has_unreadable_time(rows: DataFrame, schema: StructType) -> Column:
     """Whether any column that ``schema`` declares as a time holds something else."""
     times = _declared(rows, schema, TimestampType())
@@ -122,7 +134,7 @@ def finish_visits(visits: DataFrame) -> DataFrame:
     """Cut typed visits' processing time to midnight, and write a null detail as an empty JSON object."""
     stored_forms = {
         "fecha_proceso": utc_midnight("fecha_proceso"),
-        "json_detalle": F.coalesce("json_detalle", F.lit("{}")),
+        "json_detalle": or_empty_object(F.col("json_detalle")),
     }
     return visits.withColumns({name: form for name, form in stored_forms.items() if name in visits.columns})
 

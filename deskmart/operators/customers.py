@@ -9,7 +9,7 @@ from deskmart.functions.times import utc_day
 from deskmart.operators.billing import has_status
 from deskmart.operators.components import label_groups
 from deskmart.operators.recurrence import mark_recurrence
-from deskmart.operators.skew import skew_join
+from deskmart.operators.skew import many_to_many_join, skew_join
 from deskmart.sources import scratch
 
 # Documents up to this length are placeholders that the desk types in, not identities.
@@ -20,7 +20,7 @@ def enrich(visits: DataFrame, customers: DataFrame, how: str = "left", suffix: s
     """Pair each visit with every customer row of its id. Customer columns that clash get ``suffix``."""
     clashes = set(customers.columns) & set(visits.columns) - {"id_cliente"}
     renamed = customers.withColumnsRenamed({name: name + suffix for name in clashes})
-    return skew_join(visits, renamed, "id_cliente", how)
+    return many_to_many_join(visits, renamed, "id_cliente", how)
 
 
 def _bare_id(customer_id: Column | str) -> Column:

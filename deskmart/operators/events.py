@@ -23,10 +23,10 @@ SOURCE_FIELDS = {
 }
 
 
-def flatten(rows: DataFrame) -> DataFrame:
+def flatten(rows: DataFrame, separator: str = ".") -> DataFrame:
     """Turn nested objects into columns with dotted names, at any depth. Arrays stay whole."""
     paths = _leaves(rows.schema)
-    return rows.select([F.col(".".join(map(quoted, path))).alias(".".join(path)) for path in paths])
+    return rows.select([F.col(".".join(map(quoted, path))).alias(separator.join(path)) for path in paths])
 
 
 def _leaves(struct: StructType) -> Iterator[tuple[str, ...]]:

@@ -1,14 +1,16 @@
 """The dashboard's latency gauge, from the timings of the answering service's requests."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.functions.cells import is_finite
-from deskmart.functions.times import iso_seconds
+from deskmart.functions.times import iso_seconds, utc_day
 
 # The gauge's scale in milliseconds, and the labels of its three bands.
 EXCELLENT_MS, ACCEPTABLE_MS, FULL_SCALE_MS = 300, 800, 2000
 EXCELLENT, ACCEPTABLE, CRITICAL = "Excelente", "Aceptable", "Crítico"
+# The service aims to answer in under a second.
+TARGET_MS = 1000
 
 
 def grade_requests(requests: DataFrame) -> DataFrame:
@@ -37,3 +39,27 @@ def latest_latency(requests: DataFrame, *by: str) -> DataFrame:
             iso_seconds("latest.finished_at").alias("updated_at"),
         )
     )
+
+
+def route_service_levels(requests: DataFrame, target_ms: float = TARGET_MS) -> DataFrame:
+    """Each route's measured requests per UTC day and gauge band, and the share answered within the target."""
+    latency = F.col("latency_ms")
+    return (
+        requests.where(is_finite(latency))
+        .distinct()
+        .groupBy("route", utc_day("finished_at").alias("request_day"))
+        .agg(
+            *band_counts(latency),
+            F.avg(latency).alias("mean_ms"),
+            (F.count_if(latency < target_ms) / F.count("*")).alias("share_within_target"),
+        )
+    )
+
+
+def band_counts(latency: Column) -> list[Column]:
+    """Aggregates that count the latencies in each of the gauge's bands."""
+    return [
+        F.count_if(latency <= EXCELLENT_MS).alias("n_excellent"),
+        F.count_if((latency > EXCELLENT_MS) & (latency <= ACCEPTABLE_MS)).alias("n_acceptable"),
+        F.count_if(latency > ACCEPTABLE_MS).alias("n_critical"),
+    ]

@@ -15,7 +15,9 @@ _ROW_BITS = 33
 _COPIES_PER_BLOCK = 10_000
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0, tasks: int | None = None) -> DataFrame:
+def with_position(
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0, tasks: int | None = None
+) -> DataFrame:
     """Number all rows from ``start`` in the given order, as ``row_number`` over the whole table would.
 
     Each partition of a range sort numbers its own rows, and adds the sizes of the partitions before it.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from deskmart.functions.times import utc_day
 from deskmart.operators.skew import skew_join
+from deskmart.sources import scratch
 
 WINDOW_DAYS = 30
 MIN_VISITS = 2
@@ -96,3 +97,27 @@ def approximate_active_customers(visits: DataFrame, window_days: int = WINDOW_DA
         .where("youngest = 0")
         .drop("youngest")
     )
+
+
+def recurrence_by_person(visits: DataFrame, identities: DataFrame) -> DataFrame:
+    """The recurrence KPI by customer id beside the same KPI by person, for each day on which a person recurs.
+
+    ``identities`` gives each id's ``group_id``. A person can recur although none of their ids does, and several
+    recurring ids can be one person.
+    """
+    by_id = scratch.stage(mark_recurrence(customer_days(visits)).drop("atenciones_30d"))
+    by_person = (
+        by_id.join(identities, "id_cliente")
+        .groupBy(F.col("group_id").alias("id_cliente"), "fecha_proceso")
+        .agg(F.sum("n_visits").alias("n_visits"), F.count_if("recurs").alias("recurring_ids"))
+    )
+    return (
+        mark_recurrence(by_person)
+        .where("recurs")
+        .groupBy("fecha_proceso")
+        .agg(
+            F.sum("recurring_ids").alias("recurring_ids"),
+            F.count("*").alias("recurring_people"),
+            F.count_if(F.col("recurring_ids") == 0).alias("hidden_people"),
+        )
+    )

@@ -70,19 +70,43 @@ def skew_join(facts: DataFrame, lookup: DataFrame, keys: str | Sequence[str], ho
     keys = [keys] if isinstance(keys, str) else list(keys)
     if fits_broadcast(lookup):
         return facts.join(lookup, keys, how)
-
-    # Equal keys hash alike only if they have the same type.
+    # Equal keys hash alike only if they have the same type. Null keys get a hash too, and may be hot.
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType.simpleString()) for key in keys))
-    all_pieces = _PIECES_PER_TASK * shuffle_partitions(facts)
-    hot_keys = frequent_values(facts, key_hash, HOT_KEY_SHARE, HOT_KEY_SHARE / 2).collect()
-    pieces_by_key = {key: min(count, math.ceil(all_pieces * count / total)) for key, count, total in hot_keys}
-    pieces = F.coalesce(F.from_json(F.lit(json.dumps(pieces_by_key)), "map<string, int>").cast("map<bigint, int>")[key_hash], F.lit(1))
-
+    facts, lookup = _salt(facts, lookup, _pieces(facts, key_hash), "_salt")
+    return facts.join(lookup, [*keys, "_salt"], how).drop("_salt")
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left ``skew_join`` in which a key may dominate the right side too, or both sides."""
+    if how not in ("inner", "left"):
+        raise ValueError(f"Expected an inner or left join, not {how}")
+    if fits_broadcast(right):
+        return left.join(right, key, how)
+    pieces = _pieces(right, F.col(key))
+    right, left = _salt(right.withColumn("_matched", F.lit(True)), left, pieces, "_piece")
+    # A key that was cut up is known to have matches, so a copy that finds its piece empty is no miss.
+    joined = skew_join(left, right, [key, "_piece"], how).where(F.col("_matched") | (pieces == 1))
+    return joined.drop("_piece", "_matched")
+
+
+def _pieces(rows: DataFrame, key: Column) -> Column:
+    """Into how many pieces to cut each key of ``rows``: one, unless it is hot."""
+    all_pieces = _PIECES_PER_TASK * shuffle_partitions(rows)
+    hot = frequent_values(rows, key, HOT_KEY_SHARE, HOT_KEY_SHARE / 2)
+    entries = [
+        {"key": value, "pieces": min(count, math.ceil(all_pieces * count / total))}
+        for value, count, total in hot.collect()
+    ]
+    entry_type = f"struct<key: {hot.schema['value'].dataType.simpleString()}, pieces: int>"
+    by_key = F.map_from_entries(F.from_json(F.lit(json.dumps(entries)), f"array<{entry_type}>"))
+    return F.coalesce(F.try_element_at(by_key, key), F.lit(1))
+
+
+def _salt(cut: DataFrame, copied: DataFrame, pieces: Column, name: str) -> tuple[DataFrame, DataFrame]:
     # Content spreads distinct rows, and the input partition spreads exact copies. Unlike a random number,
     # both come out the same when a lost task is run again.
-    salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), "*"), pieces))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    own_piece = F.pmod(F.hash(F.spark_partition_id(), "*"), pieces)
+    return cut.withColumn(name, own_piece), copied.withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1)))
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from deskmart.functions.cells import json_number
 from deskmart.functions.columns import computed_once
 from deskmart.functions.times import utc_day, utc_month
-from deskmart.operators.gauge import ACCEPTABLE_MS, EXCELLENT_MS
+from deskmart.operators.gauge import band_counts
 from deskmart.operators.ordering import exact_median
 from deskmart.operators.skew import frequent_values
 from deskmart.sources import scratch
@@ -57,9 +57,7 @@ def daily_health(events: DataFrame) -> DataFrame:
         events.withColumn("event_day", computed_once(utc_day("fecha_evento")))
         .groupBy("plataforma", "event_day")
         .agg(
-            F.count_if(latency <= EXCELLENT_MS).alias("n_excellent"),
-            F.count_if((latency > EXCELLENT_MS) & (latency <= ACCEPTABLE_MS)).alias("n_acceptable"),
-            F.count_if(latency > ACCEPTABLE_MS).alias("n_critical"),
+            *band_counts(latency),
             F.count(latency).alias("n"),
             F.sum(latency).alias("total"),
         )

@@ -4,6 +4,8 @@ Every output is replaced rather than appended to, so a run can be repeated after
 """
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,7 +17,7 @@ from deskmart.functions.times import parse_time, utc_day
 from deskmart.operators import cleaning
 from deskmart.operators.events import map_events
 from deskmart.plans import kpi_views
-from deskmart.sources import exports, files, scratch
+from deskmart.sources import exports, scratch
 from deskmart.sources.warehouse import CUSTOMERS, EVENTS, VISITS, Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -27,6 +29,23 @@ class InvalidExportError(ValueError):
     """A strict load met a value that it would otherwise have set aside or lost."""
 
 
+@dataclass(frozen=True)
+class LoadOptions:
+    """How to read the CSV exports.
+
+    ``strict`` stops the load on unreadable times and fractional scores. ``multiline=False`` promises that no
+    cell holds a line break, which lets Spark split a file between tasks. ``time_formats`` are Spark datetime
+    patterns, such as ``dd/MM/yyyy``, that are read as UTC beside ISO 8601.
+    """
+
+    strict: bool = False
+    multiline: bool = True
+    time_formats: tuple[str, ...] = ()
+
+
+DEFAULT_OPTIONS = LoadOptions()
+
+
 @dataclass(frozen=True)
 class LoadCounts:
     """How many source rows a load stored, and how many it did not."""
@@ -40,19 +59,16 @@ def rejects_folder(warehouse: Warehouse, table: Table) -> str:
     return warehouse.folder(f"rejected/{table.name}")
 
 
-def ingest(spark: SparkSession, source_dir: str, namespace: str, strict: bool = False) -> DataFrame:
+def ingest(spark: SparkSession, source_dir: str, namespace: str, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Run the whole ingestion and report ``(object_name, object_kind, row_count, rows_dropped)``.
 
-    With ``strict``, both CSV exports are checked before any table is touched.
+    A strict run checks both CSV exports before it touches any table.
     """
     warehouse = Warehouse(spark, namespace)
     with (
-        scratch.cached(exports.read_csv(spark, f"{source_dir}/{VISITS_FILE}")) as visits,
-        scratch.cached(exports.read_csv(spark, f"{source_dir}/{CUSTOMERS_FILE}")) as customers,
+        _opened(spark, f"{source_dir}/{VISITS_FILE}", schemas.VISITS, options) as visits,
+        _opened(spark, f"{source_dir}/{CUSTOMERS_FILE}", schemas.CUSTOMERS, options) as customers,
     ):
-        if strict:
-            _check(visits, schemas.VISITS)
-            _check(customers, schemas.CUSTOMERS)
         write_cleaned_files(visits, customers, warehouse.folder("cleaned"))
         _store_visits(warehouse, visits)
         _store_customers(warehouse, customers)
@@ -70,10 +86,13 @@ def ingest(spark: SparkSession, source_dir: str, namespace: str, strict: bool =
     return spark.sql(" UNION ALL ".join(lines))
 
 
-def clean_files(spark: SparkSession, source_dir: str, cleaned_dir: str) -> None:
+def clean_files(spark: SparkSession, source_dir: str, cleaned_dir: str, options: LoadOptions = DEFAULT_OPTIONS) -> None:
     """Read both CSV exports from ``source_dir`` and hand them on cleaned, without loading any table."""
-    with scratch.cached(exports.read_csv(spark, f"{source_dir}/{VISITS_FILE}")) as visits:
-        write_cleaned_files(visits, exports.read_csv(spark, f"{source_dir}/{CUSTOMERS_FILE}"), cleaned_dir)
+    with (
+        _opened(spark, f"{source_dir}/{VISITS_FILE}", schemas.VISITS, options) as visits,
+        _opened(spark, f"{source_dir}/{CUSTOMERS_FILE}", schemas.CUSTOMERS, options) as customers,
+    ):
+        write_cleaned_files(visits, customers, cleaned_dir)
 
 
 def write_cleaned_files(raw_visits: DataFrame, raw_customers: DataFrame, cleaned_dir: str) -> None:
@@ -91,19 +110,15 @@ def write_cleaned_files(raw_visits: DataFrame, raw_customers: DataFrame, cleaned
     exports.write_csv(customers, f"{cleaned_dir}/{CUSTOMERS_FILE}")
 
 
-def load_visits(warehouse: Warehouse, path: str, strict: bool = False) -> None:
+def load_visits(warehouse: Warehouse, path: str, options: LoadOptions = DEFAULT_OPTIONS) -> None:
     """Replace the visit table from a CSV export. Rows with unreadable times are set aside, or stop a strict load."""
-    with scratch.cached(exports.read_csv(warehouse.spark, path)) as raw:
-        if strict:
-            _check(raw, schemas.VISITS)
+    with _opened(warehouse.spark, path, schemas.VISITS, options) as raw:
         _store_visits(warehouse, raw)
 
 
-def load_customers(warehouse: Warehouse, path: str, strict: bool = False) -> None:
+def load_customers(warehouse: Warehouse, path: str, options: LoadOptions = DEFAULT_OPTIONS) -> None:
     """Replace the customer table from a CSV export. Fractional scores become null, or stop a strict load."""
-    with scratch.cached(exports.read_csv(warehouse.spark, path)) as raw:
-        if strict:
-            _check(raw, schemas.CUSTOMERS)
+    with _opened(warehouse.spark, path, schemas.CUSTOMERS, options) as raw:
         _store_customers(warehouse, raw)
 
 
@@ -130,12 +145,21 @@ def load_events(warehouse: Warehouse, path: str) -> LoadCounts:
 
 def load_legacy_events(warehouse: Warehouse, path: str) -> None:
     """Replace the event table from a JSON export whose fields are not known beforehand, unless it is empty."""
-    if files.first_bytes(warehouse.spark, path, 1):
-        records = exports.read_unknown_json(warehouse.spark, path)
-        if not records.isEmpty():
-            warehouse.replace(EVENTS, map_events(records))
-            return
-    logger.warning("No events at %s; %s stays as it is", path, EVENTS.name)
+    records = exports.read_unknown_json(warehouse.spark, path)
+    if records is None:
+        logger.warning("No events at %s; %s stays as it is", path, EVENTS.name)
+    else:
+        warehouse.replace(EVENTS, map_events(records))
+
+
+@contextmanager
+def _opened(spark: SparkSession, path: str, schema: StructType, options: LoadOptions) -> Iterator[DataFrame]:
+    """A CSV export, parsed once for all the outputs of a job, and checked first if the load is strict."""
+    raw = cleaning.respell_times(exports.read_csv(spark, path, options.multiline), schema, options.time_formats)
+    with scratch.cached(raw):
+        if options.strict:
+            _check(raw, schema)
+        yield raw
 
 
 def _store_visits(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -156,7 +180,10 @@ def _set_aside(raw: DataFrame, schema: StructType, folder: str) -> None:
 def _check(raw: DataFrame, schema: StructType) -> None:
     bad_times, bad_scores = (
         cleaning.drop_incomplete(raw)
-        .agg(F.count_if(cleaning.has_unreadable_time(raw, schema)), F.count_if(cleaning.has_unfit_whole_number(raw, schema)))
+        .agg(
+            F.count_if(cleaning.has_unreadable_time(raw, schema)),
+            F.count_if(cleaning.has_unfit_whole_number(raw, schema)),
+        )
         .first()
     )
     if bad_times or bad_scores:

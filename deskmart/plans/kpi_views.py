@@ -54,7 +54,9 @@ def publish_views(warehouse: Warehouse) -> list[str]:
         warehouse.create(table)
     identifiers = {role: warehouse.identifier(table.name) for role, table in tables.items()}
     for name, definition in _DEFINITIONS.items():
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.identifier(name)} AS {definition.format(**identifiers)}")
+        warehouse.spark.sql(
+            f"CREATE OR REPLACE VIEW {warehouse.identifier(name)} AS {definition.format(**identifiers)}"
+        )
     return list(_DEFINITIONS)
 
 

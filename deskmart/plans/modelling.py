@@ -37,7 +37,9 @@ def classify_visits(visits: DataFrame, cutoff: date, output_dir: str) -> Outcome
     model = PublishedTable(visits.sparkSession, f"{output_dir}/model")
     is_past = F.col("fecha_atencion") < start_of(cutoff)
     service_group.fit(spread(visits.where(is_past)), model)
-    newer = visits.where(~is_past).select("id_atencion", service_group.service_group().alias("service_group"), "json_detalle")
+    newer = visits.where(~is_past).select(
+        "id_atencion", service_group.service_group().alias("service_group"), "json_detalle"
+    )
     return _record(service_group.predict(newer, model).drop("json_detalle"), service_group.accuracy, output_dir)
 
 

@@ -15,7 +15,7 @@ MAX_AGE = timedelta(hours=1)
 
 
 def materialize(kpis: Mapping[str, DataFrame], root: str, now: datetime | None = None) -> None:
-    """Store each KPI as its own table under ``root``, with ``computed_at``. Each replaces its last only when complete."""
+    """Store each KPI as its own table under ``root``, with ``computed_at``, replacing the last once complete."""
     now = (now or datetime.now(UTC)).astimezone(UTC)
     for name, kpi in kpis.items():
         table = PublishedTable(kpi.sparkSession, f"{root}/{name}")

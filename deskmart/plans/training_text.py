@@ -57,7 +57,12 @@ def prepare_training_text(
 
     sizes = dict(encoded.groupBy("split").count().collect())
     result = TrainingText(encoded, vocabulary, sizes.get(TRAIN, 0), sizes.get(VALIDATION, 0), vocabulary.count())
-    logger.info("%d training rows, %d validation rows, %d tokens", result.train_rows, result.validation_rows, result.vocabulary_size)
+    logger.info(
+        "%d training rows, %d validation rows, %d tokens",
+        result.train_rows,
+        result.validation_rows,
+        result.vocabulary_size,
+    )
     return result
 
 

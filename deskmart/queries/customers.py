@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmart.operators import customers
+from deskmart.operators import customers, recurrence
 from deskmart.queries import inputs
 from deskmart.sources import scratch
 from deskmart.sources.feeds import read_feed
@@ -34,9 +34,17 @@ def customer_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billing, recurrence and app latency in one row per customer."""
-    return customers.overview(inputs.customers(spark, data_dir), inputs.visits(spark, data_dir), inputs.events(spark, data_dir))
+    return customers.overview(
+        inputs.customers(spark, data_dir), inputs.visits(spark, data_dir), inputs.events(spark, data_dir)
+    )
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids that shared documents tie to one person, whose recurrence the separate ids hide."""
     return customers.identity_groups(inputs.customers(spark, data_dir), inputs.visits(spark, data_dir))
+
+
+def recurrence_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the recurrence KPI changes when the ids that share an identity document count as one person."""
+    visits = scratch.stage(inputs.visits(spark, data_dir).select("id_cliente", "documento_cliente", "fecha_proceso"))
+    return recurrence.recurrence_by_person(visits, customers.identity_groups(inputs.customers(spark, data_dir), visits))

@@ -60,3 +60,15 @@ WITH RECURSIVE {VISITS}, {CUSTOMERS}, uses AS (
     SELECT id_cliente, linked FROM reach JOIN links USING (reached)
 )
 SELECT id_cliente, min(reached) AS group_id, count(*) AS group_size FROM reach GROUP BY ALL"""
+
+RECURRENCE_BY_PERSON = f"""
+WITH {VISITS}, people AS ({CUSTOMER_IDENTITY_GROUPS}), person_visits AS (
+    SELECT group_id AS id_cliente, process_day FROM visits JOIN people USING (id_cliente)
+), recurring_people AS (
+    SELECT id_cliente AS group_id, process_day FROM {active_days("person_visits")} WHERE n >= 2
+), recurring_ids AS (
+    SELECT * FROM {active_days("visits")} JOIN people USING (id_cliente) WHERE n >= 2
+)
+SELECT process_day AS fecha_proceso, count(id_cliente) AS recurring_ids,
+       count(DISTINCT group_id) AS recurring_people, count(*) FILTER (id_cliente IS NULL) AS hidden_people
+FROM recurring_people LEFT JOIN recurring_ids USING (group_id, process_day) GROUP BY ALL"""

@@ -75,7 +75,9 @@ def kpi_recurrence_snapshot(
     kpi_dir = kpi_dir or scratch.new_folder(spark, "kpis")
     read_visits = partial(inputs.visits, spark, data_dir)
     served = [
-        snapshots.serve_recurrence(spark, kpi_dir, read_visits, now).select(iso_seconds(F.lit(now)).alias("requested_at"), "*")
+        snapshots.serve_recurrence(spark, kpi_dir, read_visits, now).select(
+            iso_seconds(F.lit(now)).alias("requested_at"), "*"
+        )
         for now in requests
     ]
     return reduce(DataFrame.union, served)
@@ -85,7 +87,9 @@ def materialize_kpis(spark: SparkSession, data_dir: str, kpi_dir: str | None = N
     """Store the segment and latency KPIs as tables, and list both from those tables alone."""
     kpi_dir = kpi_dir or scratch.new_folder(spark, "kpis")
     kpis = {
-        "valor_por_segmento": billing.value_by_segment(inputs.visits(spark, data_dir), inputs.customers(spark, data_dir)),
+        "valor_por_segmento": billing.value_by_segment(
+            inputs.visits(spark, data_dir), inputs.customers(spark, data_dir)
+        ),
         "latencia_plataforma": telemetry.platform_latency(inputs.events(spark, data_dir)),
     }
     snapshots.materialize(kpis, kpi_dir)
@@ -95,4 +99,6 @@ def materialize_kpis(spark: SparkSession, data_dir: str, kpi_dir: str | None = N
         return stored.select(F.lit(name), *columns).toDF("kpi", "key_1", "key_2", "total", "mean")
 
     value = listed("valor_por_segmento", "segmento", "ciudad", "total_facturado", "promedio_score_crediticio")
-    return value.union(listed("latencia_plataforma", "plataforma", "event_name", "volumen_eventos", "latencia_promedio"))
+    return value.union(
+        listed("latencia_plataforma", "plataforma", "event_name", "volumen_eventos", "latencia_promedio")
+    )

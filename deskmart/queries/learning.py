@@ -25,7 +25,9 @@ def encode_new_visits(
     output_dir = output_dir or scratch.new_folder(spark, "text")
     visits, is_past = inputs.visits(spark, data_dir), F.col("fecha_atencion") < start_of(cutoff)
     training_text.save_visit_vocabulary(visits.where(is_past), f"{output_dir}/vocabulary")
-    return summarize_ids(training_text.encode_visits(visits.where(~is_past), f"{output_dir}/vocabulary", f"{output_dir}/encoded"))
+    return summarize_ids(
+        training_text.encode_visits(visits.where(~is_past), f"{output_dir}/vocabulary", f"{output_dir}/encoded")
+    )
 
 
 def classify_visit_text(

@@ -50,7 +50,9 @@ def merge_kb_changes(
     return index.chunks().select("file_path", "fragmento", "texto", "change_id")
 
 
-def cluster_index_chunks(spark: SparkSession, data_dir: str, subjects: int = 16, output_dir: str | None = None) -> DataFrame:
+def cluster_index_chunks(
+    spark: SparkSession, data_dir: str, subjects: int = 16, output_dir: str | None = None
+) -> DataFrame:
     """Group the indexed chunks into subjects by their vectors, and store the subjects' centres."""
     output_dir = output_dir or scratch.new_folder(spark, "subjects")
     members, centres = clustering.cluster(search_vectors(read_feed(spark, data_dir, "kb_index"), "chunk_id"), subjects)

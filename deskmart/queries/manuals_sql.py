@@ -8,7 +8,7 @@ _START_OF_3 = f"(?:E0[AB].|E[1-9ABCEF]{_TAIL}|ED[89].)"
 _START_OF_4 = f"(?:F0[9AB].|F[1-3]{_TAIL}|F48.)"
 _VALID = f"(?:[0-7].|(?:C[2-9A-F]|D.){_TAIL}|{_START_OF_3}{_TAIL}|{_START_OF_4}{_TAIL}{_TAIL})+"
 
-_TEXT = f"""regexp_replace(decode(unhex(array_to_string(list_transform(
+FILE_TEXT = f"""regexp_replace(decode(unhex(array_to_string(list_transform(
     regexp_extract_all(hex(file_bytes), '{_VALID}|{_START_OF_4}{_TAIL}?|{_START_OF_3}|..'),
     lambda piece: if(regexp_full_match(piece, '{_VALID}'), piece, 'EFBFBD')
 ), ''))), '\\r\\n?', chr(10), 'g')"""
@@ -22,7 +22,7 @@ def chunks(files: str, size: int = 500, step: int = 450) -> str:
         SELECT file_path, start, {stripped(f"substr(text, start + 1, {size})")} AS texto
         FROM (
             SELECT *, unnest(range(0, length(text), {step})) AS start
-            FROM (SELECT file_path, {_TEXT} AS text FROM {files} WHERE file_path LIKE '%.md')
+            FROM (SELECT file_path, {FILE_TEXT} AS text FROM {files} WHERE file_path LIKE '%.md')
         )
     ) WHERE texto <> '')"""
 

@@ -16,7 +16,9 @@ from deskmart.sources.feeds import feed_path, read_feed
 def cleaning_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns of the two CSV exports cost rows or values."""
     exports = {"raw_visits": schemas.VISITS, "raw_customers": schemas.CUSTOMERS}
-    return _by_table({feed: quality.column_losses(read_feed(spark, data_dir, feed), schema) for feed, schema in exports.items()})
+    return _by_table(
+        {feed: quality.column_losses(read_feed(spark, data_dir, feed), schema) for feed, schema in exports.items()}
+    )
 
 
 def repeated_key_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from deskmart.queries.inputs_sql import iso_seconds, tokens
 
 _USABLE = "(len(embedding) = 384 AND len(list_filter(embedding, lambda x: isfinite(x))) = 384)"
 
-_HITS = f"""asked AS (
+HITS = f"""asked AS (
     SELECT DISTINCT ON (question_id) * FROM questions WHERE length(pregunta) BETWEEN 1 AND 2000 AND {_USABLE}
 ), distances AS (
     SELECT question_id, chunk_id, archivo, fragmento, texto,
@@ -17,7 +17,7 @@ _HITS = f"""asked AS (
     FROM distances QUALIFY hit_rank <= 5
 )"""
 
-ANSWERS = f"""{_HITS}, answers AS (
+ANSWERS = f"""{HITS}, answers AS (
     SELECT question_id, {iso_seconds("asked_at")} AS ts, pregunta,
            coalesce(string_agg(texto, chr(10) || chr(10) ORDER BY hit_rank),
                     'No encontré información precisa en los manuales para tu pregunta.') AS respuesta,
@@ -34,7 +34,7 @@ SELECT DISTINCT question_id, length(pregunta)::INT AS n_chars,
 FROM questions"""
 
 NEAREST_CHUNKS = f"""
-WITH {_HITS}
+WITH {HITS}
 SELECT question_id, hit_rank, chunk_id, archivo, fragmento, distance, distance <= 1.8 AS within_cutoff
 FROM hits"""
 
@@ -50,7 +50,7 @@ SELECT NULL, ts, pregunta,
 FROM ask_audit"""
 
 CITATION_GRAPHS = f"""
-WITH {_HITS}, cited AS (SELECT * FROM hits WHERE distance <= 1.8 AND archivo <> '')
+WITH {HITS}, cited AS (SELECT * FROM hits WHERE distance <= 1.8 AND archivo <> '')
 SELECT question_id, 'node' AS element, 0 AS seq, 'query_' || question_id AS node_id, NULL::VARCHAR AS target,
        if(length(pregunta) > 40, pregunta[:40] || '…', pregunta) AS label, 50 AS symbol_size, 0 AS category
 FROM asked
@@ -64,7 +64,7 @@ SELECT question_id, 'link', row_number() OVER (PARTITION BY question_id ORDER BY
 FROM cited"""
 
 DISTANCE_CUTOFF_SWEEP = f"""
-WITH {_HITS}
+WITH {HITS}
 SELECT *, n_answered / nullif(n_questions, 0) AS answered_share FROM (
     SELECT cutoff, (SELECT count(*) FROM asked) AS n_questions,
            (SELECT count(DISTINCT question_id) FROM hits WHERE distance <= cutoff::DOUBLE) AS n_answered,

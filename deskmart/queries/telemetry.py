@@ -51,3 +51,8 @@ def latest_request_latency(spark: SparkSession, data_dir: str, dashboard_dir: st
     """Put the most recent request's latency on the dashboard's gauge."""
     requests = read_feed(spark, data_dir, "api_requests")
     return dashboard.show_latest_latency(requests, dashboard_dir or scratch.new_folder(spark, "dashboard"))
+
+
+def route_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each route keeps to its one-second target day by day; the gauge shows only the last request."""
+    return gauge.route_service_levels(read_feed(spark, data_dir, "api_requests"))

@@ -45,3 +45,9 @@ LATEST_REQUEST_LATENCY = f"""
 SELECT coalesce(round(max(latency_ms), 2), 0) AS last_latency_ms,
        {iso_seconds("max(finished_at)")} AS updated_at
 FROM (FROM api_requests WHERE isfinite(latency_ms) ORDER BY finished_at DESC, request_id DESC LIMIT 1)"""
+
+ROUTE_SERVICE_LEVELS = """
+SELECT route, finished_at::DATE AS request_day, count(*) FILTER (ms <= 300) AS n_excellent,
+       count(*) FILTER (ms > 300 AND ms <= 800) AS n_acceptable, count(*) FILTER (ms > 800) AS n_critical,
+       avg(ms) AS mean_ms, avg((ms < 1000)::INT) AS share_within_target
+FROM (SELECT DISTINCT *, latency_ms AS ms FROM api_requests WHERE isfinite(latency_ms)) GROUP BY ALL"""

@@ -16,9 +16,6 @@ from deskmart.search.encoders import Encoder, embed
 from deskmart.sources import scratch
 from deskmart.sources.published import PublishedTable, Version
 
-# Merges are folded into one folder after this many, so that reading never has to list more.
-_MAX_MERGE_FOLDERS = 32
-
 
 class IndexUnavailableError(RuntimeError):
     """The index is absent or empty, or was built with another encoder."""
@@ -43,12 +40,18 @@ class ManualIndex:
             raise IndexUnavailableError(f"No index has been built at {self.root}")
         built_with = (version.notes["encoder"], version.notes["dimension"])
         if encoder and built_with != (encoder.name, encoder.dimension):
-            raise IndexUnavailableError(f"The index was built with {built_with}, not {(encoder.name, encoder.dimension)}")
+            raise IndexUnavailableError(
+                f"The index was built with {built_with}, not {(encoder.name, encoder.dimension)}"
+            )
         return version
 
     def chunks(self) -> DataFrame:
         """``(file_path, archivo, fragmento, texto, change_id, embedding)`` of the chunks in force."""
-        return self._entries(self.require()).where(F.col("fragmento").isNotNull())
+        version = self.require()
+        rows = self.table.read(version)
+        if len(version.folders) > 1:
+            rows = _only_newest(rows, self._merged(version))
+        return rows.where(F.col("fragmento").isNotNull())
 
     def searchable(self) -> DataFrame:
         """``chunks`` with a ``chunk_id`` that sorts by path and fragment, by which a search breaks ties."""
@@ -58,7 +61,11 @@ class ManualIndex:
         """Embed ``chunks`` and make them the whole index."""
         untouched = chunks.withColumn("change_id", F.lit(None).cast("long"))
         self.table.replace(
-            _embedded(untouched, encoder), encoder=encoder.name, dimension=encoder.dimension, chunking=asdict(chunking), **notes
+            _embedded(untouched, encoder),
+            encoder=encoder.name,
+            dimension=encoder.dimension,
+            chunking=asdict(chunking),
+            **notes,
         )
 
     def merge(self, changes: DataFrame, encoder: Encoder) -> None:
@@ -66,26 +73,28 @@ class ManualIndex:
         version = self.require(encoder)
         winners = winning_changes(changes)
         if len(version.folders) > 1:
-            known = winners.join(self._changes_in_force(version), "file_path", "left")
+            known = winners.join(_changes_in_force(self._merged(version)), "file_path", "left")
             winners = known.where("in_force IS NULL OR change_id > in_force")
         winners = scratch.checkpoint(winners)
         if winners.isEmpty():
             return
         chunks = chunk_slots(winners, Chunking(**version.notes["chunking"]), carry=["change_id"])
-        version = self.table.append(_embedded(chunks, encoder))
-        if len(version.folders) > _MAX_MERGE_FOLDERS:
-            self.table.append(self._entries(version, slice(1, None)), kept=slice(1))
-
-    def _changes_in_force(self, version: Version) -> DataFrame:
-        merged = self.table.read(version, slice(1, None))
-        return merged.groupBy("file_path").agg(F.max("change_id").alias("in_force"))
-
-    def _entries(self, version: Version, folders: slice = slice(None)) -> DataFrame:
-        rows = self.table.read(version, folders)
-        if len(version.folders) == 1:
-            return rows
-        tagged = skew_join(rows, self._changes_in_force(version), "file_path", "left")
-        return tagged.where("change_id <=> in_force").drop("in_force")
+        self.table.append(_embedded(chunks, encoder))
+        self.table.compact(lambda merged: _only_newest(merged, merged))
+
+    def _merged(self, version: Version) -> DataFrame:
+        """The rows that merges have added since the last rebuild."""
+        return self.table.read(version, slice(1, None))
+
+
+def _changes_in_force(merged: DataFrame) -> DataFrame:
+    return merged.groupBy("file_path").agg(F.max("change_id").alias("in_force"))
+
+
+def _only_newest(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    # Staged, the list of changed paths is usually known to be small, and the index then needs no shuffle.
+    tagged = skew_join(rows, scratch.stage(_changes_in_force(merged)), "file_path", "left")
+    return tagged.where("change_id <=> in_force").drop("in_force")
 
 
 def _embedded(chunks: DataFrame, encoder: Encoder) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results do not depend on any of these; they only make the jobs faster.
+# Results do not depend on any of these.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -30,4 +30,8 @@ def build_session(
                 "spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000,
             }
         )
+    else:
+        # Streaming state, such as the ids of all questions seen, must not be limited by the heap.
+        provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", provider)
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -55,18 +55,20 @@ def stream_events(spark: SparkSession, folder: str, files_per_batch: int | None
     return _tidy_events(reader.json(folder))
 
 
-def read_unknown_json(spark: SparkSession, path: str) -> DataFrame:
-    """JSON records with whichever fields they turn out to have, every scalar as text.
+def read_unknown_json(spark: SparkSession, path: str) -> DataFrame | None:
+    """JSON records with whichever fields they turn out to have, every scalar as text; None without records.
 
     Finding the fields takes a pass over all records, because the last one may bring a new field.
     """
-    return spark.read.json(
-        path, multiLine=_holds_arrays(spark, path), primitivesAsString=True, mode="FAILFAST"
-    )
+    if not files.exists(spark, path) or not spark.read.text(path).inputFiles():
+        return None
+    records = spark.read.json(path, multiLine=_holds_arrays(spark, path), primitivesAsString=True, mode="FAILFAST")
+    return None if records.isEmpty() else records
 
 
 def _holds_arrays(spark: SparkSession, path: str) -> bool:
-    return files.first_bytes(spark, path, 4096).decode("utf-8-sig", "ignore").lstrip().startswith("[")
+    before_first_record = spark.read.text(path, lineSep="{").first()
+    return before_first_record is not None and "[" in before_first_record.value
 
 
 def _tidy_events(records: DataFrame) -> DataFrame:

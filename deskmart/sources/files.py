@@ -57,26 +57,3 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     write_text(spark, draft, text)
     if file_system.exists(location) or not file_system.rename(_resolve(spark, draft)[1], location):
         raise FileExistsError(f"Another writer has published {path}")
-
-
-def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
-    """The start of the first non-empty data file at or below ``path``; empty if there is none."""
-    file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        return b""
-    entries = file_system.listStatusIterator(location)
-    while entries.hasNext():
-        entry = entries.next()
-        if entry.getPath().getName().startswith(("_", ".")):
-            continue
-        if entry.isDirectory():
-            start = first_bytes(spark, entry.getPath().toString(), count)
-        else:
-            stream = file_system.open(entry.getPath())
-            try:
-                start = bytes(stream.readNBytes(count))
-            finally:
-                stream.close()
-        if start:
-            return start
-    return b""

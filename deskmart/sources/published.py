@@ -7,6 +7,7 @@ leaves the previous version in force. Each table has one writer at a time; old v
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -16,12 +17,20 @@ from pyspark.sql.types import StructType
 from deskmart.sources import files
 
 
+# Compaction merges this many folders of one level into a folder of the next.
+FOLDERS_PER_LEVEL = 8
+
+
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its folders, oldest first, and whatever its writer noted about it."""
+    """One state of a table, and whatever its writer noted about it.
+
+    ``folders`` runs from oldest to newest and gives each one's compaction level: 0 as appended, and None for
+    the folder of a ``replace``, which is never compacted.
+    """
 
     number: int
-    folders: list[str]
+    folders: dict[str, int | None]
     schema: dict[str, Any]
     notes: dict[str, Any]
 
@@ -49,30 +58,44 @@ class PublishedTable:
         if version is None:
             raise FileNotFoundError(f"Nothing has been published at {self.root}")
         reader = self.spark.read.format(self.file_format).schema(StructType.fromJson(version.schema))
-        return reader.load([f"{self.root}/{folder}" for folder in version.folders[folders]])
+        return reader.load([f"{self.root}/{folder}" for folder in list(version.folders)[folders]])
 
     def create(self, schema: StructType, **notes: Any) -> Version:
         """Publish a first version without rows."""
-        return self._commit(Version(1, [], schema.jsonValue(), notes))
+        return self._commit(Version(1, {}, schema.jsonValue(), notes))
 
     def replace(self, rows: DataFrame, **notes: Any) -> Version:
         """Publish a version that holds only ``rows``."""
-        return self._publish(rows, self.current(), [], notes)
-
-    def append(self, rows: DataFrame, kept: slice = slice(None), **notes: Any) -> Version:
-        """Publish a version that adds rows and notes to the current folders, or to those ``kept``."""
-        previous = self.current()
-        if previous is None:
-            return self._publish(rows, None, [], notes)
-        return self._publish(rows, previous, previous.folders[kept], previous.notes | notes)
+        return self._publish(rows, self.current(), {}, None, notes)
+
+    def append(self, rows: DataFrame, **notes: Any) -> Version:
+        """Publish a version that holds the current rows and notes as well as the given ones."""
+        previous = self.current() or self.create(rows.schema)
+        return self._publish(rows, previous, previous.folders, 0, previous.notes | notes)
+
+    def compact(self, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge the newest appended folders with ``combine``, if enough have piled up.
+
+        Only folders of one level are merged, so after n appends a row has been rewritten about log n times
+        and a reader lists about log n folders.
+        """
+        version = self.current()
+        while version:
+            folders = list(version.folders.items())
+            levels = [level for _, level in folders[-FOLDERS_PER_LEVEL:]]
+            if len(levels) < FOLDERS_PER_LEVEL or len(set(levels)) > 1:
+                return
+            merged = combine(self.read(version, slice(-FOLDERS_PER_LEVEL, None)))
+            older = dict(folders[:-FOLDERS_PER_LEVEL])
+            version = self._publish(merged, version, older, levels[0] + 1, version.notes)
 
     def _publish(
-        self, rows: DataFrame, previous: Version | None, kept: list[str], notes: dict[str, Any]
+        self, rows: DataFrame, previous: Version | None, kept: dict, level: int | None, notes: dict[str, Any]
     ) -> Version:
         number = previous.number + 1 if previous else 1
         folder = f"data/{number:010d}-{uuid.uuid4().hex[:8]}"
         rows.write.format(self.file_format).save(f"{self.root}/{folder}")
-        return self._commit(Version(number, [*kept, folder], rows.schema.jsonValue(), notes))
+        return self._commit(Version(number, kept | {folder: level}, rows.schema.jsonValue(), notes))
 
     def _commit(self, version: Version) -> Version:
         files.publish_text(self.spark, self._manifest(version.number), json.dumps(asdict(version)))

@@ -58,8 +58,7 @@ def start_recurrence(raw_visits: DataFrame, output_dir: str, every: str | None =
         history = PublishedTable(kpi.spark, f"{output_dir}/customer_days")
         version = history.current()
         if not sinks.has_batch(version, batch_id):
-            if version and len(version.folders) > sinks.MAX_FOLDERS:
-                history.replace(_by_day(_summed(history.read(version))), **version.notes)
+            history.compact(lambda days: _by_day(_summed(days)))
             version = history.append(_by_day(customer_days(visits)), batch_id=batch_id)
         gains = _newly_recurring(history.read(version, slice(-1)), history.read(version, slice(-1, None)))
         totals = gains.union(kpi.read()).groupBy("fecha_proceso").sum().toDF(*gains.columns)

@@ -49,7 +49,9 @@ def read_answers(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.schema(schemas.ANSWERS).parquet(*folders, recursiveFileLookup=True)
 
 
-def start_index_updates(changes: DataFrame, index_root: str, encoder: Encoder, every: str | None = None) -> StreamingQuery:
+def start_index_updates(
+    changes: DataFrame, index_root: str, encoder: Encoder, every: str | None = None
+) -> StreamingQuery:
     """Merge changes to the manuals into an existing index, in whatever order they arrive.
 
     The index itself remembers each path's newest change, deletions included, so the stream needs no state and

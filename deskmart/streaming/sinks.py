@@ -9,9 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from deskmart.operators.ordering import latest_per_key
 from deskmart.sources.published import PublishedTable, Version
 
-# Per-batch folders are folded into one after this many, so that reading never has to list more.
-MAX_FOLDERS = 32
-
 
 def start(writer: DataStreamWriter, output_dir: str, every: str | None) -> StreamingQuery:
     """Start a query that resumes from its checkpoint in ``output_dir``."""
@@ -26,7 +23,7 @@ def result_table(spark: SparkSession, output_dir: str) -> PublishedTable:
 
 def has_batch(version: Version | None, batch_id: int) -> bool:
     """Whether a table took in this micro-batch already, before a stop that makes Spark deliver it again."""
-    return version is not None and version.notes["batch_id"] >= batch_id
+    return version is not None and version.notes.get("batch_id", -1) >= batch_id
 
 
 def start_folding(
@@ -61,9 +58,8 @@ def start_upserting(aggregate: DataFrame, keys: Sequence[str], output_dir: str,
     """Store a streaming aggregate by appending, for each micro-batch, only the groups that it changed."""
 
     def upsert(changed: DataFrame, batch_id: int, table: PublishedTable) -> None:
-        version = table.append(changed.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id=batch_id)
-        if len(version.folders) > MAX_FOLDERS:
-            table.replace(latest_per_key(table.read(version), keys, "batch_id"), **version.notes)
+        table.append(changed.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id=batch_id)
+        table.compact(lambda rows: latest_per_key(rows, keys, "batch_id").select(rows.columns))
 
     shape = aggregate.withColumn("batch_id", F.lit(0).cast("long"))
     return start_folding(aggregate, shape, upsert, output_dir, every, keys=list(keys))

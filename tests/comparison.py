@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from deskmart.sources.feeds import FEEDS, feed_path
 
-_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
+_SPARK_TYPES = {"VARCHAR": "string", "VARCHAR[]": "array<string>", "INTEGER": "int"}
 
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:

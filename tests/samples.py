@@ -60,7 +60,11 @@ def event(event_id: object = 1, **fields: object) -> Row:
 
 
 def manual(path: str, content: str | bytes | None) -> Row:
-    return {"file_path": path, "modified_at": NOON, "file_bytes": content.encode() if isinstance(content, str) else content}
+    return {
+        "file_path": path,
+        "modified_at": NOON,
+        "file_bytes": content.encode() if isinstance(content, str) else content,
+    }
 
 
 def change(change_id: int, path: str, content: str | bytes | None, deleted: bool = False) -> Row:
@@ -82,13 +86,20 @@ def question(question_id: int, embedding: list | None = None, text: str | None =
     return {"question_id": question_id, "asked_at": asked_at, "pregunta": text, "embedding": embedding}
 
 
-def record(audit_id: int, names: Iterable[str | None] = (), ts: str = "2026-01-01T10:00:00Z", text: str = "¿qué?") -> Row:
+def record(
+    audit_id: int, names: Iterable[str | None] = (), ts: str = "2026-01-01T10:00:00Z", text: str = "¿qué?"
+) -> Row:
     citations = [{"archivo": name, "fragmento": 1} for name in names]
     return {"audit_id": audit_id, "ts": ts, "pregunta": text, "citas": citations, "respuesta_preview": "…"}
 
 
 def request(request_id: int, seconds: float, latency: float | None, route: str | None = "/ask") -> Row:
-    return {"request_id": request_id, "finished_at": NOON + timedelta(seconds=seconds), "route": route, "latency_ms": latency}
+    return {
+        "request_id": request_id,
+        "finished_at": NOON + timedelta(seconds=seconds),
+        "route": route,
+        "latency_ms": latency,
+    }
 
 
 def _table(feed: str, rows: Iterable[Row]) -> pa.Table:
@@ -126,22 +137,35 @@ def odd_feeds(seed: int = 7) -> dict[str, list[Row]]:
     def time() -> object:
         moment = datetime(2025, 12, 1) + timedelta(seconds=draw.randrange(100 * 86_400))
         forms = ["%Y-%m-%d", "%Y-%m-%d %H:%M:%S", " %Y-%m-%dt%H:%M:%S.5z ", "%Y-%m-%dT%H:%M:%S-05:30"]
-        odd = [None, "NA", "2026-02-30", "2026-01-01 24:00:00", "1969-12-31 23:59:59.9", "2026-03-08 02:30:00", "2024-02-29"]
+        odd = [
+            None,
+            "NA",
+            "2026-02-30",
+            "2026-01-01 24:00:00",
+            "1969-12-31 23:59:59.9",
+            "2026-03-08 02:30:00",
+            "2024-02-29",
+        ]
         return mostly(moment.strftime(draw.choice(forms)), *odd)
 
     def number() -> object:
         return mostly(str(draw.randrange(2000) / 4), None, "abc", " 1.5e2 ", "-7", "1e999", "12f", "85,5", "0", "+.5")
 
     def customer_id() -> object:
-        return mostly(draw.choice(["1", str(draw.randrange(40)), f"c{draw.randrange(9)}"]), None, "007", "7.0", "7 ", "na")
+        return mostly(
+            draw.choice(["1", str(draw.randrange(40)), f"c{draw.randrange(9)}"]), None, "007", "7.0", "7 ", "na"
+        )
 
     def words(count: int) -> str:
-        return " ".join(draw.choices(["de", "la", "atención", "cita", "m²", "予約", "dolor_2", "🙂", "PAGO", "ñu"], k=count))
+        return " ".join(
+            draw.choices(["de", "la", "atención", "cita", "m²", "予約", "dolor_2", "🙂", "PAGO", "ñu"], k=count)
+        )
 
     def detail() -> object:
         latency = draw.choice([draw.randrange(50), draw.random(), '" 12 "', "null", "true", "[1]", '"x"'])
         code = draw.choice([200, 500, '"503"', 599.5, 600])
-        whole = f'{{"latencia_ms": {latency},\n "status_code": {code}, "motivo": "{words(4)} \\"n{draw.randrange(99)}\\""}}'
+        note = f'{words(4)} \\"n{draw.randrange(99)}\\"'
+        whole = f'{{"latencia_ms": {latency},\n "status_code": {code}, "motivo": "{note}"}}'
         return mostly(whole, whole[:-3], whole + " x", "{}", " ", None, '{"latencia_ms": 1, "latencia_ms": 2}')
 
     def any_visit() -> Row:
@@ -178,26 +202,49 @@ def odd_feeds(seed: int = 7) -> dict[str, list[Row]]:
             event_ts=time(),
             version_app=draw.choice(["1.0", "2.0", None]),
             latencia_ms=number(),
-            metadata=mostly({"ip": mostly("192.0.2.1", None), "dispositivo": device, "etiquetas": mostly([], None, ["a"])}, None),
+            metadata=mostly(
+                {"ip": mostly("192.0.2.1", None), "dispositivo": device, "etiquetas": mostly([], None, ["a"])}, None
+            ),
             json_detalle=detail(),
         )
 
     def content() -> object:
         text = words(draw.randrange(400))
-        return draw.choice([text, text, text + " " * 950 + "x", "\ufeffa\r\nb\rc" + text, b"\xe2\x82 \xff" + text.encode(), "", " \n", None])
+        return draw.choice(
+            [
+                text,
+                text,
+                text + " " * 950 + "x",
+                "\ufeffa\r\nb\rc" + text,
+                b"\xe2\x82 \xff" + text.encode(),
+                "",
+                " \n",
+                None,
+            ]
+        )
 
     def path(number: int) -> str:
         return f"kb/área {number % 3}/guía+{number // 3}" + (".md" if number % 7 else ".MD")
 
     def embedding() -> object:
         usual = vector(*(draw.randrange(-2, 3) / 2 for _ in range(4)))
-        return mostly(draw.choice([usual, usual, vector(1.0)]), usual[:9], vector(None), vector(float("nan")), vector(float("-inf")), vector(9.0))
+        return mostly(
+            draw.choice([usual, usual, vector(1.0)]),
+            usual[:9],
+            vector(None),
+            vector(float("nan")),
+            vector(float("-inf")),
+            vector(9.0),
+        )
 
     def name() -> str:
         return draw.choice(["guia.md", f"m{draw.randrange(12)}.md", mostly("ñ.md", "")])
 
     def citations() -> list:
-        cited = [mostly({"archivo": name(), "fragmento": mostly(draw.randrange(1, 4), None)}, None, {}) for _ in range(draw.randrange(6))]
+        cited = [
+            mostly({"archivo": name(), "fragmento": mostly(draw.randrange(1, 4), None)}, None, {})
+            for _ in range(draw.randrange(6))
+        ]
         return mostly(cited, [{"archivo": "solo.md", "fragmento": 1}], cited * 3)
 
     def repeated(rows: list[Row]) -> list[Row]:
@@ -212,8 +259,25 @@ def odd_feeds(seed: int = 7) -> dict[str, list[Row]]:
         "raw_events": repeated([any_event() for _ in range(400)]),
         "kb_files": [manual(path(number), content()) for number in range(24)],
         "kb_changes": repeated([change(at, path(draw.randrange(8, 32)), content(), at % 5 == 0) for at in range(40)]),
-        "kb_index": [chunk(200 - at, name(), draw.randrange(1, 4), embedding(), words(draw.randrange(9))) for at in range(60)],
-        "questions": repeated([question(at, mostly(embedding(), None), draw.choice([words(3)] * 9 + texts)) for at in range(50)]),
-        "ask_audit": [record(at, ts=time() or "ayer", text=mostly(words(1), " DE\xa0\n la ", "de la")) | {"citas": citations()} for at in range(120)],
-        "api_requests": repeated([request(at, draw.randrange(9) / 2, draw.choice([draw.random() * 900, *latencies]), draw.choice(["/ask", "/kpis", None])) for at in range(80)]),
+        "kb_index": [
+            chunk(200 - at, name(), draw.randrange(1, 4), embedding(), words(draw.randrange(9))) for at in range(60)
+        ],
+        "questions": repeated(
+            [question(at, mostly(embedding(), None), draw.choice([words(3)] * 9 + texts)) for at in range(50)]
+        ),
+        "ask_audit": [
+            record(at, ts=time() or "ayer", text=mostly(words(1), " DE\xa0\n la ", "de la")) | {"citas": citations()}
+            for at in range(120)
+        ],
+        "api_requests": repeated(
+            [
+                request(
+                    at,
+                    draw.randrange(9) / 2,
+                    draw.choice([draw.random() * 900, *latencies]),
+                    draw.choice(["/ask", "/kpis", None]),
+                )
+                for at in range(80)
+            ]
+        ),
     }

@@ -12,7 +12,7 @@ from deskmart.search.manual_index import IndexUnavailableError
 from deskmart.sources import audit_log
 from deskmart.sources.feeds import feed_path
 from tests.comparison import assert_rows
-from tests.samples import chunk, frame, land, manual, question, request, vector
+from tests.samples import change, chunk, frame, land, manual, question, request, vector
 
 CHUNKS = [
     chunk(1, "a.md", 1, vector(1.0), "ñ" * 400),
@@ -20,7 +20,12 @@ CHUNKS = [
     chunk(3, "b.md", 1, vector(0.0, 1.0)),
     chunk(4, "b.md", 2, vector(-1.0)),
 ]
-QUESTIONS = [question(2, vector(1.0), "é" * 600), question(1, vector(0.0, -1.0)), question(3, None), question(4, vector(1.0), "")]
+QUESTIONS = [
+    question(2, vector(1.0), "é" * 600),
+    question(1, vector(0.0, -1.0)),
+    question(3, None),
+    question(4, vector(1.0), ""),
+]
 
 
 @pytest.fixture
@@ -38,7 +43,13 @@ def test_hits_and_misses_are_answered_audited_and_drawn(spark, index_path, tmp_p
     assert_rows(rejected.select("question_id", "verdict"), [(3, "bad_vector"), (4, "empty")])
 
     log = audit_log.read_log(spark, str(out / "audit")).select("ts", "pregunta", "respuesta_preview")
-    assert_rows(log, [("2026-03-01T12:00:01Z", "¿Qué es?", DEFAULT_POLICY.no_answer), ("2026-03-01T12:00:02Z", "é" * 500, "ñ" * 300)])
+    assert_rows(
+        log,
+        [
+            ("2026-03-01T12:00:01Z", "¿Qué es?", DEFAULT_POLICY.no_answer),
+            ("2026-03-01T12:00:02Z", "é" * 500, "ñ" * 300),
+        ],
+    )
     assert json.loads((out / "dashboard" / dashboard.GRAPH_FILE).read_text()) == {
         "nodes": [
             {"id": "query_2", "name": "é" * 40 + "…", "symbolSize": 50, "category": 0},
@@ -54,7 +65,9 @@ def test_a_later_run_appends_to_the_log_and_keeps_a_hit_at_the_cutoff(spark, ind
     answering.answer_questions(frame(spark, "questions", [question(9, vector(1.0), "¿🙂?")]), index_path, str(out))
     earlier = {path: path.read_text() for path in (out / "audit").rglob("*.json")}
     assert "¿🙂?" in "".join(earlier.values())
-    answers = answering.answer_questions(frame(spark, "questions", QUESTIONS[1:2]), index_path, str(out), policy=AnswerPolicy(max_distance=2.0))
+    answers = answering.answer_questions(
+        frame(spark, "questions", QUESTIONS[1:2]), index_path, str(out), policy=AnswerPolicy(max_distance=2.0)
+    )
     assert answers.first().citas == [("a.md", 1), ("b.md", 2)]
     assert all(path.read_text() == text for path, text in earlier.items())
     assert_rows(audit_log.read_log(spark, str(out / "audit")).select("question_id"), [(9,), (1,)])
@@ -63,29 +76,61 @@ def test_a_later_run_appends_to_the_log_and_keeps_a_hit_at_the_cutoff(spark, ind
 def test_a_failed_audit_write_does_not_cost_the_answers(spark, index_path, tmp_path, caplog):
     (tmp_path / "out").mkdir()
     (tmp_path / "out/audit").write_text("a file where the log's folder should be")
-    assert answering.answer_questions(frame(spark, "questions", QUESTIONS), index_path, str(tmp_path / "out")).count() == 2
+    assert answering.answer_questions(
+        frame(spark, "questions", QUESTIONS), index_path, str(tmp_path / "out")
+    ).count() == 2
     assert "Could not write the audit records" in caplog.text
 
 
 def test_an_absent_or_empty_index_is_refused(spark, tmp_path):
     land(tmp_path, "kb_index", [])
     indexing.refresh_index(spark, frame(spark, "kb_files", []), str(tmp_path / "built"), DEFAULT_ENCODER)
-    for name in ("absent", "kb_index.parquet", "built"):
+    indexing.store_chunks(spark, frame(spark, "kb_files", [manual("a.md", "uno")]), str(tmp_path / "half_built"))
+    for name in ("absent", "kb_index.parquet", "built", "half_built"):
         with pytest.raises(IndexUnavailableError):
-            answering.answer_questions(frame(spark, "questions", QUESTIONS), str(tmp_path / name), str(tmp_path / "out"))
+            answering.answer_questions(
+                frame(spark, "questions", QUESTIONS), str(tmp_path / name), str(tmp_path / "out")
+            )
     assert not (tmp_path / "out").exists()
 
 
 def test_question_texts_are_answered_from_raw_manuals(spark, tmp_path, any_size):
     texts = {"x/citas.md": "Cancelar una cita médica", "y/pagos.md": "Factura electrónica vencida"}
     land(tmp_path, "kb_files", [manual(*item) for item in texts.items()])
-    land(tmp_path, "questions", [question(1, None, "¿Mi factura está vencida?"), question(2, None, "¿?"), question(3, None, None)])
+    land(
+        tmp_path,
+        "questions",
+        [question(1, None, "¿Mi factura está vencida?"), question(2, None, "¿?"), question(3, None, None)],
+    )
     answers = retrieval.answer_from_manuals(spark, str(tmp_path), output_dir=str(tmp_path / "out"))
     assert_rows(answers, [(1, texts["y/pagos.md"], "pagos.md#1", 1), (2, DEFAULT_POLICY.no_answer, "", 0)])
     with pytest.raises(IndexUnavailableError, match="was built with"):
         answering.open_index(spark, str(tmp_path / "out/index"), hashing_encoder(16))
 
 
+def test_edits_are_traced_to_the_answers_that_they_alter(spark, tmp_path):
+    land(tmp_path, "kb_files", [manual(f"{word}.md", word) for word in ("factura", "horario", "vacunas")])
+    edits = [
+        change(1, "factura.md", "factura nueva"),
+        change(2, "horario.md", None, deleted=True),
+        change(3, "z.md", "urgencias"),
+    ]
+    land(tmp_path, "kb_changes", [*edits, change(4, "vacunas.md", "vacunas")])
+    land(
+        tmp_path,
+        "questions",
+        [
+            question(at, None, word) for at, word in enumerate(["factura", "horario", "urgencias", "vacunas", "", "¿?"])
+        ] * 2,
+    )
+    expected = [
+        (0, "changed", "factura.md#1", "factura.md#1"),
+        (1, "lost", "horario.md#1", ""),
+        (2, "gained", "", "z.md#1"),
+    ]
+    assert_rows(retrieval.answers_changed_by_edits(spark, str(tmp_path)), expected)
+
+
 def test_the_gauge_record_is_overwritten(spark, tmp_path):
     dashboard.show_latest_latency(frame(spark, "api_requests", [request(1, 0, 22.519)]), str(tmp_path))
     assert_rows(dashboard.show_latest_latency(frame(spark, "api_requests", []), str(tmp_path)), [(0.0, None)])

@@ -32,7 +32,9 @@ def test_a_day_in_the_warehouse(spark, warehouse, tmp_path, capsys):
 
     assert json.loads(capsys.readouterr().out)["fecha_proceso"] == "2026-01-05 00:00:00+00:00"
     assert_rows(warehouse.read(VISITS).select("id_atencion"), [("1",), ("3",)])
-    assert snapshots.read_kpi(spark, str(tmp_path / "kpis"), kpi_views.SEGMENT_VALUE_VIEW).first().total_facturado == 200
+    assert (
+        snapshots.read_kpi(spark, str(tmp_path / "kpis"), kpi_views.SEGMENT_VALUE_VIEW).first().total_facturado == 200
+    )
     assert spark.table(warehouse.identifier(governance.PUBLIC_VISITS_VIEW)).count() == 2
     assert spark.read.parquet(str(tmp_path / "text/encoded")).count() == 2
 

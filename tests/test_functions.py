@@ -123,7 +123,9 @@ def test_tokens_are_pythons_words(spark, texts):
 
 
 @settings(max_examples=8, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(b"a\r\n\x80\xa0\xbb\xbf\xc2\xe0\xed\xef\xf0\xf4\xff")).map(bytes), min_size=30))
+@given(
+    st.lists(st.lists(st.sampled_from(b"a\r\n\x80\xa0\xbb\xbf\xc2\xe0\xed\xef\xf0\xf4\xff")).map(bytes), min_size=30)
+)
 def test_decoding_replaces_bytes_as_python_does(spark, contents):
     expected = [re.sub("\r\n?", "\n", content.decode(errors="replace")) for content in contents]
     assert evaluate(spark, text.decode_text, contents, "binary") == expected

@@ -1,5 +1,6 @@
 """From exported files to the warehouse. All rows are made up."""
 
+import gzip
 import json
 import random
 from datetime import date, datetime
@@ -17,6 +18,7 @@ from deskmart.sources.warehouse import CUSTOMERS, DAY, EVENTS, VISITS, Warehouse
 from tests.comparison import assert_rows, rows_of
 from tests.samples import customer, visit, write_csv
 
+STRICT = ingestion.LoadOptions(strict=True)
 CUSTOMER_ROWS = [
     customer("1"),
     customer("2", segmento="particular", ciudad="bogotá", score_crediticio="400.0"),
@@ -66,8 +68,14 @@ def test_exports_reach_the_views_and_a_rerun_changes_nothing(spark, warehouse, s
     for _ in range(2):
         assert_rows(ingestion.ingest(spark, str(source_dir), warehouse.namespace), expected)
     assert_rows(view(warehouse, kpi_views.RECURRENCE_VIEW), [(date(2026, 1, 31), 2)])
-    assert_rows(view(warehouse, kpi_views.SEGMENT_VALUE_VIEW), [("EPS", "CALI", None, None), ("PARTICULAR", "BOGOTÁ", 180.0, 600.0)])
-    assert view(warehouse, kpi_views.PLATFORM_LATENCY_VIEW).collect() == [("iOS", "api_call", 900, 1), ("Web", "login", 100, 2)]
+    assert_rows(
+        view(warehouse, kpi_views.SEGMENT_VALUE_VIEW),
+        [("EPS", "CALI", None, None), ("PARTICULAR", "BOGOTÁ", 180.0, 600.0)],
+    )
+    assert view(warehouse, kpi_views.PLATFORM_LATENCY_VIEW).collect() == [
+        ("iOS", "api_call", 900, 1),
+        ("Web", "login", 100, 2),
+    ]
     assert_rows(spark.read.parquet(ingestion.rejects_folder(warehouse, VISITS)).select("id_atencion"), [("9",)])
     assert exports.read_csv(spark, warehouse.folder(f"cleaned/{ingestion.CUSTOMERS_FILE}")).count() == 3
     assert warehouse.days(EVENTS) == [date(2026, 1, 1), date(2026, 1, 2)]
@@ -80,18 +88,26 @@ def test_the_views_agree_with_the_operators(spark, warehouse, small_data, config
     visits, customers, events = (read(spark, small_data) for read in (inputs.visits, inputs.customers, inputs.events))
     for table, rows in ((VISITS, visits), (CUSTOMERS, customers), (EVENTS, events)):
         warehouse.replace(table, rows)
-    kpis = (recurrence.recurring_customers(visits), billing.value_by_segment(visits, customers), telemetry.platform_latency(events))
+    kpis = (
+        recurrence.recurring_customers(visits),
+        billing.value_by_segment(visits, customers),
+        telemetry.platform_latency(events),
+    )
     for name, kpi in zip(kpi_views.publish_views(warehouse), kpis):
         assert view(warehouse, name).dtypes == kpi.dtypes
         assert_rows(view(warehouse, name), rows_of(kpi))
 
 
 def test_a_strict_run_stops_before_touching_any_table(spark, warehouse, source_dir, tmp_path):
-    ingestion.load_customers(warehouse, write_csv(tmp_path / "old.csv", [customer("9", score_crediticio="s/d")]), strict=True)
+    ingestion.load_customers(
+        warehouse, write_csv(tmp_path / "old.csv", [customer("9", score_crediticio="s/d")]), STRICT
+    )
     with pytest.raises(ingestion.InvalidExportError, match="1 rows have an unreadable time"):
-        ingestion.ingest(spark, str(source_dir), warehouse.namespace, strict=True)
+        ingestion.ingest(spark, str(source_dir), warehouse.namespace, STRICT)
     with pytest.raises(ingestion.InvalidExportError, match="1 a score"):
-        ingestion.load_customers(warehouse, write_csv(tmp_path / "new.csv", [customer(score_crediticio="700.5")]), strict=True)
+        ingestion.load_customers(
+            warehouse, write_csv(tmp_path / "new.csv", [customer(score_crediticio="700.5")]), STRICT
+        )
     assert_rows(warehouse.read(CUSTOMERS).select("id_cliente"), [("9",)])
 
 
@@ -104,6 +120,22 @@ def test_a_load_binds_columns_by_name_and_leaves_nothing_of_the_last(warehouse,
     assert_rows(stored.select("id_cliente", "estado", "id_atencion", DAY), [("007", "NA", None, date(2025, 5, 6))])
 
 
+def test_other_time_formats_are_read_as_utc(warehouse, tmp_path, configure):
+    configure("spark.sql.session.timeZone", "America/New_York")
+    times = ["08/03/2026 02:30", " 31/12/2025", "2025-01-02", "31/13/2025", "31/12/2025 ya"]
+    path = write_csv(tmp_path / "local.csv", [customer(fecha_registro=time) for time in times])
+    ingestion.load_customers(
+        warehouse, path, ingestion.LoadOptions(multiline=False, time_formats=("dd/MM/yyyy", "dd/MM/yyyy HH:mm"))
+    )
+    expected = [datetime(2026, 3, 8, 2, 30), datetime(2025, 12, 31), datetime(2025, 1, 2)]
+    assert_rows(warehouse.read(CUSTOMERS).select("fecha_registro"), [(time,) for time in expected])
+
+
+def test_a_compressed_array_of_events(warehouse, tmp_path):
+    (tmp_path / "events.json.gz").write_bytes(gzip.compress(json.dumps(EVENT_RECORDS, indent=1).encode()))
+    assert ingestion.load_events(warehouse, str(tmp_path / "events.json.gz")) == ingestion.LoadCounts(3, 0)
+
+
 def test_a_new_catalog_finds_and_replaces_the_tables_of_an_earlier_one(spark, warehouse, source_dir, tmp_path):
     ingestion.load_visits(warehouse, str(source_dir / ingestion.VISITS_FILE))
     reopened = Warehouse(spark, warehouse.namespace + "_again", warehouse.location)
@@ -133,7 +165,10 @@ def test_broken_lines_are_set_aside_but_a_wrongly_typed_field_is_not(spark, ware
 
 
 def test_cleaned_files_keep_unparsed_cells_and_set_bad_times_aside(spark, source_dir, tmp_path):
-    write_csv(source_dir / ingestion.VISITS_FILE, [visit(1, " c ", "2026-01-01T22:00:00-05:00", fecha_atencion="ayer"), visit(2, day="x")])
+    write_csv(
+        source_dir / ingestion.VISITS_FILE,
+        [visit(1, " c ", "2026-01-01T22:00:00-05:00", fecha_atencion="ayer"), visit(2, day="x")],
+    )
     ingestion.clean_files(spark, str(source_dir), str(tmp_path / "out"))
     cleaned = exports.read_csv(spark, str(tmp_path / "out" / ingestion.VISITS_FILE))
     assert_rows(cleaned.select("id_cliente", "fecha_atencion", "fecha_proceso"), [(" C ", "AYER", "2026-01-02")])
@@ -155,7 +190,8 @@ def test_a_spreadsheet_export_with_a_byte_order_mark_and_crlf(spark, tmp_path):
 
 def test_typed_and_nested_input_is_conformed(spark):
     rows = spark.createDataFrame(
-        [(7, 1.5, {"ok": 1}), (8, float("nan"), {}), (9, 2.0, None)], "id_cliente int, valor_facturado double, json_detalle map<string, int>"
+        [(7, 1.5, {"ok": 1}), (8, float("nan"), {}), (9, 2.0, None)],
+        "id_cliente int, valor_facturado double, json_detalle map<string, int>",
     )
     assert_rows(cleaning.clean_visits(rows), [("7", 1.5, '{"OK":1}')])
     uncleaned = cleaning.finish_visits(cleaning.conform(rows, schemas.VISITS))

@@ -30,8 +30,13 @@ def test_service_groups_beat_the_commonest_group_by_twenty_points(spark, small_d
 
 
 def test_texts_without_known_words_get_the_commonest_group(spark, tmp_path, any_size):
-    past = [visit(codigo_cups="010000", json_detalle="ojo gafas")] * 3 + [visit(codigo_cups="020000", json_detalle="muela")]
-    newer = [visit(text, day="2026-02-01", codigo_cups="990000", json_detalle=text) for text in ("{}", "NUEVO", "MUELA", "MUELA")]
+    past = [visit(codigo_cups="010000", json_detalle="ojo gafas")] * 3 + [
+        visit(codigo_cups="020000", json_detalle="muela")
+    ]
+    newer = [
+        visit(text, day="2026-02-01", codigo_cups="990000", json_detalle=text)
+        for text in ("{}", "NUEVO", "MUELA", "MUELA")
+    ]
 
     def classify(rows):
         outcome = modelling.classify_visits(clean_visits(frame(spark, "raw_visits", rows)), FEBRUARY, str(tmp_path))
@@ -49,15 +54,23 @@ def test_returns_are_predicted_well_and_from_history_alone(spark, small_data, tm
     assert auc >= 0.7 and outcome.report["auc"] == pytest.approx(auc, abs=1e-3)
     assert outcome.report["brier_score"] < returned.var()
 
-    blind = modelling.predict_returns(visits.where("fecha_proceso < '2026-01-30'").repartition(5), cutoff, str(tmp_path / "past"))
+    blind = modelling.predict_returns(
+        visits.where("fecha_proceso < '2026-01-30'").repartition(5), cutoff, str(tmp_path / "past")
+    )
     assert rows_of(blind.predictions.drop("returned")) == rows_of(outcome.predictions.drop("returned"))
 
 
 def test_the_return_window_has_thirty_days_and_a_short_history_gives_even_odds(spark, tmp_path):
     days = {"a": "2026-01-30", "b": "2026-02-28", "c": "2026-03-01", "d": "2026-01-29"}
-    rows = [visit(1, name, day) for name, later in days.items() for day in ("2026-01-29", later)] + [visit(1, "new", "2026-02-02")]
-    outcome = modelling.predict_returns(clean_visits(frame(spark, "raw_visits", rows)), date(2026, 1, 30), str(tmp_path))
-    assert_rows(outcome.predictions, [("A", 1, True, 0.5), ("B", 1, True, 0.5), ("C", 1, False, 0.5), ("D", 2, False, 0.5)])
+    rows = [visit(1, name, day) for name, later in days.items() for day in ("2026-01-29", later)] + [
+        visit(1, "new", "2026-02-02")
+    ]
+    outcome = modelling.predict_returns(
+        clean_visits(frame(spark, "raw_visits", rows)), date(2026, 1, 30), str(tmp_path)
+    )
+    assert_rows(
+        outcome.predictions, [("A", 1, True, 0.5), ("B", 1, True, 0.5), ("C", 1, False, 0.5), ("D", 2, False, 0.5)]
+    )
 
 
 def test_expected_latencies_leave_at_most_six_tenths_of_the_error(spark, small_data, tmp_path):
@@ -70,7 +83,9 @@ def test_expected_latencies_leave_at_most_six_tenths_of_the_error(spark, small_d
 
 
 def test_unseen_kinds_fall_back_on_what_is_known(spark, tmp_path, any_size):
-    past = [event(latencia_ms="10")] * 50 + [event(tipo_evento=None, latencia_ms="1000")] * 50 + [event(latencia_ms="-1")]
+    past = [event(latencia_ms="10")] * 50 + [
+        event(tipo_evento=None, latencia_ms="1000")
+    ] * 50 + [event(latencia_ms="-1")]
     kinds = {"same": {}, "version": {"version_app": "9"}, "null": {"tipo_evento": None}, "unseen": {"tipo_evento": "x"}}
     newer = [event(name, event_ts="2026-02-01", **fields) for name, fields in kinds.items()]
     outcome = modelling.expect_latencies(map_events(frame(spark, "raw_events", past + newer)), FEBRUARY, str(tmp_path))

@@ -36,6 +36,21 @@ def test_a_third_of_the_rows_do_not_meet_in_one_task(spark, as_if_large, key, pa
     assert largest_share(skew.skew_join(facts, lookup, "key", "left")) < 0.2
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_key_may_dominate_either_side_or_both(spark, as_if_large, how):
+    left = spark.range(600).selectExpr("id", "string(CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END) AS key")
+    right = spark.range(600).selectExpr(
+        "string(CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN 4 WHEN 2 THEN id END) AS key", "if(id % 4 = 1, 0, id) AS value"
+    )
+    assert_rows(skew.many_to_many_join(left, right, "key", how), rows_of(left.join(right, "key", how)))
+
+
+def test_a_much_repeated_customer_does_not_end_up_in_one_task(spark, as_if_large):
+    left = spark.range(30_000).selectExpr("id AS key")
+    right = spark.range(60_000).selectExpr("if(id % 3 = 0, 7, id) AS key", "id AS value")
+    assert largest_share(skew.many_to_many_join(left, right, "key", "left")) < 0.2
+
+
 def test_a_join_that_would_expose_the_salt_is_refused(spark):
     with pytest.raises(ValueError):
         skew.skew_join(spark.range(1), spark.range(1), "id", "full")
@@ -43,7 +58,9 @@ def test_a_join_that_would_expose_the_salt_is_refused(spark):
 
 def test_positions_are_dense_and_in_order(spark, any_size):
     values = random.Random(3).choices([None, *range(300)], k=2000)
-    numbered = ordering.with_position(spark.createDataFrame([(value,) for value in values], "value int"), [F.desc("value")], "at", 5)
+    numbered = ordering.with_position(
+        spark.createDataFrame([(value,) for value in values], "value int"), [F.desc("value")], "at", 5
+    )
     descending = sorted(values, key=lambda value: 1 if value is None else -value)
     assert_rows(numbered, [(value, at) for at, value in enumerate(descending, 5)])
 
@@ -74,7 +91,8 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark, any_size):
     chain, hub, pair, loners = names[:400], sorted(names[400:690], reverse=True), names[690:692], names[692:]
     links = [*zip(chain, chain[1:]), *((hub[0], spoke) for spoke in hub), pair, pair[::-1], (loners[0], loners[0])]
     groups = components.label_groups(
-        spark.createDataFrame([(name,) for name in names], "name string"), spark.createDataFrame(links, "a string, b string")
+        spark.createDataFrame([(name,) for name in names], "name string"),
+        spark.createDataFrame(links, "a string, b string"),
     )
     expected = [chain, hub, pair, *([loner] for loner in loners)]
     assert_rows(groups, [(name, min(group), len(group)) for group in expected for name in group])

@@ -43,7 +43,9 @@ def test_exact_search_with_a_third_of_the_chunks_equal(spark, any_size, scale, o
 
 
 def test_fewer_chunks_than_k(spark, any_size):
-    hits = exact.nearest_chunks(table(spark, "question_id", [[1, 0]]), table(spark, "chunk_id", [[-1, 0], [0, 1]]), 5, 2)
+    hits = exact.nearest_chunks(
+        table(spark, "question_id", [[1, 0]]), table(spark, "chunk_id", [[-1, 0], [0, 1]]), 5, 2
+    )
     assert_rows(hits, [(0, 1, 1, 2.0), (0, 2, 0, 4.0)])
 
 
@@ -57,8 +59,12 @@ def test_a_partition_larger_than_a_block_is_searched_in_pieces(spark, configure,
 
 
 def test_lexical_search_ignores_order_punctuation_and_words_in_every_chunk(spark, any_size):
-    index = spark.createDataFrame(list(enumerate(["de pago cita", "Cita, de PAGO", "de", "de turno"])), "chunk_id long, texto string")
-    questions = spark.createDataFrame(list(enumerate(["¿cita pago nunca?", "de", "…"])), "question_id long, pregunta string")
+    index = spark.createDataFrame(
+        list(enumerate(["de pago cita", "Cita, de PAGO", "de", "de turno"])), "chunk_id long, texto string"
+    )
+    questions = spark.createDataFrame(
+        list(enumerate(["¿cita pago nunca?", "de", "…"])), "question_id long, pregunta string"
+    )
     assert_rows(lexical_search(questions, index), [(0, 1, 0, 0.0), (0, 2, 1, 0.0)])
 
 
@@ -66,7 +72,9 @@ def test_approximate_search_finds_nine_tenths_of_the_exact_hits(spark, large_dat
     true_hits = [row for row in retrieval.nearest_chunks(spark, large_data).collect() if row.within_cutoff]
     true_distance = {(row.question_id, row.chunk_id): row.distance for row in true_hits}
     found = rows_of(retrieval.approx_nearest_chunks(spark, large_data))
-    assert sum(true_distance.get((question, chunk)) == distance for question, _, chunk, distance in found) >= 0.9 * len(true_hits)
+    assert sum(
+        true_distance.get((question, chunk)) == distance for question, _, chunk, distance in found
+    ) >= 0.9 * len(true_hits)
     assert max(row[3] for row in found) <= 1.8
     assert len({(question, chunk) for question, _, chunk, _ in found}) == len(found)
     assert found == rows_of(retrieval.approx_nearest_chunks(spark, large_data))
@@ -92,7 +100,9 @@ def test_probing_every_cell_is_an_exact_search_even_with_crowded_cells(spark, as
 
 
 def test_subjects_are_settled_tight_and_stored(spark, large_data, tmp_path):
-    _, labels, reported = map(np.array, zip(*sorted(manuals.cluster_index_chunks(spark, large_data, output_dir=str(tmp_path)).collect())))
+    _, labels, reported = map(
+        np.array, zip(*sorted(manuals.cluster_index_chunks(spark, large_data, output_dir=str(tmp_path)).collect()))
+    )
     points = np.array([row.embedding for row in read_feed(spark, large_data, "kb_index").orderBy("chunk_id").collect()])
     assert set(labels) == set(range(16))
     means = np.array([points[labels == label].mean(axis=0) for label in range(16)])
@@ -116,6 +126,25 @@ def test_clusters_do_not_depend_on_the_layout_and_none_stays_empty(spark, distin
 
 def test_a_centre_that_loses_all_its_vectors_starts_anew(spark, monkeypatch):
     monkeypatch.setattr(clustering, "_seeds", lambda *_: np.array([[0.0], [10.0], [31.0]]))
-    points = [[0], [4.9], [4.9], [4.9], [4.9], [10], [20], [20], [20], [21], [21], [21], [21], [21], [21], [21], [21], [31]]
+    points = [
+        [0],
+        [4.9],
+        [4.9],
+        [4.9],
+        [4.9],
+        [10],
+        [20],
+        [20],
+        [20],
+        [21],
+        [21],
+        [21],
+        [21],
+        [21],
+        [21],
+        [21],
+        [21],
+        [31],
+    ]
     members, _ = clustering.cluster(table(spark, "chunk_id", points, "vector"), 3)
     assert {row.cluster_id for row in members.collect()} == {0, 1, 2}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from deskmart.operators.cleaning import clean_visits
 from deskmart.operators.events import map_events
 from deskmart.plans import governance, snapshots
+from deskmart.sources import published
 from deskmart.sources.published import PublishedTable
 from deskmart.sources.warehouse import DAY, EVENTS, VISITS, Warehouse
 from tests.comparison import assert_rows
@@ -26,7 +27,9 @@ def test_a_failed_write_leaves_the_previous_version_in_force(spark, tmp_path):
     table.replace(spark.range(2), source="first")
     earlier_reader = table.read()
     with pytest.raises(Exception, match="stopped"):
-        table.replace(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("stopped")).alias("id")))
+        table.replace(
+            spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("stopped")).alias("id"))
+        )
     assert table.append(spark.range(2, 3)).notes == {"source": "first"}
     assert_rows(table.read(), [(0,), (1,), (2,)])
     table.replace(spark.range(7, 8))
@@ -34,15 +37,31 @@ def test_a_failed_write_leaves_the_previous_version_in_force(spark, tmp_path):
     assert_rows(earlier_reader, [(0,), (1,)])
 
 
+def test_compaction_keeps_all_rows_in_few_folders_and_leaves_the_base_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(published, "FOLDERS_PER_LEVEL", 2)
+    table = PublishedTable(spark, str(tmp_path))
+    base = table.replace(spark.range(1))
+    for number in range(1, 7):
+        table.append(spark.range(number, number + 1))
+        table.compact(lambda rows: rows)
+    assert list(table.current().folders.values()) == [None, 2, 1]
+    assert table.current().folders.keys() > base.folders.keys()
+    assert_rows(table.read(), [(number,) for number in range(7)])
+
+
 def test_a_snapshot_lasts_just_under_an_hour_and_is_served_without_visits(spark, tmp_path):
     def serve(seconds, read_visits):
-        served = snapshots.serve_recurrence(spark.newSession(), str(tmp_path), read_visits, NOON + timedelta(seconds=seconds))
+        served = snapshots.serve_recurrence(
+            spark.newSession(), str(tmp_path), read_visits, NOON + timedelta(seconds=seconds)
+        )
         return served.select("fecha_proceso", "cached_at").collect()
 
     first = serve(0, lambda: visits_on(spark, *["2026-01-01"] * 3))
     assert first == [("2026-01-01 00:00:00+00:00", "2026-03-01T12:00:00Z")]
     assert serve(3599, lambda: pytest.fail("a fresh snapshot must not read the visits")) == first
-    assert serve(3600, lambda: visits_on(spark, *["2026-02-02"] * 3)) == [("2026-02-02 00:00:00+00:00", "2026-03-01T13:00:00Z")]
+    assert serve(3600, lambda: visits_on(spark, *["2026-02-02"] * 3)) == [
+        ("2026-02-02 00:00:00+00:00", "2026-03-01T13:00:00Z")
+    ]
 
 
 def test_a_date_range_is_required_and_prunes_partitions(spark, warehouse, capsys):
@@ -80,7 +99,13 @@ def test_retention_counts_calendar_months():
 
 def test_the_public_view_holds_neither_documents_nor_the_secret(spark, warehouse, capsys):
     # The documents and secrets are made up for the test.
-    visits = clean_visits(frame(spark, "raw_visits", [visit(at, documento_cliente=text) for at, text in enumerate(["0099887", "0099887", "12"])]))
+    visits = clean_visits(
+        frame(
+            spark,
+            "raw_visits",
+            [visit(at, documento_cliente=text) for at, text in enumerate(["0099887", "0099887", "12"])],
+        )
+    )
     first = sorted(governance.publish_public_visits(warehouse, visits, "other-made-up").collect())
     public = governance.publish_public_visits(warehouse, visits, "made-up")
     rows = sorted(public.collect())

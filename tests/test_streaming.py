@@ -10,7 +10,7 @@ from deskmart.functions.times import utc_day
 from deskmart.operators.audit import sliding_unanswered
 from deskmart.operators.events import map_events
 from deskmart.queries import streams, streams_sql
-from deskmart.sources import audit_log, exports
+from deskmart.sources import audit_log, exports, published
 from deskmart.sources.feeds import stream_feed
 from deskmart.sources.published import PublishedTable
 from deskmart.streaming import events, kpis, sinks
@@ -40,7 +40,7 @@ def forget_last_commit(output_dir):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_restarts_and_replays_do_not_change_the_result(spark, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(sinks, "MAX_FOLDERS", 1)
+    monkeypatch.setattr(published, "FOLDERS_PER_LEVEL", 2)
     streamed, *fixed = STREAMS[name]
     for feed in fixed:
         land(tmp_path, feed, FEEDS[feed])
@@ -62,7 +62,9 @@ def test_a_late_visit_corrects_published_days_even_after_a_stop_between_two_writ
     def stop(*_, **__):
         raise InterruptedError
 
-    land(tmp_path, "raw_visits", [visit(1, "a", "2026-01-31"), visit(2, "b", "2026-02-01"), visit(3, "c", "2025-12-02")])
+    land(
+        tmp_path, "raw_visits", [visit(1, "a", "2026-01-31"), visit(2, "b", "2026-02-01"), visit(3, "c", "2025-12-02")]
+    )
     assert_rows(run(), [])
     land(tmp_path, "raw_visits", [visit(4, name, "2026-01-01") for name in "abc"])
     with monkeypatch.context() as patch, pytest.raises(Exception, match="InterruptedError"):
@@ -73,7 +75,9 @@ def test_a_late_visit_corrects_published_days_even_after_a_stop_between_two_writ
 
 def test_a_running_stream_publishes_as_files_arrive(spark, tmp_path):
     land(tmp_path, "raw_visits", [visit()])
-    query = kpis.start_recurrence(stream_feed(spark, str(tmp_path), "raw_visits", 1), str(tmp_path / "out"), "100 milliseconds")
+    query = kpis.start_recurrence(
+        stream_feed(spark, str(tmp_path), "raw_visits", 1), str(tmp_path / "out"), "100 milliseconds"
+    )
     try:
         query.processAllAvailable()
         land(tmp_path, "raw_visits", [visit()])

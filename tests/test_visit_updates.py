@@ -12,8 +12,19 @@ from deskmart.sources.warehouse import CUSTOMERS, DAY, VISITS, Warehouse
 from tests.comparison import assert_rows, rows_of
 from tests.samples import customer, frame, update, visit
 
-STORED = [visit(1, "a", "2026-01-01"), visit(1, "a", "2026-01-02"), visit(2, "b", "2026-01-02"), visit(3, "b", "2026-06-01"), visit(3, "b", "2026-06-01")]
-UPDATES = [update(5, 1, "b", "2026-01-20"), update(4, 1, "a", "2026-01-09"), update(6, 1, "a", "sin fecha"), update(7, 9, "b", "2026-02-19")]
+STORED = [
+    visit(1, "a", "2026-01-01"),
+    visit(1, "a", "2026-01-02"),
+    visit(2, "b", "2026-01-02"),
+    visit(3, "b", "2026-06-01"),
+    visit(3, "b", "2026-06-01"),
+]
+UPDATES = [
+    update(5, 1, "b", "2026-01-20"),
+    update(4, 1, "a", "2026-01-09"),
+    update(6, 1, "a", "sin fecha"),
+    update(7, 9, "b", "2026-02-19"),
+]
 MERGED = [
     ("1", date(2026, 1, 20), 5),
     ("2", date(2026, 1, 2), None),
@@ -28,7 +39,9 @@ def load(warehouse, rows):
 
 
 def merge(warehouse, updates):
-    visit_updates.upsert_visits(warehouse, frame(warehouse.spark, "visit_updates", updates), warehouse.folder("rejected"))
+    visit_updates.upsert_visits(
+        warehouse, frame(warehouse.spark, "visit_updates", updates), warehouse.folder("rejected")
+    )
 
 
 def content(warehouse):
@@ -38,7 +51,9 @@ def content(warehouse):
 @pytest.fixture
 def loaded(spark, warehouse):
     load(warehouse, STORED)
-    warehouse.replace(CUSTOMERS, clean_customers(frame(spark, "raw_customers", [customer(name, ciudad=name) for name in "ab"])))
+    warehouse.replace(
+        CUSTOMERS, clean_customers(frame(spark, "raw_customers", [customer(name, ciudad=name) for name in "ab"]))
+    )
     return warehouse
 
 
