@@ -7,6 +7,7 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from pathlib import PurePath
 
 from pyspark.sql import SparkSession
 
@@ -23,7 +24,7 @@ from deskmart.plans import (
     visit_updates,
 )
 from deskmart.queries.catalog import QUERIES
-from deskmart.search.encoders import DEFAULT_ENCODER, Encoder, sentence_encoder
+from deskmart.search.encoders import DEFAULT_ENCODER, Encoder, onnx_encoder, sentence_encoder
 from deskmart.session import build_session
 from deskmart.sources import files
 from deskmart.sources.published import PublishedTable
@@ -42,7 +43,7 @@ def upsert_visits(spark: SparkSession, args: Arguments) -> None:
     """Merge a Parquet table of visit updates into the warehouse, and keep its stored KPIs current."""
     warehouse = Warehouse(spark, args.namespace)
     updates = spark.read.schema(schemas.VISIT_UPDATES).parquet(args.updates)
-    visit_updates.upsert_visits(warehouse, updates, warehouse.folder("rejected/visit_updates"))
+    visit_updates.upsert_visits(warehouse, updates)
     kpi_refresh.refresh_recurrence(warehouse, PublishedTable(spark, warehouse.folder("kpis/recurrence")))
     kpi_refresh.refresh_segment_value(warehouse, PublishedTable(spark, warehouse.folder("kpis/segment_value")))
 
@@ -58,7 +59,7 @@ def materialize(spark: SparkSession, args: Arguments) -> None:
     """Store the three KPI views as tables."""
     warehouse = Warehouse(spark, args.namespace)
     views = kpi_views.publish_views(warehouse)
-    snapshots.materialize({view: spark.table(warehouse.identifier(view)) for view in views}, args.kpi_dir)
+    snapshots.materialize(spark, {view: spark.table(warehouse.identifier(view)) for view in views}, args.kpi_dir)
 
 
 def recurrence(spark: SparkSession, args: Arguments) -> None:
@@ -113,6 +114,8 @@ def query(spark: SparkSession, args: Arguments) -> None:
 
 
 def _encoder(args: Arguments) -> Encoder:
+    if args.onnx_dir:
+        return onnx_encoder(args.onnx_dir, args.model or PurePath(args.onnx_dir).name, args.dimension)
     return sentence_encoder(args.model, args.dimension) if args.model else DEFAULT_ENCODER
 
 
@@ -147,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     answer_command.add_argument("--own-vectors", action="store_true", help="the questions bring their embeddings")
     for command in (index_command, answer_command, add(ask, "question", "index", "output_dir")):
         command.add_argument("--model", help="a sentence-transformers model; by default words are hashed")
+        command.add_argument("--onnx-dir", help="run the model from its ONNX export in this folder")
         command.add_argument("--dimension", type=int, default=DEFAULT_ENCODER.dimension, help="the model's dimension")
 
     query_command = add(query)

@@ -20,10 +20,17 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "<end of document>"
 
 
-def is_missing(name: str) -> Column:
-    """Whether the text column ``name`` is null or holds one of ``MISSING_TOKENS``."""
-    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-    return F.expr(f"{quoted(name)} IS NULL OR {quoted(name)} IN ({tokens})")
+def is_missing(*names: str) -> Column:
+    """Whether any of the named text columns is null or holds one of ``MISSING_TOKENS``."""
+    return F.expr(
+        " OR ".join(f"{cell} IS NULL OR {cell} IN {MISSING_TOKENS}" for cell in map(quoted, names)) or "false"
+    )
+
+
+def null_if_missing(name: str) -> Column:
+    """The text column ``name`` with null in place of ``MISSING_TOKENS``."""
+    cell = quoted(name)
+    return F.expr(f"if({cell} IN {MISSING_TOKENS}, NULL, {cell}) AS {cell}")
 
 
 def is_finite(value: Column) -> Column:

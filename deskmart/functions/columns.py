@@ -1,5 +1,7 @@
 """Helpers for naming and defining columns."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def constant(values: list, kind: str) -> Column:
+    """A possibly long or nested list as one literal of type ``kind``; ``lit`` would make one per element."""
+    return F.from_json(F.lit(json.dumps(values)), kind)
+
+
 def computed_once(value: Column) -> Column:
     """``value`` for a new column that later filters and expressions read rather than compute again.
 

@@ -1,7 +1,7 @@
 """Reading, cutting and printing times in UTC, whatever the session's time zone is."""
 
 from collections.abc import Collection
-from datetime import UTC, date, datetime, time
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,7 +42,7 @@ def utc_midnight(instant: Column | str) -> Column:
 
 def start_of(day: date) -> Column:
     """Midnight UTC of ``day`` as a literal, so that comparisons with it can reach a scan."""
-    return F.lit(datetime.combine(day, time.min, UTC))
+    return F.expr(f"TIMESTAMP '{day.isoformat()} 00:00:00Z'")
 
 
 def on_days(name: str, days: Collection[date]) -> Column:

@@ -1,6 +1,8 @@
-"""Suggests a visit's service group from its detail text, by multinomial naive Bayes.
+"""Suggests a visit's service group from its detail text, by naive Bayes over the words that it holds.
 
-The model is a table with one row per token, so the vocabulary needs no size limit.
+The model is a table with one row per token, so the vocabulary needs no size limit. A token's weights say how
+much likelier it makes each group. Most tokens are numbers and filler that lean towards some group only by
+chance, so each is drawn back to neutral by as much of its lean as chance explains (James-Stein shrinkage).
 """
 
 import math
@@ -8,13 +10,13 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskmart.functions.columns import computed_once
 from deskmart.functions.text import tokenize
 from deskmart.operators.token_lookup import look_up_tokens
 from deskmart.sources import scratch
 from deskmart.sources.published import PublishedTable
 
 MAX_GROUPS = 1000
-_SMOOTHING = 1.0
 
 
 def service_group() -> Column:
@@ -35,34 +37,33 @@ def fit(visits: DataFrame, model: PublishedTable) -> None:
         .groupBy("token", "group")
         .count()
     )
-    is_word = F.col("token").isNotNull()
-    totals = counts.groupBy("group").agg(
-        F.sum(F.when(~is_word, F.col("count"))).alias("visits"),
-        F.sum(F.when(is_word, F.col("count")).otherwise(0)).alias("words"),
-    )
-    groups = totals.orderBy("group").take(MAX_GROUPS + 1)
+    groups = counts.where("token IS NULL").select("group", "count").orderBy("group").take(MAX_GROUPS + 1)
     if len(groups) > MAX_GROUPS:
         raise ValueError(f"The procedure codes name more than {MAX_GROUPS} service groups")
-    n_tokens = counts.where(is_word).select("token").distinct().count()
-
-    names = [group["group"] for group in groups]
-    unseen = F.lit([_SMOOTHING / (group["words"] + _SMOOTHING * max(n_tokens, 1)) for group in groups])
-
-    def log_likelihood(name: Column, unseen_chance: Column) -> Column:
-        count = F.coalesce(F.try_element_at("by_group", name), F.lit(0))
-        return F.ln(unseen_chance * (1 + count / _SMOOTHING))
-
-    weights = F.zip_with(F.lit(names).cast("array<string>"), unseen.cast("array<double>"), log_likelihood)
-    vocabulary = (
-        counts.where(is_word)
-        .groupBy("token")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("group", "count"))).alias("by_group"),
-            F.sum("count").alias("visits"),
+    names = [name for name, _ in groups]
+    shares = [count / sum(count for _, count in groups) for _, count in groups]
+    model.replace(
+        _weigh(counts.where("token IS NOT NULL"), names, shares), groups=names, priors=[*map(math.log, shares)]
+    )
+
+
+def _weigh(counts: DataFrame, groups: list[str], shares: list[float]) -> DataFrame:
+    """``(token, visits, weights)``, where a weight is ln(P(group | token) / P(group))."""
+    tokens = (
+        counts.groupBy("token")
+        .agg(F.expr("map_from_entries(collect_list(struct(group, count))) AS by_group"), F.sum("count").alias("visits"))
+        .withColumns({"groups": F.lit(groups).cast("array<string>"), "shares": F.lit(shares).cast("array<double>")})
+    )
+    surplus = "zip_with(groups, shares, (name, share) -> coalesce(by_group[name], 0) / share - visits)"
+    chi_square = "aggregate(zip_with(surplus, shares, (x, share) -> x * x * share / visits), 0D, (sum, x) -> sum + x)"
+    trust = f"greatest(0, 1 - try_divide({len(groups) - 1}, chi_square))"
+    return (
+        tokens.withColumn("surplus", F.expr(surplus))
+        .withColumn("chi_square", computed_once(F.expr(chi_square)))
+        .selectExpr(
+            "token", "visits", f"transform(surplus, x -> log1p({trust} * x / visits)) AS weights"
         )
-        .select("token", "visits", weights.alias("weights"))
     )
-    model.replace(vocabulary, groups=names, priors=[math.log(group["visits"]) for group in groups])
 
 
 def predict(visits: DataFrame, model: PublishedTable) -> DataFrame:

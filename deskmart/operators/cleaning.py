@@ -10,22 +10,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    DoubleType,
-    FloatType,
-    LongType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, MapType, StringType, StructType, TimestampType
 
 from deskmart import schemas
 from deskmart.functions.cells import is_missing, or_empty_object, parse_number, parse_whole_number
-from deskmart.functions.columns import column, computed_once
+from deskmart.functions.columns import column, computed_once, quoted
 from deskmart.functions.times import iso_seconds, parse_time, utc_midnight
 
 PARSERS = {TimestampType(): parse_time, DoubleType(): parse_number, LongType(): parse_whole_number}
@@ -38,14 +27,14 @@ def any_of(conditions: Collection[Column]) -> Column:
 
 def is_incomplete(rows: DataFrame) -> Column:
     """Whether any cell of the row is missing."""
-
-    def lacks(field: StructField) -> Column:
-        if isinstance(field.dataType, StringType):
-            return is_missing(field.name)
-        cell = column(field.name)
-        return cell.isNull() | cell.isNaN() if isinstance(field.dataType, DoubleType | FloatType) else cell.isNull()
-
-    return any_of([lacks(field) for field in rows.schema])
+    others = [(column(name), kind) for name, kind in rows.dtypes if kind != "string"]
+    return any_of(
+        [
+            is_missing(*(name for name, kind in rows.dtypes if kind == "string")),
+            *(cell.isNull() for cell, _ in others),
+            *(cell.isNaN() for cell, kind in others if kind in ("float", "double")),
+        ]
+    )
 
 
 def drop_incomplete(rows: DataFrame) -> DataFrame:
@@ -70,12 +59,13 @@ def convert(cell: Column, source: DataType, target: DataType) -> Column:
 def conform(rows: DataFrame, schema: StructType, carry: Collection[str] = ()) -> DataFrame:
     """The declared columns that are present, in declared order and type, followed by those in ``carry``."""
     present = {field.name: field.dataType for field in rows.schema}
-    declared = [
-        convert(column(field.name), present[field.name], field.dataType).alias(field.name)
-        for field in schema
-        if field.name in present
-    ]
-    return rows.select(*declared, *carry)
+    declared = [field for field in schema if field.name in present]
+    converted = {
+        field.name: convert(column(field.name), present[field.name], field.dataType)
+        for field in declared
+        if field.dataType != present[field.name]
+    }
+    return rows.selectExpr(*(quoted(field.name) for field in declared), *carry).withColumns(converted)
 
 
 def _declared(rows: DataFrame, schema: StructType, kind: DataType) -> list[str]:

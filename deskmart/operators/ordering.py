@@ -1,12 +1,12 @@
 """Global numbering, shuffling and medians, without sorting a table or a group in a single task."""
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskmart.functions.columns import constant
 from deskmart.operators.skew import shuffle_partitions
 from deskmart.sources import scratch
 
@@ -30,7 +30,7 @@ def with_position(
     partitions = ranged.rdd.getNumPartitions()
     sizes = dict(ranged.groupBy(partition).count().collect()) if partitions > 1 else {}
     offsets = list(accumulate((sizes.get(number, 0) for number in range(partitions)), initial=start))
-    offset = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[partition]
+    offset = constant(offsets, "array<bigint>")[partition]
     return ranged.withColumn(name, offset + F.col(name) % (1 << _ROW_BITS))
 
 

@@ -1,6 +1,5 @@
 """Keeping tasks evenly loaded when one key holds a large share of the rows."""
 
-import json
 import math
 from collections.abc import Sequence
 
@@ -8,6 +7,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskmart.functions.columns import constant
+
 # Keys with this share of the rows are salted, so there are only some hundreds of them. Lesser imbalance is
 # left to adaptive execution, which splits oversized join partitions by itself.
 HOT_KEY_SHARE = 0.002
@@ -98,7 +99,7 @@ def _pieces(rows: DataFrame, key: Column) -> Column:
         for value, count, total in hot.collect()
     ]
     entry_type = f"struct<key: {hot.schema['value'].dataType.simpleString()}, pieces: int>"
-    by_key = F.map_from_entries(F.from_json(F.lit(json.dumps(entries)), f"array<{entry_type}>"))
+    by_key = F.map_from_entries(constant(entries, f"array<{entry_type}>"))
     return F.coalesce(F.try_element_at(by_key, key), F.lit(1))
 
 

@@ -7,16 +7,19 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskmart import schemas
+from deskmart.functions.columns import computed_once
 from deskmart.functions.times import parse_time, utc_day
 from deskmart.operators import cleaning
 from deskmart.operators.events import map_events
 from deskmart.plans import kpi_views
+from deskmart.plans.parallel import run_together
 from deskmart.sources import exports, scratch
 from deskmart.sources.warehouse import CUSTOMERS, EVENTS, VISITS, Table, Warehouse
 
@@ -69,21 +72,22 @@ def ingest(spark: SparkSession, source_dir: str, namespace: str, options: LoadOp
         _opened(spark, f"{source_dir}/{VISITS_FILE}", schemas.VISITS, options) as visits,
         _opened(spark, f"{source_dir}/{CUSTOMERS_FILE}", schemas.CUSTOMERS, options) as customers,
     ):
-        write_cleaned_files(visits, customers, warehouse.folder("cleaned"))
-        _store_visits(warehouse, visits)
-        _store_customers(warehouse, customers)
-        exported = {VISITS.name: visits.count(), CUSTOMERS.name: customers.count()}
-    unparsed_events = load_events(warehouse, f"{source_dir}/{EVENTS_FILE}").dropped
-    views = kpi_views.publish_views(warehouse)
-
-    dropped = {name: f"{count} - count(*)" for name, count in exported.items()} | {EVENTS.name: unparsed_events}
-    lines = [
-        f"""SELECT '{name}' AS object_name, '{"view" if name in views else "table"}' AS object_kind,
-                   count(*) AS row_count, CAST({dropped.get(name, "NULL")} AS BIGINT) AS rows_dropped
-            FROM {warehouse.identifier(name)}"""
-        for name in [*dropped, *views]
+        _, _, _, events, n_visits, n_customers = run_together(
+            spark,
+            partial(write_cleaned_files, visits, customers, warehouse.folder("cleaned")),
+            partial(_store_visits, warehouse, visits),
+            partial(_store_customers, warehouse, customers),
+            partial(load_events, warehouse, f"{source_dir}/{EVENTS_FILE}"),
+            visits.count,
+            customers.count,
+        )
+    exported = {VISITS.name: n_visits, CUSTOMERS.name: n_customers}
+    report = [
+        *(_size(warehouse, name, "table", F.lit(count) - F.count("*")) for name, count in exported.items()),
+        _size(warehouse, EVENTS.name, "table", F.lit(events.dropped)),
+        *(_size(warehouse, name, "view", F.lit(None)) for name in kpi_views.publish_views(warehouse)),
     ]
-    return spark.sql(" UNION ALL ".join(lines))
+    return reduce(DataFrame.union, report)
 
 
 def clean_files(spark: SparkSession, source_dir: str, cleaned_dir: str, options: LoadOptions = DEFAULT_OPTIONS) -> None:
@@ -101,13 +105,14 @@ def write_cleaned_files(raw_visits: DataFrame, raw_customers: DataFrame, cleaned
     Visits whose processing time is unreadable go to a file of the same name under ``rejected``.
     """
     visits = cleaning.drop_incomplete(raw_visits)
+    outputs = {CUSTOMERS_FILE: cleaning.upper_strings(cleaning.drop_incomplete(raw_customers))}
     if "fecha_proceso" in visits.columns:
         day = utc_day(parse_time(F.col("fecha_proceso")))
-        exports.write_csv(visits.where(day.isNull()), f"{cleaned_dir}/rejected/{VISITS_FILE}")
-        visits = visits.where(day.isNotNull()).withColumn("fecha_proceso", day.cast("string"))
-    exports.write_csv(cleaning.upper_strings(visits), f"{cleaned_dir}/{VISITS_FILE}")
-    customers = cleaning.upper_strings(cleaning.drop_incomplete(raw_customers))
-    exports.write_csv(customers, f"{cleaned_dir}/{CUSTOMERS_FILE}")
+        outputs[f"rejected/{VISITS_FILE}"] = visits.where(day.isNull())
+        visits = visits.withColumn("fecha_proceso", computed_once(day.cast("string"))).dropna(subset="fecha_proceso")
+    outputs[VISITS_FILE] = cleaning.upper_strings(visits)
+    writes = [partial(exports.write_csv, rows, f"{cleaned_dir}/{name}", "overwrite") for name, rows in outputs.items()]
+    run_together(visits.sparkSession, *writes)
 
 
 def load_visits(warehouse: Warehouse, path: str, options: LoadOptions = DEFAULT_OPTIONS) -> None:
@@ -162,6 +167,15 @@ def _opened(spark: SparkSession, path: str, schema: StructType, options: LoadOpt
         yield raw
 
 
+def _size(warehouse: Warehouse, name: str, kind: str, dropped: Column) -> DataFrame:
+    return warehouse.spark.table(warehouse.identifier(name)).agg(
+        F.lit(name).alias("object_name"),
+        F.lit(kind).alias("object_kind"),
+        F.count("*").alias("row_count"),
+        dropped.cast("long").alias("rows_dropped"),
+    )
+
+
 def _store_visits(warehouse: Warehouse, raw: DataFrame) -> None:
     _set_aside(raw, schemas.VISITS, rejects_folder(warehouse, VISITS))
     warehouse.replace(VISITS, cleaning.clean_visits(raw))

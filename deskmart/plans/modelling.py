@@ -17,6 +17,7 @@ from deskmart.models import customer_return, expected_latency, service_group
 from deskmart.operators.recurrence import customer_days
 from deskmart.operators.skew import spread
 from deskmart.sources import files, scratch
+from deskmart.sources.outputs import write_output
 from deskmart.sources.published import PublishedTable
 
 logger = logging.getLogger(__name__)
@@ -62,8 +63,7 @@ def expect_latencies(events: DataFrame, cutoff: date, output_dir: str) -> Outcom
 
 def _record(predictions: DataFrame, assess: Callable[[DataFrame], Report], output_dir: str) -> Outcome:
     spark = predictions.sparkSession
-    table = PublishedTable(spark, f"{output_dir}/predictions")
-    stored = table.read(table.replace(predictions))
+    stored = write_output(predictions, output_dir, "predictions")
     report = assess(stored)
     files.write_text(spark, f"{output_dir}/report.json", json.dumps(report))
     logger.info("%s: %s", output_dir, report)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,17 +10,21 @@ from pyspark.sql import functions as F
 from deskmart.functions.times import iso_seconds, midnight_text
 from deskmart.operators.recurrence import recurring_customers
 from deskmart.plans.kpi_views import RECURRENCE_VIEW
+from deskmart.plans.parallel import run_together
 from deskmart.sources.published import PublishedTable
 
 MAX_AGE = timedelta(hours=1)
 
 
-def materialize(kpis: Mapping[str, DataFrame], root: str, now: datetime | None = None) -> None:
+def materialize(spark: SparkSession, kpis: Mapping[str, DataFrame], root: str, now: datetime | None = None) -> None:
     """Store each KPI as its own table under ``root``, with ``computed_at``, replacing the last once complete."""
     now = (now or datetime.now(UTC)).astimezone(UTC)
-    for name, kpi in kpis.items():
-        table = PublishedTable(kpi.sparkSession, f"{root}/{name}")
-        table.replace(kpi.withColumn("computed_at", F.lit(now)), computed_at=now.isoformat())
+
+    def store(name: str) -> None:
+        table = PublishedTable(spark, f"{root}/{name}")
+        table.replace(kpis[name].withColumn("computed_at", F.lit(now)), computed_at=now.isoformat())
+
+    run_together(spark, *(partial(store, name) for name in kpis))
 
 
 def read_kpi(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -39,7 +44,7 @@ def fresh_kpi(
     now = (now or datetime.now(UTC)).astimezone(UTC)
     stored = PublishedTable(spark, f"{root}/{name}").current()
     if stored is None or now - datetime.fromisoformat(stored.notes["computed_at"]) >= max_age:
-        materialize({name: compute()}, root, now)
+        materialize(spark, {name: compute()}, root, now)
     return read_kpi(spark, root, name)
 
 

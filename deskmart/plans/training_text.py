@@ -12,10 +12,13 @@ from deskmart.operators.ordering import seeded_shuffle, with_position
 from deskmart.operators.skew import shuffle_partitions
 from deskmart.operators.vocabulary import TRAIN, VALIDATION, encode, fit_vocabulary, with_split
 from deskmart.sources import exports, scratch
+from deskmart.sources.outputs import write_output
 
 logger = logging.getLogger(__name__)
 
 TEXT_COLUMN = "json_detalle"
+# What these jobs write into their output folder.
+VOCABULARY, ENCODED = "vocabulary", "encoded"
 
 
 @dataclass(frozen=True)
@@ -52,8 +55,8 @@ def prepare_training_text(
     rows = with_split(seeded_shuffle(_keep(joined, "id_atencion", text_column), seed), train_share)
 
     fitted = fit_vocabulary(rows.where(F.col("split") == TRAIN), text_column, "shuffle_position")
-    vocabulary = _save(fitted, f"{output_dir}/vocabulary")
-    encoded = _save(encode(rows, text_column, vocabulary), f"{output_dir}/encoded", "split")
+    vocabulary = write_output(fitted, output_dir, VOCABULARY)
+    encoded = write_output(encode(rows, text_column, vocabulary), output_dir, ENCODED, partition_by="split")
 
     sizes = dict(encoded.groupBy("split").count().collect())
     result = TrainingText(encoded, vocabulary, sizes.get(TRAIN, 0), sizes.get(VALIDATION, 0), vocabulary.count())
@@ -66,23 +69,20 @@ def prepare_training_text(
     return result
 
 
-def save_visit_vocabulary(visits: DataFrame, path: str) -> DataFrame:
-    """Number the tokens of the visits' details by first appearance in time, and store them at ``path``."""
+def save_visit_vocabulary(visits: DataFrame, output_dir: str) -> DataFrame:
+    """Number the tokens of the visits' details by first appearance in time, and store them."""
     order = ["fecha_atencion", "id_atencion", TEXT_COLUMN]
+    # A range sort cannot split exact copies between tasks, so they are counted first.
     texts = with_position(visits.groupBy(order).count(), order, "position", tasks=shuffle_partitions(visits))
-    return _save(fit_vocabulary(texts, TEXT_COLUMN, "position", copies=F.col("count")), path)
+    return write_output(fit_vocabulary(texts, TEXT_COLUMN, "position", F.col("count")), output_dir, VOCABULARY)
 
 
-def encode_visits(visits: DataFrame, vocabulary_path: str, path: str) -> DataFrame:
-    """Store ``(id_atencion, token_ids)`` at ``path``, using a saved vocabulary that is never extended."""
-    vocabulary = visits.sparkSession.read.parquet(vocabulary_path)
-    return _save(encode(visits.select("id_atencion", TEXT_COLUMN), TEXT_COLUMN, vocabulary).drop(TEXT_COLUMN), path)
+def encode_visits(visits: DataFrame, vocabulary_dir: str, output_dir: str) -> DataFrame:
+    """Store ``(id_atencion, token_ids)`` under the vocabulary that an earlier job left in ``vocabulary_dir``."""
+    vocabulary = visits.sparkSession.read.parquet(f"{vocabulary_dir}/{VOCABULARY}")
+    encoded = encode(visits.select("id_atencion", TEXT_COLUMN), TEXT_COLUMN, vocabulary)
+    return write_output(encoded.drop(TEXT_COLUMN), output_dir, ENCODED)
 
 
 def _keep(rows: DataFrame, *names: str) -> DataFrame:
     return rows.select([name for name in rows.columns if name in names])
-
-
-def _save(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
-    rows.write.partitionBy(*partitions).parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,14 +1,17 @@
 """Merges new and corrected visits into the visit table, rewriting only the days that they touch.
 
-Replacing several partitions is not atomic, so a merge first publishes the new content of those days in a
-journal and only then copies it into the table. A run that finds an unfinished entry completes it before doing
-anything else. The journal also records which rows left and entered, which is what keeps the stored KPIs current.
+Replacing several partitions is not atomic, so a merge first writes the new content of those days aside, then
+publishes a journal entry, and only then copies the days into the table. A run that finds an unfinished entry
+completes it before doing anything else. An entry holds the rows that left and entered, which is also what keeps
+the stored KPIs current.
 """
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from deskmart import schemas
 from deskmart.functions.times import on_days, utc_day
@@ -19,6 +22,8 @@ from deskmart.sources import files, scratch
 from deskmart.sources.published import PublishedTable, Version
 from deskmart.sources.warehouse import DAY, VISITS, Warehouse
 
+REJECTED_UPDATES = "rejected/visit_updates"
+
 # A journal row's "sign": the visit left the table, stayed as it was, or entered it.
 REMOVED, KEPT, ADDED = -1, 0, 1
 
@@ -28,29 +33,18 @@ def journal(warehouse: Warehouse) -> PublishedTable:
     return PublishedTable(warehouse.spark, warehouse.folder(f"{VISITS.name}/_journal"))
 
 
-def upsert_visits(warehouse: Warehouse, raw_updates: DataFrame, rejects_path: str) -> None:
+def upsert_visits(warehouse: Warehouse, raw_updates: DataFrame) -> None:
     """Let each visit's newest valid update replace all stored rows of its id, or add it.
 
     An update no newer than the one that wrote the stored row is ignored, so order and repeats do not matter.
-    Invalid updates are written to ``rejects_path`` with their reason.
+    Invalid updates are set aside in the warehouse's ``REJECTED_UPDATES`` folder, with their reason.
     """
     finish_pending_merge(warehouse)
     screened = raw_updates.withColumn("reason", rejection_reason(raw_updates, schemas.VISITS))
-    screened.where(F.col("reason").isNotNull()).write.parquet(rejects_path, mode="overwrite")
+    screened.where(F.col("reason").isNotNull()).write.parquet(warehouse.folder(REJECTED_UPDATES), mode="overwrite")
 
     stored = warehouse.read(VISITS)
-    newest = scratch.stage(latest_per_key(clean_visits(raw_updates, carry=["update_id"]), ["id_atencion"], "update_id"))
-    # The one pass over the whole table reads two narrow columns.
-    found = (
-        skew_join(stored.select("id_atencion", "update_id", DAY), newest.select("id_atencion"), "id_atencion")
-        .groupBy("id_atencion")
-        .agg(F.max("update_id").alias("in_force"), F.collect_set(DAY).alias("old_days"))
-    )
-    winners = scratch.stage(
-        newest.join(found, "id_atencion", "left")
-        .where("in_force IS NULL OR update_id > in_force")
-        .withColumn(DAY, utc_day(VISITS.time_column))
-    )
+    winners = _winning_updates(stored, clean_visits(raw_updates, carry=["update_id"]))
     touched = winners.select(F.explode(F.array_append(F.coalesce("old_days", F.array()), F.col(DAY))))
     days = sorted(day for (day,) in touched.distinct().collect())
     if not days:
@@ -58,8 +52,10 @@ def upsert_visits(warehouse: Warehouse, raw_updates: DataFrame, rejects_path: st
 
     replaced = winners.select("id_atencion", F.lit(REMOVED).alias("sign"))
     before = skew_join(stored.where(on_days(DAY, days)), replaced, "id_atencion", "left").fillna({"sign": KEPT})
-    entry = before.unionByName(winners.select(*stored.columns, F.lit(ADDED).alias("sign")))
-    _apply(warehouse, journal(warehouse).replace(entry, days=[day.isoformat() for day in days]))
+    after = before.unionByName(winners.select(*stored.columns, F.lit(ADDED).alias("sign")))
+    after.write.parquet(_pending_folder(warehouse), mode="overwrite")
+    changes = _pending_days(warehouse, after.schema).where(F.col("sign") != KEPT)
+    _apply(warehouse, journal(warehouse).replace(changes, days=[day.isoformat() for day in days]))
 
 
 def finish_pending_merge(warehouse: Warehouse) -> int:
@@ -73,14 +69,24 @@ def finish_pending_merge(warehouse: Warehouse) -> int:
 def changed_rows(warehouse: Warehouse, merges: range) -> DataFrame:
     """The visits that the numbered merges removed or added, with their ``sign``."""
     entries = journal(warehouse)
-    rows = entries.read(entries.version(merges[0]))
-    for number in merges[1:]:
-        rows = rows.unionByName(entries.read(entries.version(number)))
-    return rows.where(F.col("sign") != KEPT)
+    return reduce(DataFrame.unionByName, (entries.read(entries.version(number)) for number in merges))
+
+
+def _winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The updates that take effect, each with its day and the ``old_days`` of the rows that it replaces."""
+    newest = scratch.stage(latest_per_key(updates, ["id_atencion"], "update_id"))
+    # The only look at the whole table reads two narrow columns.
+    found = (
+        skew_join(stored.select("id_atencion", "update_id", DAY), newest.select("id_atencion"), "id_atencion")
+        .groupBy("id_atencion")
+        .agg(F.max("update_id").alias("in_force"), F.collect_set(DAY).alias("old_days"))
+    )
+    winners = newest.join(found, "id_atencion", "left").where("in_force IS NULL OR update_id > in_force")
+    return scratch.stage(winners.withColumn(DAY, utc_day(VISITS.time_column)))
 
 
 def _apply(warehouse: Warehouse, entry: Version) -> None:
-    rows = journal(warehouse).read(entry).where(F.col("sign") != REMOVED)
+    rows = _pending_days(warehouse, StructType.fromJson(entry.schema)).where(F.col("sign") != REMOVED)
     filled = {day for (day,) in rows.select(DAY).distinct().collect()}
     warehouse.create(VISITS)
     warehouse.overwrite_days(VISITS, rows, filled)
@@ -88,5 +94,13 @@ def _apply(warehouse: Warehouse, entry: Version) -> None:
     files.write_text(warehouse.spark, _applied_marker(warehouse, entry), "")
 
 
+def _pending_folder(warehouse: Warehouse) -> str:
+    return f"{journal(warehouse).root}/pending"
+
+
+def _pending_days(warehouse: Warehouse, schema: StructType) -> DataFrame:
+    return warehouse.spark.read.schema(schema).parquet(_pending_folder(warehouse))
+
+
 def _applied_marker(warehouse: Warehouse, entry: Version) -> str:
     return f"{journal(warehouse).root}/applied/{entry.number}"

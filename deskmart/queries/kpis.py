@@ -92,7 +92,7 @@ def materialize_kpis(spark: SparkSession, data_dir: str, kpi_dir: str | None = N
         ),
         "latencia_plataforma": telemetry.platform_latency(inputs.events(spark, data_dir)),
     }
-    snapshots.materialize(kpis, kpi_dir)
+    snapshots.materialize(spark, kpis, kpi_dir)
 
     def listed(name: str, *columns: str) -> DataFrame:
         stored = snapshots.read_kpi(spark, kpi_dir, name)

@@ -15,7 +15,7 @@ from deskmart.sources import scratch
 def build_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the tokens of all visit details, numbered by their first appearance in time."""
     output_dir = output_dir or scratch.new_folder(spark, "text")
-    return training_text.save_visit_vocabulary(inputs.visits(spark, data_dir), f"{output_dir}/vocabulary")
+    return training_text.save_visit_vocabulary(inputs.visits(spark, data_dir), output_dir)
 
 
 def encode_new_visits(
@@ -24,10 +24,8 @@ def encode_new_visits(
     """Encode the visits from ``cutoff`` on with the vocabulary of the earlier ones, counting unknown tokens."""
     output_dir = output_dir or scratch.new_folder(spark, "text")
     visits, is_past = inputs.visits(spark, data_dir), F.col("fecha_atencion") < start_of(cutoff)
-    training_text.save_visit_vocabulary(visits.where(is_past), f"{output_dir}/vocabulary")
-    return summarize_ids(
-        training_text.encode_visits(visits.where(~is_past), f"{output_dir}/vocabulary", f"{output_dir}/encoded")
-    )
+    training_text.save_visit_vocabulary(visits.where(is_past), output_dir)
+    return summarize_ids(training_text.encode_visits(visits.where(~is_past), output_dir, output_dir))
 
 
 def classify_visit_text(

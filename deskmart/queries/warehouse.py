@@ -1,12 +1,14 @@
 """Jobs on the stored tables. Each loads the landed feeds into a temporary warehouse and works on that."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmart.operators.billing import GROUP
 from deskmart.plans import governance, kpi_refresh, visit_updates
+from deskmart.plans.parallel import run_together
 from deskmart.queries import inputs
 from deskmart.sources import scratch
 from deskmart.sources.feeds import read_feed
@@ -81,11 +83,10 @@ def refresh_segment_value_after_updates(spark: SparkSession, data_dir: str) -> D
 def _loaded(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     readers = {VISITS.name: inputs.visits, CUSTOMERS.name: inputs.customers, EVENTS.name: inputs.events}
     warehouse = Warehouse.temporary(spark)
-    for table in tables:
-        warehouse.replace(table, readers[table.name](spark, data_dir))
+    run_together(spark, *(partial(warehouse.replace, table, readers[table.name](spark, data_dir)) for table in tables))
     return warehouse
 
 
 def _merge_updates(warehouse: Warehouse, data_dir: str) -> None:
     updates = read_feed(warehouse.spark, data_dir, "visit_updates")
-    visit_updates.upsert_visits(warehouse, updates, warehouse.folder("rejected/visit_updates"))
+    visit_updates.upsert_visits(warehouse, updates)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from deskmart import schemas
+from deskmart.functions.cells import null_if_missing
 from deskmart.sources import files
 
 # RFC 4180: a quote is doubled and a backslash is an ordinary character. Spark's default would split a
@@ -21,18 +22,22 @@ _EVENT_RECORD = StructType(
 
 
 def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """A headered CSV export with every cell as text, so that ids keep their leading zeros.
+    """A headered CSV export with missing cells as null and all others as text, so that ids keep their zeros.
 
     Files must agree on their header. A file whose cells may hold line breaks cannot be split between tasks,
     so deliver a large export as many files, or pass ``multiline=False`` if it has no such cells.
     """
-    return spark.read.options(**_CSV_DIALECT).csv(path, multiLine=multiline, enforceSchema=False)
+    cells = spark.read.options(**_CSV_DIALECT).csv(path, multiLine=multiline, enforceSchema=False)
+    return cells.select([null_if_missing(name) for name in cells.columns])
 
 
-def write_csv(rows: DataFrame, path: str, rows_per_file: int = 500_000) -> None:
-    """Overwrite ``path`` with headered CSV files that ``read_csv`` reads back cell for cell, one per task."""
+def write_csv(rows: DataFrame, path: str, mode: str = "error", rows_per_file: int = 500_000) -> None:
+    """Write headered CSV files that ``read_csv`` reads back cell for cell.
+
+    Readers cannot split such files, hence the limit on their rows.
+    """
     rows.write.options(**_CSV_DIALECT, maxRecordsPerFile=rows_per_file).csv(
-        path, mode="overwrite", quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        path, mode=mode, quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
 

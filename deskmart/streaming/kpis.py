@@ -79,8 +79,9 @@ def _by_day(days: DataFrame) -> DataFrame:
 
 
 def _newly_recurring(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    first, last = arrived.agg(F.min("fecha_proceso"), F.max("fecha_proceso")).first()
-    reach = F.col("fecha_proceso").between(F.date_sub(F.lit(first), WINDOW_DAYS), F.date_add(F.lit(last), WINDOW_DAYS))
+    day = F.unix_date("fecha_proceso")
+    ends = arrived.agg(F.min(day) - WINDOW_DAYS, F.max(day) + WINDOW_DAYS).first()
+    reach = F.col("fecha_proceso").between(*(F.date_from_unix_date(F.lit(end)) for end in ends))
     nearby = earlier.where(reach).join(arrived, "id_cliente", "left_semi")
     days = _summed(nearby.withColumn("n_earlier", F.col("n_visits")).union(arrived.withColumn("n_earlier", F.lit(0))))
     trailing = Window.partitionBy("id_cliente").orderBy(F.unix_date("fecha_proceso")).rangeBetween(-WINDOW_DAYS, 0)

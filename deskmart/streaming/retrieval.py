@@ -7,9 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deskmart import schemas
 from deskmart.operators.answers import DEFAULT_POLICY, AnswerPolicy, audit_records, once_each
-from deskmart.plans.answering import ANSWERS, AUDIT_LOG, QUESTIONS, SearchIndex, file_questions, screen
+from deskmart.plans.answering import ANSWERS, AUDIT_LOG, SearchIndex, file_questions, screen, store_answers
 from deskmart.search.encoders import Encoder
-from deskmart.search.exact import find_answers
 from deskmart.search.manual_index import ManualIndex
 from deskmart.sources import files
 from deskmart.streaming import sinks
@@ -30,23 +29,21 @@ def start_answering(
     """
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        spark, index = batch.sparkSession, current_index()
-        questions_dir, answers_dir, audit_dir = (
-            f"{output_dir}/{name}/batch-{batch_id:010d}" for name in (QUESTIONS, ANSWERS, AUDIT_LOG)
-        )
-        accepted = file_questions(screen(batch, index), questions_dir).where("accepted")
-        if files.exists(spark, f"{audit_dir}/_SUCCESS"):
+        index, name = current_index(), f"batch-{batch_id:010d}"
+        batch_dir, audit_dir = f"{output_dir}/batches/{name}", f"{output_dir}/{AUDIT_LOG}/{name}"
+        accepted = file_questions(screen(batch, index), batch_dir).where("accepted")
+        if files.exists(batch.sparkSession, f"{audit_dir}/_SUCCESS"):
             return
-        find_answers(accepted, index.chunks, policy, index.dimension).write.parquet(answers_dir, mode="overwrite")
-        audit_records(spark.read.schema(schemas.ANSWERS).parquet(answers_dir)).write.json(audit_dir, mode="overwrite")
+        answers = store_answers(accepted, index, policy, batch_dir)
+        audit_records(answers).write.json(audit_dir, mode="overwrite")
 
     return sinks.start(once_each(questions).writeStream.foreachBatch(answer), output_dir, every)
 
 
 def read_answers(spark: SparkSession, output_dir: str) -> DataFrame:
     """The answers that ``start_answering`` has written so far."""
-    folders = [folder for folder in [f"{output_dir}/{ANSWERS}"] if files.exists(spark, folder)]
-    return spark.read.schema(schemas.ANSWERS).parquet(*folders, recursiveFileLookup=True)
+    pattern = f"{output_dir}/batches/*/{ANSWERS}"
+    return spark.read.schema(schemas.ANSWERS).parquet(*([pattern] if files.last_match(spark, pattern) else []))
 
 
 def start_index_updates(

@@ -2,10 +2,10 @@
 
 import math
 from collections.abc import Iterable
-from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from deskmart.sources.feeds import FEEDS, feed_path
@@ -27,11 +27,11 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A result as sorted tuples, with times in UTC without a zone."""
-
-    def plain(value: object) -> object:
-        return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value
-
-    return _in_order(tuple(map(plain, row)) for row in frame.collect())
+    columns = [
+        values.cast(pa.timestamp("us")) if pa.types.is_timestamp(values.type) else values
+        for values in frame.toArrow().columns
+    ]
+    return _in_order(zip(*(values.to_pylist() for values in columns)))
 
 
 def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:

@@ -7,10 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from deskmart.operators import citation_graph, token_lookup
-from deskmart.search import top_k
 from deskmart.session import build_session
 from deskmart.sources.warehouse import Warehouse
+from tests.sizes import force_large_data_paths
 
 
 @pytest.fixture(scope="session")
@@ -51,13 +50,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[str, object], None], monkeypatch: pytest.MonkeyPatch) -> None:
-    """Nothing is small enough to broadcast or to fit one partition or one tile."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    monkeypatch.setattr(top_k, "MAX_BROADCAST_QUESTIONS", 0)
-    monkeypatch.setattr(top_k, "MIN_BLOCK_ROWS", 4)
-    monkeypatch.setattr(token_lookup, "MAX_COMMON_BYTES", 200)
-    monkeypatch.setattr(citation_graph, "MAX_BROADCAST_BYTES", 0)
+    force_large_data_paths(configure, monkeypatch)
 
 
 @pytest.fixture(params=["small", "large"])

@@ -145,9 +145,15 @@ def odd_feeds(seed: int = 7) -> dict[str, list[Row]]:
             "1969-12-31 23:59:59.9",
             "2026-03-08 02:30:00",
             "2024-02-29",
+            "0001-01-01",
+            "9999-12-31 23:59:59",
         ]
         return mostly(moment.strftime(draw.choice(forms)), *odd)
 
+    def logged_at() -> str:
+        # Windows over the very first day would start in a year that Python's datetime cannot hold.
+        return (time() or "ayer").replace("0001-01-01", "0001-01-02")
+
     def number() -> object:
         return mostly(str(draw.randrange(2000) / 4), None, "abc", " 1.5e2 ", "-7", "1e999", "12f", "85,5", "0", "+.5")
 
@@ -266,7 +272,7 @@ def odd_feeds(seed: int = 7) -> dict[str, list[Row]]:
             [question(at, mostly(embedding(), None), draw.choice([words(3)] * 9 + texts)) for at in range(50)]
         ),
         "ask_audit": [
-            record(at, ts=time() or "ayer", text=mostly(words(1), " DE\xa0\n la ", "de la")) | {"citas": citations()}
+            record(at, ts=logged_at(), text=mostly(words(1), " DE\xa0\n la ", "de la")) | {"citas": citations()}
             for at in range(120)
         ],
         "api_requests": repeated(
