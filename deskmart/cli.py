@@ -25,10 +25,13 @@ from deskmart.plans import (
 )
 from deskmart.queries.catalog import QUERIES
 from deskmart.search.encoders import DEFAULT_ENCODER, Encoder, onnx_encoder, sentence_encoder
+from deskmart.search.manual_index import ManualIndex
 from deskmart.session import build_session
-from deskmart.sources import files
+from deskmart.sources import audit_log, exports, files
 from deskmart.sources.published import PublishedTable
 from deskmart.sources.warehouse import EVENTS, VISITS, Warehouse
+from deskmart.streaming.events import start_event_load
+from deskmart.streaming.kpis import start_unanswered_share
 
 Arguments = argparse.Namespace
 
@@ -87,6 +90,12 @@ def refresh_index(spark: SparkSession, args: Arguments) -> None:
     indexing.refresh_index(spark, args.manuals_dir, args.index, _encoder(args))
 
 
+def merge_manuals(spark: SparkSession, args: Arguments) -> None:
+    """Merge a Parquet table of changes to the manuals into the index, embedding only those manuals."""
+    changes = spark.read.schema(schemas.MANUAL_CHANGES).parquet(args.changes)
+    ManualIndex(spark, args.index).merge(changes, _encoder(args))
+
+
 def answer(spark: SparkSession, args: Arguments) -> None:
     """Answer a Parquet table of questions from an index."""
     questions = spark.read.schema(schemas.QUESTIONS).parquet(args.questions)
@@ -104,6 +113,21 @@ def ask(spark: SparkSession, args: Arguments) -> None:
     print(json.dumps(reply.asDict(recursive=True), ensure_ascii=False))
 
 
+def load_arriving_events(spark: SparkSession, args: Arguments) -> None:
+    """Append the JSON Lines files of app events that arrive in a folder to a day-partitioned table."""
+    start_event_load(exports.stream_events(spark, args.inbox), args.output_dir, args.every).awaitTermination()
+
+
+def watch_audit_log(spark: SparkSession, args: Arguments) -> None:
+    """Keep the share of unanswered questions current as the audit log grows."""
+    start_unanswered_share(audit_log.stream_log(spark, args.log), args.output_dir, args.every).awaitTermination()
+
+
+def catch_up(spark: SparkSession, args: Arguments) -> None:
+    """Bring a streaming query's stored result up to date with the feed files landed since its last run."""
+    QUERIES[args.name](spark, args.data_dir, output_dir=args.output_dir).show(truncate=60)
+
+
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query over landed Parquet feeds; show its first rows or write them all."""
     result = QUERIES[args.name](spark, args.data_dir)
@@ -148,11 +172,19 @@ def _parser() -> argparse.ArgumentParser:
     index_command = add(refresh_index, "manuals_dir", "index")
     answer_command = add(answer, "questions", "index", "output_dir")
     answer_command.add_argument("--own-vectors", action="store_true", help="the questions bring their embeddings")
-    for command in (index_command, answer_command, add(ask, "question", "index", "output_dir")):
+    ask_command = add(ask, "question", "index", "output_dir")
+    for command in (index_command, add(merge_manuals, "changes", "index"), answer_command, ask_command):
         command.add_argument("--model", help="a sentence-transformers model; by default words are hashed")
         command.add_argument("--onnx-dir", help="run the model from its ONNX export in this folder")
         command.add_argument("--dimension", type=int, default=DEFAULT_ENCODER.dimension, help="the model's dimension")
 
+    for command in (add(load_arriving_events, "inbox", "output_dir"), add(watch_audit_log, "log", "output_dir")):
+        command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    stream_command = add(catch_up)
+    stream_command.add_argument("name", choices=[name for name in QUERIES if name.startswith("stream_")])
+    stream_command.add_argument("data_dir")
+    stream_command.add_argument("output_dir")
+
     query_command = add(query)
     query_command.add_argument("name", choices=sorted(QUERIES), metavar="name", help=", ".join(sorted(QUERIES)))
     query_command.add_argument("data_dir")

@@ -13,10 +13,13 @@ GRAPH_FILE, GAUGE_FILE = "graph.json", "gauge.json"
 
 
 def show_latest_graph(graphs: DataFrame, dashboard_dir: str) -> None:
-    """Overwrite the dashboard's graph with that of the question asked last, or with an empty one."""
+    """Overwrite the dashboard's graph with that of the question asked last. It is empty until there is one."""
+    spark, path = graphs.sparkSession, f"{dashboard_dir}/{GRAPH_FILE}"
     latest = graphs.orderBy(F.desc("asked_at"), F.desc("question_id")).select("nodes", "links", "categories").first()
-    empty = {"nodes": [], "links": [], "categories": [{"name": name} for name in GRAPH_CATEGORIES]}
-    _write(graphs.sparkSession, f"{dashboard_dir}/{GRAPH_FILE}", latest.asDict(recursive=True) if latest else empty)
+    if latest:
+        _write(spark, path, latest.asDict(recursive=True))
+    elif not files.exists(spark, path):
+        _write(spark, path, {"nodes": [], "links": [], "categories": [{"name": name} for name in GRAPH_CATEGORIES]})
 
 
 def show_latest_latency(requests: DataFrame, dashboard_dir: str) -> DataFrame:

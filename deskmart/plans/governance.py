@@ -46,7 +46,9 @@ def publish_public_visits(warehouse: Warehouse, visits: DataFrame, secret: str)
     A view that computed the pseudonyms would show the secret to anyone who reads its definition. They are
     written to a table instead, and the view only selects from that.
     """
-    table, view = warehouse.identifier(PUBLIC_VISITS_TABLE), warehouse.identifier(PUBLIC_VISITS_VIEW)
-    without_identity(visits, secret).write.saveAsTable(table, format="parquet", mode="overwrite")
-    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {table}")
+    public = without_identity(visits, secret)
+    table = Table(PUBLIC_VISITS_TABLE, "Visits with stand-ins for the identity document", public.schema)
+    warehouse.replace(table, public)
+    view = warehouse.identifier(PUBLIC_VISITS_VIEW)
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {warehouse.identifier(table.name)}")
     return warehouse.spark.table(view)

@@ -72,7 +72,7 @@ def ingest(spark: SparkSession, source_dir: str, namespace: str, options: LoadOp
         _opened(spark, f"{source_dir}/{VISITS_FILE}", schemas.VISITS, options) as visits,
         _opened(spark, f"{source_dir}/{CUSTOMERS_FILE}", schemas.CUSTOMERS, options) as customers,
     ):
-        _, _, _, events, n_visits, n_customers = run_together(
+        *_, events, n_visits, n_customers = run_together(
             spark,
             partial(write_cleaned_files, visits, customers, warehouse.folder("cleaned")),
             partial(_store_visits, warehouse, visits),

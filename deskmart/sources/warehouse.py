@@ -26,7 +26,7 @@ class Table:
     name: str
     description: str
     schema: StructType
-    cluster_by: tuple[str, ...]
+    cluster_by: tuple[str, ...] = ()
     time_column: str | None = None
 
 
@@ -63,10 +63,12 @@ def lay_out(table: Table, rows: DataFrame) -> DataFrame:
     absent = [field for field in table.schema if field.name not in rows.columns]
     rows = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
     rows = rows.select(table.schema.names)
-    if table.time_column is None:
+    if table.time_column:
+        by_day = rows.withColumn(DAY, utc_day(table.time_column)).hint("rebalance", DAY)
+        return by_day.sortWithinPartitions(DAY, *table.cluster_by)
+    if table.cluster_by:
         return rows.hint("rebalance", *table.cluster_by).sortWithinPartitions(*table.cluster_by)
-    by_day = rows.withColumn(DAY, utc_day(table.time_column)).hint("rebalance", DAY)
-    return by_day.sortWithinPartitions(DAY, *table.cluster_by)
+    return rows
 
 
 class Warehouse:

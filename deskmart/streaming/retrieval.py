@@ -1,7 +1,9 @@
 """Answers questions as they arrive, and keeps the search index fresh while manuals are edited."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,7 +39,8 @@ def start_answering(
         answers = store_answers(accepted, index, policy, batch_dir)
         audit_records(answers).write.json(audit_dir, mode="overwrite")
 
-    return sinks.start(once_each(questions).writeStream.foreachBatch(answer), output_dir, every)
+    thinned = questions.mapInArrow(_drop_nearby_repeats, questions.schema)
+    return sinks.start(once_each(thinned).writeStream.foreachBatch(answer), output_dir, every)
 
 
 def read_answers(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -60,3 +63,9 @@ def start_index_updates(
         ManualIndex(batch.sparkSession, index_root).merge(batch, encoder)
 
     return sinks.start(changes.writeStream.foreachBatch(merge), index_root, every)
+
+
+def _drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream deduplicates only after its shuffle, so a storm of redeliveries would all go to one task."""
+    for batch in batches:
+        yield batch.take(np.unique(batch["question_id"], return_index=True)[1])

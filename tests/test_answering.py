@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from deskmart.operators.answers import DEFAULT_POLICY, AnswerPolicy
 from deskmart.plans import answering, dashboard, indexing
@@ -73,6 +74,15 @@ def test_a_later_run_appends_to_the_log_and_keeps_a_hit_at_the_cutoff(spark, ind
     assert_rows(audit_log.read_log(spark, str(out / "audit")).select("question_id"), [(9,), (1,)])
 
 
+def test_times_without_a_zone_are_audited_as_utc(spark, index_path, tmp_path, configure):
+    configure("spark.sql.session.timeZone", "America/Bogota")
+    questions = frame(spark, "questions", QUESTIONS[:1]).withColumn(
+        "asked_at", F.expr("TIMESTAMP_NTZ '2026-03-01 02:00:00'")
+    )
+    answering.answer_questions(questions, index_path, str(tmp_path))
+    assert_rows(audit_log.read_log(spark, str(tmp_path / "audit")).select("ts"), [("2026-03-01T02:00:00Z",)])
+
+
 def test_a_failed_audit_write_does_not_cost_the_answers(spark, index_path, tmp_path, caplog):
     (tmp_path / "out").mkdir()
     (tmp_path / "out/audit").write_text("a file where the log's folder should be")

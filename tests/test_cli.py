@@ -7,8 +7,10 @@ import pytest
 from deskmart.cli import main
 from deskmart.plans import governance, kpi_views, snapshots
 from deskmart.sources.warehouse import VISITS
+from deskmart.streaming import sinks
+from deskmart.streaming.events import read_loaded_events
 from tests.comparison import assert_rows
-from tests.samples import customer, land, question, update, visit, write_csv
+from tests.samples import change, customer, event, land, question, update, visit, write_csv
 
 
 def run(*arguments):
@@ -52,6 +54,26 @@ def test_indexing_and_asking(spark, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "batch/answers")).first().citas == [("pagos.md", 1)]
     with pytest.raises(SystemExit, match="empty or too long"):
         run("ask", "", tmp_path / "index", tmp_path / "out")
+    assert "pagos.md" in (tmp_path / "out/dashboard/graph.json").read_text()
+
+    land(tmp_path, "kb_changes", [change(1, "pagos.md", "Horario de urgencias")])
+    run("merge-manuals", tmp_path / "kb_changes.parquet", tmp_path / "index")
+    run("ask", "¿Cuándo vence la factura?", tmp_path / "index", tmp_path / "out")
+    run("watch-audit-log", tmp_path / "out/audit", tmp_path / "watch")
+    windows = sinks.read_result(spark, str(tmp_path / "watch"))
+    # Two valid questions were asked here, and each falls into four windows.
+    assert windows.groupBy().sum("n_questions", "n_unanswered").first() == (8, 4)
+
+
+def test_streams_resume_where_they_stopped(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for part in range(2):
+        (tmp_path / f"inbox/{part}.json").write_text(json.dumps(event(part)))
+        land(tmp_path, "raw_events", [event(part)])
+        run("load-arriving-events", tmp_path / "inbox", tmp_path / "events")
+        run("catch-up", "stream_platform_latency", tmp_path, tmp_path / "latency")
+    assert read_loaded_events(spark, str(tmp_path / "events")).count() == 2
+    assert sinks.read_result(spark, str(tmp_path / "latency")).first().volumen_eventos == 2
 
 
 def test_a_query_by_name(spark, small_data, tmp_path):

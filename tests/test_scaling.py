@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from deskmart.operators import components, ordering, skew
 from deskmart.sources import scratch
+from deskmart.sources.warehouse import EVENTS, lay_out
 from tests.comparison import assert_rows, rows_of
 
 
@@ -56,6 +57,15 @@ def test_a_join_that_would_expose_the_salt_is_refused(spark):
         skew.skew_join(spark.range(1), spark.range(1), "id", "full")
 
 
+def test_a_day_with_a_third_of_the_rows_is_written_by_several_tasks(spark, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    events = spark.range(90_000, numPartitions=16).selectExpr(
+        "string(id) AS event_id", "timestamp_seconds(86400 * if(id % 3 = 0, 0, id % 100)) AS fecha_evento"
+    )
+    assert largest_share(scratch.checkpoint(lay_out(EVENTS, events))) < 0.2
+
+
 def test_positions_are_dense_and_in_order(spark, any_size):
     values = random.Random(3).choices([None, *range(300)], k=2000)
     numbered = ordering.with_position(

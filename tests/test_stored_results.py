@@ -107,7 +107,8 @@ def test_the_public_view_holds_neither_documents_nor_the_secret(spark, warehouse
         )
     )
     first = sorted(governance.publish_public_visits(warehouse, visits, "other-made-up").collect())
-    public = governance.publish_public_visits(warehouse, visits, "made-up")
+    reopened = Warehouse(spark, warehouse.namespace + "_again", warehouse.location)
+    public = governance.publish_public_visits(reopened, visits, "made-up")
     rows = sorted(public.collect())
     assert [row.document_tail for row in rows] == ["****9887", "****9887", "****"]
     assert rows[0].document_hash == rows[1].document_hash != rows[2].document_hash
