@@ -16,7 +16,9 @@ MISSING_TOKENS = (
 _NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _EXACT_IN_A_DOUBLE = 2.0**53
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark otherwise takes a JSON string of more than 20 million characters for a broken record.
+WHOLE_JSON_STRINGS = {"maxStringLen": str(2**31 - 1)}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **WHOLE_JSON_STRINGS}
 _END_MARK = "<end of document>"
 
 

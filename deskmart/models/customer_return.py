@@ -4,11 +4,13 @@ The model never sees a visit from the day of prediction on. It learns from the s
 earlier, whose answers lie in the last 30 days of the history.
 """
 
+import math
 from datetime import date, timedelta
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmart.sources import scratch
@@ -51,22 +53,21 @@ def fit(days: DataFrame, cutoff: date, model: PublishedTable) -> None:
     if len(outcomes) == 2:
         regression = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-4)
         fitted = regression.fit(examples.withColumn("features", array_to_vector("features")))
-        intercept, slopes = F.lit(round(fitted.intercept, 6)), fitted.coefficients.toArray().round(6).tolist()
+        intercept, slopes = fitted.intercept, fitted.coefficients.toArray().tolist()
     else:
         # With one outcome or none there is nothing to tell apart, and the smoothed base rate is all there is.
-        intercept, slopes = F.ln(F.lit((outcomes.get(1, 0) + 1) / (outcomes.get(0, 0) + 1))), [0.0] * len(FEATURES)
-    one_row = days.sparkSession.range(1, numPartitions=1)
-    model.replace(
-        one_row.select(intercept.alias("intercept"), F.lit(slopes).alias("slopes")),
-        features=list(FEATURES),
-        cutoff=cutoff.isoformat(),
-    )
+        intercept, slopes = math.log((outcomes.get(1, 0) + 1) / (outcomes.get(0, 0) + 1)), [0.0] * len(FEATURES)
+    # Rounding hides the last digits, which depend on the order in which the partitions were summed.
+    terms = {"term": ["intercept", *FEATURES], "coefficient": [round(value, 6) for value in (intercept, *slopes)]}
+    model.replace(days.sparkSession.createDataFrame(pa.table(terms)), cutoff=cutoff.isoformat())
 
 
 def predict(days: DataFrame, cutoff: date, model: PublishedTable) -> DataFrame:
     """``(id_cliente, n_past_visits, returned, return_probability)`` for the 30 days from ``cutoff`` on."""
-    intercept, slopes = model.read().first()
-    log_odds: Column = sum((slope * F.col("features")[at] for at, slope in enumerate(slopes)), F.lit(intercept))
+    coefficients = dict(model.read().collect())
+    log_odds = coefficients["intercept"] + sum(
+        coefficients[name] * F.col("features")[at] for at, name in enumerate(FEATURES)
+    )
     return histories(days, cutoff).withColumn("return_probability", 1 / (1 + F.exp(-log_odds))).drop("features")
 
 

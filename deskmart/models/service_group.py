@@ -42,9 +42,8 @@ def fit(visits: DataFrame, model: PublishedTable) -> None:
         raise ValueError(f"The procedure codes name more than {MAX_GROUPS} service groups")
     names = [name for name, _ in groups]
     shares = [count / sum(count for _, count in groups) for _, count in groups]
-    model.replace(
-        _weigh(counts.where("token IS NOT NULL"), names, shares), groups=names, priors=[*map(math.log, shares)]
-    )
+    vocabulary = _weigh(counts.where("token IS NOT NULL"), names, shares)
+    model.replace(vocabulary, groups=names, priors=[math.log(share) for share in shares])
 
 
 def _weigh(counts: DataFrame, groups: list[str], shares: list[float]) -> DataFrame:
@@ -54,15 +53,14 @@ def _weigh(counts: DataFrame, groups: list[str], shares: list[float]) -> DataFra
         .agg(F.expr("map_from_entries(collect_list(struct(group, count))) AS by_group"), F.sum("count").alias("visits"))
         .withColumns({"groups": F.lit(groups).cast("array<string>"), "shares": F.lit(shares).cast("array<double>")})
     )
+    # Per group, the visits that the token would have if all groups used it as this one does, less those it has.
     surplus = "zip_with(groups, shares, (name, share) -> coalesce(by_group[name], 0) / share - visits)"
     chi_square = "aggregate(zip_with(surplus, shares, (x, share) -> x * x * share / visits), 0D, (sum, x) -> sum + x)"
     trust = f"greatest(0, 1 - try_divide({len(groups) - 1}, chi_square))"
     return (
         tokens.withColumn("surplus", F.expr(surplus))
         .withColumn("chi_square", computed_once(F.expr(chi_square)))
-        .selectExpr(
-            "token", "visits", f"transform(surplus, x -> log1p({trust} * x / visits)) AS weights"
-        )
+        .selectExpr("token", "visits", f"transform(surplus, x -> log1p({trust} * x / visits)) AS weights")
     )
 
 

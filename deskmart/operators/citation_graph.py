@@ -1,11 +1,11 @@
 """The manuals as one graph, linked through the questions that they answer together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.functions.citations import cited_files
 from deskmart.operators.components import label_groups
-from deskmart.operators.skew import skew_join
+from deskmart.operators.skew import hot_key_pieces, skew_join
 from deskmart.sources import scratch
 
 # Scores are broadcast while all file names and scores together take no more than this.
@@ -73,20 +73,25 @@ def rank_files(log: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         .select("list", "records", F.explode("files").alias("archivo"))
     )
     with scratch.cached(in_lists) as citations:
+        pieces = hot_key_pieces(citations, "archivo") if n_bytes > MAX_BROADCAST_BYTES else None
         for remaining in reversed(range(iterations)):
-            shares = scores.selectExpr("archivo", "score / n_citations AS share")
-            if n_bytes <= MAX_BROADCAST_BYTES:
-                inflow = citations.join(F.broadcast(shares), "archivo")
-            else:
-                inflow = skew_join(citations, shares, "archivo")
-            scores = (
-                inflow.selectExpr("archivo", "records", "avg(share) OVER (PARTITION BY list) AS share")
-                .groupBy("archivo")
-                .agg(
-                    F.expr("sum(records) AS n_citations"),
-                    F.expr(f"{(1 - damping) / n_files}D + {damping}D * sum(records * share) AS score"),
-                )
+            scores = _walk_one_step(citations, scores, pieces).withColumn(
+                "score", (1 - damping) / n_files + damping * F.col("score")
             )
             if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
                 scores = scratch.checkpoint(scores)
     return scores
+
+
+def _walk_one_step(citations: DataFrame, scores: DataFrame, pieces: Column | None) -> DataFrame:
+    """Move every file's score along its citations. The scores are broadcast unless ``pieces`` salts the join."""
+    shares = scores.selectExpr("archivo", "score / n_citations AS share")
+    if pieces is None:
+        inflow = citations.join(F.broadcast(shares), "archivo")
+    else:
+        inflow = skew_join(citations, shares, "archivo", pieces=pieces)
+    return (
+        inflow.selectExpr("archivo", "records", "avg(share) OVER (PARTITION BY list) AS share")
+        .groupBy("archivo")
+        .agg(F.expr("sum(records) AS n_citations"), F.expr("sum(records * share) AS score"))
+    )

@@ -60,20 +60,21 @@ def frequent_values(rows: DataFrame, value: Column | str, min_share: float, tole
     )
 
 
-def skew_join(facts: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+def skew_join(
+    facts: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner", pieces: Column | None = None
+) -> DataFrame:
     """``facts.join(lookup, keys, how)`` for facts that may be dominated by a few keys.
 
     A small lookup is broadcast, which makes skew harmless. Otherwise a pass over the keys finds the frequent
     ones. Each is cut into pieces in proportion to its share, and its lookup rows are copied to every piece.
+    To join the same facts repeatedly, pass their ``hot_key_pieces``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of the lookup rows")
     keys = [keys] if isinstance(keys, str) else list(keys)
     if fits_broadcast(lookup):
         return facts.join(lookup, keys, how)
-    # Equal keys hash alike only if they have the same type. Null keys get a hash too, and may be hot.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType.simpleString()) for key in keys))
-    facts, lookup = _salt(facts, lookup, _pieces(facts, key_hash), "_salt")
+    facts, lookup = _salt(facts, lookup, hot_key_pieces(facts, *keys) if pieces is None else pieces, "_salt")
     return facts.join(lookup, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -90,6 +91,22 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: str, how: str = "i
     return joined.drop("_piece", "_matched")
 
 
+def hot_key_pieces(facts: DataFrame, *keys: str) -> Column:
+    """Into how many pieces ``skew_join`` cuts each key of ``facts``, found in one pass over them."""
+    # Equal keys hash alike only if they have the same type. Null keys get a hash too, and may be hot.
+    typed = (F.col(key).try_cast(facts.schema[key].dataType.simpleString()) for key in keys)
+    return _pieces(facts, F.xxhash64(*typed))
+
+
+def narrowed_to(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """``table`` without the rows that stored ``changes`` cannot meet, if those are few enough to broadcast.
+
+    This spares a large table its shuffle ahead of an aggregation or outer join that concerns only a few keys.
+    """
+    keys = changes.select(key)
+    return table.join(keys, key, "left_semi") if fits_broadcast(keys) else table
+
+
 def _pieces(rows: DataFrame, key: Column) -> Column:
     """Into how many pieces to cut each key of ``rows``: one, unless it is hot."""
     all_pieces = _PIECES_PER_TASK * shuffle_partitions(rows)

@@ -81,11 +81,13 @@ def ingest(spark: SparkSession, source_dir: str, namespace: str, options: LoadOp
             visits.count,
             customers.count,
         )
+    views = kpi_views.publish_views(warehouse)
+
     exported = {VISITS.name: n_visits, CUSTOMERS.name: n_customers}
     report = [
         *(_size(warehouse, name, "table", F.lit(count) - F.count("*")) for name, count in exported.items()),
         _size(warehouse, EVENTS.name, "table", F.lit(events.dropped)),
-        *(_size(warehouse, name, "view", F.lit(None)) for name in kpi_views.publish_views(warehouse)),
+        *(_size(warehouse, name, "view", F.lit(None)) for name in views),
     ]
     return reduce(DataFrame.union, report)
 
@@ -115,6 +117,11 @@ def write_cleaned_files(raw_visits: DataFrame, raw_customers: DataFrame, cleaned
     run_together(visits.sparkSession, *writes)
 
 
+def read_cleaned_file(spark: SparkSession, cleaned_dir: str, name: str = VISITS_FILE) -> DataFrame:
+    """A cleaned file as written. None of its cells is missing, even if upper-casing turned ``na`` into ``NA``."""
+    return exports.read_csv(spark, f"{cleaned_dir}/{name}", missing_as_null=False)
+
+
 def load_visits(warehouse: Warehouse, path: str, options: LoadOptions = DEFAULT_OPTIONS) -> None:
     """Replace the visit table from a CSV export. Rows with unreadable times are set aside, or stop a strict load."""
     with _opened(warehouse.spark, path, schemas.VISITS, options) as raw:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from deskmart.functions.times import on_days, start_of, utc_day
 from deskmart.operators import billing
 from deskmart.operators.recurrence import WINDOW_DAYS, recurring_customers
+from deskmart.operators.skew import narrowed_to
 from deskmart.plans.visit_updates import changed_rows, finish_pending_merge
 from deskmart.sources import scratch
 from deskmart.sources.published import PublishedTable
@@ -47,7 +48,8 @@ def refresh_segment_value(warehouse: Warehouse, kpi: PublishedTable) -> None:
         return billing.with_segment_value(billing.segment_totals(warehouse.read(VISITS), warehouse.read(CUSTOMERS)))
 
     def update(changes: DataFrame) -> DataFrame:
-        moved = billing.segment_totals(changes, warehouse.read(CUSTOMERS), by=["sign"])
+        concerned = narrowed_to(warehouse.read(CUSTOMERS), changes, "id_cliente")
+        moved = billing.segment_totals(changes, concerned, by=["sign"])
         signed = moved.selectExpr(*billing.GROUP, *(f"sign * {name} AS {name}" for name in billing.TOTALS))
         both = kpi.read().select(signed.columns).union(signed)
         totals = scratch.checkpoint(billing.add_totals(both, F.sum(F.abs("amount")).alias("gross")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from deskmart import schemas
-from deskmart.functions.cells import null_if_missing
+from deskmart.functions.cells import WHOLE_JSON_STRINGS, null_if_missing
 from deskmart.sources import files
 
 # RFC 4180: a quote is doubled and a backslash is an ordinary character. Spark's default would split a
@@ -14,6 +14,7 @@ _CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # Holds the text of a record that is not a JSON object, and is null for all others.
 UNPARSED_RECORD = "unparsed_record"
+_EVENT_OPTIONS = {"columnNameOfCorruptRecord": UNPARSED_RECORD, **WHOLE_JSON_STRINGS}
 
 # The apps call the event time "timestamp"; the landed feed calls it "event_ts".
 _EVENT_RECORD = StructType(
@@ -21,14 +22,14 @@ _EVENT_RECORD = StructType(
 )
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, multiline: bool = True, missing_as_null: bool = True) -> DataFrame:
     """A headered CSV export with missing cells as null and all others as text, so that ids keep their zeros.
 
     Files must agree on their header. A file whose cells may hold line breaks cannot be split between tasks,
     so deliver a large export as many files, or pass ``multiline=False`` if it has no such cells.
     """
     cells = spark.read.options(**_CSV_DIALECT).csv(path, multiLine=multiline, enforceSchema=False)
-    return cells.select([null_if_missing(name) for name in cells.columns])
+    return cells.select([null_if_missing(name) for name in cells.columns]) if missing_as_null else cells
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "error", rows_per_file: int = 500_000) -> None:
@@ -48,13 +49,13 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     """
     if not files.exists(spark, path):
         return _tidy_events(spark.createDataFrame([], _EVENT_RECORD))
-    reader = spark.read.schema(_EVENT_RECORD).option("columnNameOfCorruptRecord", UNPARSED_RECORD)
+    reader = spark.read.schema(_EVENT_RECORD).options(**_EVENT_OPTIONS)
     return _tidy_events(reader.json(path, multiLine=_holds_arrays(spark, path)))
 
 
 def stream_events(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """JSON Lines files of app events as they arrive in ``folder``, shaped as by ``read_events``."""
-    reader = spark.readStream.schema(_EVENT_RECORD).option("columnNameOfCorruptRecord", UNPARSED_RECORD)
+    reader = spark.readStream.schema(_EVENT_RECORD).options(**_EVENT_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _tidy_events(reader.json(folder))
@@ -67,7 +68,8 @@ def read_unknown_json(spark: SparkSession, path: str) -> DataFrame | None:
     """
     if not files.exists(spark, path) or not spark.read.text(path).inputFiles():
         return None
-    records = spark.read.json(path, multiLine=_holds_arrays(spark, path), primitivesAsString=True, mode="FAILFAST")
+    reader = spark.read.options(primitivesAsString=True, mode="FAILFAST", **WHOLE_JSON_STRINGS)
+    records = reader.json(path, multiLine=_holds_arrays(spark, path))
     return None if records.isEmpty() else records
 
 

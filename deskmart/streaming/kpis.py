@@ -8,6 +8,8 @@ from deskmart.operators import audit, billing, gauge, telemetry
 from deskmart.operators.cleaning import clean_visits
 from deskmart.operators.events import map_events
 from deskmart.operators.recurrence import MIN_VISITS, WINDOW_DAYS, customer_days
+from deskmart.operators.skew import narrowed_to
+from deskmart.sources import scratch
 from deskmart.sources.published import PublishedTable
 from deskmart.streaming import sinks
 
@@ -38,11 +40,12 @@ def start_segment_value(
     """
 
     def add(visits: DataFrame, batch_id: int, kpi: PublishedTable) -> None:
-        arrived = billing.segment_totals(visits, customers)
+        batch = scratch.stage(visits)
+        arrived = billing.segment_totals(batch, narrowed_to(customers, batch, "id_cliente"))
         totals = billing.add_totals(arrived.union(kpi.read().select(arrived.columns)))
         kpi.replace(billing.with_segment_value(totals), batch_id=batch_id)
 
-    visits = clean_visits(raw_visits).select("id_cliente", "estado", "valor_facturado")
+    visits = clean_visits(raw_visits).where(billing.has_status()).select("id_cliente", "estado", "valor_facturado")
     shape = billing.with_segment_value(billing.segment_totals(visits, customers))
     return sinks.start_folding(visits, shape, add, output_dir, every)
 

@@ -131,6 +131,14 @@ def test_other_time_formats_are_read_as_utc(warehouse, tmp_path, configure):
     assert_rows(warehouse.read(CUSTOMERS).select("fecha_registro"), [(time,) for time in expected])
 
 
+def test_a_very_long_detail_is_read_whole(spark, tmp_path):
+    detail = json.dumps({"nota": "x" * 21_000_000, "latencia_ms": 5})
+    (tmp_path / "events.json").write_text(json.dumps({"plataforma": "Web", "json_detalle": detail}))
+    assert_rows(
+        telemetry.server_latency(exports.read_events(spark, str(tmp_path / "events.json"))), [("Web", 1, 1, 5.0)]
+    )
+
+
 def test_a_compressed_array_of_events(warehouse, tmp_path):
     (tmp_path / "events.json.gz").write_bytes(gzip.compress(json.dumps(EVENT_RECORDS, indent=1).encode()))
     assert ingestion.load_events(warehouse, str(tmp_path / "events.json.gz")) == ingestion.LoadCounts(3, 0)

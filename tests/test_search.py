@@ -42,6 +42,17 @@ def test_exact_search_with_a_third_of_the_chunks_equal(spark, any_size, scale, o
     assert_rows(hits, brute_force(questions, chunks, 5))
 
 
+def test_the_best_chunks_may_share_a_column_group_or_lie_beyond_the_last_whole_one(spark):
+    chunks = np.random.default_rng(2).normal(size=(2700, 4)).astype(np.float32)
+    chunks[::500] = 9 + chunks[::500] / 100
+    chunks[-5:] = -9 + chunks[-5:] / 100
+    questions = np.array([[9] * 4, [-9] * 4, [0] * 4], np.float32)
+    hits = exact.nearest_chunks(
+        table(spark, "question_id", questions), table(spark, "chunk_id", chunks).coalesce(1), 5, 4
+    )
+    assert_rows(hits, brute_force(questions, chunks, 5))
+
+
 def test_fewer_chunks_than_k(spark, any_size):
     hits = exact.nearest_chunks(
         table(spark, "question_id", [[1, 0]]), table(spark, "chunk_id", [[-1, 0], [0, 1]]), 5, 2
