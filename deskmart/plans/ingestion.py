@@ -49,14 +49,6 @@ class LoadOptions:
 DEFAULT_OPTIONS = LoadOptions()
 
 
-@dataclass(frozen=True)
-class LoadCounts:
-    """How many source rows a load stored, and how many it did not."""
-
-    loaded: int
-    dropped: int
-
-
 def rejects_folder(warehouse: Warehouse, table: Table) -> str:
     """Where a load puts, as Parquet, the source rows that it sets aside."""
     return warehouse.folder(f"rejected/{table.name}")
@@ -72,21 +64,20 @@ def ingest(spark: SparkSession, source_dir: str, namespace: str, options: LoadOp
         _opened(spark, f"{source_dir}/{VISITS_FILE}", schemas.VISITS, options) as visits,
         _opened(spark, f"{source_dir}/{CUSTOMERS_FILE}", schemas.CUSTOMERS, options) as customers,
     ):
-        *_, events, n_visits, n_customers = run_together(
+        # Counting first fills both caches, so that the writes do not each parse the files for themselves.
+        exported = dict(zip((VISITS.name, CUSTOMERS.name), run_together(spark, visits.count, customers.count)))
+        broken_events, *_ = run_together(
             spark,
-            partial(write_cleaned_files, visits, customers, warehouse.folder("cleaned")),
+            partial(load_events, warehouse, f"{source_dir}/{EVENTS_FILE}"),
             partial(_store_visits, warehouse, visits),
             partial(_store_customers, warehouse, customers),
-            partial(load_events, warehouse, f"{source_dir}/{EVENTS_FILE}"),
-            visits.count,
-            customers.count,
+            partial(write_cleaned_files, visits, customers, warehouse.folder("cleaned")),
         )
     views = kpi_views.publish_views(warehouse)
 
-    exported = {VISITS.name: n_visits, CUSTOMERS.name: n_customers}
     report = [
         *(_size(warehouse, name, "table", F.lit(count) - F.count("*")) for name, count in exported.items()),
-        _size(warehouse, EVENTS.name, "table", F.lit(events.dropped)),
+        _size(warehouse, EVENTS.name, "table", F.lit(broken_events)),
         *(_size(warehouse, name, "view", F.lit(None)) for name in views),
     ]
     return reduce(DataFrame.union, report)
@@ -113,8 +104,8 @@ def write_cleaned_files(raw_visits: DataFrame, raw_customers: DataFrame, cleaned
         outputs[f"rejected/{VISITS_FILE}"] = visits.where(day.isNull())
         visits = visits.withColumn("fecha_proceso", computed_once(day.cast("string"))).dropna(subset="fecha_proceso")
     outputs[VISITS_FILE] = cleaning.upper_strings(visits)
-    writes = [partial(exports.write_csv, rows, f"{cleaned_dir}/{name}", "overwrite") for name, rows in outputs.items()]
-    run_together(visits.sparkSession, *writes)
+    for name, rows in outputs.items():
+        exports.write_csv(rows, f"{cleaned_dir}/{name}", "overwrite")
 
 
 def read_cleaned_file(spark: SparkSession, cleaned_dir: str, name: str = VISITS_FILE) -> DataFrame:
@@ -134,25 +125,26 @@ def load_customers(warehouse: Warehouse, path: str, options: LoadOptions = DEFAU
         _store_customers(warehouse, raw)
 
 
-def load_events(warehouse: Warehouse, path: str) -> LoadCounts:
+def load_events(warehouse: Warehouse, path: str) -> int:
     """Replace the event table from a JSON export, unless that holds no events.
 
-    Records that are not JSON are set aside. They are counted during the load, so that an export without any
-    is parsed only once.
+    Records that are not JSON are set aside, and their number is returned. The load notes whether it met any,
+    so that a sound export is parsed only once.
     """
-    records = exports.read_events(warehouse.spark, path)
+    spark, folder = warehouse.spark, rejects_folder(warehouse, EVENTS)
+    records = exports.read_events(spark, path)
     is_event = F.col(exports.UNPARSED_RECORD).isNull()
-    tally = (F.count_if(is_event).alias("loaded"), F.count_if(~is_event).alias("dropped"))
+    broken = records.where(~is_event).select(exports.UNPARSED_RECORD)
     if records.where(is_event).isEmpty():
         logger.warning("No events at %s; %s stays as it is", path, EVENTS.name)
-        counts = LoadCounts(*records.agg(*tally).first())
     else:
         seen = Observation()
-        warehouse.replace(EVENTS, map_events(records.observe(seen, *tally).where(is_event)))
-        counts = LoadCounts(**seen.get)
-    broken = records.where(~is_event if counts.dropped else F.lit(False)).select(exports.UNPARSED_RECORD)
-    broken.write.parquet(rejects_folder(warehouse, EVENTS), mode="overwrite")
-    return counts
+        observed = records.observe(seen, F.every(is_event).alias("is_sound"))
+        warehouse.replace(EVENTS, map_events(observed.where(is_event)))
+        if seen.get["is_sound"]:
+            broken = broken.limit(0)
+    broken.write.parquet(folder, mode="overwrite")
+    return spark.read.schema(broken.schema).parquet(folder).count()
 
 
 def load_legacy_events(warehouse: Warehouse, path: str) -> None:

@@ -1,11 +1,13 @@
 """The command line, end to end, on made-up files."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from deskmart.cli import main
 from deskmart.plans import governance, kpi_views, snapshots
+from deskmart.queries.catalog import QUERIES
 from deskmart.sources.warehouse import VISITS
 from deskmart.streaming import sinks
 from deskmart.streaming.events import read_loaded_events
@@ -79,3 +81,8 @@ def test_streams_resume_where_they_stopped(spark, tmp_path):
 def test_a_query_by_name(spark, small_data, tmp_path):
     run("query", "kpi_recurrence_30d", small_data, "--output", tmp_path / "kpi")
     assert spark.read.parquet(str(tmp_path / "kpi")).count() > 100
+
+
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in guide] == []

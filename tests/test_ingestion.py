@@ -141,7 +141,8 @@ def test_a_very_long_detail_is_read_whole(spark, tmp_path):
 
 def test_a_compressed_array_of_events(warehouse, tmp_path):
     (tmp_path / "events.json.gz").write_bytes(gzip.compress(json.dumps(EVENT_RECORDS, indent=1).encode()))
-    assert ingestion.load_events(warehouse, str(tmp_path / "events.json.gz")) == ingestion.LoadCounts(3, 0)
+    assert ingestion.load_events(warehouse, str(tmp_path / "events.json.gz")) == 0
+    assert warehouse.read(EVENTS).count() == 3
 
 
 def test_a_new_catalog_finds_and_replaces_the_tables_of_an_earlier_one(spark, warehouse, source_dir, tmp_path):
@@ -167,7 +168,7 @@ def test_absent_or_empty_events_leave_the_table_alone(warehouse, source_dir, tmp
 def test_broken_lines_are_set_aside_but_a_wrongly_typed_field_is_not(spark, warehouse, tmp_path):
     lines = ['{"id_evento": 1, "metadata": "text", "json_detalle": {"a": 1}}', "{}", '{"id_evento', "not json"]
     (tmp_path / "events.json").write_text("\n".join(lines))
-    assert ingestion.load_events(warehouse, str(tmp_path / "events.json")) == ingestion.LoadCounts(2, 2)
+    assert ingestion.load_events(warehouse, str(tmp_path / "events.json")) == 2
     assert_rows(warehouse.read(EVENTS).select("event_id", "ip_origen"), [("1", None), (None, None)])
     assert_rows(spark.read.parquet(ingestion.rejects_folder(warehouse, EVENTS)), [(line,) for line in lines[2:]])
 
