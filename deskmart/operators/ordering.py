@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmart.functions.columns import constant
-from deskmart.operators.skew import shuffle_partitions
+from deskmart.operators.sizing import tasks_for
 from deskmart.sources import scratch
 
 # monotonically_increasing_id() is the partition number followed by this many bits of row number.
@@ -46,7 +46,7 @@ def seeded_shuffle(rows: DataFrame, seed: int, name: str = "shuffle_position") -
     Exact copies are told apart by a copy number, so they are scattered like any other rows.
     """
     numbered = _number_copies(rows).withColumn("_draw", F.xxhash64(F.lit(seed), "_copy", *rows.columns))
-    shuffled = with_position(numbered, ["_draw", "_copy", *rows.columns], name, tasks=shuffle_partitions(rows))
+    shuffled = with_position(numbered, ["_draw", "_copy", *rows.columns], name, tasks=tasks_for(rows))
     return shuffled.drop("_draw", "_copy")
 
 
@@ -56,7 +56,7 @@ def _number_copies(rows: DataFrame) -> DataFrame:
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     last = F.col("_copies") - 1
     blocks = counted.withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_BLOCK))))
-    further_blocks = blocks.where("_first > 0").repartition(shuffle_partitions(rows), "_first", *rows.columns)
+    further_blocks = blocks.where("_first > 0").repartition(tasks_for(rows), "_first", *rows.columns)
     block = F.sequence("_first", F.least(F.col("_first") + _COPIES_PER_BLOCK - 1, last))
     dealt = blocks.where("_first = 0").unionByName(further_blocks)
     return dealt.select(*rows.columns, F.explode(block).alias("_copy"))

@@ -3,11 +3,11 @@
 import math
 from collections.abc import Sequence
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.functions.columns import constant
+from deskmart.operators.sizing import fits_broadcast, shuffle_partitions
 
 # Keys with this share of the rows are salted, so there are only some hundreds of them. Lesser imbalance is
 # left to adaptive execution, which splits oversized join partitions by itself.
@@ -16,23 +16,6 @@ HOT_KEY_SHARE = 0.002
 _PIECES_PER_TASK = 32
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """How many tasks a shuffle of ``rows`` starts with."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size statistics put ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a few small files over all cores ahead of costly work on each row. Larger inputs are left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_small = _estimated_bytes(scan) < cores * _settings(scan).filesMaxPartitionBytes()
-    return scan.repartition(cores) if is_small and 2 * len(scan.inputFiles()) <= cores else scan
-
-
 def frequent_values(rows: DataFrame, value: Column | str, min_share: float, tolerance: float) -> DataFrame:
     """``(value, count, total)`` for each value with ``min_share`` of the non-null ones, approximately.
 
@@ -98,15 +81,6 @@ def hot_key_pieces(facts: DataFrame, *keys: str) -> Column:
     return _pieces(facts, F.xxhash64(*typed))
 
 
-def narrowed_to(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """``table`` without the rows that stored ``changes`` cannot meet, if those are few enough to broadcast.
-
-    This spares a large table its shuffle ahead of an aggregation or outer join that concerns only a few keys.
-    """
-    keys = changes.select(key)
-    return table.join(keys, key, "left_semi") if fits_broadcast(keys) else table
-
-
 def _pieces(rows: DataFrame, key: Column) -> Column:
     """Into how many pieces to cut each key of ``rows``: one, unless it is hot."""
     all_pieces = _PIECES_PER_TASK * shuffle_partitions(rows)
@@ -125,11 +99,3 @@ def _salt(cut: DataFrame, copied: DataFrame, pieces: Column, name: str) -> tuple
     # both come out the same when a lost task is run again.
     own_piece = F.pmod(F.hash(F.spark_partition_id(), "*"), pieces)
     return cut.withColumn(name, own_piece), copied.withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1)))
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _settings(rows: DataFrame) -> JavaObject:
-    return rows.sparkSession._jsparkSession.sessionState().conf()

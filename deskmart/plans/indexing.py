@@ -1,15 +1,15 @@
 """Rebuilds the search index from the manuals: first the chunk store, then the vectors."""
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmart.operators.chunking import DEFAULT_CHUNKING, Chunking, chunk_manuals, is_manual_path
-from deskmart.operators.skew import spread
+from deskmart.operators.sizing import spread
 from deskmart.search.encoders import Encoder
-from deskmart.search.manual_index import ManualIndex
+from deskmart.search.manual_index import IndexCounts, ManualIndex
 from deskmart.sources import files
 from deskmart.sources.manuals import list_manuals, read_manuals
 from deskmart.sources.published import PublishedTable
@@ -17,14 +17,6 @@ from deskmart.sources.published import PublishedTable
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class IndexCounts:
-    """What a refresh produced. A chunk has no vector if the encoder found nothing in it to encode."""
-
-    chunks: int
-    vectors: int
-
-
 def chunk_store(spark: SparkSession, root: str) -> PublishedTable:
     """The chunks of all manuals, as JSON Lines."""
     return PublishedTable(spark, f"{root}/chunks", "json")
@@ -65,7 +57,7 @@ def refresh_index(
     """
     listed = _open(spark, manuals)
     if listed is None:
-        return IndexCounts(0, 0)
+        return IndexCounts()
     store, index = chunk_store(spark, root), ManualIndex(spark, root)
     chunked, indexed = store.current(), index.table.current()
     unfinished = chunked and (indexed is None or indexed.notes.get("chunks_version") != chunked.number)
@@ -76,9 +68,8 @@ def refresh_index(
     chunks = store.read(chunked)
     if indexed and chunks.isEmpty():
         logger.warning("The manuals gave no chunks; the index at %s stays as it is", root)
-        return IndexCounts(0, 0)
-    index.rebuild(chunks, encoder, chunking, chunks_version=chunked.number)
-    counts = IndexCounts(*index.chunks().agg(F.count("*"), F.count("embedding")).first())
+        return IndexCounts()
+    counts = index.rebuild(chunks, encoder, chunking, chunks_version=chunked.number)
     logger.info("%d chunks, %d vectors from %s", counts.chunks, counts.vectors, encoder.name)
     return counts
 

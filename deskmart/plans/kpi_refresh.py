@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from deskmart.functions.times import on_days, start_of, utc_day
 from deskmart.operators import billing
 from deskmart.operators.recurrence import WINDOW_DAYS, recurring_customers
-from deskmart.operators.skew import narrowed_to
+from deskmart.operators.sizing import narrowed_to
 from deskmart.plans.visit_updates import changed_rows, finish_pending_merge
 from deskmart.sources import scratch
 from deskmart.sources.published import PublishedTable

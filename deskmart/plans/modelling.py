@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from deskmart.functions.times import start_of
 from deskmart.models import customer_return, expected_latency, service_group
 from deskmart.operators.recurrence import customer_days
-from deskmart.operators.skew import spread
+from deskmart.operators.sizing import spread
 from deskmart.sources import files, scratch
 from deskmart.sources.outputs import write_output
 from deskmart.sources.published import PublishedTable

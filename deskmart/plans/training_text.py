@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from deskmart.operators.cleaning import clean_customers, clean_visits
 from deskmart.operators.customers import enrich
 from deskmart.operators.ordering import seeded_shuffle, with_position
-from deskmart.operators.skew import shuffle_partitions
+from deskmart.operators.sizing import tasks_for
 from deskmart.operators.vocabulary import TRAIN, VALIDATION, encode, fit_vocabulary, with_split
 from deskmart.sources import exports, scratch
 from deskmart.sources.outputs import write_output
@@ -73,7 +73,7 @@ def save_visit_vocabulary(visits: DataFrame, output_dir: str) -> DataFrame:
     """Number the tokens of the visits' details by first appearance in time, and store them."""
     order = ["fecha_atencion", "id_atencion", TEXT_COLUMN]
     # A range sort cannot split exact copies between tasks, so they are counted first.
-    texts = with_position(visits.groupBy(order).count(), order, "position", tasks=shuffle_partitions(visits))
+    texts = with_position(visits.groupBy(order).count(), order, "position", tasks=tasks_for(visits))
     return write_output(fit_vocabulary(texts, TEXT_COLUMN, "position", F.col("count")), output_dir, VOCABULARY)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskmart.operators import chunking
 from deskmart.operators.chunking import Chunking
-from deskmart.operators.skew import spread
+from deskmart.operators.sizing import spread
 from deskmart.plans import indexing
 from deskmart.search import clustering
 from deskmart.search.encoders import DEFAULT_ENCODER, Encoder

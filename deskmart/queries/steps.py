@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType
 from deskmart import schemas
 from deskmart.functions import cells, text, times
 from deskmart.operators import answers, billing, cleaning, customers, events, ordering, recurrence, vocabulary
-from deskmart.operators.skew import spread
+from deskmart.operators.sizing import spread
 from deskmart.queries import inputs
 from deskmart.search import exact
 from deskmart.search.encoders import DEFAULT_ENCODER, Encoder, embed

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskmart.operators import gauge, telemetry
 from deskmart.operators.cleaning import clean_visits
-from deskmart.operators.skew import spread
+from deskmart.operators.sizing import spread
 from deskmart.plans import dashboard
 from deskmart.queries import inputs
 from deskmart.sources import scratch

@@ -7,11 +7,12 @@ row without a fragment, so that an older edit arriving late cannot bring it back
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from deskmart.operators.chunking import Chunking, chunk_slots, winning_changes
-from deskmart.operators.skew import shuffle_partitions, skew_join
+from deskmart.operators.sizing import tasks_for
+from deskmart.operators.skew import skew_join
 from deskmart.search.encoders import Encoder, embed
 from deskmart.sources import scratch
 from deskmart.sources.published import PublishedTable, Version
@@ -21,6 +22,14 @@ class IndexUnavailableError(RuntimeError):
     """The index is absent or empty, or was built with another encoder."""
 
 
+@dataclass(frozen=True)
+class IndexCounts:
+    """What a rebuild stored. A chunk has no vector if the encoder found nothing in it to encode."""
+
+    chunks: int = 0
+    vectors: int = 0
+
+
 @dataclass(frozen=True)
 class ManualIndex:
     """Chunks and their vectors, stored under ``root`` with the name and dimension of their encoder."""
@@ -57,16 +66,14 @@ class ManualIndex:
         """``chunks`` with a ``chunk_id`` that sorts by path and fragment, by which a search breaks ties."""
         return self.chunks().withColumn("chunk_id", F.concat_ws("#", "file_path", F.lpad("fragmento", 10, "0")))
 
-    def rebuild(self, chunks: DataFrame, encoder: Encoder, chunking: Chunking, **notes: object) -> None:
+    def rebuild(self, chunks: DataFrame, encoder: Encoder, chunking: Chunking, **notes: object) -> IndexCounts:
         """Embed ``chunks`` and make them the whole index."""
         untouched = chunks.withColumn("change_id", F.lit(None).cast("long"))
-        self.table.replace(
-            _embedded(untouched, encoder),
-            encoder=encoder.name,
-            dimension=encoder.dimension,
-            chunking=asdict(chunking),
-            **notes,
-        )
+        written = Observation()
+        counts = (F.count("*").alias("chunks"), F.count("embedding").alias("vectors"))
+        rows = _embedded(untouched, encoder).observe(written, *counts)
+        self.table.replace(rows, encoder=encoder.name, dimension=encoder.dimension, chunking=asdict(chunking), **notes)
+        return IndexCounts(**written.get)
 
     def merge(self, changes: DataFrame, encoder: Encoder) -> None:
         """Apply each path's newest change, unless the index already holds that one or a newer one."""
@@ -99,4 +106,4 @@ def _only_newest(rows: DataFrame, merged: DataFrame) -> DataFrame:
 
 def _embedded(chunks: DataFrame, encoder: Encoder) -> DataFrame:
     # Encoding is the costly step, so the chunks of a huge manual are first dealt out evenly.
-    return embed(chunks.repartition(shuffle_partitions(chunks), "file_path", "fragmento"), "texto", encoder)
+    return embed(chunks.repartition(tasks_for(chunks), "file_path", "fragmento"), "texto", encoder)

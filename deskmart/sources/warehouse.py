@@ -16,7 +16,9 @@ from deskmart.sources import files, scratch
 
 # The partition column. Spark prunes partitions only on a filter that names it.
 DAY = "dia"
-_LOAD_ID_FILE = "_load_id"
+
+# Small marker files. Spark reads no file or folder whose name starts with an underscore.
+_OWN_TABLES_FOLDER, _LOAD_ID_FILE, _DROPPED_DAY_FILE = "_tables", "_load_id", "_dropped"
 
 
 @dataclass(frozen=True)
@@ -60,9 +62,7 @@ def lay_out(table: Table, rows: DataFrame) -> DataFrame:
     Rebalancing, unlike repartitioning, splits a day that is too large for one task and packs small days
     together. Sorting gives Parquet the min/max statistics that let a reader skip other customers.
     """
-    absent = [field for field in table.schema if field.name not in rows.columns]
-    rows = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
-    rows = rows.select(table.schema.names)
+    rows = rows.to(table.schema)
     if table.time_column:
         by_day = rows.withColumn(DAY, utc_day(table.time_column)).hint("rebalance", DAY)
         return by_day.sortWithinPartitions(DAY, *table.cluster_by)
@@ -100,8 +100,8 @@ class Warehouse:
     def create(self, table: Table) -> None:
         """Make sure that the catalog knows the table.
 
-        A session without a metastore forgets its tables when it ends. If an earlier one left the table's
-        folder behind, the table is registered over those files.
+        A session without a metastore forgets its tables when it ends. If an earlier one created the table,
+        it is registered over the files left behind. A folder of any other origin is never taken over.
         """
         name = self.identifier(table.name)
         if self.spark.catalog.tableExists(name):
@@ -114,15 +114,22 @@ class Warehouse:
             CREATE TABLE {name} ({columns.toDDL()}) USING parquet
             OPTIONS (partitionOverwriteMode 'static') {partitioning} COMMENT :description"""
         values = {"description": table.description, "folder": self.folder(table.name)}
-        left_behind = files.exists(self.spark, values["folder"])
-        self.spark.sql(f"{statement} LOCATION :folder" if left_behind else statement, values)
-        if left_behind and table.time_column:
-            self.spark.catalog.recoverPartitions(name)
+        ownership = self.folder(f"{_OWN_TABLES_FOLDER}/{table.name}")
+        if files.exists(self.spark, ownership) and files.exists(self.spark, values["folder"]):
+            self.spark.sql(f"{statement} LOCATION :folder", values)
+            if table.time_column:
+                self._recover_days(table)
+        else:
+            self.spark.sql(statement, values)
+            files.write_text(self.spark, ownership, "")
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
+        """Make ``rows`` the table's whole content, and define the table anew if its columns have changed."""
+        name, stored = self.identifier(table.name), lay_out(table, rows)
+        if self.spark.catalog.tableExists(name) and self.spark.table(name).dtypes != stored.dtypes:
+            self.spark.sql(f"DROP TABLE {name}")
         self.create(table)
-        lay_out(table, rows).write.insertInto(self.identifier(table.name), overwrite=True)
+        stored.write.insertInto(name, overwrite=True)
         files.write_text(self.spark, self.folder(f"{table.name}/{_LOAD_ID_FILE}"), uuid.uuid4().hex)
 
     def load_id(self, table: Table) -> str | None:
@@ -153,17 +160,24 @@ class Warehouse:
         self.spark.catalog.refreshTable(name)
 
     def drop_days(self, table: Table, days: Collection[date]) -> None:
-        """Take whole days out of the table, without rewriting the others."""
+        """Take whole days out of the table, without rewriting the others.
+
+        The catalog frees the files of a table that it manages. Those of a table registered again stay on disk,
+        marked so that no later session lists them.
+        """
         if not days:
             return
         name = self.identifier(table.name)
         if self.spark.catalog.getTable(name).tableType == "EXTERNAL":
-            # The catalog would only forget these days, and the next session would find them again.
-            nulls = ", ".join("NULL" for _ in table.schema)
             for day in days:
-                self.spark.sql(f"INSERT OVERWRITE {name} {_partition(day)} SELECT {nulls} LIMIT 0")
+                files.write_text(self.spark, self.folder(f"{table.name}/{DAY}={day}/{_DROPPED_DAY_FILE}"), "")
         self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(_partition, days))}")
 
+    def _recover_days(self, table: Table) -> None:
+        self.spark.catalog.recoverPartitions(self.identifier(table.name))
+        marks = files.matches(self.spark, self.folder(f"{table.name}/{DAY}=*/{_DROPPED_DAY_FILE}"))
+        self.drop_days(table, [date.fromisoformat(mark.split("/")[-2].removeprefix(f"{DAY}=")) for mark in marks])
+
 
 def _partition(day: date) -> str:
     return f"PARTITION ({DAY} = '{day.isoformat()}')"

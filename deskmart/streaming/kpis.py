@@ -8,7 +8,7 @@ from deskmart.operators import audit, billing, gauge, telemetry
 from deskmart.operators.cleaning import clean_visits
 from deskmart.operators.events import map_events
 from deskmart.operators.recurrence import MIN_VISITS, WINDOW_DAYS, customer_days
-from deskmart.operators.skew import narrowed_to
+from deskmart.operators.sizing import narrowed_to
 from deskmart.sources import scratch
 from deskmart.sources.published import PublishedTable
 from deskmart.streaming import sinks

@@ -1,6 +1,8 @@
 """Starting a stream, and storing its results so that a replayed micro-batch changes nothing."""
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from deskmart.operators.ordering import latest_per_key
 from deskmart.sources.published import PublishedTable, Version
 
+_SETTING_LOCK = threading.Lock()
+
 
 def start(writer: DataStreamWriter, output_dir: str, every: str | None) -> StreamingQuery:
     """Start a query that resumes from its checkpoint in ``output_dir``."""
@@ -62,7 +66,8 @@ def start_upserting(aggregate: DataFrame, keys: Sequence[str], output_dir: str,
         table.compact(lambda rows: latest_per_key(rows, keys, "batch_id").select(rows.columns))
 
     shape = aggregate.withColumn("batch_id", F.lit(0).cast("long"))
-    return start_folding(aggregate, shape, upsert, output_dir, every, keys=list(keys))
+    with _few_state_stores(aggregate.sparkSession):
+        return start_folding(aggregate, shape, upsert, output_dir, every, keys=list(keys))
 
 
 def read_result(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -73,3 +78,20 @@ def read_result(spark: SparkSession, output_dir: str) -> DataFrame:
     if len(version.folders) > 1:
         rows = latest_per_key(rows, version.notes["keys"], "batch_id")
     return rows.drop("batch_id")
+
+
+@contextmanager
+def _few_state_stores(spark: SparkSession) -> Iterator[None]:
+    """A stream keeps for life one state store per shuffle partition at its start, and commits each every batch.
+
+    These aggregates have few groups, so a store per core is plenty.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    stores = spark.sparkContext.defaultParallelism
+    with _SETTING_LOCK:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, min(int(usual), stores))
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)

@@ -1,7 +1,6 @@
 """Builders for small inputs. Every person, document number, address and corrupted text here is made up."""
 
 import csv
-import random
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -86,13 +85,6 @@ def question(question_id: int, embedding: list | None = None, text: str | None =
     return {"question_id": question_id, "asked_at": asked_at, "pregunta": text, "embedding": embedding}
 
 
-def record(
-    audit_id: int, names: Iterable[str | None] = (), ts: str = "2026-01-01T10:00:00Z", text: str = "¿qué?"
-) -> Row:
-    citations = [{"archivo": name, "fragmento": 1} for name in names]
-    return {"audit_id": audit_id, "ts": ts, "pregunta": text, "citas": citations, "respuesta_preview": "…"}
-
-
 def request(request_id: int, seconds: float, latency: float | None, route: str | None = "/ask") -> Row:
     return {
         "request_id": request_id,
@@ -125,165 +117,3 @@ def write_csv(path: Path, rows: list[Mapping[str, object]]) -> str:
         writer.writeheader()
         writer.writerows(rows)
     return str(path)
-
-
-def odd_feeds(seed: int = 7) -> dict[str, list[Row]]:
-    """All feeds, small but full of nulls, junk, repeats, ties and one key with a third of the rows."""
-    draw = random.Random(seed)
-
-    def mostly(usual: object, *odd: object) -> object:
-        return draw.choice(odd) if draw.random() < 0.12 else usual
-
-    def time() -> object:
-        moment = datetime(2025, 12, 1) + timedelta(seconds=draw.randrange(100 * 86_400))
-        forms = ["%Y-%m-%d", "%Y-%m-%d %H:%M:%S", " %Y-%m-%dt%H:%M:%S.5z ", "%Y-%m-%dT%H:%M:%S-05:30"]
-        odd = [
-            None,
-            "NA",
-            "2026-02-30",
-            "2026-01-01 24:00:00",
-            "1969-12-31 23:59:59.9",
-            "2026-03-08 02:30:00",
-            "2024-02-29",
-            "0001-01-01",
-            "9999-12-31 23:59:59",
-        ]
-        return mostly(moment.strftime(draw.choice(forms)), *odd)
-
-    def logged_at() -> str:
-        # Windows over the very first day would start in a year that Python's datetime cannot hold.
-        return (time() or "ayer").replace("0001-01-01", "0001-01-02")
-
-    def number() -> object:
-        return mostly(str(draw.randrange(2000) / 4), None, "abc", " 1.5e2 ", "-7", "1e999", "12f", "85,5", "0", "+.5")
-
-    def customer_id() -> object:
-        return mostly(
-            draw.choice(["1", str(draw.randrange(40)), f"c{draw.randrange(9)}"]), None, "007", "7.0", "7 ", "na"
-        )
-
-    def words(count: int) -> str:
-        return " ".join(
-            draw.choices(["de", "la", "atención", "cita", "m²", "予約", "dolor_2", "🙂", "PAGO", "ñu"], k=count)
-        )
-
-    def detail() -> object:
-        latency = draw.choice([draw.randrange(50), draw.random(), '" 12 "', "null", "true", "[1]", '"x"'])
-        code = draw.choice([200, 500, '"503"', 599.5, 600])
-        note = f'{words(4)} \\"n{draw.randrange(99)}\\"'
-        whole = f'{{"latencia_ms": {latency},\n "status_code": {code}, "motivo": "{note}"}}'
-        return mostly(whole, whole[:-3], whole + " x", "{}", " ", None, '{"latencia_ms": 1, "latencia_ms": 2}')
-
-    def any_visit() -> Row:
-        return visit(
-            mostly(draw.randrange(300), "", "v1", "V1"),
-            customer_id(),
-            documento_cliente=mostly(f"{draw.randrange(9000):06d}", "0", "1234", None),
-            fecha_atencion=time(),
-            fecha_proceso=time(),
-            valor_facturado=number(),
-            estado=draw.choice(["Completado", "\tcompletado\xa0", "Cancelado", "COMPLETADO"]),
-            codigo_cups=f"0{draw.randrange(3)}0101",
-            canal_ingreso=draw.choice(["web", "App", "WEB"]),
-            json_detalle=detail(),
-        )
-
-    def any_customer() -> Row:
-        return customer(
-            customer_id(),
-            fecha_registro=time(),
-            segmento=draw.choice(["EPS", "eps", "Convenio", "Convenio "]),
-            ciudad=mostly(draw.choice(["Bogotá", "Cali", "Río, D.E.", "Ñu", "Zeta"]), None, "Bogota\u0301"),
-            score_crediticio=mostly(str(draw.randrange(950)), "700.0", "700.5", "s/d", "7e2", "1e30"),
-        )
-
-    def any_event() -> Row:
-        device = draw.choice([None, {"modelo": "x", "idioma": None}])
-        return event(
-            id_evento=mostly(str(draw.randrange(400)), None, ""),
-            id_cliente=customer_id(),
-            tipo_evento=draw.choice(["login", "LOGIN", "api_call", None]),
-            event_name=mostly(None, "old"),
-            plataforma=draw.choice(["Web", "iOS", "", "N/A", None]),
-            event_ts=time(),
-            version_app=draw.choice(["1.0", "2.0", None]),
-            latencia_ms=number(),
-            metadata=mostly(
-                {"ip": mostly("192.0.2.1", None), "dispositivo": device, "etiquetas": mostly([], None, ["a"])}, None
-            ),
-            json_detalle=detail(),
-        )
-
-    def content() -> object:
-        text = words(draw.randrange(400))
-        return draw.choice(
-            [
-                text,
-                text,
-                text + " " * 950 + "x",
-                "\ufeffa\r\nb\rc" + text,
-                b"\xe2\x82 \xff" + text.encode(),
-                "",
-                " \n",
-                None,
-            ]
-        )
-
-    def path(number: int) -> str:
-        return f"kb/área {number % 3}/guía+{number // 3}" + (".md" if number % 7 else ".MD")
-
-    def embedding() -> object:
-        usual = vector(*(draw.randrange(-2, 3) / 2 for _ in range(4)))
-        return mostly(
-            draw.choice([usual, usual, vector(1.0)]),
-            usual[:9],
-            vector(None),
-            vector(float("nan")),
-            vector(float("-inf")),
-            vector(9.0),
-        )
-
-    def name() -> str:
-        return draw.choice(["guia.md", f"m{draw.randrange(12)}.md", mostly("ñ.md", "")])
-
-    def citations() -> list:
-        cited = [
-            mostly({"archivo": name(), "fragmento": mostly(draw.randrange(1, 4), None)}, None, {})
-            for _ in range(draw.randrange(6))
-        ]
-        return mostly(cited, [{"archivo": "solo.md", "fragmento": 1}], cited * 3)
-
-    def repeated(rows: list[Row]) -> list[Row]:
-        return draw.sample(rows + rows[::5], len(rows) + len(rows[::5]))
-
-    texts = [None, "", " ", "a" * 2000, "🙂" * 2001, words(200)]
-    latencies = [None, -1.0, 300.0, 300.04, 800.0, 2500.0, float("nan"), float("inf")]
-    return {
-        "raw_visits": repeated([any_visit() for _ in range(400)]),
-        "visit_updates": repeated([update(number) | any_visit() for number in range(60)]),
-        "raw_customers": repeated([any_customer() for _ in range(60)]),
-        "raw_events": repeated([any_event() for _ in range(400)]),
-        "kb_files": [manual(path(number), content()) for number in range(24)],
-        "kb_changes": repeated([change(at, path(draw.randrange(8, 32)), content(), at % 5 == 0) for at in range(40)]),
-        "kb_index": [
-            chunk(200 - at, name(), draw.randrange(1, 4), embedding(), words(draw.randrange(9))) for at in range(60)
-        ],
-        "questions": repeated(
-            [question(at, mostly(embedding(), None), draw.choice([words(3)] * 9 + texts)) for at in range(50)]
-        ),
-        "ask_audit": [
-            record(at, ts=logged_at(), text=mostly(words(1), " DE\xa0\n la ", "de la")) | {"citas": citations()}
-            for at in range(120)
-        ],
-        "api_requests": repeated(
-            [
-                request(
-                    at,
-                    draw.randrange(9) / 2,
-                    draw.choice([draw.random() * 900, *latencies]),
-                    draw.choice(["/ask", "/kpis", None]),
-                )
-                for at in range(80)
-            ]
-        ),
-    }

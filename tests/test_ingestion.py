@@ -13,7 +13,7 @@ from deskmart.operators import billing, cleaning, recurrence, telemetry
 from deskmart.operators.events import flatten, map_events
 from deskmart.plans import ingestion, kpi_views
 from deskmart.queries import inputs
-from deskmart.sources import exports
+from deskmart.sources import exports, files
 from deskmart.sources.warehouse import CUSTOMERS, DAY, EVENTS, VISITS, Warehouse
 from tests.comparison import assert_rows, rows_of
 from tests.samples import customer, visit, write_csv
@@ -145,6 +145,22 @@ def test_a_compressed_array_of_events(warehouse, tmp_path):
     assert warehouse.read(EVENTS).count() == 3
 
 
+def test_a_table_of_an_older_shape_is_defined_anew(spark, warehouse, source_dir):
+    spark.sql(f"CREATE TABLE {warehouse.identifier(CUSTOMERS.name)} USING parquet AS SELECT 1 AS id_cliente")
+    ingestion.load_customers(warehouse, str(source_dir / ingestion.CUSTOMERS_FILE))
+    assert_rows(
+        warehouse.read(CUSTOMERS).select("id_cliente", "score_crediticio"), [("1", 700), ("2", 400), ("3", None)]
+    )
+
+
+def test_a_folder_of_another_origin_is_not_overwritten(spark, warehouse, source_dir):
+    foreign = warehouse.folder(f"{CUSTOMERS.name}/precious.txt")
+    files.write_text(spark, foreign, "keep")
+    with pytest.raises(Exception, match="LOCATION_ALREADY_EXISTS"):
+        ingestion.load_customers(warehouse, str(source_dir / ingestion.CUSTOMERS_FILE))
+    assert files.read_text(spark, foreign) == "keep"
+
+
 def test_a_new_catalog_finds_and_replaces_the_tables_of_an_earlier_one(spark, warehouse, source_dir, tmp_path):
     ingestion.load_visits(warehouse, str(source_dir / ingestion.VISITS_FILE))
     reopened = Warehouse(spark, warehouse.namespace + "_again", warehouse.location)

@@ -88,7 +88,11 @@ def test_retention_removes_old_days_for_good_and_touches_no_others(spark, wareho
         warehouse = Warehouse(spark, warehouse.namespace + "_again", warehouse.location)
     assert governance.expire_days(warehouse, EVENTS, date(2026, 3, 1)) == [date(2024, 2, 29)]
     assert governance.expire_days(warehouse, EVENTS, date(2026, 3, 1)) == []
-    assert set(spark.read.parquet(warehouse.folder(EVENTS.name)).inputFiles()) == kept_files
+    assert set(warehouse.read(EVENTS).inputFiles()) == kept_files
+    if not reopened:
+        assert set(spark.read.parquet(warehouse.folder(EVENTS.name)).inputFiles()) == kept_files
+    later = Warehouse(spark, warehouse.namespace + "_later", warehouse.location)
+    assert set(later.read(EVENTS).inputFiles()) == kept_files
     assert_rows(warehouse.read(EVENTS).select(DAY), [(date(2024, 3, 1),), (None,)])
 
 

@@ -15,7 +15,8 @@ from deskmart.sources.feeds import stream_feed
 from deskmart.sources.published import PublishedTable
 from deskmart.streaming import events, kpis, sinks
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
-from tests.samples import frame, land, odd_feeds, visit
+from tests.odd_rows import odd_feeds
+from tests.samples import frame, land, visit
 
 FEEDS = odd_feeds()
 # Each query's streamed feed, then the feeds that stand still.

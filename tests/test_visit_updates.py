@@ -81,6 +81,16 @@ def test_a_merge_rewrites_only_its_days_and_only_once(spark, loaded, any_size):
     assert set(loaded.read(VISITS).inputFiles()) == files
 
 
+def test_an_emptied_day_stays_empty_in_later_sessions_until_it_is_filled_again(spark, loaded):
+    def reopened(number):
+        return Warehouse(spark, f"{loaded.namespace}_{number}", loaded.location)
+
+    merge(reopened(1), UPDATES)
+    assert_rows(content(reopened(2)), MERGED)
+    merge(reopened(2), [update(9, 8, "a", "2026-01-01")])
+    assert_rows(content(reopened(3)), [*MERGED, ("8", date(2026, 1, 1), 9)])
+
+
 def test_a_merge_that_stopped_with_its_days_half_replaced_is_completed(loaded, monkeypatch):
     def lose_the_days_and_stop(self, table, rows, days):
         self.drop_days(table, days)
