@@ -1,8 +1,8 @@
 """Connected components by alternating star steps.
 
 After Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of steps grows
-with the logarithm of the graph's size, not with the length of its chains, and no step adds edges. The
-small-star step is widened to everything that a partition can see, so a graph usually settles in one or two.
+with the logarithm of the graph's size, not with the length of its chains, and no step adds edges. Before each
+pair of steps, every task also joins up whatever it can see, so a graph often needs none at all.
 """
 
 from collections.abc import Iterator
@@ -43,10 +43,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = edges.where("node > parent")
     while True:
         # Rebalancing brings a node's edges together, but splits a hub that would not fit one task.
-        edges = scratch.stage(edges.hint("rebalance", "node").mapInArrow(_small_stars, edges.schema))
+        edges = scratch.stage(edges.hint("rebalance", "node").mapInArrow(_join_up_locally, edges.schema))
         if _is_settled(edges):
             return edges
-        edges = _large_stars(edges)
+        edges = _small_stars(scratch.stage(_large_stars(edges)))
 
 
 def _is_settled(edges: DataFrame) -> bool:
@@ -63,7 +63,14 @@ def _large_stars(edges: DataFrame) -> DataFrame:
     return moved.select("node", F.coalesce("grandparent", "parent").alias("parent"))
 
 
-def _small_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _small_stars(edges: DataFrame) -> DataFrame:
+    """Link each node and its other smaller neighbours to the smallest of them."""
+    smallest = edges.groupBy("node").agg(F.min("parent").alias("smallest"))
+    others = skew_join(edges, smallest, "node").where("parent > smallest").select("parent", "smallest")
+    return smallest.union(others).toDF("node", "parent")
+
+
+def _join_up_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a block's edges by one from each node to the smallest node that the block connects it to."""
     for edges in in_blocks(batches, _EDGES_PER_BLOCK):
         names = pc.unique(pa.chunked_array(edges["node"].chunks + edges["parent"].chunks)).sort()

@@ -96,7 +96,9 @@ def test_medians_are_exact_for_groups_that_span_partitions(spark, any_size):
     assert_rows(medians, [(group, statistics.median(values)) for group, values in groups.items()])
 
 
-def test_components_of_a_long_chain_a_hub_and_loners(spark, any_size):
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_components_of_a_long_chain_a_hub_and_loners(spark, any_size, configure, adaptive):
+    configure("spark.sql.adaptive.enabled", adaptive)
     names = [f"n{number}" for number in random.Random(9).sample(range(10_000), 700)]
     chain, hub, pair, loners = names[:400], sorted(names[400:690], reverse=True), names[690:692], names[692:]
     links = [*zip(chain, chain[1:]), *((hub[0], spoke) for spoke in hub), pair, pair[::-1], (loners[0], loners[0])]
