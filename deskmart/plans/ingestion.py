@@ -29,7 +29,7 @@ VISITS_FILE, CUSTOMERS_FILE, EVENTS_FILE = "atenciones.csv", "clientes.csv", "ev
 
 
 class InvalidExportError(ValueError):
-    """A strict load met a value that it would otherwise have set aside or lost."""
+    """An export has none of its columns, or a strict load met a value that it would otherwise lose."""
 
 
 @dataclass(frozen=True)
@@ -160,6 +160,8 @@ def load_legacy_events(warehouse: Warehouse, path: str) -> None:
 def _opened(spark: SparkSession, path: str, schema: StructType, options: LoadOptions) -> Iterator[DataFrame]:
     """A CSV export, parsed once for all the outputs of a job, and checked first if the load is strict."""
     raw = cleaning.respell_times(exports.read_csv(spark, path, options.multiline), schema, options.time_formats)
+    if not set(raw.columns) & set(schema.names):
+        raise InvalidExportError(f"{path} has none of the expected columns; its header is {raw.columns}")
     with scratch.cached(raw):
         if options.strict:
             _check(raw, schema)

@@ -49,8 +49,14 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     """
     if not files.exists(spark, path):
         return _tidy_events(spark.createDataFrame([], _EVENT_RECORD))
-    reader = spark.read.schema(_EVENT_RECORD).options(**_EVENT_OPTIONS)
-    return _tidy_events(reader.json(path, multiLine=_holds_arrays(spark, path)))
+    reader = spark.read.options(**_EVENT_OPTIONS)
+    if not _holds_arrays(spark, path):
+        return _tidy_events(reader.json(path, _EVENT_RECORD))
+    # After one wrongly typed field, Spark would attach the whole file's text to every record of the array.
+    # Any value can be read as text, so the only nested field is read that way and parsed afterwards.
+    as_text = reader.json(path, ", ".join(f"{name} string" for name in _EVENT_RECORD.names), multiLine=True)
+    metadata = F.from_json("metadata", _EVENT_RECORD["metadata"].dataType, WHOLE_JSON_STRINGS)
+    return _tidy_events(as_text.withColumn("metadata", F.when(F.col("metadata").startswith("{"), metadata)))
 
 
 def stream_events(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

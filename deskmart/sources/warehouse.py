@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,7 +83,7 @@ class Warehouse:
             spark.sql(f"{statement} LOCATION :location", {"location": files.qualified(spark, location)})
         else:
             spark.sql(statement)
-        self.location = spark.catalog.getDatabase(namespace).locationUri
+        self.location = unquote(spark.catalog.getDatabase(namespace).locationUri)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":

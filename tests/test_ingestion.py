@@ -16,6 +16,7 @@ from deskmart.queries import inputs
 from deskmart.sources import exports, files
 from deskmart.sources.warehouse import CUSTOMERS, DAY, EVENTS, VISITS, Warehouse
 from tests.comparison import assert_rows, rows_of
+from tests.odd_rows import odd_feeds
 from tests.samples import customer, visit, write_csv
 
 STRICT = ingestion.LoadOptions(strict=True)
@@ -111,6 +112,16 @@ def test_a_strict_run_stops_before_touching_any_table(spark, warehouse, source_d
     assert_rows(warehouse.read(CUSTOMERS).select("id_cliente"), [("9",)])
 
 
+@pytest.mark.parametrize("content", ["", "id_cliente;ciudad\n1;Cali\n"], ids=["empty", "semicolons"])
+def test_an_export_without_any_known_column_leaves_the_table_alone(warehouse, source_dir, content):
+    path = source_dir / ingestion.CUSTOMERS_FILE
+    ingestion.load_customers(warehouse, str(path))
+    path.write_text(content)
+    with pytest.raises(ingestion.InvalidExportError, match="none of the expected columns"):
+        ingestion.load_customers(warehouse, str(path))
+    assert warehouse.read(CUSTOMERS).count() == 3
+
+
 def test_a_load_binds_columns_by_name_and_leaves_nothing_of_the_last(warehouse, source_dir, tmp_path):
     ingestion.load_visits(warehouse, str(source_dir / ingestion.VISITS_FILE))
     partial = {"extra.note": "x", "fecha_atencion": "2025-05-05T23:00:00-05:00", "id_cliente": "007", "estado": "na"}
@@ -139,6 +150,18 @@ def test_a_very_long_detail_is_read_whole(spark, tmp_path):
     )
 
 
+def test_an_array_reads_like_lines_and_a_cut_off_one_is_set_aside_whole(spark, warehouse, tmp_path):
+    records = [*EVENT_RECORDS, {}, {"id_evento": 4, "metadata": "text"}, *odd_feeds()["raw_events"]]
+    (tmp_path / "lines.json").write_text("\n".join(map(json.dumps, records)))
+    (tmp_path / "array.json").write_text(json.dumps(records, indent=1, ensure_ascii=False), encoding="utf-8")
+    (tmp_path / "cut.json").write_text(json.dumps(records, indent=1)[:-50])
+    lines, array = (exports.read_events(spark, str(tmp_path / name)) for name in ("lines.json", "array.json"))
+    assert lines.count() == len(records)
+    assert_rows(array, rows_of(lines))
+    assert ingestion.load_events(warehouse, str(tmp_path / "cut.json")) == 1
+    assert warehouse.read(EVENTS).isEmpty()
+
+
 def test_a_compressed_array_of_events(warehouse, tmp_path):
     (tmp_path / "events.json.gz").write_bytes(gzip.compress(json.dumps(EVENT_RECORDS, indent=1).encode()))
     assert ingestion.load_events(warehouse, str(tmp_path / "events.json.gz")) == 0
