@@ -49,6 +49,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = _small_stars(scratch.stage(_large_stars(edges)))
 
 
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within a task: each node's smallest relative, ``root``, once the ``left`` nodes are linked to the ``right``."""
+    root = root.copy()
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _is_settled(edges: DataFrame) -> bool:
     """Whether the edges form separate stars, in which a node with a parent has no other edge."""
     ends = edges.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
@@ -75,10 +85,6 @@ def _join_up_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for edges in in_blocks(batches, _EDGES_PER_BLOCK):
         names = pc.unique(pa.chunked_array(edges["node"].chunks + edges["parent"].chunks)).sort()
         left, right = (pc.index_in(edges[end], names).to_numpy() for end in ("node", "parent"))
-        root = np.arange(len(names))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root != root[root]).any():
-                root = root[root]
+        root = merge_roots(np.arange(len(names)), left, right)
         children = np.flatnonzero(root != np.arange(len(names)))
         yield pa.record_batch({"node": names.take(children), "parent": names.take(root[children])})
