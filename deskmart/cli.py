@@ -17,8 +17,8 @@ from deskmart.plans import (
     governance,
     indexing,
     ingestion,
-    kpi_refresh,
     kpi_views,
+    maintenance,
     snapshots,
     training_text,
     visit_updates,
@@ -28,7 +28,6 @@ from deskmart.search.encoders import DEFAULT_ENCODER, Encoder, onnx_encoder, sen
 from deskmart.search.manual_index import ManualIndex
 from deskmart.session import build_session
 from deskmart.sources import audit_log, exports, files
-from deskmart.sources.published import PublishedTable
 from deskmart.sources.warehouse import EVENTS, VISITS, Warehouse
 from deskmart.streaming.events import start_event_load
 from deskmart.streaming.kpis import start_unanswered_share
@@ -47,15 +46,22 @@ def upsert_visits(spark: SparkSession, args: Arguments) -> None:
     warehouse = Warehouse(spark, args.namespace)
     updates = spark.read.schema(schemas.VISIT_UPDATES).parquet(args.updates)
     visit_updates.upsert_visits(warehouse, updates)
-    kpi_refresh.refresh_recurrence(warehouse, PublishedTable(spark, warehouse.folder("kpis/recurrence")))
-    kpi_refresh.refresh_segment_value(warehouse, PublishedTable(spark, warehouse.folder("kpis/segment_value")))
+    maintenance.refresh_kpis(warehouse)
 
 
 def expire(spark: SparkSession, args: Arguments) -> None:
-    """Drop the visit and event days that are past their retention."""
+    """Drop the visit and event days that are past their retention, and keep the stored KPIs current."""
+    warehouse = Warehouse(spark, args.namespace)
     for table in (VISITS, EVENTS):
-        days = governance.expire_days(Warehouse(spark, args.namespace), table, args.today, args.months)
+        days = governance.expire_days(warehouse, table, args.today, args.months)
         print(f"{table.name}: {len(days)} days expired")
+    maintenance.refresh_kpis(warehouse)
+
+
+def maintain(spark: SparkSession, args: Arguments) -> None:
+    """Merge a Parquet table of visit updates, expire old days, and show the refreshed KPIs."""
+    updates = spark.read.schema(schemas.VISIT_UPDATES).parquet(args.updates)
+    maintenance.maintain(Warehouse(spark, args.namespace), updates, args.today, args.months).show(truncate=False)
 
 
 def materialize(spark: SparkSession, args: Arguments) -> None:
@@ -114,8 +120,9 @@ def ask(spark: SparkSession, args: Arguments) -> None:
 
 
 def load_arriving_events(spark: SparkSession, args: Arguments) -> None:
-    """Append the JSON Lines files of app events that arrive in a folder to a day-partitioned table."""
-    start_event_load(exports.stream_events(spark, args.inbox), args.output_dir, args.every).awaitTermination()
+    """Append the JSON Lines files of app events that arrive in a folder to the warehouse's event table."""
+    records, warehouse = exports.stream_events(spark, args.inbox), Warehouse(spark, args.namespace)
+    start_event_load(records, warehouse, args.output_dir, args.every).awaitTermination()
 
 
 def watch_audit_log(spark: SparkSession, args: Arguments) -> None:
@@ -157,13 +164,13 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     load = add(ingest, "source_dir", "namespace")
-    load.add_argument("--strict", action="store_true", help="stop on unreadable times and fractional scores")
+    load.add_argument("--strict", action="store_true", help="stop on malformed rows, bad times and fractional scores")
     load.add_argument("--single-line", action="store_true", help="no CSV cell holds a line break")
     load.add_argument("--time-format", action="append", default=[], help="such as dd/MM/yyyy; repeatable")
     add(upsert_visits, "updates", "namespace")
-    expiry = add(expire, "namespace")
-    expiry.add_argument("--today", type=date.fromisoformat, default=datetime.now(UTC).date())
-    expiry.add_argument("--months", type=int, default=governance.RETENTION_MONTHS)
+    for command in (add(expire, "namespace"), add(maintain, "updates", "namespace")):
+        command.add_argument("--today", type=date.fromisoformat, default=datetime.now(UTC).date())
+        command.add_argument("--months", type=int, default=governance.RETENTION_MONTHS)
     add(materialize, "namespace", "kpi_dir")
     add(recurrence, "namespace", "kpi_dir")
     add(publish_public_visits, "namespace", "secret_file")
@@ -178,7 +185,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--onnx-dir", help="run the model from its ONNX export in this folder")
         command.add_argument("--dimension", type=int, default=DEFAULT_ENCODER.dimension, help="the model's dimension")
 
-    for command in (add(load_arriving_events, "inbox", "output_dir"), add(watch_audit_log, "log", "output_dir")):
+    event_command = add(load_arriving_events, "inbox", "namespace", "output_dir")
+    for command in (event_command, add(watch_audit_log, "log", "output_dir")):
         command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     stream_command = add(catch_up)
     stream_command.add_argument("name", choices=[name for name in QUERIES if name.startswith("stream_")])

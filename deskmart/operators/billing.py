@@ -32,6 +32,22 @@ def segment_totals(
     visits: DataFrame, customers: DataFrame, by: Sequence[str] = (), status: str = COMPLETED
 ) -> DataFrame:
     """``TOTALS`` for each segment and city, split further by the visit columns in ``by``."""
+    return profile_totals(visits, customer_profiles(customers), by, status)
+
+
+def customer_profiles(customers: DataFrame) -> DataFrame:
+    """What the totals need of the customers: their rows and scores, summed per id, segment and city."""
+    return customers.groupBy("id_cliente", *GROUP).agg(
+        F.count("*").alias("copies"),
+        F.count("score_crediticio").alias("scores"),
+        F.sum(F.col("score_crediticio").cast("double")).alias("score"),
+    )
+
+
+def profile_totals(
+    visits: DataFrame, profiles: DataFrame, by: Sequence[str] = (), status: str = COMPLETED
+) -> DataFrame:
+    """``segment_totals`` from ``customer_profiles``, which can be built once for many sets of visits."""
     billed = (
         visits.where(has_status(status))
         .groupBy("id_cliente", *by)
@@ -41,11 +57,6 @@ def segment_totals(
             F.sum("valor_facturado").alias("amount"),
         )
     )
-    profiles = customers.groupBy("id_cliente", *GROUP).agg(
-        F.count("*").alias("copies"),
-        F.count("score_crediticio").alias("scores"),
-        F.sum(F.col("score_crediticio").cast("double")).alias("score"),
-    )
     return (
         billed.join(profiles, "id_cliente")
         .groupBy(*by, *GROUP)

@@ -1,6 +1,6 @@
 """From nested app events to the flat event table."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,19 +35,24 @@ def _leaves(struct: StructType) -> Iterator[tuple[str, ...]]:
         yield from ((field.name, *path) for path in below)
 
 
-def map_events(raw: DataFrame, carry: Collection[str] = ()) -> DataFrame:
-    """One typed event per record, whichever fields the export has, followed by the ``carry`` columns.
+def map_events(raw: DataFrame) -> DataFrame:
+    """One typed event per record, whichever fields its export has.
 
-    Fallbacks and defaults apply to a field that the whole export lacks, never to a single null: absent text
-    becomes ``''``, and an absent time or latency becomes null.
+    Those are the columns of ``raw``, or what ``schemas.EXPORT_FIELDS`` lists. Fallbacks and defaults apply to a
+    field that the whole export lacks, never to a single null: absent text becomes ``''``, and an absent time or
+    latency becomes null.
     """
     flat = flatten(raw)
     present = {field.name: field.dataType for field in flat.schema}
 
     def supply(target: StructField) -> Column:
-        for name in SOURCE_FIELDS[target.name]:
-            if name in present:
-                return convert(column(name), present[name], target.dataType)
-        return F.lit("" if target.dataType == StringType() else None).cast(target.dataType)
-
-    return flat.select(*(supply(field).alias(field.name) for field in schemas.EVENTS), *carry)
+        is_text = target.dataType == StringType()
+        best = F.lit("" if is_text else None).cast(target.dataType)
+        for name in reversed([name for name in SOURCE_FIELDS[target.name] if name in present]):
+            value = convert(column(name), present[name], target.dataType)
+            if is_text and schemas.EXPORT_FIELDS in present:
+                value = F.when(F.array_contains(schemas.EXPORT_FIELDS, name), value).otherwise(best)
+            best = value
+        return best
+
+    return flat.select([supply(field).alias(field.name) for field in schemas.EVENTS])

@@ -5,7 +5,7 @@ d, both included, whatever the status. Visits are counted per customer and day b
 so even the busiest account brings a window no more rows than the calendar has days.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmart.functions.times import utc_day
@@ -43,6 +43,21 @@ def recurring_customers(
     return marked.where("recurs").groupBy("fecha_proceso").agg(F.count("id_cliente").alias("clientes_recurrentes_30d"))
 
 
+def recurrence_changes(earlier: DataFrame, changes: DataFrame) -> DataFrame:
+    """By how much each day's recurrence KPI moves when signed ``customer_days`` are added to earlier ones."""
+    rows = earlier.withColumn("n_before", F.col("n_visits")).unionByName(changes.withColumn("n_before", F.lit(0)))
+    days = rows.groupBy("id_cliente", "fecha_proceso").agg(
+        F.sum("n_before").alias("n_before"), F.sum("n_visits").alias("n_after")
+    )
+    trailing = Window.partitionBy("id_cliente").orderBy(F.unix_date("fecha_proceso")).rangeBetween(-WINDOW_DAYS, 0)
+
+    def recurs(visits: str) -> Column:
+        return ((F.col(visits) > 0) & (F.sum(visits).over(trailing) >= MIN_VISITS)).cast("int")
+
+    moves = days.where("id_cliente IS NOT NULL").withColumn("move", recurs("n_after") - recurs("n_before"))
+    return moves.groupBy("fecha_proceso").agg(F.sum("move").alias("clientes_recurrentes_30d"))
+
+
 def with_rolling_count(visits: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Every visit with its processing day and its customer's visits in the window that ends on that day."""
     counts = mark_recurrence(customer_days(visits), window_days).drop("n_visits", "recurs")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.operators.customers import without_identity
+from deskmart.plans import visit_updates
 from deskmart.sources.warehouse import DAY, VISITS, Table, Warehouse
 
 RETENTION_MONTHS = 24
@@ -35,8 +36,13 @@ def expire_days(warehouse: Warehouse, table: Table, today: date, months: int = R
     """Drop the partitions older than ``months`` and return their days. Rows without a day stay."""
     if months < 1:
         raise ValueError(f"Retention must be at least one month, not {months}")
+    # A merge that stopped midway could otherwise bring an expired day back.
+    visit_updates.finish_pending_merge(warehouse)
     expired = [day for day in warehouse.days(table) if day < first_retained_day(today, months)]
-    warehouse.drop_days(table, expired)
+    if table == VISITS:
+        visit_updates.remove_days(warehouse, expired)
+    else:
+        warehouse.drop_days(table, expired)
     return expired
 
 

@@ -20,12 +20,14 @@ from deskmart.operators import cleaning
 from deskmart.operators.events import map_events
 from deskmart.plans import kpi_views
 from deskmart.plans.parallel import run_together
-from deskmart.sources import exports, scratch
+from deskmart.sources import exports, files, scratch
 from deskmart.sources.warehouse import CUSTOMERS, EVENTS, VISITS, Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
 VISITS_FILE, CUSTOMERS_FILE, EVENTS_FILE = "atenciones.csv", "clientes.csv", "eventos_app.json"
+# Further event exports, such as eventos_app_2025.json.gz, are loaded along with the usual one.
+_EVENT_EXPORTS = "eventos_app*.{json,json.gz}"
 
 
 class InvalidExportError(ValueError):
@@ -36,8 +38,8 @@ class InvalidExportError(ValueError):
 class LoadOptions:
     """How to read the CSV exports.
 
-    ``strict`` stops the load on unreadable times and fractional scores. ``multiline=False`` promises that no
-    cell holds a line break, which lets Spark split a file between tasks. ``time_formats`` are Spark datetime
+    ``strict`` stops the load on malformed rows, unreadable times and fractional scores. ``multiline=False`` promises
+    that no cell holds a line break, which saves a pass over large files. ``time_formats`` are Spark datetime
     patterns, such as ``dd/MM/yyyy``, that are read as UTC beside ISO 8601.
     """
 
@@ -68,7 +70,7 @@ def ingest(spark: SparkSession, source_dir: str, namespace: str, options: LoadOp
         exported = dict(zip((VISITS.name, CUSTOMERS.name), run_together(spark, visits.count, customers.count)))
         broken_events, *_ = run_together(
             spark,
-            partial(load_events, warehouse, f"{source_dir}/{EVENTS_FILE}"),
+            partial(load_events, warehouse, *files.matches(spark, f"{source_dir}/{_EVENT_EXPORTS}")),
             partial(_store_visits, warehouse, visits),
             partial(_store_customers, warehouse, customers),
             partial(write_cleaned_files, visits, customers, warehouse.folder("cleaned")),
@@ -92,18 +94,25 @@ def clean_files(spark: SparkSession, source_dir: str, cleaned_dir: str, options:
         write_cleaned_files(visits, customers, cleaned_dir)
 
 
-def write_cleaned_files(raw_visits: DataFrame, raw_customers: DataFrame, cleaned_dir: str) -> None:
+def write_cleaned_files(scanned_visits: DataFrame, scanned_customers: DataFrame, cleaned_dir: str) -> None:
     """Overwrite the cleaned CSV files: complete rows, upper-cased, with the processing time cut to its day.
 
-    Visits whose processing time is unreadable go to a file of the same name under ``rejected``.
+    Malformed rows, and visits whose processing time is unreadable, go to files of the same names under ``rejected``.
     """
-    visits = cleaning.drop_incomplete(raw_visits)
-    outputs = {CUSTOMERS_FILE: cleaning.upper_strings(cleaning.drop_incomplete(raw_customers))}
+    visits, customers = (
+        cleaning.drop_incomplete(exports.parsed_rows(scanned)) for scanned in (scanned_visits, scanned_customers)
+    )
+    rejected = exports.unparsed_rows(scanned_visits)
     if "fecha_proceso" in visits.columns:
         day = utc_day(parse_time(F.col("fecha_proceso")))
-        outputs[f"rejected/{VISITS_FILE}"] = visits.where(day.isNull())
+        rejected = visits.where(day.isNull()).unionByName(rejected, allowMissingColumns=True)
         visits = visits.withColumn("fecha_proceso", computed_once(day.cast("string"))).dropna(subset="fecha_proceso")
-    outputs[VISITS_FILE] = cleaning.upper_strings(visits)
+    outputs = {
+        VISITS_FILE: cleaning.upper_strings(visits),
+        CUSTOMERS_FILE: cleaning.upper_strings(customers),
+        f"rejected/{VISITS_FILE}": rejected,
+        f"rejected/{CUSTOMERS_FILE}": exports.unparsed_rows(scanned_customers),
+    }
     for name, rows in outputs.items():
         exports.write_csv(rows, f"{cleaned_dir}/{name}", "overwrite")
 
@@ -125,43 +134,33 @@ def load_customers(warehouse: Warehouse, path: str, options: LoadOptions = DEFAU
         _store_customers(warehouse, raw)
 
 
-def load_events(warehouse: Warehouse, path: str) -> int:
-    """Replace the event table from a JSON export, unless that holds no events.
+def load_events(warehouse: Warehouse, *paths: str) -> int:
+    """Replace the event table from JSON exports of any age and form, unless they hold no events.
 
     Records that are not JSON are set aside, and their number is returned. The load notes whether it met any,
-    so that a sound export is parsed only once.
+    so that sound exports need no further pass.
     """
     spark, folder = warehouse.spark, rejects_folder(warehouse, EVENTS)
-    records = exports.read_events(spark, path)
-    is_event = F.col(exports.UNPARSED_RECORD).isNull()
-    broken = records.where(~is_event).select(exports.UNPARSED_RECORD)
-    if records.where(is_event).isEmpty():
-        logger.warning("No events at %s; %s stays as it is", path, EVENTS.name)
+    records = exports.read_events(spark, *paths)
+    broken = exports.unparsed_rows(records)
+    if exports.parsed_rows(records).isEmpty():
+        logger.warning("No events in %s; %s stays as it is", list(paths), EVENTS.name)
     else:
         seen = Observation()
-        observed = records.observe(seen, F.every(is_event).alias("is_sound"))
-        warehouse.replace(EVENTS, map_events(observed.where(is_event)))
-        if seen.get["is_sound"]:
+        observed = records.observe(seen, F.count(exports.UNPARSED_RECORD).alias("broken"))
+        warehouse.replace(EVENTS, map_events(exports.parsed_rows(observed)))
+        if not seen.get["broken"]:
             broken = broken.limit(0)
     broken.write.parquet(folder, mode="overwrite")
     return spark.read.schema(broken.schema).parquet(folder).count()
 
 
-def load_legacy_events(warehouse: Warehouse, path: str) -> None:
-    """Replace the event table from a JSON export whose fields are not known beforehand, unless it is empty."""
-    records = exports.read_unknown_json(warehouse.spark, path)
-    if records is None:
-        logger.warning("No events at %s; %s stays as it is", path, EVENTS.name)
-    else:
-        warehouse.replace(EVENTS, map_events(records))
-
-
 @contextmanager
 def _opened(spark: SparkSession, path: str, schema: StructType, options: LoadOptions) -> Iterator[DataFrame]:
     """A CSV export, parsed once for all the outputs of a job, and checked first if the load is strict."""
-    raw = cleaning.respell_times(exports.read_csv(spark, path, options.multiline), schema, options.time_formats)
+    raw = cleaning.respell_times(exports.scan_csv(spark, path, options.multiline), schema, options.time_formats)
     if not set(raw.columns) & set(schema.names):
-        raise InvalidExportError(f"{path} has none of the expected columns; its header is {raw.columns}")
+        raise InvalidExportError(f"{path} has none of the expected columns; its header is {raw.columns[:-1]}")
     with scratch.cached(raw):
         if options.strict:
             _check(raw, schema)
@@ -179,22 +178,24 @@ def _size(warehouse: Warehouse, name: str, kind: str, dropped: Column) -> DataFr
 
 def _store_visits(warehouse: Warehouse, raw: DataFrame) -> None:
     _set_aside(raw, schemas.VISITS, rejects_folder(warehouse, VISITS))
-    warehouse.replace(VISITS, cleaning.clean_visits(raw))
+    warehouse.replace(VISITS, cleaning.clean_visits(exports.parsed_rows(raw)))
 
 
 def _store_customers(warehouse: Warehouse, raw: DataFrame) -> None:
     _set_aside(raw, schemas.CUSTOMERS, rejects_folder(warehouse, CUSTOMERS))
-    warehouse.replace(CUSTOMERS, cleaning.clean_customers(raw))
+    warehouse.replace(CUSTOMERS, cleaning.clean_customers(exports.parsed_rows(raw)))
 
 
 def _set_aside(raw: DataFrame, schema: StructType, folder: str) -> None:
-    complete = cleaning.drop_incomplete(raw)
-    complete.where(cleaning.has_unreadable_time(raw, schema)).write.parquet(folder, mode="overwrite")
+    untimed = cleaning.drop_incomplete(exports.parsed_rows(raw)).where(cleaning.has_unreadable_time(raw, schema))
+    untimed.unionByName(exports.unparsed_rows(raw), allowMissingColumns=True).write.parquet(folder, mode="overwrite")
 
 
 def _check(raw: DataFrame, schema: StructType) -> None:
+    if malformed := exports.unparsed_rows(raw).count():
+        raise InvalidExportError(f"{malformed} rows have surplus cells or an unclosed quote")
     bad_times, bad_scores = (
-        cleaning.drop_incomplete(raw)
+        cleaning.drop_incomplete(exports.parsed_rows(raw))
         .agg(
             F.count_if(cleaning.has_unreadable_time(raw, schema)),
             F.count_if(cleaning.has_unfit_whole_number(raw, schema)),

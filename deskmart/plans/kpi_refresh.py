@@ -1,81 +1,99 @@
-"""Keeps stored KPIs current as updates are merged into the visit table.
+"""Keeps stored KPIs current as updates are merged into the visit table and old days expire.
 
-A stored KPI notes how many merges it reflects, and a refresh takes in the journal entries after that. So
+A stored KPI notes how many journal entries it reflects, and a refresh takes in those after that. So
 refreshing twice changes nothing, and a refresh that was missed is made up by the next one. A KPI that has
 never been stored, or whose tables have been reloaded since, is computed in full.
 """
 
 from collections.abc import Callable, Collection
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmart.functions.times import on_days, start_of, utc_day
+from deskmart.functions.times import on_days, utc_day
 from deskmart.operators import billing
-from deskmart.operators.recurrence import WINDOW_DAYS, recurring_customers
+from deskmart.operators.recurrence import customer_days
 from deskmart.operators.sizing import narrowed_to
+from deskmart.plans.visit_counts import add_to_recurrence
 from deskmart.plans.visit_updates import changed_rows, finish_pending_merge
 from deskmart.sources import scratch
 from deskmart.sources.published import PublishedTable
-from deskmart.sources.warehouse import CUSTOMERS, VISITS, Table, Warehouse
+from deskmart.sources.warehouse import CUSTOMERS, DAY, EVENTS, VISITS, Table, Warehouse
 
 # A total this much smaller than the amounts that cancelled in it has lost too many digits to be kept.
 _MAX_CANCELLATION = 1e6
 
 
+def prepare(warehouse: Warehouse) -> None:
+    """Register the tables and complete a stopped merge, after which refreshes can run side by side."""
+    for table in (VISITS, CUSTOMERS, EVENTS):
+        warehouse.create(table)
+    finish_pending_merge(warehouse)
+
+
 def refresh_recurrence(warehouse: Warehouse, kpi: PublishedTable) -> None:
-    """Recompute only the days that the new merges can reach: up to 30 after each old and new processing day."""
+    """Revisit only the changed customers, within 30 days of their changes, without opening the visit table."""
 
-    def update(changes: DataFrame) -> DataFrame:
-        changed = changes.select(utc_day("fecha_proceso")).dropna().distinct().collect()
-        reached = _widen([day for (day,) in changed], after=WINDOW_DAYS)
-        needed = _widen(reached, before=WINDOW_DAYS)
-        # The table is partitioned by visit day, but this range still lets Parquet statistics skip most files.
-        in_span = F.col("fecha_proceso").between(start_of(min(needed)), start_of(max(needed)))
-        nearby = warehouse.read(VISITS).where(in_span).withColumn("day", utc_day("fecha_proceso"))
-        recomputed = recurring_customers(nearby.where(on_days("day", needed)))
-        is_reached = on_days("fecha_proceso", reached)
-        return kpi.read().where(~is_reached).unionByName(recomputed.where(is_reached))
+    def compute(**notes: object) -> None:
+        add_to_recurrence(kpi, customer_days(warehouse.read(VISITS)), start_anew=True, **notes)
 
-    _refresh(warehouse, kpi, [VISITS], lambda: recurring_customers(warehouse.read(VISITS)), update)
+    def update(changes: DataFrame, **notes: object) -> None:
+        days = changes.groupBy("id_cliente", utc_day("fecha_proceso").alias("fecha_proceso"))
+        add_to_recurrence(kpi, days.agg(F.sum("sign").alias("n_visits")).dropna(subset="fecha_proceso"), **notes)
+
+    _refresh(warehouse, kpi, [VISITS], compute, update)
 
 
 def refresh_segment_value(warehouse: Warehouse, kpi: PublishedTable) -> None:
     """Subtract the visits that the new merges removed and add those they brought, without reading the others."""
 
-    def compute() -> DataFrame:
-        return billing.with_segment_value(billing.segment_totals(warehouse.read(VISITS), warehouse.read(CUSTOMERS)))
+    def compute(**notes: object) -> None:
+        totals = billing.segment_totals(warehouse.read(VISITS), warehouse.read(CUSTOMERS))
+        kpi.replace(billing.with_segment_value(totals), **notes)
 
-    def update(changes: DataFrame) -> DataFrame:
+    def update(changes: DataFrame, **notes: object) -> None:
         concerned = narrowed_to(warehouse.read(CUSTOMERS), changes, "id_cliente")
         moved = billing.segment_totals(changes, concerned, by=["sign"])
         signed = moved.selectExpr(*billing.GROUP, *(f"sign * {name} AS {name}" for name in billing.TOTALS))
         both = kpi.read().select(signed.columns).union(signed)
         totals = scratch.checkpoint(billing.add_totals(both, F.sum(F.abs("amount")).alias("gross")))
         imprecise = totals.where(f"n_amounts > 0 AND NOT gross / {_MAX_CANCELLATION} - abs(amount) <= 0")
-        return billing.with_segment_value(totals.drop("gross")) if imprecise.isEmpty() else compute()
+        if imprecise.isEmpty():
+            kpi.replace(billing.with_segment_value(totals.drop("gross")), **notes)
+        else:
+            compute(**notes)
 
     _refresh(warehouse, kpi, [VISITS, CUSTOMERS], compute, update)
 
 
+def refresh_platform_latency(warehouse: Warehouse, kpi: PublishedTable) -> None:
+    """Add up stored daily sums over the days that remain, so that an expiry reads no event."""
+    daily, load = PublishedTable(kpi.spark, f"{kpi.root}/daily"), warehouse.load_id(EVENTS)
+    group = ["plataforma", "event_name"]
+    summed, stored = daily.current(), kpi.current()
+    if summed is None or summed.notes["load"] != load:
+        sums = F.sum("latencia_ms").alias("total"), F.count("latencia_ms").alias("measured"), F.count("*").alias("all")
+        daily.replace(warehouse.read(EVENTS).groupBy(DAY, *group).agg(*sums), load=load)
+    days = warehouse.days(EVENTS)
+    notes = {"load": load, "days": [day.isoformat() for day in days]}
+    if stored is None or stored.notes != notes:
+        remaining = daily.read().where(on_days(DAY, days) | F.col(DAY).isNull()).groupBy(group)
+        mean = F.try_divide(F.sum("total"), F.sum("measured"))
+        kpi.replace(remaining.agg(mean.alias("latencia_promedio"), F.sum("all").alias("volumen_eventos")), **notes)
+
+
 def _refresh(
     warehouse: Warehouse,
     kpi: PublishedTable,
     tables: Collection[Table],
-    compute: Callable[[], DataFrame],
-    update: Callable[[DataFrame], DataFrame],
+    compute: Callable[..., None],
+    update: Callable[..., None],
 ) -> None:
-    merges = finish_pending_merge(warehouse)
-    loads = [warehouse.load_id(table) for table in tables]
+    """Let ``compute`` or ``update`` publish the KPI with the given notes, unless it is current."""
+    entries = finish_pending_merge(warehouse)
+    loads = {table.name: warehouse.load_id(table) for table in tables}
     stored = kpi.current()
     if stored is None or stored.notes["loads"] != loads:
-        kpi.replace(compute(), loads=loads, merges=merges)
-    elif stored.notes["merges"] < merges:
-        changes = changed_rows(warehouse, range(stored.notes["merges"] + 1, merges + 1))
-        kpi.replace(update(changes), loads=loads, merges=merges)
-
-
-def _widen(days: Collection[date], before: int = 0, after: int = 0) -> set[date]:
-    ordinals = {day.toordinal() + shift for day in days for shift in range(-before, after + 1)}
-    return {date.fromordinal(ordinal) for ordinal in ordinals if 1 <= ordinal <= date.max.toordinal()}
+        compute(loads=loads, entries=entries)
+    elif stored.notes["entries"] < entries:
+        update(changed_rows(warehouse, range(stored.notes["entries"] + 1, entries + 1)), loads=loads, entries=entries)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmart.functions.text import tokenize
 from deskmart.operators.cleaning import clean_customers, clean_visits
 from deskmart.operators.customers import enrich
 from deskmart.operators.ordering import seeded_shuffle, with_position
@@ -18,7 +19,7 @@ logger = logging.getLogger(__name__)
 
 TEXT_COLUMN = "json_detalle"
 # What these jobs write into their output folder.
-VOCABULARY, ENCODED = "vocabulary", "encoded"
+VOCABULARY, ENCODED, REJECTED = "vocabulary", "encoded", "rejected"
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,12 @@ class TrainingText:
     validation_rows: int
     vocabulary_size: int
 
+    def unknown_tokens(self, text_column: str = TEXT_COLUMN) -> DataFrame:
+        """The distinct tokens that only validation rows have."""
+        held_out = self.encoded.where(F.col("split") == VALIDATION)
+        tokens = held_out.select(F.explode(tokenize(text_column)).alias("token")).distinct()
+        return tokens.join(self.vocabulary, "token", "left").where("token_id IS NULL").select("token")
+
 
 def prepare_training_text(
     spark: SparkSession,
@@ -41,13 +48,29 @@ def prepare_training_text(
     train_share: float = 0.95,
     seed: int = 42,
 ) -> TrainingText:
-    """From the two CSV exports to ``vocabulary`` and ``encoded/split=…`` in ``output_dir``, replacing both.
+    """``encode_for_training`` from the two CSV exports. Their malformed rows are set aside in ``rejected``."""
+    with (
+        scratch.cached(exports.scan_csv(spark, visits_path)) as visits,
+        scratch.cached(exports.scan_csv(spark, customers_path)) as customers,
+    ):
+        write_output(exports.unparsed_rows(visits).union(exports.unparsed_rows(customers)), output_dir, REJECTED)
+        cleaned = clean_visits(exports.parsed_rows(visits)), clean_customers(exports.parsed_rows(customers))
+        return encode_for_training(*cleaned, output_dir, text_column, train_share, seed)
+
+
+def encode_for_training(
+    visits: DataFrame,
+    customers: DataFrame,
+    output_dir: str,
+    text_column: str = TEXT_COLUMN,
+    train_share: float = 0.95,
+    seed: int = 42,
+) -> TrainingText:
+    """Write ``vocabulary`` and ``encoded/split=…`` into ``output_dir``, replacing both.
 
     Visits are joined to their customers, shuffled and split. Only training rows feed the vocabulary, so the
     validation rows show how a model meets unknown words.
     """
-    visits = clean_visits(exports.read_csv(spark, visits_path))
-    customers = clean_customers(exports.read_csv(spark, customers_path))
     if text_column not in visits.columns + customers.columns:
         raise ValueError(f"The exports have no text column {text_column!r}")
     # Staged and narrow, the customers are known to be small far more often than their CSV file suggests.

@@ -2,16 +2,16 @@
 
 Replacing several partitions is not atomic, so a merge first writes the new content of those days aside, then
 publishes a journal entry, and only then copies the days into the table. A run that finds an unfinished entry
-completes it before doing anything else. An entry holds the rows that left and entered, which is also what keeps
-the stored KPIs current.
+completes it before doing anything else. An entry holds what the KPIs need of the rows that left and entered, which
+keeps the stored KPIs current. Expired days leave the table through the same journal.
 """
 
+from collections.abc import Collection
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from deskmart import schemas
 from deskmart.functions.times import on_days, utc_day
@@ -26,10 +26,11 @@ REJECTED_UPDATES = "rejected/visit_updates"
 
 # A journal row's "sign": the visit left the table, stayed as it was, or entered it.
 REMOVED, KEPT, ADDED = -1, 0, 1
+_JOURNAL_COLUMNS = ["id_cliente", "fecha_proceso", "estado", "valor_facturado", "sign"]
 
 
 def journal(warehouse: Warehouse) -> PublishedTable:
-    """One version per merge. It lies in the table's own folder, so a full reload starts a new journal."""
+    """One version per merge or expiry. It lies in the table's own folder, so a full reload starts a new journal."""
     return PublishedTable(warehouse.spark, warehouse.folder(f"{VISITS.name}/_journal"))
 
 
@@ -54,8 +55,15 @@ def upsert_visits(warehouse: Warehouse, raw_updates: DataFrame) -> None:
     before = skew_join(stored.where(on_days(DAY, days)), replaced, "id_atencion", "left").fillna({"sign": KEPT})
     after = before.unionByName(winners.select(*stored.columns, F.lit(ADDED).alias("sign")))
     after.write.parquet(_pending_folder(warehouse), mode="overwrite")
-    changes = _pending_days(warehouse, after.schema).where(F.col("sign") != KEPT)
-    _apply(warehouse, journal(warehouse).replace(changes, days=[day.isoformat() for day in days]))
+    _commit(warehouse, _pending_days(warehouse).where(F.col("sign") != KEPT), days)
+
+
+def remove_days(warehouse: Warehouse, days: Collection[date]) -> None:
+    """Take whole visit days out of the table, in a way that the stored KPIs notice."""
+    finish_pending_merge(warehouse)
+    if days:
+        _clear_pending_days(warehouse)
+        _commit(warehouse, warehouse.read(VISITS).where(on_days(DAY, days)).withColumn("sign", F.lit(REMOVED)), days)
 
 
 def finish_pending_merge(warehouse: Warehouse) -> int:
@@ -85,8 +93,14 @@ def _winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return scratch.stage(winners.withColumn(DAY, utc_day(VISITS.time_column)))
 
 
+def _commit(warehouse: Warehouse, changes: DataFrame, days: Collection[date]) -> None:
+    """Journal the changes, and give ``days`` the content that is pending for them, if any."""
+    entry = journal(warehouse).replace(changes.select(_JOURNAL_COLUMNS), days=[day.isoformat() for day in days])
+    _apply(warehouse, entry)
+
+
 def _apply(warehouse: Warehouse, entry: Version) -> None:
-    rows = _pending_days(warehouse, StructType.fromJson(entry.schema)).where(F.col("sign") != REMOVED)
+    rows = _pending_days(warehouse).where(F.col("sign") != REMOVED)
     filled = {day for (day,) in rows.select(DAY).distinct().collect()}
     warehouse.create(VISITS)
     warehouse.overwrite_days(VISITS, rows, filled)
@@ -98,9 +112,15 @@ def _pending_folder(warehouse: Warehouse) -> str:
     return f"{journal(warehouse).root}/pending"
 
 
-def _pending_days(warehouse: Warehouse, schema: StructType) -> DataFrame:
+def _pending_days(warehouse: Warehouse) -> DataFrame:
+    schema = f"{VISITS.schema.toDDL()}, {DAY} date, sign int"
     return warehouse.spark.read.schema(schema).parquet(_pending_folder(warehouse))
 
 
+def _clear_pending_days(warehouse: Warehouse) -> None:
+    """Besides leaving nothing to apply, this ends the last merge's copy of rows that may now expire."""
+    warehouse.read(VISITS).limit(0).write.parquet(_pending_folder(warehouse), mode="overwrite")
+
+
 def _applied_marker(warehouse: Warehouse, entry: Version) -> str:
     return f"{journal(warehouse).root}/applied/{entry.number}"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmart.operators.billing import GROUP
-from deskmart.plans import governance, kpi_refresh, visit_updates
+from deskmart.plans import governance, kpi_refresh, maintenance, visit_updates
 from deskmart.plans.parallel import run_together
 from deskmart.queries import inputs
 from deskmart.sources import scratch
@@ -80,6 +80,13 @@ def refresh_segment_value_after_updates(spark: SparkSession, data_dir: str) -> D
     return before.join(after, list(GROUP), "full")
 
 
+def maintain_warehouse(spark: SparkSession, data_dir: str, today: date = date(2026, 3, 1)) -> DataFrame:
+    """The three stored KPIs after the updates have been merged and the days older than two years have expired."""
+    warehouse = _loaded(spark, data_dir, VISITS, CUSTOMERS, EVENTS)
+    maintenance.refresh_kpis(warehouse)
+    return maintenance.maintain(warehouse, read_feed(spark, data_dir, "visit_updates"), today)
+
+
 def _loaded(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     readers = {VISITS.name: inputs.visits, CUSTOMERS.name: inputs.customers, EVENTS.name: inputs.events}
     warehouse = Warehouse.temporary(spark)

@@ -33,3 +33,13 @@ SELECT segmento, ciudad, earlier.total_facturado AS total_before, later.total_fa
        later.promedio_score_crediticio AS score_after
 FROM {segment_value("visits")} AS earlier
 FULL JOIN {segment_value("updated_visits")} AS later USING (segmento, ciudad)"""
+
+MAINTAIN_WAREHOUSE = f"""
+WITH {UPDATED_VISITS}, {CUSTOMERS}, {APP_EVENTS},
+retained AS (SELECT * FROM updated_visits WHERE fecha_atencion >= DATE '2024-03-01')
+SELECT 'recurrencia_30d' AS kpi, fecha_proceso::VARCHAR AS key_1, NULL::VARCHAR AS key_2,
+       clientes_recurrentes_30d::DOUBLE AS kpi_value
+FROM {recurrence("retained")}
+UNION ALL SELECT 'valor_por_segmento', segmento, ciudad, total_facturado FROM {segment_value("retained")}
+UNION ALL SELECT 'latencia_plataforma', plataforma, event_name, avg(latencia_ms)
+FROM app_events WHERE fecha_evento IS NULL OR fecha_evento >= DATE '2024-03-01' GROUP BY ALL"""

@@ -86,6 +86,8 @@ RAW_EVENTS = _struct(
     metadata=_struct(ip=_TEXT, dispositivo=_struct(modelo=_TEXT, idioma=_TEXT), etiquetas=ArrayType(_TEXT)),
     json_detalle=_TEXT,
 )
+# Where records of several exports share that schema, this column lists the fields that each one's export has.
+EXPORT_FIELDS = "export_fields"
 
 MANUAL_FILES = _struct(file_path=_TEXT, modified_at=_TIME, file_bytes=BinaryType())
 MANUAL_CHANGES = _struct(

@@ -1,18 +1,23 @@
 """The CSV and JSON files that the source systems export. Each path is a file or a folder of files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from deskmart import schemas
 from deskmart.functions.cells import WHOLE_JSON_STRINGS, null_if_missing
-from deskmart.sources import files
+from deskmart.functions.columns import computed_once
+from deskmart.operators.sizing import tasks_for
+from deskmart.sources import csv_records, files, scratch
 
 # RFC 4180: a quote is doubled and a backslash is an ordinary character. Spark's default would split a
 # quoted JSON cell over several columns.
-_CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_CSV_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-# Holds the text of a record that is not a JSON object, and is null for all others.
+# Holds the text of a record that could not be read, and is null for all others.
 UNPARSED_RECORD = "unparsed_record"
 _EVENT_OPTIONS = {"columnNameOfCorruptRecord": UNPARSED_RECORD, **WHOLE_JSON_STRINGS}
 
@@ -22,72 +27,141 @@ _EVENT_RECORD = StructType(
 )
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = True, missing_as_null: bool = True) -> DataFrame:
-    """A headered CSV export with missing cells as null and all others as text, so that ids keep their zeros.
+def scan_csv(spark: SparkSession, path: str, multiline: bool = True, missing_as_null: bool = True) -> DataFrame:
+    """A headered CSV export with missing cells as null and all others as written, so that ids keep their zeros.
 
-    Files must agree on their header. A file whose cells may hold line breaks cannot be split between tasks,
-    so deliver a large export as many files, or pass ``multiline=False`` if it has no such cells.
+    A row with surplus cells or an unclosed quote has only nulls, and its text in ``UNPARSED_RECORD``. A short row
+    is filled up with nulls. Even a single file is read in parallel; see ``csv_records`` for ``multiline``.
     """
-    cells = spark.read.options(**_CSV_DIALECT).csv(path, multiLine=multiline, enforceSchema=False)
-    return cells.select([null_if_missing(name) for name in cells.columns]) if missing_as_null else cells
+    header, records = csv_records.read_records(spark, path, multiline)
+    folded = [name.lower() for name in (*header, UNPARSED_RECORD)]
+    names = [name if name and folded.count(name.lower()) == 1 else f"{name}_{at}" for at, name in enumerate(header)]
+    schema = ", ".join([*(f"cell_{at} string" for at in range(len(names))), "misfit string"])
+    parsed = F.from_csv("record", schema, _CSV_DIALECT | {"columnNameOfCorruptRecord": "misfit"})
+    has_surplus = F.col("record").rlike(rf'\A(?:(?:"(?:[^"]++|"")*+")?+[^,]*+,){{{len(names)}}}+')
+    is_malformed = F.col("is_unclosed") | (F.col("parsed.misfit").isNotNull() & has_surplus)
+    cells = (
+        records.withColumn("parsed", computed_once(parsed))
+        .withColumn("is_malformed", is_malformed)
+        .select(
+            *(F.expr(f"if(is_malformed, NULL, parsed.cell_{at})").alias(name) for at, name in enumerate(names)),
+            F.expr("if(is_malformed, record, NULL)").alias(UNPARSED_RECORD),
+        )
+    )
+    return cells.select(*map(null_if_missing, names), UNPARSED_RECORD) if missing_as_null else cells
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "error", rows_per_file: int = 500_000) -> None:
-    """Write headered CSV files that ``read_csv`` reads back cell for cell.
+def read_csv(spark: SparkSession, path: str, multiline: bool = True, missing_as_null: bool = True) -> DataFrame:
+    """The cells of ``scan_csv``, for a caller that has no place for malformed rows: reading one is an error."""
+    unparsed = F.col(UNPARSED_RECORD)
+    check = F.assert_true(unparsed.isNull(), F.concat(F.lit("Malformed CSV row: "), F.left(unparsed, F.lit(200))))
+    return scan_csv(spark, path, multiline, missing_as_null).where(check.isNull()).drop(UNPARSED_RECORD)
 
-    Readers cannot split such files, hence the limit on their rows.
-    """
-    rows.write.options(**_CSV_DIALECT, maxRecordsPerFile=rows_per_file).csv(
-        path, mode=mode, quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+
+def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
+    """Write headered CSV files that ``read_csv`` reads back cell for cell."""
+    rows.write.options(**_CSV_DIALECT).csv(
+        path, mode=mode, header=True, quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
 
-def read_events(spark: SparkSession, path: str) -> DataFrame:
-    """App events under their declared schema, plus ``UNPARSED_RECORD``. An absent export has no rows.
+def parsed_rows(records: DataFrame) -> DataFrame:
+    """The records of a scan that could be read."""
+    return records.where(F.col(UNPARSED_RECORD).isNull()).drop(UNPARSED_RECORD)
+
+
+def unparsed_rows(records: DataFrame) -> DataFrame:
+    """The text of the others."""
+    return records.select(UNPARSED_RECORD).dropna()
+
 
-    The files are either all JSON Lines, which Spark can split, or one JSON array each.
+def read_events(spark: SparkSession, *paths: str) -> DataFrame:
+    """App events under their declared schema, plus ``UNPARSED_RECORD`` and ``schemas.EXPORT_FIELDS``.
+
+    Each file is JSON Lines or one JSON array, whatever the others are. It is also an export of its own, except that
+    the ``part-*`` files of a folder make up one together. Finding an export's fields takes a pass over its records,
+    because the last one may bring a new field. Absent paths have no rows.
     """
-    if not files.exists(spark, path):
-        return _tidy_events(spark.createDataFrame([], _EVENT_RECORD))
-    reader = spark.read.options(**_EVENT_OPTIONS)
-    if not _holds_arrays(spark, path):
-        return _tidy_events(reader.json(path, _EVENT_RECORD))
-    # After one wrongly typed field, Spark would attach the whole file's text to every record of the array.
-    # Any value can be read as text, so the only nested field is read that way and parsed afterwards.
-    as_text = reader.json(path, ", ".join(f"{name} string" for name in _EVENT_RECORD.names), multiLine=True)
-    metadata = F.from_json("metadata", _EVENT_RECORD["metadata"].dataType, WHOLE_JSON_STRINGS)
-    return _tidy_events(as_text.withColumn("metadata", F.when(F.col("metadata").startswith("{"), metadata)))
+    paths = [path for path in paths if files.exists(spark, path)]
+    texts = _texts(spark, paths).where(r"value RLIKE '\\S'")
+    survey = _survey(texts)
+    arrays = [file.file for file in survey if file.is_array]
+    if arrays:
+        is_array = F.col("file").isin(arrays)
+        elements = _elements(_texts(spark, paths, wholetext=True).where(is_array))
+        texts = texts.where(~is_array).union(elements)
+        survey = [*(file for file in survey if not file.is_array), *_survey(elements)]
+    record = F.from_json("value", _EVENT_RECORD, _EVENT_OPTIONS)
+    return _tidy_events(texts.select(F.inline(F.array(record)), _export_fields(survey).alias(schemas.EXPORT_FIELDS)))
 
 
 def stream_events(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """JSON Lines files of app events as they arrive in ``folder``, shaped as by ``read_events``."""
+    """JSON Lines files of app events as they arrive in ``folder``, under the declared schema."""
     reader = spark.readStream.schema(_EVENT_RECORD).options(**_EVENT_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _tidy_events(reader.json(folder))
 
 
-def read_unknown_json(spark: SparkSession, path: str) -> DataFrame | None:
-    """JSON records with whichever fields they turn out to have, every scalar as text; None without records.
-
-    Finding the fields takes a pass over all records, because the last one may bring a new field.
-    """
-    if not files.exists(spark, path) or not spark.read.text(path).inputFiles():
-        return None
-    reader = spark.read.options(primitivesAsString=True, mode="FAILFAST", **WHOLE_JSON_STRINGS)
-    records = reader.json(path, multiLine=_holds_arrays(spark, path))
-    return None if records.isEmpty() else records
-
-
-def _holds_arrays(spark: SparkSession, path: str) -> bool:
-    before_first_record = spark.read.text(path, lineSep="{").first()
-    return before_first_record is not None and "[" in before_first_record.value
+def _texts(spark: SparkSession, paths: Sequence[str], wholetext: bool = False) -> DataFrame:
+    texts = spark.read.text(paths, wholetext)
+    return texts.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS split", "value")
+
+
+def _survey(texts: DataFrame) -> list[Row]:
+    """For each ``file``: whether it ``is_array``, and which of the known ``fields`` any of its records has."""
+    members = F.col("members")
+    # Null metadata stands for a null address; only objects that never name one show the field to be absent.
+    has_ip = F.coalesce(F.array_contains(F.json_object_keys(members["metadata"]), "ip"), F.lit(True))
+    nested = F.when(F.map_contains_key(members, "metadata") & has_ip, "metadata.ip")
+    known = F.array_intersect(F.lit(_EVENT_RECORD.names), F.map_keys(members))
+    shapes = (
+        texts.withColumn("members", computed_once(F.from_json("value", "map<string, string>", WHOLE_JSON_STRINGS)))
+        .withColumn("line", F.monotonically_increasing_id())
+        .groupBy(
+            "file",
+            "split",
+            F.col("value").rlike(r"\A\s*\[\s*(?:[{\]]|\z)").alias("opens_array"),
+            F.concat_ws(" ", known, nested).alias("fields"),
+        )
+        .agg(F.min("line").alias("line"))
+    )
+    is_array = F.min_by("opens_array", F.struct("split", "line")).alias("is_array")
+    fields = F.array_distinct(F.flatten(F.collect_set(F.split("fields", " ")))).alias("fields")
+    return shapes.groupBy("file").agg(is_array, fields).collect()
+
+
+def _elements(documents: DataFrame) -> DataFrame:
+    """The text of each element of the JSON arrays, dealt out at once. A broken array stays whole, as one text."""
+    text = F.ltrim("value", F.lit("\ufeff"))
+    # Spark ignores what follows a closing bracket, so the array is read as the first of two.
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",[]]")), "array<array<string>>", WHOLE_JSON_STRINGS)
+    elements = F.when(F.size("pair") == 2, F.get("pair", 0))
+    values = documents.withColumn("pair", computed_once(pair)).select(
+        "file", "split", F.explode(F.coalesce(elements, F.array("value"))).alias("value")
+    )
+    return scratch.stage(values.fillna("null").repartition(tasks_for(documents)))
+
+
+def _export_fields(survey: Iterable[Row]) -> Column:
+    """The fields of the export to which the column ``file`` belongs."""
+    members, fields = defaultdict(list), defaultdict(set)
+    for found in survey:
+        folder, _, name = found.file.rpartition("/")
+        export = (folder, found.is_array) if name.startswith("part-") else found.file
+        members[export].append(found.file)
+        fields[export].update(filter(None, found.fields))
+    alike = defaultdict(list)
+    for export, own in members.items():
+        alike[tuple(sorted(fields[export]))] += own
+    # The most numerous files need not be named in the plan.
+    *others, usual = sorted(alike, key=lambda names: len(alike[names])) or [()]
+    choices = (F.when(F.col("file").isin(alike[names]), F.lit(list(names))) for names in others)
+    return F.coalesce(*choices, F.lit(list(usual)).cast("array<string>"))
 
 
 def _tidy_events(records: DataFrame) -> DataFrame:
-    records = records.withColumn("event_ts", F.coalesce("event_ts", "timestamp"))
+    records = records.withColumn("event_ts", F.coalesce("event_ts", "timestamp")).drop("timestamp")
     # Spark also flags a record in which a single field has the wrong type. That is still an event.
     nothing_read = F.expr(" AND ".join(f"{name} IS NULL" for name in schemas.RAW_EVENTS.names))
-    return records.select(
-        *schemas.RAW_EVENTS.names, F.when(nothing_read, F.col(UNPARSED_RECORD)).alias(UNPARSED_RECORD)
-    )
+    return records.withColumn(UNPARSED_RECORD, F.when(nothing_read, F.col(UNPARSED_RECORD)))

@@ -56,6 +56,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    """Move a file to a new path on the same file system, whose folder is made if need be."""
+    (file_system, source), (_, target) = _resolve(spark, path), _resolve(spark, destination)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"Could not move {path} to {destination}")
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see whole or not at all. The path must be new."""
     file_system, location = _resolve(spark, path)

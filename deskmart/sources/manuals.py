@@ -1,35 +1,80 @@
 """The knowledge base as a folder tree of Markdown files.
 
-Spark passes over empty files, and over names that start with ``_`` or ``.``.
+Spark's own listing passes over empty files and over names that start with ``_`` or ``.``, which in a knowledge
+base are manuals like any other. Tasks therefore walk the tree themselves, level by level, through PyArrow's file
+systems: a shared mount, HDFS, S3, Google Cloud Storage or Azure.
 """
 
+import re
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmart.operators.chunking import MANUAL_SUFFIX
+from deskmart.operators.sizing import tasks_for
 from deskmart.sources import files, scratch
 
+_ENTRIES = "file_path string, modified_at timestamp, is_folder boolean"
+_BATCH_BYTES = 16 << 20
+
 
 def list_manuals(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``*.md`` file at any depth as ``(file_path, modified_at, file_bytes)``, with relative paths.
 
-    A file is opened only if its bytes are asked for, and its row is then skipped if it cannot be read.
+    A file is opened only if its bytes are asked for, and they are null if it cannot be read. A folder that cannot
+    be listed is an error, since nobody could say what was missed.
     """
-    root = files.qualified(spark, folder).rstrip("/") + "/"
-    return (
-        spark.read.format("binaryFile")
-        .options(recursiveFileLookup=True, pathGlobFilter="*.md")
-        .options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
-        .load(folder)
-        .select(
-            F.substr("path", F.lit(len(root) + 1)).alias("file_path"),
-            F.col("modificationTime").alias("modified_at"),
-            F.col("content").alias("file_bytes"),
-        )
-    )
+    root = quote(re.sub("^s3a:", "s3:", files.qualified(spark, folder)), safe=":/@")
+
+    def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = FileSystem.from_uri(root)
+        for parent in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            entries = [
+                (f"{parent}/{entry.base_name}".lstrip("/"), entry.mtime, entry.type == FileType.Directory)
+                for entry in file_system.get_file_info(FileSelector(f"{base}/{parent}"))
+                if entry.type == FileType.Directory or entry.base_name.endswith(MANUAL_SUFFIX)
+            ]
+            if entries:
+                paths, times, are_folders = map(list, zip(*entries))
+                times = pa.array(times, pa.timestamp("us", "UTC"))
+                yield pa.record_batch({"file_path": paths, "modified_at": times, "is_folder": are_folders})
+
+    @F.arrow_udf("binary")
+    def contents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        file_system, base = FileSystem.from_uri(root)
+        for paths in batches:
+            held, size = [], 0
+            for path in paths.to_pylist():
+                if size > _BATCH_BYTES:
+                    yield pa.array(held, pa.binary())
+                    held, size = [], 0
+                held.append(_read(file_system, f"{base}/{path}"))
+                size += len(held[-1] or b"")
+            yield pa.array(held, pa.binary())
+
+    found, parents = None, spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
+    while True:
+        level = scratch.stage(parents.mapInArrow(list_children, _ENTRIES))
+        found = level if found is None else found.union(level)
+        if level.where("is_folder").isEmpty():
+            break
+        parents = level.where("is_folder").repartition(tasks_for(level), "file_path")
+    listed = found.where("NOT is_folder").drop("is_folder").repartition(tasks_for(found), "file_path")
+    return listed.withColumn("file_bytes", contents("file_path"))
 
 
 def read_manuals(listed: DataFrame) -> DataFrame:
-    """Open each file of ``list_manuals`` once. One that cannot be read stays, with null bytes."""
-    readable = scratch.stage(listed)
-    unreadable = listed.drop("file_bytes").join(readable, "file_path", "left_anti")
-    return readable.unionByName(unreadable, allowMissingColumns=True)
+    """Open each file of ``list_manuals`` once, however often the result is used."""
+    return scratch.stage(listed)
+
+
+def _read(file_system: FileSystem, path: str) -> bytes | None:
+    try:
+        with file_system.open_input_stream(path, compression=None) as stream:
+            return stream.read()
+    except OSError:
+        return None

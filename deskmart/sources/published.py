@@ -2,13 +2,16 @@
 
 Spark's overwrite mode removes the old files before it writes the new ones. Here every write goes to a new
 folder, and a small numbered manifest then names the folders that make up the table. A run that stops midway
-leaves the previous version in force. Each table has one writer at a time; old versions stay on disk.
+leaves the previous version in force. Each table has one writer at a time. Old versions stay on disk; their data
+may be expired, but not their manifests.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +19,6 @@ from pyspark.sql.types import StructType
 
 from deskmart.sources import files
 
-
 # Compaction merges this many folders of one level into a folder of the next.
 FOLDERS_PER_LEVEL = 8
 
@@ -42,15 +44,23 @@ class PublishedTable:
     spark: SparkSession
     root: str
     file_format: str = "parquet"
+    partition_by: str | None = None
 
     def current(self) -> Version | None:
-        """The newest complete version, or None before the first."""
-        manifest = files.last_match(self.spark, f"{self.root}/versions/*.json")
-        return self._load(manifest) if manifest else None
+        """The newest complete version, or None before the first. Numbers have no gaps, so bisection finds it."""
+
+        def is_unused(number: int) -> bool:
+            return not files.exists(self.spark, self._manifest(number))
+
+        limit = 1
+        while not is_unused(limit):
+            limit *= 2
+        newest = bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_unused) - 1
+        return self.version(newest) if newest else None
 
     def version(self, number: int) -> Version:
         """An earlier version."""
-        return self._load(self._manifest(number))
+        return Version(**json.loads(files.read_text(self.spark, self._manifest(number))))
 
     def read(self, version: Version | None = None, folders: slice = slice(None)) -> DataFrame:
         """The rows of a version, the current one by default, or those of some of its folders."""
@@ -58,20 +68,22 @@ class PublishedTable:
         if version is None:
             raise FileNotFoundError(f"Nothing has been published at {self.root}")
         reader = self.spark.read.format(self.file_format).schema(StructType.fromJson(version.schema))
-        return reader.load([f"{self.root}/{folder}" for folder in list(version.folders)[folders]])
+        paths = [f"{self.root}/{folder}" for folder in list(version.folders)[folders]]
+        # Spark discovers partitions below only one folder at a time.
+        return reduce(DataFrame.union, map(reader.load, paths)) if self.partition_by and paths else reader.load(paths)
 
     def create(self, schema: StructType, **notes: Any) -> Version:
-        """Publish a first version without rows."""
-        return self._commit(Version(1, {}, schema.jsonValue(), notes))
+        """Publish a version without rows."""
+        return self._commit(Version(self._next_number(), {}, schema.jsonValue(), notes))
 
     def replace(self, rows: DataFrame, **notes: Any) -> Version:
         """Publish a version that holds only ``rows``."""
-        return self._publish(rows, self.current(), {}, None, notes)
+        return self._publish(rows, {}, None, notes)
 
-    def append(self, rows: DataFrame, **notes: Any) -> Version:
-        """Publish a version that holds the current rows and notes as well as the given ones."""
-        previous = self.current() or self.create(rows.schema)
-        return self._publish(rows, previous, previous.folders, 0, previous.notes | notes)
+    def append(self, rows: DataFrame, onto: Version | None = None, **notes: Any) -> Version:
+        """Publish a version that adds rows and notes to those of ``onto``, by default the current one."""
+        previous = onto or self.current() or self.create(rows.schema)
+        return self._publish(rows, previous.folders, 0, previous.notes | notes)
 
     def compact(self, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Merge the newest appended folders with ``combine``, if enough have piled up.
@@ -87,14 +99,16 @@ class PublishedTable:
                 return
             merged = combine(self.read(version, slice(-FOLDERS_PER_LEVEL, None)))
             older = dict(folders[:-FOLDERS_PER_LEVEL])
-            version = self._publish(merged, version, older, levels[0] + 1, version.notes)
+            version = self._publish(merged, older, levels[0] + 1, version.notes)
 
-    def _publish(
-        self, rows: DataFrame, previous: Version | None, kept: dict, level: int | None, notes: dict[str, Any]
-    ) -> Version:
-        number = previous.number + 1 if previous else 1
+    def _next_number(self) -> int:
+        newest = self.current()
+        return newest.number + 1 if newest else 1
+
+    def _publish(self, rows: DataFrame, kept: dict, level: int | None, notes: dict[str, Any]) -> Version:
+        number = self._next_number()
         folder = f"data/{number:010d}-{uuid.uuid4().hex[:8]}"
-        rows.write.format(self.file_format).save(f"{self.root}/{folder}")
+        rows.write.format(self.file_format).save(f"{self.root}/{folder}", partitionBy=self.partition_by)
         return self._commit(Version(number, kept | {folder: level}, rows.schema.jsonValue(), notes))
 
     def _commit(self, version: Version) -> Version:
@@ -103,6 +117,3 @@ class PublishedTable:
 
     def _manifest(self, number: int) -> str:
         return f"{self.root}/versions/{number:010d}.json"
-
-    def _load(self, manifest: str) -> Version:
-        return Version(**json.loads(files.read_text(self.spark, manifest)))

@@ -20,6 +20,7 @@ DAY = "dia"
 
 # Small marker files. Spark reads no file or folder whose name starts with an underscore.
 _OWN_TABLES_FOLDER, _LOAD_ID_FILE, _DROPPED_DAY_FILE = "_tables", "_load_id", "_dropped"
+_INCOMING_FOLDER = "_incoming"
 
 
 @dataclass(frozen=True)
@@ -115,7 +116,7 @@ class Warehouse:
             CREATE TABLE {name} ({columns.toDDL()}) USING parquet
             OPTIONS (partitionOverwriteMode 'static') {partitioning} COMMENT :description"""
         values = {"description": table.description, "folder": self.folder(table.name)}
-        ownership = self.folder(f"{_OWN_TABLES_FOLDER}/{table.name}")
+        ownership = self._ownership_mark(table)
         if files.exists(self.spark, ownership) and files.exists(self.spark, values["folder"]):
             self.spark.sql(f"{statement} LOCATION :folder", values)
             if table.time_column:
@@ -131,10 +132,30 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {name}")
         self.create(table)
         stored.write.insertInto(name, overwrite=True)
-        files.write_text(self.spark, self.folder(f"{table.name}/{_LOAD_ID_FILE}"), uuid.uuid4().hex)
+        self._renew_load_id(table)
+
+    def append_once(self, table: Table, rows: DataFrame, stream: str, batch: int) -> None:
+        """Add a stream's batch to a partitioned table. Called again for that batch, it only completes the work.
+
+        The files are written aside, in ranges of day and cluster key so that they are few and sorted and a
+        crowded day is split. Once all are there, they are moved into the table.
+        """
+        self.create(table)
+        incoming = self.folder(f"{_INCOMING_FOLDER}/{table.name}/{stream}")
+        complete = f"{incoming}/_batch_{batch}"
+        if not files.exists(self.spark, complete):
+            order = [DAY, *table.cluster_by]
+            dated = rows.to(table.schema).withColumn(DAY, utc_day(table.time_column))
+            dated.repartitionByRange(*order).sortWithinPartitions(order).write.parquet(incoming, "overwrite", DAY)
+            files.write_text(self.spark, complete, "")
+        for path in files.matches(self.spark, f"{incoming}/{DAY}=*/*.parquet"):
+            files.move(self.spark, path, self.folder("/".join([table.name, *path.split("/")[-2:]])))
+        days = [folder.rpartition("=")[2] for folder in files.matches(self.spark, f"{incoming}/{DAY}=*")]
+        self._add_days(table, [date.fromisoformat(day) if day[0].isdigit() else None for day in days])
+        self._renew_load_id(table)
 
     def load_id(self, table: Table) -> str | None:
-        """A token that changes with every ``replace``, by which derived results notice a reload."""
+        """A token that changes whenever rows are loaded, by which derived results notice it."""
         path = self.folder(f"{table.name}/{_LOAD_ID_FILE}")
         return files.read_text(self.spark, path) if files.exists(self.spark, path) else None
 
@@ -154,31 +175,44 @@ class Warehouse:
         """Replace the content of ``days``, which are exactly the days of ``rows``, and of no others."""
         if not days:
             return
-        name = self.identifier(table.name)
         writer = lay_out(table, rows).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder(table.name), mode="overwrite", partitionBy=DAY)
-        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(_partition, days))}")
-        self.spark.catalog.refreshTable(name)
+        self._add_days(table, days)
 
     def drop_days(self, table: Table, days: Collection[date]) -> None:
         """Take whole days out of the table, without rewriting the others.
 
-        The catalog frees the files of a table that it manages. Those of a table registered again stay on disk,
-        marked so that no later session lists them.
+        The catalog frees the files of a table that it manages. A table that this library registered again is not
+        managed, so its days are first overwritten with no rows. Those of any other table are only unlisted.
         """
         if not days:
             return
         name = self.identifier(table.name)
-        if self.spark.catalog.getTable(name).tableType == "EXTERNAL":
+        is_external = self.spark.catalog.getTable(name).tableType == "EXTERNAL"
+        if is_external and files.exists(self.spark, self._ownership_mark(table)):
+            no_rows = f"SELECT {', '.join('NULL' for _ in table.schema)} WHERE false"
             for day in days:
-                files.write_text(self.spark, self.folder(f"{table.name}/{DAY}={day}/{_DROPPED_DAY_FILE}"), "")
+                self.spark.sql(f"INSERT OVERWRITE {name} {_partition(day)} {no_rows}")
         self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(_partition, days))}")
 
+    def _add_days(self, table: Table, days: Collection[date | None]) -> None:
+        name = self.identifier(table.name)
+        if days:
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(_partition, days))}")
+        self.spark.catalog.refreshTable(name)
+
+    def _ownership_mark(self, table: Table) -> str:
+        return self.folder(f"{_OWN_TABLES_FOLDER}/{table.name}")
+
+    def _renew_load_id(self, table: Table) -> None:
+        files.write_text(self.spark, self.folder(f"{table.name}/{_LOAD_ID_FILE}"), uuid.uuid4().hex)
+
     def _recover_days(self, table: Table) -> None:
+        """List the days on disk, and finish removing those that version 0.1 only marked as dropped."""
         self.spark.catalog.recoverPartitions(self.identifier(table.name))
         marks = files.matches(self.spark, self.folder(f"{table.name}/{DAY}=*/{_DROPPED_DAY_FILE}"))
         self.drop_days(table, [date.fromisoformat(mark.split("/")[-2].removeprefix(f"{DAY}=")) for mark in marks])
 
 
-def _partition(day: date) -> str:
-    return f"PARTITION ({DAY} = '{day.isoformat()}')"
+def _partition(day: date | None) -> str:
+    return f"PARTITION ({DAY} = '{day.isoformat()}')" if day else f"PARTITION ({DAY} = NULL)"

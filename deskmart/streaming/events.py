@@ -1,36 +1,44 @@
-"""Loads app events continuously into a day-partitioned table."""
+"""Loads app events continuously into the warehouse's event table, where views and retention see them."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from deskmart import schemas
-from deskmart.functions.times import utc_day
 from deskmart.operators.events import map_events
-from deskmart.sources.exports import UNPARSED_RECORD
-from deskmart.sources.warehouse import DAY, EVENTS
+from deskmart.sources import exports, files, scratch
+from deskmart.sources.outputs import write_output
+from deskmart.sources.warehouse import DAY, EVENTS, Warehouse
 from deskmart.streaming import sinks
 
+_REJECTED = "rejected/arriving_events"
+
 
-def start_event_load(records: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
-    """Append the records of ``exports.stream_events`` as typed events, without a shuffle.
+def start_event_load(
+    records: DataFrame, warehouse: Warehouse, output_dir: str, every: str | None = None
+) -> StreamingQuery:
+    """Append the records of ``exports.stream_events`` as typed events, and set aside lines that are not JSON.
 
-    Spark's file sink logs the files of each finished micro-batch and readers go by that log, so a restart
-    neither loses nor doubles rows. Lines that are not JSON are stored too, but only as their text.
+    Each micro-batch is appended under its own name, so a replay neither loses nor doubles rows.
     """
-    events = map_events(records, carry=[UNPARSED_RECORD]).withColumn(DAY, utc_day(EVENTS.time_column))
-    writer = events.writeStream.format("parquet").partitionBy(DAY).option("path", f"{output_dir}/{EVENTS.name}")
-    return sinks.start(writer, output_dir, every)
 
+    def append(batch: DataFrame, batch_id: int) -> None:
+        stream_id = json.loads(files.read_text(warehouse.spark, f"{output_dir}/checkpoint/metadata"))["id"]
+        with scratch.cached(batch):
+            broken = exports.unparsed_rows(batch)
+            if broken.count():
+                write_output(broken, warehouse.folder(_REJECTED), f"{stream_id}-{batch_id}")
+            warehouse.append_once(EVENTS, map_events(exports.parsed_rows(batch)), stream_id, batch_id)
 
-def read_loaded_events(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The events loaded so far, with their ``DAY``."""
-    return _stored(spark, output_dir).where(F.col(UNPARSED_RECORD).isNull()).drop(UNPARSED_RECORD)
+    return sinks.start(records.writeStream.foreachBatch(append), output_dir, every)
 
 
-def read_broken_records(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The text of the lines that were not JSON."""
-    return _stored(spark, output_dir).where(F.col(DAY).isNull()).select(UNPARSED_RECORD).dropna()
+def read_broken_records(warehouse: Warehouse) -> DataFrame:
+    """The text of the arriving lines that were not JSON."""
+    spark, folder = warehouse.spark, warehouse.folder(_REJECTED)
+    reader = spark.read.schema(f"{exports.UNPARSED_RECORD} string").option("recursiveFileLookup", True)
+    return reader.parquet(*([folder] if files.exists(spark, folder) else []))
 
 
 def summarize_load(events: DataFrame) -> DataFrame:
@@ -40,8 +48,3 @@ def summarize_load(events: DataFrame) -> DataFrame:
         F.count("ip_origen").alias("n_with_ip"),
         F.sum("latencia_ms").alias("total_latency_ms"),
     )
-
-
-def _stored(spark: SparkSession, output_dir: str) -> DataFrame:
-    schema = f"{schemas.EVENTS.toDDL()}, {UNPARSED_RECORD} string, {DAY} date"
-    return spark.read.schema(schema).parquet(f"{output_dir}/{EVENTS.name}")

@@ -1,49 +1,61 @@
 """KPIs and monitors kept current as rows arrive. Read any of them with ``sinks.read_result``."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deskmart.operators import audit, billing, gauge, telemetry
 from deskmart.operators.cleaning import clean_visits
 from deskmart.operators.events import map_events
-from deskmart.operators.recurrence import MIN_VISITS, WINDOW_DAYS, customer_days
+from deskmart.operators.recurrence import customer_days
 from deskmart.operators.sizing import narrowed_to
+from deskmart.plans.visit_counts import add_to_recurrence
 from deskmart.sources import scratch
+from deskmart.sources.outputs import write_output
 from deskmart.sources.published import PublishedTable
 from deskmart.streaming import sinks
 
 
-def start_latest_latency(requests: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+def start_latest_latency(
+    requests: DataFrame, output_dir: str, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Each route's most recent latency. The state is one row per route, and a late row never replaces it."""
-    return sinks.start_upserting(gauge.latest_latency(requests, "route"), ["route"], output_dir, every)
+    latest = gauge.latest_latency(requests, "route")
+    return sinks.start_upserting(latest, ["route"], output_dir, every, state_partitions)
 
 
-def start_platform_latency(raw_events: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+def start_platform_latency(
+    raw_events: DataFrame, output_dir: str, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """The latency KPI per hour, platform and event name."""
     hours = telemetry.hourly_platform_latency(map_events(raw_events))
-    return sinks.start_upserting(hours, ["hour_start", "plataforma", "event_name"], output_dir, every)
+    return sinks.start_upserting(hours, ["hour_start", "plataforma", "event_name"], output_dir, every, state_partitions)
 
 
-def start_unanswered_share(log: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+def start_unanswered_share(
+    log: DataFrame, output_dir: str, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """The share of unanswered questions in 24-hour windows that start every 6 hours."""
-    return sinks.start_upserting(audit.sliding_unanswered(log), ["window_start"], output_dir, every)
+    return sinks.start_upserting(audit.sliding_unanswered(log), ["window_start"], output_dir, every, state_partitions)
 
 
 def start_segment_value(
     raw_visits: DataFrame, customers: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """The segment KPI against a fixed customer table.
+    """The segment KPI against a fixed customer table, which is read once, at the start.
 
     A stream cannot aggregate before a join, so a stream-static join would send all of a walk-in account's
     visits to one task. Each micro-batch is summed like a table instead, and added to the stored totals.
     """
+    profiles = write_output(billing.customer_profiles(customers), output_dir, "customer_profiles")
 
-    def add(visits: DataFrame, batch_id: int, kpi: PublishedTable) -> None:
-        batch = scratch.stage(visits)
-        arrived = billing.segment_totals(batch, narrowed_to(customers, batch, "id_cliente"))
-        totals = billing.add_totals(arrived.union(kpi.read().select(arrived.columns)))
-        kpi.replace(billing.with_segment_value(totals), batch_id=batch_id)
+    def add(batch: DataFrame, batch_id: int, kpi: PublishedTable) -> None:
+        with scratch.cached(batch):
+            # Counting fills the cache, from which Spark learns whether the batch is small enough to broadcast.
+            batch.count()
+            arrived = billing.profile_totals(batch, narrowed_to(profiles, batch, "id_cliente"))
+            totals = billing.add_totals(arrived.union(kpi.read().select(arrived.columns)))
+            kpi.replace(billing.with_segment_value(totals), batch_id=batch_id)
 
     visits = clean_visits(raw_visits).where(billing.has_status()).select("id_cliente", "estado", "valor_facturado")
     shape = billing.with_segment_value(billing.segment_totals(visits, customers))
@@ -53,42 +65,12 @@ def start_segment_value(
 def start_recurrence(raw_visits: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """The recurrence KPI, corrected whenever a late visit changes days that were already published.
 
-    The state is a table of visit counts per customer and day. A micro-batch revisits only its own customers,
-    within 30 days of its own days, and adds to the KPI those who now recur and did not before.
+    A micro-batch revisits only its own customers, within 30 days of its own days; see ``plans.visit_counts``.
     """
 
     def add(visits: DataFrame, batch_id: int, kpi: PublishedTable) -> None:
-        history = PublishedTable(kpi.spark, f"{output_dir}/customer_days")
-        version = history.current()
-        if not sinks.has_batch(version, batch_id):
-            history.compact(lambda days: _by_day(_summed(days)))
-            version = history.append(_by_day(customer_days(visits)), batch_id=batch_id)
-        gains = _newly_recurring(history.read(version, slice(-1)), history.read(version, slice(-1, None)))
-        totals = gains.union(kpi.read()).groupBy("fecha_proceso").sum().toDF(*gains.columns)
-        kpi.replace(totals, batch_id=batch_id)
+        add_to_recurrence(kpi, customer_days(visits), start_anew=batch_id == 0, batch_id=batch_id)
 
     visits = clean_visits(raw_visits).select("id_cliente", "fecha_proceso")
     shape = customer_days(visits).select("fecha_proceso", F.col("n_visits").alias("clientes_recurrentes_30d"))
     return sinks.start_folding(visits, shape, add, output_dir, every)
-
-
-def _summed(days: DataFrame) -> DataFrame:
-    return days.groupBy("id_cliente", "fecha_proceso").sum().toDF(*days.columns)
-
-
-def _by_day(days: DataFrame) -> DataFrame:
-    """Sorted so that Parquet statistics let later batches skip the days that they cannot reach."""
-    return days.sortWithinPartitions("fecha_proceso")
-
-
-def _newly_recurring(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    day = F.unix_date("fecha_proceso")
-    ends = arrived.agg(F.min(day) - WINDOW_DAYS, F.max(day) + WINDOW_DAYS).first()
-    reach = F.col("fecha_proceso").between(*(F.date_from_unix_date(F.lit(end)) for end in ends))
-    nearby = earlier.where(reach).join(arrived, "id_cliente", "left_semi")
-    days = _summed(nearby.withColumn("n_earlier", F.col("n_visits")).union(arrived.withColumn("n_earlier", F.lit(0))))
-    trailing = Window.partitionBy("id_cliente").orderBy(F.unix_date("fecha_proceso")).rangeBetween(-WINDOW_DAYS, 0)
-    recurs = F.sum("n_visits").over(trailing) >= MIN_VISITS
-    recurred = (F.col("n_earlier") > 0) & (F.sum("n_earlier").over(trailing) >= MIN_VISITS)
-    gained = days.withColumn("gained", recurs & ~recurred).where("gained")
-    return gained.groupBy("fecha_proceso").agg(F.count("*").alias("clientes_recurrentes_30d"))

@@ -58,15 +58,22 @@ def start_folding(
     return start(stream.writeStream.outputMode("update").foreachBatch(fold_once), output_dir, every)
 
 
-def start_upserting(aggregate: DataFrame, keys: Sequence[str], output_dir: str, every: str | None) -> StreamingQuery:
-    """Store a streaming aggregate by appending, for each micro-batch, only the groups that it changed."""
+def start_upserting(
+    aggregate: DataFrame, keys: Sequence[str], output_dir: str, every: str | None, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Store a streaming aggregate by appending, for each micro-batch, only the groups that it changed.
+
+    A stream keeps the ``state_partitions`` of its first start for life, and commits each of them in every batch.
+    The default of one per core suits aggregates with few groups.
+    """
+    spark = aggregate.sparkSession
 
     def upsert(changed: DataFrame, batch_id: int, table: PublishedTable) -> None:
         table.append(changed.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id=batch_id)
         table.compact(lambda rows: latest_per_key(rows, keys, "batch_id").select(rows.columns))
 
     shape = aggregate.withColumn("batch_id", F.lit(0).cast("long"))
-    with _few_state_stores(aggregate.sparkSession):
+    with _shuffle_partitions(spark, state_partitions or spark.sparkContext.defaultParallelism):
         return start_folding(aggregate, shape, upsert, output_dir, every, keys=list(keys))
 
 
@@ -81,16 +88,11 @@ def read_result(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 @contextmanager
-def _few_state_stores(spark: SparkSession) -> Iterator[None]:
-    """A stream keeps for life one state store per shuffle partition at its start, and commits each every batch.
-
-    These aggregates have few groups, so a store per core is plenty.
-    """
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
     setting = "spark.sql.shuffle.partitions"
-    stores = spark.sparkContext.defaultParallelism
     with _SETTING_LOCK:
         usual = spark.conf.get(setting)
-        spark.conf.set(setting, min(int(usual), stores))
+        spark.conf.set(setting, count)
         try:
             yield
         finally:

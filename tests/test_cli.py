@@ -8,9 +8,8 @@ import pytest
 from deskmart.cli import main
 from deskmart.plans import governance, kpi_views, snapshots
 from deskmart.queries.catalog import QUERIES
-from deskmart.sources.warehouse import VISITS
+from deskmart.sources.warehouse import EVENTS, VISITS
 from deskmart.streaming import sinks
-from deskmart.streaming.events import read_loaded_events
 from tests.comparison import assert_rows
 from tests.samples import change, customer, event, land, question, update, visit, write_csv
 
@@ -28,6 +27,7 @@ def test_a_day_in_the_warehouse(spark, warehouse, tmp_path, capsys):
     run("ingest", tmp_path, warehouse.namespace, "--strict")
     run("upsert-visits", tmp_path / "visit_updates.parquet", warehouse.namespace)
     run("expire", warehouse.namespace, "--today", "2026-03-01")
+    run("maintain", tmp_path / "visit_updates.parquet", warehouse.namespace, "--today", "2026-03-01")
     run("materialize", warehouse.namespace, tmp_path / "kpis")
     run("publish-public-visits", warehouse.namespace, tmp_path / "secret")
     run("prepare-text", tmp_path, tmp_path / "text")
@@ -67,14 +67,14 @@ def test_indexing_and_asking(spark, tmp_path, capsys):
     assert windows.groupBy().sum("n_questions", "n_unanswered").first() == (8, 4)
 
 
-def test_streams_resume_where_they_stopped(spark, tmp_path):
+def test_streams_resume_where_they_stopped(spark, warehouse, tmp_path):
     (tmp_path / "inbox").mkdir()
     for part in range(2):
         (tmp_path / f"inbox/{part}.json").write_text(json.dumps(event(part)))
         land(tmp_path, "raw_events", [event(part)])
-        run("load-arriving-events", tmp_path / "inbox", tmp_path / "events")
+        run("load-arriving-events", tmp_path / "inbox", warehouse.namespace, tmp_path / "events")
         run("catch-up", "stream_platform_latency", tmp_path, tmp_path / "latency")
-    assert read_loaded_events(spark, str(tmp_path / "events")).count() == 2
+    assert warehouse.read(EVENTS).count() == 2
     assert sinks.read_result(spark, str(tmp_path / "latency")).first().volumen_eventos == 2
 
 

@@ -193,14 +193,13 @@ def test_a_new_catalog_finds_and_replaces_the_tables_of_an_earlier_one(spark, wa
     assert reopened.days(VISITS) == [date(2026, 1, 1)]
 
 
-@pytest.mark.parametrize("load", [ingestion.load_events, ingestion.load_legacy_events])
-def test_absent_or_empty_events_leave_the_table_alone(warehouse, source_dir, tmp_path, load):
-    load(warehouse, str(source_dir / ingestion.EVENTS_FILE))
+def test_absent_or_empty_events_leave_the_table_alone(warehouse, source_dir, tmp_path):
+    ingestion.load_events(warehouse, str(source_dir / ingestion.EVENTS_FILE))
     (tmp_path / "blank.json").write_text("")
     (tmp_path / "none.json").write_text("[\n]")
     (tmp_path / "folder").mkdir()
     for name in ("absent.json", "blank.json", "none.json", "folder"):
-        load(warehouse, str(tmp_path / name))
+        ingestion.load_events(warehouse, str(tmp_path / name))
     assert warehouse.read(EVENTS).count() == 3
 
 

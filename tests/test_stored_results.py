@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from deskmart.operators.cleaning import clean_visits
 from deskmart.operators.events import map_events
 from deskmart.plans import governance, snapshots
-from deskmart.sources import published
+from deskmart.sources import files, published
 from deskmart.sources.published import PublishedTable
 from deskmart.sources.warehouse import DAY, EVENTS, VISITS, Warehouse
 from tests.comparison import assert_rows
@@ -49,6 +49,21 @@ def test_compaction_keeps_all_rows_in_few_folders_and_leaves_the_base_alone(spar
     assert_rows(table.read(), [(number,) for number in range(7)])
 
 
+def test_the_newest_version_is_found_without_listing_all(spark, tmp_path, monkeypatch):
+    table, schema = PublishedTable(spark, str(tmp_path)), spark.range(1).schema
+    assert [table.create(schema).number for _ in range(70)] == list(range(1, 71))
+    asked, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda *arguments: asked.append(arguments) or exists(*arguments))
+    assert table.current().number == 70 and 0 < len(asked) <= 14
+
+
+def test_retention_leaves_the_files_of_a_foreign_table_alone(spark, warehouse, tmp_path):
+    rows = spark.sql(f"SELECT 'a' AS event_id, DATE '2020-01-01' AS {DAY}")
+    rows.write.partitionBy(DAY).option("path", str(tmp_path / "theirs")).saveAsTable(warehouse.identifier(EVENTS.name))
+    assert governance.expire_days(warehouse, EVENTS, date(2026, 3, 1)) == [date(2020, 1, 1)]
+    assert spark.read.parquet(str(tmp_path / "theirs")).count() == 1
+
+
 def test_a_snapshot_lasts_just_under_an_hour_and_is_served_without_visits(spark, tmp_path):
     def serve(seconds, read_visits):
         served = snapshots.serve_recurrence(
@@ -89,8 +104,7 @@ def test_retention_removes_old_days_for_good_and_touches_no_others(spark, wareho
     assert governance.expire_days(warehouse, EVENTS, date(2026, 3, 1)) == [date(2024, 2, 29)]
     assert governance.expire_days(warehouse, EVENTS, date(2026, 3, 1)) == []
     assert set(warehouse.read(EVENTS).inputFiles()) == kept_files
-    if not reopened:
-        assert set(spark.read.parquet(warehouse.folder(EVENTS.name)).inputFiles()) == kept_files
+    assert set(spark.read.parquet(warehouse.folder(EVENTS.name)).inputFiles()) == kept_files
     later = Warehouse(spark, warehouse.namespace + "_later", warehouse.location)
     assert set(later.read(EVENTS).inputFiles()) == kept_files
     assert_rows(warehouse.read(EVENTS).select(DAY), [(date(2024, 3, 1),), (None,)])

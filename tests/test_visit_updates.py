@@ -1,16 +1,19 @@
 """Merging updates into the visit table, and the stored KPIs that follow it."""
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from deskmart.operators import billing, recurrence
 from deskmart.operators.cleaning import clean_customers, clean_visits
-from deskmart.plans import kpi_refresh, visit_updates
+from deskmart.operators.events import map_events
+from deskmart.plans import governance, kpi_refresh, maintenance, visit_counts, visit_updates
 from deskmart.sources.published import PublishedTable
-from deskmart.sources.warehouse import CUSTOMERS, DAY, VISITS, Warehouse
+from deskmart.sources.warehouse import CUSTOMERS, DAY, EVENTS, VISITS, Warehouse
 from tests.comparison import assert_rows, rows_of
-from tests.samples import customer, frame, update, visit
+from tests.samples import customer, event, frame, update, visit
 
 STORED = [
     visit(1, "a", "2026-01-01"),
@@ -127,3 +130,50 @@ def test_stored_kpis_notice_a_reload_and_survive_the_correction_of_a_huge_amount
     refresh_and_check(loaded)
     merge(loaded, [update(1, 1, "a", valor_facturado="1")])
     refresh_and_check(loaded)
+
+
+def test_after_an_expiry_in_a_later_session_the_kpis_are_right_and_no_file_holds_the_visits(spark, loaded):
+    refresh_and_check(loaded)
+    merge(loaded, [update(1, 7, "b", "2026-01-02")])
+    reopened = Warehouse(spark, loaded.namespace + "_again", loaded.location)
+    assert governance.expire_days(reopened, VISITS, date(2028, 2, 1)) == [date(2026, 1, 1), date(2026, 1, 2)]
+    refresh_and_check(reopened)
+    merge(reopened, [update(2, 8, "a", "2026-06-02")])
+    refresh_and_check(reopened)
+    stored = map(pq.read_table, Path(loaded.folder(VISITS.name).removeprefix("file:")).rglob("*.parquet"))
+    assert {row.get("id_atencion") for table in stored for row in table.to_pylist()} == {"3", "8", None}
+
+
+def test_upkeep_that_stopped_during_the_expiry_is_completed_by_a_later_session(spark, loaded, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    latencies = {"2026-01-01": "900", "2026-03-01": "10", "unreadable": "30"}
+    events = [event(event_ts=time, latencia_ms=latency) for time, latency in latencies.items()]
+    loaded.replace(EVENTS, map_events(frame(spark, "raw_events", events)))
+    maintenance.refresh_kpis(loaded)
+    updates = frame(spark, "visit_updates", [update(1, 9, "b", "2026-06-30"), update(2, 8, "a", "2026-01-02")])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Warehouse, "drop_days", lambda self, table, days: days and stop())
+        maintenance.maintain(loaded, updates, date(2028, 2, 1))
+
+    expected = [("recurrencia_30d", day, None, 1.0) for day in ("2026-06-01", "2026-06-30")]
+    expected += [("valor_por_segmento", "PARTICULAR", "B", 300.0), ("latencia_plataforma", "Web", "login", 20.0)]
+    for session in ("_second", "_third"):
+        reopened = Warehouse(spark, loaded.namespace + session, loaded.location)
+        assert_rows(maintenance.maintain(reopened, updates, date(2028, 2, 1)), expected)
+
+
+def test_an_old_and_a_new_change_do_not_open_the_weeks_between_them(spark, warehouse, capsys):
+    load(warehouse, [visit(month, "a", f"2026-{month:02d}-15") for month in range(1, 13)])
+    kpi = PublishedTable(spark, warehouse.folder("recurring"))
+    kpi_refresh.refresh_recurrence(warehouse, kpi)
+    counts = visit_counts.counts_of(kpi).read()
+    changed = spark.createDataFrame([("A", date(2026, 1, 1)), ("A", date(2026, 12, 31))], counts.columns[:2])
+
+    nearby = visit_counts.within_reach(counts, changed)
+
+    assert_rows(nearby.select("fecha_proceso"), [(date(2026, 1, 15),), (date(2026, 12, 15),)])
+    nearby.explain("formatted")
+    [pruning] = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PartitionFilters")]
+    assert visit_counts.WEEK in pruning and pruning.count(",") + 1 == 18
