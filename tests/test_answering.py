@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from deskmart.operators.answers import DEFAULT_POLICY, AnswerPolicy
 from deskmart.plans import answering, dashboard, indexing
 from deskmart.queries import retrieval
+from deskmart.search import exact
 from deskmart.search.encoders import DEFAULT_ENCODER, hashing_encoder
 from deskmart.search.manual_index import IndexUnavailableError
 from deskmart.sources import audit_log
@@ -86,9 +87,9 @@ def test_times_without_a_zone_are_audited_as_utc(spark, index_path, tmp_path, co
 def test_a_failed_audit_write_does_not_cost_the_answers(spark, index_path, tmp_path, caplog):
     (tmp_path / "out").mkdir()
     (tmp_path / "out/audit").write_text("a file where the log's folder should be")
-    assert answering.answer_questions(
-        frame(spark, "questions", QUESTIONS), index_path, str(tmp_path / "out")
-    ).count() == 2
+    with pytest.warns(answering.OutputNotWrittenWarning, match="audit records"):
+        answers = answering.answer_questions(frame(spark, "questions", QUESTIONS), index_path, str(tmp_path / "out"))
+    assert answers.count() == 2
     assert "Could not write the audit records" in caplog.text
 
 
@@ -145,3 +146,12 @@ def test_the_gauge_record_is_overwritten(spark, tmp_path):
     dashboard.show_latest_latency(frame(spark, "api_requests", [request(1, 0, 22.519)]), str(tmp_path))
     assert_rows(dashboard.show_latest_latency(frame(spark, "api_requests", []), str(tmp_path)), [(0.0, None)])
     assert json.loads((tmp_path / dashboard.GAUGE_FILE).read_text()) == {"last_latency_ms": 0, "updated_at": None}
+
+
+def test_a_failed_search_is_not_mistaken_for_a_failed_audit_write(spark, small_data, monkeypatch):
+    def broken_ranker(*_):
+        raise RuntimeError("The search broke")
+
+    monkeypatch.setattr(exact, "rank_dense", broken_ranker)
+    with pytest.raises(Exception, match="The search broke"):
+        retrieval.append_answer_audit(spark, small_data)
