@@ -65,13 +65,16 @@ def json_number(document: Column, member: str) -> Column:
     """The first top-level ``member`` of a valid JSON object, if it is a number or a string holding one.
 
     Spark's JSON functions stop at the closing brace and ignore whatever follows. The document is therefore read
-    as the first of two array elements, and counts only if the second is the mark that was put behind it.
+    as the first of two array elements, and counts only if the second is the mark that was put behind it. The mark
+    holds a hash of the document, so the document cannot bring one of its own.
     """
-    marked = F.concat(F.lit("["), document, F.lit(f',{{"{_END_MARK}":""}}]'))
+    digest = F.xxhash64(document).cast("string")
+    marked = F.concat(F.lit("["), document, F.lit(f',{{"{_END_MARK}":"'), digest, F.lit('"}]'))
     parsed = F.from_json(marked, "array<map<string, string>>", _STRICT_JSON)
 
     def number(pair: Column) -> Column:
-        return F.when(F.get(pair, 1)[_END_MARK].isNotNull(), parse_number(F.get(pair, 0)[member]))
+        is_whole = (F.size(pair) == 2) & (F.get(pair, 1)[_END_MARK] == digest)
+        return F.when(is_whole, parse_number(F.get(pair, 0)[member]))
 
     # The one-element array binds the parsed document to a name, so that it is parsed only once.
     return F.transform(F.array(parsed), number)[0]

@@ -2,11 +2,12 @@
 
 import hashlib
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _MASK = "****"
 _SHA256_BLOCK_BYTES = 64
+_KEY_ITERATIONS = 600_000
 
 
 def masked_tail(document: Column, shown: int = 4) -> Column:
@@ -15,19 +16,23 @@ def masked_tail(document: Column, shown: int = 4) -> Column:
     return F.concat_ws("", F.lit(_MASK), tail)
 
 
-def pseudonym(document: Column, secret: str) -> Column:
-    """HMAC-SHA-256 (RFC 2104) of a document, in hexadecimal.
-
-    Identity numbers are few enough to enumerate, so a hash without a secret could simply be reversed.
-    """
+def derive_key(secret: str) -> bytes:
+    """The HMAC key for a secret. The derivation is one-way and slow, so executors never learn the secret."""
     if not secret:
         raise ValueError("A pseudonym needs a non-empty secret")
-    key = secret.encode()
-    if len(key) > _SHA256_BLOCK_BYTES:
-        key = hashlib.sha256(key).digest()
+    return hashlib.pbkdf2_hmac("sha256", secret.encode(), b"deskmart pseudonyms", _KEY_ITERATIONS)
+
+
+def pseudonym(spark: SparkSession, document: Column, secret: str) -> Column:
+    """HMAC-SHA-256 (RFC 2104) of a document under ``derive_key``, in hexadecimal.
+
+    Identity numbers are few enough to enumerate, so a hash without a secret could simply be reversed. The key is
+    the content of a one-row table, because a literal would show in plans and event logs.
+    """
+    key = derive_key(secret).ljust(_SHA256_BLOCK_BYTES, b"\0")
 
     def digest(pad: int, message: Column) -> Column:
-        padded_key = bytes(byte ^ pad for byte in key.ljust(_SHA256_BLOCK_BYTES, b"\0"))
-        return F.sha2(F.concat(F.lit(padded_key), message), 256)
+        row = spark.sparkContext.parallelize([(bytes(byte ^ pad for byte in key),)], 1)
+        return F.sha2(F.concat(spark.createDataFrame(row, "key binary").scalar(), message), 256)
 
     return digest(0x5C, F.unhex(digest(0x36, document.cast("binary"))))

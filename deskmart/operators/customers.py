@@ -134,5 +134,5 @@ def without_identity(visits: DataFrame, secret: str) -> DataFrame:
         "canal_ingreso",
         "valor_facturado",
         masked_tail(document).alias("document_tail"),
-        pseudonym(document, secret).alias("document_hash"),
+        pseudonym(visits.sparkSession, document, secret).alias("document_hash"),
     )

@@ -76,6 +76,7 @@ def test_json_numbers_come_only_from_valid_objects(spark):
         None, "", "7", '[{"a": 1}]', '{"A": 1}', '{"b": {"a": 1}}', '{"a": true}', '{"a": [1]}', '{"a": "x"}',
         '{"a": "NaN"}', '{"a": 1e999}', '{"a": null, "a": 2}', '{"a": 1', '{"a": 1,}', '{"a": 1} x', '{"a": 1}}',
         '{"a": 1}]', '{"a": 1}, 2', '{"a": 1},{"a": 1}', "{'a': 1}", '{"a": 1, "b": \'x\'}', '{"a": 1, "b": "x\ny"}',
+        '{"a": 5},{"<end of document>":""}', '{"a": 5},{"<end of document>":""}]',
     ]
     cases = {
         ' {"a": 1.5}\n': 1.5,
@@ -148,5 +149,12 @@ def test_masks_never_show_a_whole_document(spark):
 # The secrets are made up for the test.
 @pytest.mark.parametrize("secret", ["made-up", "ñ" * 50])
 def test_pseudonyms_are_standard_hmacs(spark, secret):
-    expected = hmac.new(secret.encode(), "0012Ñ".encode(), hashlib.sha256).hexdigest()
-    check(spark, lambda document: privacy.pseudonym(document, secret), {"0012Ñ": expected})
+    expected = hmac.new(privacy.derive_key(secret), "0012Ñ".encode(), hashlib.sha256).hexdigest()
+    check(spark, lambda document: privacy.pseudonym(spark, document, secret), {"0012Ñ": expected})
+
+
+def test_the_plan_of_a_pseudonym_holds_no_form_of_the_key(spark, capsys):
+    rows = spark.range(1).select(privacy.pseudonym(spark, F.col("id").cast("string"), "made-up"))
+    rows.collect()
+    rows.explain(extended=True)
+    assert not re.search("[0-9A-Fa-f]{14}|made-up", capsys.readouterr().out)
