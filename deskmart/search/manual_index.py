@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from deskmart.operators.chunking import Chunking, chunk_slots, winning_changes
-from deskmart.operators.sizing import tasks_for
+from deskmart.operators.sizing import narrowed_to, tasks_for
 from deskmart.operators.skew import skew_join
 from deskmart.search.encoders import Encoder, embed
 from deskmart.sources import scratch
@@ -76,17 +76,25 @@ class ManualIndex:
         return IndexCounts(**written.get)
 
     def merge(self, changes: DataFrame, encoder: Encoder) -> None:
-        """Apply each path's newest change, unless the index already holds that one or a newer one."""
+        """Apply each path's newest change, unless the index already holds that one or a newer one.
+
+        A chunk whose text the manual had before keeps its vector, so an edit embeds only what it wrote.
+        """
         version = self.require(encoder)
         winners = winning_changes(changes)
         if len(version.folders) > 1:
             known = winners.join(_changes_in_force(self._merged(version)), "file_path", "left")
             winners = known.where("in_force IS NULL OR change_id > in_force")
-        winners = scratch.checkpoint(winners)
+        winners = scratch.stage(winners)
         if winners.isEmpty():
             return
         chunks = chunk_slots(winners, Chunking(**version.notes["chunking"]), carry=["change_id"])
-        self.table.append(_embedded(chunks, encoder))
+        before = narrowed_to(self.table.read(version), winners, "file_path").dropDuplicates(["file_path", "texto"])
+        reusable = before.select("file_path", "texto", "embedding", F.lit(True).alias("is_known"))
+        with scratch.cached(chunks.join(reusable, ["file_path", "texto"], "left")) as matched:
+            reused = matched.where("is_known").select(*chunks.columns, "embedding")
+            unseen = matched.where("is_known IS NULL").select(chunks.columns)
+            self.table.append(reused.union(_embedded(unseen, encoder)))
         self.table.compact(lambda merged: _only_newest(merged, merged))
 
     def _merged(self, version: Version) -> DataFrame:
