@@ -1,22 +1,20 @@
 """Suggests a visit's service group from its detail text, by naive Bayes over the words that it holds.
 
-The model is a table with one row per token, so the vocabulary needs no size limit. A token's weights say how
-much likelier it makes each group. Most tokens are numbers and filler that lean towards some group only by
-chance, so each is drawn back to neutral by as much of its lean as chance explains (James-Stein shrinkage).
+The model is a table with one row for each token and group that occur together, so neither needs a size limit.
+Most tokens are numbers and filler that lean towards some group only by chance, so each is drawn back to neutral
+by as much of its lean as chance explains (James-Stein shrinkage).
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmart.functions.columns import computed_once
 from deskmart.functions.text import tokenize
-from deskmart.operators.token_lookup import look_up_tokens
+from deskmart.operators.skew import skew_join
 from deskmart.sources import scratch
 from deskmart.sources.published import PublishedTable
 
-MAX_GROUPS = 1000
+# Weights are whole multiples of this, so that their sums do not depend on the order of the rows.
+_WEIGHT_UNIT = 1e-9
 
 
 def service_group() -> Column:
@@ -30,57 +28,62 @@ def _words() -> Column:
 
 
 def fit(visits: DataFrame, model: PublishedTable) -> None:
-    """Learn from ``visits`` and store the vocabulary with its weights."""
+    """Learn from ``visits`` and store ``(token, group, lift, prior)``.
+
+    The lift is the log of how much likelier a token makes a group than any group in which it never occurred. The
+    prior is the log of the group's size relative to the commonest one's.
+    """
     # Every visit also contributes one null token, which counts the visits of each group in the same pass.
     counts = scratch.stage(
         visits.select(service_group().alias("group"), F.explode(F.array_append(_words(), None)).alias("token"))
+        .where("group IS NOT NULL")
         .groupBy("token", "group")
         .count()
     )
-    groups = counts.where("token IS NULL").select("group", "count").orderBy("group").take(MAX_GROUPS + 1)
-    if len(groups) > MAX_GROUPS:
-        raise ValueError(f"The procedure codes name more than {MAX_GROUPS} service groups")
-    names = [name for name, _ in groups]
-    shares = [count / sum(count for _, count in groups) for _, count in groups]
-    vocabulary = _weigh(counts.where("token IS NOT NULL"), names, shares)
-    model.replace(vocabulary, groups=names, priors=[math.log(share) for share in shares])
-
-
-def _weigh(counts: DataFrame, groups: list[str], shares: list[float]) -> DataFrame:
-    """``(token, visits, weights)``, where a weight is ln(P(group | token) / P(group))."""
-    tokens = (
-        counts.groupBy("token")
-        .agg(F.expr("map_from_entries(collect_list(struct(group, count))) AS by_group"), F.sum("count").alias("visits"))
-        .withColumns({"groups": F.lit(groups).cast("array<string>"), "shares": F.lit(shares).cast("array<double>")})
-    )
-    # Per group, the visits that the token would have if all groups used it as this one does, less those it has.
-    surplus = "zip_with(groups, shares, (name, share) -> coalesce(by_group[name], 0) / share - visits)"
-    chi_square = "aggregate(zip_with(surplus, shares, (x, share) -> x * x * share / visits), 0D, (sum, x) -> sum + x)"
-    trust = f"greatest(0, 1 - try_divide({len(groups) - 1}, chi_square))"
-    return (
-        tokens.withColumn("surplus", F.expr(surplus))
-        .withColumn("chi_square", computed_once(F.expr(chi_square)))
-        .selectExpr("token", "visits", f"transform(surplus, x -> log1p({trust} * x / visits)) AS weights")
+    groups = scratch.stage(counts.where("token IS NULL").select("group", F.col("count").alias("size")))
+    n_groups, n_visits, top = groups.agg(F.count("*"), F.sum("size"), F.max(F.struct("size", "group"))).first()
+    largest, commonest = top or (1, None)
+
+    # The visits that the token would have if all groups used it as this one does.
+    pairs = skew_join(counts.where("token IS NOT NULL"), groups, "group")
+    pairs = pairs.withColumn("implied", F.col("count") / F.col("size") * (n_visits or 0))
+    chi_square = F.sum(F.col("count") * F.col("implied")) / F.sum("count") - F.sum("count")
+    chance = max(n_groups - 1, 1)
+    # The odds that the token's lean is more than chance, for each of its visits.
+    odds = pairs.groupBy("token").agg((F.greatest(chi_square / chance - 1, F.lit(0)) / F.sum("count")).alias("odds"))
+    weights = skew_join(pairs, odds, "token").select(
+        "token",
+        "group",
+        _in_units(F.log1p(F.col("odds") * F.col("implied"))).alias("lift"),
+        _in_units(F.ln(F.col("size") / largest)).alias("prior"),
     )
+    model.replace(weights, commonest=commonest)
 
 
 def predict(visits: DataFrame, model: PublishedTable) -> DataFrame:
     """Add ``predicted_group``, which is null only if the model was fitted on nothing."""
     version = model.current()
-    vocabulary, groups = model.read(version), version.notes["groups"]
-    if not groups:
-        return visits.withColumn("predicted_group", F.lit(None).cast("string"))
-    evidence = look_up_tokens(visits, _words(), vocabulary, "weights", "visits", value_bytes=8 * len(groups))
-    scores = F.aggregate(
-        F.array_compact("weights"),
-        F.lit(version.notes["priors"]).cast("array<double>"),
-        lambda totals, weights: F.zip_with(totals, weights, lambda total, weight: total + weight),
+    commonest = F.lit(version.notes["commonest"]).cast("string")
+    rows = scratch.stage(visits.withColumn("_row", F.monotonically_increasing_id()))
+    words = rows.select("_row", F.explode(_words()).alias("token"))
+    # A group that no word lifts cannot beat the commonest one, which scores at least 0.
+    best = (
+        skew_join(words, model.read(version).where("lift > 0"), "token")
+        .groupBy("_row", "group")
+        .agg((F.sum("lift") + F.max("prior")).alias("score"))
+        .where("score > 0")
+        .groupBy("_row")
+        .agg(F.max(F.struct("score", "group"))["group"].alias("predicted_group"))
     )
-    best = F.array_max(F.arrays_zip(scores.alias("score"), F.lit(groups).alias("group")))
-    return evidence.withColumn("predicted_group", best["group"]).drop("weights")
+    predicted = F.coalesce("predicted_group", commonest)
+    return rows.join(best, "_row", "left").withColumn("predicted_group", predicted).drop("_row")
 
 
 def accuracy(predictions: DataFrame) -> dict[str, float | None]:
     """How many predictions there are, and the share that equal ``service_group``."""
     right = F.col("service_group").eqNullSafe(F.col("predicted_group")).cast("double")
     return predictions.agg(F.count("*").alias("n_visits"), F.avg(right).alias("accuracy")).first().asDict()
+
+
+def _in_units(weight: Column) -> Column:
+    return F.round(weight / _WEIGHT_UNIT).cast("long")

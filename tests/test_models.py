@@ -46,6 +46,14 @@ def test_texts_without_known_words_get_the_commonest_group(spark, tmp_path, any_
     assert_rows(classify(newer[:1]), [("{}", None)])
 
 
+def test_more_than_a_thousand_groups_are_learned(spark, tmp_path, any_size):
+    groups = [chr(0x4E00 + number) * 2 for number in range(1001)]
+    days = ["2026-01-01", "2026-01-02", "2026-02-01"]
+    rows = [visit(day=day, codigo_cups=group, json_detalle=f"cita {group}") for group in groups for day in days]
+    outcome = modelling.classify_visits(clean_visits(frame(spark, "raw_visits", rows)), FEBRUARY, str(tmp_path))
+    assert outcome.report == {"n_visits": 1001, "accuracy": 1.0}
+
+
 def test_returns_are_predicted_well_and_from_history_alone(spark, small_data, tmp_path):
     visits, cutoff = inputs.visits(spark, small_data), date(2026, 1, 30)
     outcome = modelling.predict_returns(visits, cutoff, str(tmp_path / "all"))
