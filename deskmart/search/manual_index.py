@@ -10,7 +10,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from deskmart.operators.chunking import Chunking, chunk_slots, winning_changes
+from deskmart.operators.chunking import Chunking, chunk_key, chunk_slots, winning_changes
 from deskmart.operators.sizing import narrowed_to, tasks_for
 from deskmart.operators.skew import skew_join
 from deskmart.search.encoders import Encoder, embed
@@ -63,8 +63,8 @@ class ManualIndex:
         return rows.where(F.col("fragmento").isNotNull())
 
     def searchable(self) -> DataFrame:
-        """``chunks`` with a ``chunk_id`` that sorts by path and fragment, by which a search breaks ties."""
-        return self.chunks().withColumn("chunk_id", F.concat_ws("#", "file_path", F.lpad("fragmento", 10, "0")))
+        """``chunks`` with the ``chunk_id`` that a search needs."""
+        return self.chunks().withColumn("chunk_id", chunk_key())
 
     def rebuild(self, chunks: DataFrame, encoder: Encoder, chunking: Chunking, **notes: object) -> IndexCounts:
         """Embed ``chunks`` and make them the whole index."""

@@ -7,11 +7,12 @@ import pytest
 from deskmart.arrow import from_matrix
 from deskmart.operators.answers import AnswerPolicy
 from deskmart.queries import inputs, manuals, retrieval
-from deskmart.search import approximate, clustering, exact, top_k
+from deskmart.search import approximate, clustering, exact, lexical, top_k
 from deskmart.search.lexical import lexical_search
 from deskmart.sources.feeds import read_feed
 from deskmart.sources.published import PublishedTable
 from tests.comparison import assert_rows, rows_of
+from tests.plain_search import tf_idf_hits
 
 
 def table(spark, key, matrix, column="embedding"):
@@ -79,6 +80,39 @@ def test_lexical_search_ignores_order_punctuation_and_words_in_every_chunk(spark
     assert_rows(lexical_search(questions, index), [(0, 1, 0, 0.0), (0, 2, 1, 0.0)])
 
 
+@pytest.mark.parametrize("k, max_distance", [(1, 1.8), (5, 1.8), (5, 0.9), (40, 1.99)])
+def test_pruned_lexical_search_equals_scoring_every_pair(spark, monkeypatch, k, max_distance):
+    monkeypatch.setattr(lexical, "_POSTINGS_AT_ONCE", 300)
+    random = np.random.default_rng(k)
+    chunks, asked = (
+        [" ".join(f"w{word % 300}" for word in random.zipf(1.3, random.integers(longest))) for _ in range(count)]
+        for count, longest in ((400, 40), (120, 12))
+    )
+    chunks[::3] = [chunks[1]] * 134
+    questions = spark.createDataFrame(enumerate(asked), "question_id long, pregunta string")
+    index = spark.createDataFrame(enumerate(chunks), "chunk_id long, texto string").coalesce(2)
+    hits = lexical_search(questions, index, AnswerPolicy(k, max_distance))
+    assert_rows(hits, tf_idf_hits(asked, chunks, k, max_distance))
+
+
+def test_equal_vectors_are_searched_once_also_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "FEW_QUESTIONS_BYTES", 0)
+    monkeypatch.setattr(top_k, "BROADCAST_BLOCK_BYTES", 50)
+    distinct, chunks = (np.random.default_rng(n).normal(size=(n, 4)).astype(np.float32) for n in (9, 100))
+    questions, searched, rank = np.tile(distinct, (20, 1)), spark.sparkContext.accumulator(0), exact.rank_dense
+    monkeypatch.setattr(exact, "rank_dense", lambda asked, *rest: searched.add(len(asked)) or rank(asked, *rest))
+    index = table(spark, "chunk_id", chunks).coalesce(1)
+    hits = exact.nearest_chunks(table(spark, "question_id", questions), index, 2, 4)
+    assert_rows(hits, brute_force(questions, chunks, 2))
+    assert searched.value == 9
+
+
+def test_a_question_near_one_group_probes_few_and_one_far_from_all_probes_many():
+    groups = clustering.Clusters(np.eye(200)[:50], np.full(50, 10), np.full(50, 0.3))
+    probed = approximate.worth_probing(np.eye(200)[[7, 199]], groups, k=5, reach=approximate.DEFAULT_REACH)
+    assert (np.flatnonzero(probed[0]).tolist(), probed[1].sum()) == ([7], 50)
+
+
 def test_approximate_search_finds_nine_tenths_of_the_exact_hits(spark, large_data):
     true_hits = [row for row in retrieval.nearest_chunks(spark, large_data).collect() if row.within_cutoff]
     true_distance = {(row.question_id, row.chunk_id): row.distance for row in true_hits}
@@ -91,10 +125,9 @@ def test_approximate_search_finds_nine_tenths_of_the_exact_hits(spark, large_dat
     assert found == rows_of(retrieval.approx_nearest_chunks(spark, large_data))
 
 
-def test_a_stored_approximate_index_serves_questions_it_was_not_tuned_on(spark, large_data, tmp_path, monkeypatch):
-    monkeypatch.setattr(approximate, "_TRAINING_VECTORS_PER_CELL", 30)
+def test_a_stored_approximate_index_serves_later_questions_from_many_shards(spark, large_data, tmp_path):
     index, questions = read_feed(spark, large_data, "kb_index"), inputs.questions(spark, large_data)
-    approximate.CellIndex(spark, str(tmp_path)).build(index, questions.where("question_id <= 400"))
+    approximate.CellIndex(spark, str(tmp_path)).build(index, shard_rows=50)
     later = questions.where("question_id > 400")
     true_hits = set(rows_of(exact.nearest_chunks(later, index).where("distance <= 1.8").drop("hit_rank")))
     found = set(rows_of(approximate.CellIndex(spark, str(tmp_path)).search(later).drop("hit_rank")))
@@ -106,8 +139,8 @@ def test_probing_every_cell_is_an_exact_search_even_with_crowded_cells(spark, as
     chunks[::2] = chunks[0]
     asked, policy = table(spark, "question_id", questions), AnswerPolicy(max_distance=1e9)
     cells = approximate.CellIndex(spark, str(tmp_path))
-    cells.build(table(spark, "chunk_id", chunks), asked, policy=policy, dimension=6)
-    assert_rows(cells.search(asked, policy, probes=150), brute_force(questions, chunks, 5))
+    cells.build(table(spark, "chunk_id", chunks), dimension=6, shard_rows=20)
+    assert_rows(cells.search(asked, policy, reach=1e9), brute_force(questions, chunks, 5))
 
 
 def test_subjects_are_settled_tight_and_stored(spark, large_data, tmp_path):
@@ -135,6 +168,12 @@ def test_clusters_do_not_depend_on_the_layout_and_none_stays_empty(spark, distin
     assert_rows(clustering.cluster(vectors.repartition(7), 16)[0], members)
 
 
+def test_seeds_are_drawn_from_all_vectors_so_rare_distant_ones_get_their_own(spark):
+    points = np.concatenate([np.random.default_rng(3).normal(size=(40_000, 3)), 1e5 * np.eye(3)])
+    _, clusters = clustering.fit(table(spark, "chunk_id", points, "vector"), 4, max_iterations=0)
+    assert sorted(clusters.sizes) == [1, 1, 1, 40_000]
+
+
 def test_a_centre_that_loses_all_its_vectors_starts_anew(spark, monkeypatch):
     monkeypatch.setattr(clustering, "_seeds", lambda *_: np.array([[0.0], [10.0], [31.0]]))
     points = [
