@@ -1,14 +1,18 @@
 """Vocabularies and models learned from the landed visits and events."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmart.functions.times import start_of
 from deskmart.operators.vocabulary import summarize_ids
-from deskmart.plans import modelling, training_text
+from deskmart.plans import indexing, modelling, training_text
+from deskmart.plans.parallel import run_together
 from deskmart.queries import inputs
+from deskmart.queries.manuals import build_index
+from deskmart.search.encoders import DEFAULT_ENCODER, Encoder
 from deskmart.sources import scratch
 
 
@@ -28,6 +32,28 @@ def encode_new_visits(
     return summarize_ids(training_text.encode_visits(visits.where(~is_past), output_dir, output_dir))
 
 
+def run_summary(
+    spark: SparkSession, data_dir: str, encoder: Encoder = DEFAULT_ENCODER, output_dir: str | None = None
+) -> DataFrame:
+    """Prepare the training text and rebuild the search index, and count in one row what the two jobs stored."""
+    output_dir = output_dir or scratch.new_folder(spark, "run")
+    visits, customers = inputs.visits(spark, data_dir), inputs.customers(spark, data_dir)
+    text, index = run_together(
+        spark,
+        partial(training_text.encode_for_training, visits, customers, f"{output_dir}/text"),
+        partial(build_index, spark, data_dir, encoder, f"{output_dir}/index"),
+    )
+    counts = {
+        "train_rows": text.train_rows,
+        "val_rows": text.validation_rows,
+        "vocab_size": text.vocabulary_size,
+        "val_only_tokens": text.unknown_tokens().count(),
+        "n_chunks": indexing.chunk_store(spark, index.root).read().count(),
+        "n_vectors": index.chunks().count(),
+    }
+    return spark.range(1).select([F.lit(count).cast("long").alias(name) for name, count in counts.items()])
+
+
 def classify_visit_text(
     spark: SparkSession, data_dir: str, cutoff: date = date(2026, 2, 1), output_dir: str | None = None
 ) -> DataFrame:

@@ -98,6 +98,7 @@ INDEXED_CHUNKS = _struct(
 )
 
 QUESTIONS = _struct(question_id=LongType(), asked_at=_TIME, pregunta=_TEXT, embedding=VECTOR)
+LABELLED_QUESTIONS = _struct(label_id=LongType(), pregunta=_TEXT, source_path=_TEXT)
 CITATIONS = ArrayType(_struct(archivo=_TEXT, fragmento=IntegerType()))
 ANSWERS = _struct(question_id=LongType(), asked_at=_TIME, pregunta=_TEXT, respuesta=_TEXT, citas=CITATIONS)
 _AUDIT_FIELDS = {"ts": _TEXT, "pregunta": _TEXT, "citas": CITATIONS, "respuesta_preview": _TEXT}

@@ -14,6 +14,7 @@ FEEDS = {
     "kb_changes": schemas.MANUAL_CHANGES,
     "kb_index": schemas.INDEXED_CHUNKS,
     "questions": schemas.QUESTIONS,
+    "labelled_questions": schemas.LABELLED_QUESTIONS,
     "ask_audit": schemas.AUDIT_HISTORY,
     "api_requests": schemas.REQUESTS,
 }
