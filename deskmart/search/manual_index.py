@@ -85,9 +85,13 @@ class ManualIndex:
         if len(version.folders) > 1:
             known = winners.join(_changes_in_force(self._merged(version)), "file_path", "left")
             winners = known.where("in_force IS NULL OR change_id > in_force")
-        winners = scratch.stage(winners)
-        if winners.isEmpty():
-            return
+        with scratch.cached(winners):
+            # Counting fills the cache, from which Spark learns whether the paths are few enough to broadcast.
+            if winners.count():
+                self._append(winners, version, encoder)
+        self.table.compact(lambda merged: _only_newest(merged, merged))
+
+    def _append(self, winners: DataFrame, version: Version, encoder: Encoder) -> None:
         chunks = chunk_slots(winners, Chunking(**version.notes["chunking"]), carry=["change_id"])
         before = narrowed_to(self.table.read(version), winners, "file_path").dropDuplicates(["file_path", "texto"])
         reusable = before.select("file_path", "texto", "embedding", F.lit(True).alias("is_known"))
@@ -95,7 +99,6 @@ class ManualIndex:
             reused = matched.where("is_known").select(*chunks.columns, "embedding")
             unseen = matched.where("is_known IS NULL").select(chunks.columns)
             self.table.append(reused.union(_embedded(unseen, encoder)))
-        self.table.compact(lambda merged: _only_newest(merged, merged))
 
     def _merged(self, version: Version) -> DataFrame:
         """The rows that merges have added since the last rebuild."""

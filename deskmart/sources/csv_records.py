@@ -47,8 +47,9 @@ def read_records(spark: SparkSession, path: str, multiline: bool = True) -> tupl
             F.array_join(in_order, line_end).cast("binary"), F.max_by("is_unclosed", "place")
         )
         records = records.union(mended.drop("began_in"))
-    text = F.rtrim(F.col("record").cast("string"), F.lit("\r"))
-    return header, records.withColumn("record", text).where("record != ''")
+    text = F.make_valid_utf8(F.col("record").cast("string"))
+    without_return = F.when(F.endswith("record", F.lit(b"\r")), F.rtrim(text, F.lit("\r"))).otherwise(text)
+    return header, records.where(~F.col("record").isin(b"", b"\r")).withColumn("record", without_return)
 
 
 def _lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:

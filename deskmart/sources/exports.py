@@ -84,15 +84,15 @@ def read_events(spark: SparkSession, *paths: str) -> DataFrame:
     """
     paths = [path for path in paths if files.exists(spark, path)]
     texts = _texts(spark, paths).where(r"value RLIKE '\\S'")
-    survey = _survey(texts)
-    arrays = [file.file for file in survey if file.is_array]
+    inspected = _inspect_files(texts)
+    arrays = [file.file for file in inspected if file.is_array]
     if arrays:
         is_array = F.col("file").isin(arrays)
         elements = _elements(_texts(spark, paths, wholetext=True).where(is_array))
         texts = texts.where(~is_array).union(elements)
-        survey = [*(file for file in survey if not file.is_array), *_survey(elements)]
+        inspected = [*(file for file in inspected if not file.is_array), *_inspect_files(elements)]
     record = F.from_json("value", _EVENT_RECORD, _EVENT_OPTIONS)
-    return _tidy_events(texts.select(F.inline(F.array(record)), _export_fields(survey).alias(schemas.EXPORT_FIELDS)))
+    return _tidy_events(texts.select(F.inline(F.array(record)), _export_fields(inspected).alias(schemas.EXPORT_FIELDS)))
 
 
 def stream_events(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -108,7 +108,7 @@ def _texts(spark: SparkSession, paths: Sequence[str], wholetext: bool = False) -
     return texts.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS split", "value")
 
 
-def _survey(texts: DataFrame) -> list[Row]:
+def _inspect_files(texts: DataFrame) -> list[Row]:
     """For each ``file``: whether it ``is_array``, and which of the known ``fields`` any of its records has."""
     members = F.col("members")
     # Null metadata stands for a null address; only objects that never name one show the field to be absent.
@@ -143,10 +143,10 @@ def _elements(documents: DataFrame) -> DataFrame:
     return scratch.stage(values.fillna("null").repartition(tasks_for(documents)))
 
 
-def _export_fields(survey: Iterable[Row]) -> Column:
+def _export_fields(inspected: Iterable[Row]) -> Column:
     """The fields of the export to which the column ``file`` belongs."""
     members, fields = defaultdict(list), defaultdict(set)
-    for found in survey:
+    for found in inspected:
         folder, _, name = found.file.rpartition("/")
         export = (folder, found.is_array) if name.startswith("part-") else found.file
         members[export].append(found.file)

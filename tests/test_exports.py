@@ -55,6 +55,11 @@ def test_stray_quotes_and_short_rows_are_read_but_surplus_cells_and_open_quotes_
         exports.read_csv(spark, str(tmp_path / "odd.csv")).count()
 
 
+def test_bytes_of_another_encoding_cost_no_more_than_their_own_character(spark, tmp_path):
+    (tmp_path / "latin.csv").write_bytes("a,b\r\nñ,Bogotá\r\n\r\n".encode("latin-1"))
+    assert_rows(exports.read_csv(spark, str(tmp_path / "latin.csv")), [("\ufffd", "Bogot\ufffd")])
+
+
 def test_files_must_agree_on_their_header(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2")
     (tmp_path / "two.csv").write_text("b,a\n2,1")
@@ -80,7 +85,7 @@ def test_both_jobs_set_malformed_rows_aside(spark, warehouse, source_dir, tmp_pa
 def test_a_folder_of_an_array_and_of_lines_loses_no_event(warehouse, source_dir):
     folder = source_dir / ingestion.EVENTS_FILE
     write_lines(folder / "lines.json", map(event, range(100)))
-    (folder / "array ñ.json").write_text("﻿\n " + json.dumps([*map(event, range(100, 300))], indent=1))
+    (folder / "array ñ#1?+%20.json").write_text("\ufeff\n " + json.dumps([*map(event, range(100, 300))], indent=1))
     assert ingestion.load_events(warehouse, str(folder)) == 0
     assert_rows(warehouse.read(EVENTS).select("event_id"), [(str(number),) for number in range(300)])
 
