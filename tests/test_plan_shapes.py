@@ -83,7 +83,7 @@ def test_a_few_questions_do_not_move_the_index(search_plan):
 
 
 def test_many_questions_go_in_blocks_to_a_much_larger_index(search_plan, monkeypatch):
-    monkeypatch.setattr(top_k, "FEW_QUESTIONS_BYTES", 0)
+    monkeypatch.setattr(top_k, "FEW_QUESTIONS", 0)
     monkeypatch.setattr(top_k, "BROADCAST_BLOCK_BYTES", 10 * 4 * 384)
     plan = search_plan(30)
     assert plan.count("MapInArrow") == 3 and re.findall(r"Exchange \w+\((\w+)", plan) == ["question_id"]

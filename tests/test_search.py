@@ -95,9 +95,9 @@ def test_pruned_lexical_search_equals_scoring_every_pair(spark, monkeypatch, k,
     assert_rows(hits, tf_idf_hits(asked, chunks, k, max_distance))
 
 
-@pytest.mark.parametrize("few_bytes", [0, top_k.FEW_QUESTIONS_BYTES])
-def test_equal_vectors_are_searched_once_also_in_several_blocks(spark, monkeypatch, few_bytes):
-    monkeypatch.setattr(top_k, "FEW_QUESTIONS_BYTES", few_bytes)
+@pytest.mark.parametrize("few", [0, top_k.FEW_QUESTIONS])
+def test_equal_vectors_are_searched_once_also_in_several_blocks(spark, monkeypatch, few):
+    monkeypatch.setattr(top_k, "FEW_QUESTIONS", few)
     monkeypatch.setattr(top_k, "BROADCAST_BLOCK_BYTES", 50)
     distinct, chunks = (np.random.default_rng(n).normal(size=(n, 4)).astype(np.float32) for n in (9, 100))
     questions, searched, rank = np.tile(distinct, (20, 1)), spark.sparkContext.accumulator(0), exact.rank_dense
