@@ -8,7 +8,6 @@ Finished rows leave the matrix. The ids equal those of the tiktoken library.
 import heapq
 import re
 from collections.abc import Iterator, Mapping
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,34 +40,36 @@ _BLOCK_BYTES = 2 << 20
 
 
 def encode(
-    docs: DataFrame, ranks: Mapping[bytes, int], text_col: str = "text", pattern: str = SPLIT_PATTERN
+    docs: DataFrame,
+    ranks: Mapping[bytes, int],
+    text_col: str = "text",
+    pattern: str = SPLIT_PATTERN,
+    round_trip: bool = False,
 ) -> DataFrame:
-    """Add ``ids``, the tokens of each text. Null and empty texts have none, and no string is special."""
-    vocabulary = _Vocabulary(ranks)
+    """Add ``ids``, the tokens of each text. Null and empty texts have none, and no string is special.
+
+    ``round_trip`` also adds what ``decode`` would, without a second Python worker for each task.
+    """
+    vocabulary, tokens = _Vocabulary(ranks), _tokens_by_id(ranks)
 
     def encode_block(texts: Texts) -> list:
         compiled = regex.compile(pattern)
-        by_text = [_split(text.decode(errors="replace"), compiled) for text in texts]
-        values = pa.array(list(chain.from_iterable(by_text)), pa.large_string()).cast(pa.large_binary())
-        pieces = Tokens(values, blocks.bounds_of([len(own) for own in by_text]))
+        by_text = [pa.array(_split(text.decode(errors="replace"), compiled), pa.large_binary()) for text in texts]
+        pieces = Tokens(pa.concat_arrays(by_text), blocks.bounds_of([len(own) for own in by_text]))
         distinct, places = pieces.distinct()
         encoded = vocabulary.encode(distinct).take(places)
-        return [blocks.lists(encoded.values, encoded.offsets.to_numpy()[pieces.bounds])]
+        ids = blocks.lists(encoded.values, encoded.offsets.to_numpy()[pieces.bounds])
+        return [ids, _decode(ids, tokens)] if round_trip else [ids]
 
-    return blocks.measure_texts(docs, text_col, encode_block, "ids array<int>", _BLOCK_BYTES)
+    fields = "ids array<int>, decoded binary" if round_trip else "ids array<int>"
+    return blocks.measure_texts(docs, text_col, encode_block, fields, _BLOCK_BYTES)
 
 
 def decode(rows: DataFrame, ranks: Mapping[bytes, int], ids_col: str = "ids") -> DataFrame:
     """Add ``decoded``, the bytes that the ids stand for. It is null for a null list or a null or unknown id."""
     tokens = _tokens_by_id(ranks)
-
-    def decode_block(id_lists: pa.ListArray) -> list:
-        ids = id_lists.flatten().fill_null(-1).to_numpy()
-        parts = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
-        bounds = blocks.bounds_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
-        return [pc.if_else(id_lists.is_valid(), pc.binary_join(blocks.lists(parts, bounds), b""), None)]
-
-    return blocks.with_fields(rows, blocks.by_blocks(column(ids_col), decode_block, "decoded binary"))
+    decoded = blocks.by_blocks(column(ids_col), lambda id_lists: [_decode(id_lists, tokens)], "decoded binary")
+    return blocks.with_fields(rows, decoded)
 
 
 class _Vocabulary:
@@ -110,6 +111,13 @@ class _Vocabulary:
         return blocks.lists(symbols[blocks.ranges(starts, counts)], blocks.bounds_of(counts))
 
 
+def _decode(id_lists: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
+    ids = id_lists.flatten().fill_null(-1).to_numpy()
+    parts = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
+    bounds = blocks.bounds_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
+    return pc.if_else(id_lists.is_valid(), pc.binary_join(blocks.lists(parts, bounds), b""), None)
+
+
 def _split(text: str, pattern: "regex.Pattern") -> list[str]:
     as_symbols, n_newer = re.subn(rf"[^\x00-\xFF](?<=[{_NEWER_CHARACTERS}])", "?", text)
     if n_newer:

@@ -99,8 +99,7 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes that those ids decode to."""
     ranks = read_ranks(tokenizer_file(BYTE_VOCABULARY))
-    encoded = byte_bpe.encode(_documents(spark, data_dir), ranks).select("doc_id", "ids")
-    return byte_bpe.decode(encoded, ranks).select(
+    return byte_bpe.encode(_documents(spark, data_dir), ranks, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -17,6 +17,7 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 def assert_like_tiktoken(spark, ranks, texts):
     library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     rows = by_id(decode(encode(documents(spark, texts), ranks), ranks))
+    assert by_id(encode(documents(spark, texts), ranks, round_trip=True)) == rows
     assert [row.ids for row in rows] == [library.encode_ordinary(text or "") for text in texts]
     assert [bytes(row.decoded).decode() for row in rows] == [text or "" for text in texts]
 
