@@ -22,7 +22,6 @@ from deskmart.operators.sizing import shuffle_partitions
 UNDETERMINED = "und"
 
 _LETTERS = bytes(byte > 127 or chr(byte).isalpha() for byte in range(256))
-_EXCERPT_CHARS = 512
 _PIECE_BYTES = 512
 _LEVEL = 5
 # Without these, zstandard would store a piece of a few words as it is, at one size for all languages.
@@ -35,18 +34,19 @@ def train_dictionaries(
     lang_col: str = "lang",
     max_examples: int = 256,
     max_total_examples: int = 65_536,
+    excerpt_chars: int = 512,
 ) -> dict[str, bytes]:
-    """A dictionary for each language, from one excerpt each of at most ``max_examples`` distinct texts.
+    """A dictionary for each language, from ``excerpt_chars`` each of at most ``max_examples`` distinct texts.
 
     Very many languages share ``max_total_examples`` evenly, which bounds the model. Rows without a language or
     without a letter, and those marked ``und``, teach nothing.
     """
     text = column(text_col).cast("string")
-    start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - _EXCERPT_CHARS, F.lit(1))).cast("int") + 1
+    start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - excerpt_chars, F.lit(1))).cast("int") + 1
     excerpts = docs.where(text.rlike(r"\p{L}")).select(
         column(lang_col).cast("string").alias("lang"),
         F.xxhash64(text).alias("draw"),
-        text.substr(start, F.lit(_EXCERPT_CHARS)).cast("binary").alias("excerpt"),
+        text.substr(start, F.lit(excerpt_chars)).cast("binary").alias("excerpt"),
     )
     # The draw is narrowed in two steps, so that no task hears from every partition about the commonest language.
     heats = excerpts.where(F.col("lang") != UNDETERMINED).withColumn(

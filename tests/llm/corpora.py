@@ -15,8 +15,8 @@ ODD_TEXTS = [
     "one",
     "Two words",
     "  three  WORDS here ",
-    "\x00 nul \x1c separators\x85 and\xa0other spaces　",
-    "ÉCOLE école İstanbul ǅ ß ẞ ﬁ é ﻿ �",
+    "\x00 nul \x1c separators\x85 and\xa0other spaces\u3000",
+    "ÉCOLE école İstanbul ǅ ß ẞ ﬁ é \ufeff \ufffd",
     "日本語のテキストには空白がありません。" * 20,
     "emoji 👩‍👩‍👧 😀😀😀 𝒳 ½ ² ٣",
     "it's I'LL we've <|endoftext|> <s> </s> <unk> <0x41> ▁marked ▁▁ 12345",
