@@ -40,16 +40,18 @@ def remove_repeated_passages(
     key, firsts = blocks.unused_name(), blocks.unused_name()
     keyed = docs.withColumn(key, blocks.document_key(id_col, text_col))
     texts = keyed.select(F.col(f"{key}.*"), column(text_col).alias("text"))
+    # Shuffled rows are the cost of this job, so a chunk's two offsets travel as one number, doubled to make room for
+    # a last bit that says whether the chunk is unique.
     first_chunks = (
         with_chunks(texts, "text", radius)
         .select("id", "text_hash", F.inline("chunks"))
+        .withColumn("place", F.expr("(bigint(byte_start) << 32) + (bigint(byte_end - byte_start) << 1)"))
         .groupBy("digest_high", "digest_low")
-        .agg(F.min(F.struct("id", "text_hash", "byte_start", "byte_end")).alias("first"), F.count("*").alias("copies"))
-        .select("first.*", (F.col("copies") == 1).alias("is_unique"))
-        .groupBy(F.struct("id", "text_hash").alias(key))
-        .agg(F.sort_array(F.collect_list(F.struct("byte_start", "byte_end", "is_unique"))).alias(firsts))
+        .agg(F.min(F.struct("id", "text_hash", "place")).alias("first"), F.count("*").alias("copies"))
+        .groupBy(F.col("first").dropFields("place").alias(key))
+        .agg(F.sort_array(F.collect_list(F.expr("first.place + int(copies = 1)"))).alias(firsts))
     )
-    own = F.coalesce(firsts, F.array())
+    own = F.transform(F.coalesce(firsts, F.array()), _unpack)
     text_bytes = blocks.utf8(text_col)
 
     def long_gaps(chunks: Column) -> Column:
@@ -119,6 +121,11 @@ def _sliding_max(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _unpack(place: Column) -> Column:
+    start, length = F.shiftright(place, 32).cast("int"), F.shiftright(place % (1 << 32), 1).cast("int")
+    return F.struct(start.alias("byte_start"), (start + length).alias("byte_end"), (place % 2 == 1).alias("is_unique"))
+
+
 def _size(span: Column) -> Column:
     return span["byte_end"] - span["byte_start"]
 
