@@ -45,6 +45,11 @@ GENERATORS = (
     Generator("phone", r"[(0-9][ ()./0-9-]{5,18}[0-9]"),
 )
 
+# Every match of an e-mail generator holds the first of these, and every other match the second. They are much
+# cheaper to look for, and a text without them is spared those generators.
+_ADDRESS_HINT = r"\.(?:[\w-]| ?[\])}])|[Dd][Oo][Tt][ \])}]"
+_NUMBER_HINT = r"[0-9:]"
+
 # Words that announce each kind, and words and units that go with other numbers, in four languages.
 CUES = {
     "email": ("email", "e-mail", "mail", "contact", "write", "correo", "courriel", "kontakt"),
@@ -66,9 +71,10 @@ def candidates(text: Column) -> Column:
     ``is_base`` and an array of small non-negative ``features``.
     """
 
-    def scan(number: int, generator: Generator) -> Column:
+    def scan(number: int, generator: Generator, has_hint: Column) -> Column:
+        can_match = has_hint["address" if generator.kind == "email" else "number"]
         return let(
-            F.regexp_extract_all(text, F.lit(generator.pattern), 0),
+            F.when(can_match, F.regexp_extract_all(text, F.lit(generator.pattern), 0)),
             lambda values: F.struct(
                 F.lit(number).alias("generator"),
                 F.lit(generator.kind).alias("kind"),
@@ -78,7 +84,8 @@ def candidates(text: Column) -> Column:
             ),
         )
 
-    scans = F.array(*(scan(number, generator) for number, generator in enumerate(GENERATORS)))
+    hints = F.struct(text.rlike(_ADDRESS_HINT).alias("address"), text.rlike(_NUMBER_HINT).alias("number"))
+    scans = let(hints, lambda has_hint: F.array(*(scan(*numbered, has_hint) for numbered in enumerate(GENERATORS))))
     return F.flatten(F.transform(F.filter(scans, lambda found: found["gaps"].isNotNull()), _describe_matches))
 
 
