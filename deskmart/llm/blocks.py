@@ -25,6 +25,8 @@ WORDS = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
 ALPHANUMERICS = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_SHORT_WORD_BYTES = 32
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -54,8 +56,7 @@ class Tokens:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each token."""
-        values, codes = self.distinct()
-        return hashes_of(values)[codes]
+        return word_hashes(self.values)
 
     def spaced(self) -> "Texts":
         """Each token followed by one space, so that a run of tokens is one slice of the bytes."""
@@ -154,6 +155,27 @@ def hashes_of(values: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, Texts.of(values)), np.uint64, len(values))
 
 
+def word_hashes(values: pa.Array) -> np.ndarray:
+    """Another 64-bit hash, much faster on short strings: all of them take in eight bytes at a time together."""
+    words = Texts.of(values)
+    eight_bytes_from = np.ndarray(len(words.raw) + 1, "<u8", words.raw + bytes(8), strides=(1,))
+    hashes = words.lengths.view(np.uint64) * _GOLDEN_RATIO
+    unfinished, starts, left = np.arange(len(words)), words.bounds[:-1], words.lengths
+    for _ in range(_SHORT_WORD_BYTES // 8):
+        hashes[unfinished] = _scramble(hashes[unfinished] ^ eight_bytes_from[starts] & _LOW_BYTES[np.minimum(left, 8)])
+        longer = np.flatnonzero(left > 8)
+        unfinished, starts, left = unfinished[longer], starts[longer] + 8, left[longer] - 8
+    hashes[unfinished] = hashes_of(values.take(unfinished))
+    return hashes
+
+
+def _scramble(values: np.ndarray) -> np.ndarray:
+    """The finaliser of SplitMix64 (Steele et al., 2014)."""
+    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
+    values = (values ^ values >> 27) * 0x94D049BB133111EB
+    return values ^ values >> 31
+
+
 def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """One hash for each ordered pair of hashes."""
     mixed = left * _GOLDEN_RATIO
