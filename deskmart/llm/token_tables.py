@@ -21,7 +21,8 @@ from deskmart.sources import scratch
 COMMON_TOKENS = 1 << 19
 
 _LONGEST_COMMON_BYTES = 48
-_BLOCK_BYTES = 4 << 20
+# Larger blocks repeat fewer tokens on the way to the aggregation.
+_COUNTING_BLOCK_BYTES = 4 << 20
 
 Splitter = Callable[[Texts], Tokens]
 
@@ -30,12 +31,12 @@ def count_tokens(docs: DataFrame, text_col: str, split: Splitter, chosen: Column
     """Each distinct ``token`` with its ``frequency`` in all rows and its ``chosen_frequency`` in the chosen ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts, is_chosen in blocks.flagged_blocks(batches, _BLOCK_BYTES):
+        for texts, is_chosen in blocks.flagged_blocks(batches, _COUNTING_BLOCK_BYTES):
             tokens, places = split(texts).distinct()
             counts = np.bincount(places)
             yield pa.record_batch({"token": tokens.cast(pa.binary()), "all": counts, "chosen": counts * is_chosen})
 
-    flagged = docs.select(blocks.utf8(text_col), F.lit(True) if chosen is None else chosen)
+    flagged = docs.select(blocks.utf8(text_col), F.lit(True) if chosen is None else chosen).toDF("text", "is_chosen")
     partial = flagged.mapInArrow(count, "token binary, all long, chosen long")
     return partial.groupBy("token").agg(F.sum("all").alias("frequency"), F.sum("chosen").alias("chosen_frequency"))
 
@@ -50,21 +51,24 @@ def sum_over_tokens(
     """
     values = table.drop("token", "frequency").schema
     common = _most_frequent(table, common_tokens)
-    common_names = common["token"].combine_chunks().cast(pa.large_binary())
-    # The extra zero is what a token adds that is not among them.
+    hashes, by_hash = np.unique(blocks.word_hashes(common["token"].combine_chunks()), return_index=True)
+    common = common.take(by_hash)
+    # The extra entry, without a name or a value, stands for all other tokens.
+    names = pa.concat_arrays([*common["token"].cast(pa.large_binary()).chunks, pa.array([b""], pa.large_binary())])
     common_values = [np.append(common[name].to_numpy(), 0) for name in values.names]
 
     def add_common(block: Texts) -> list:
         tokens = split(block)
         distinct, places = tokens.distinct()
-        entries = pc.index_in(distinct, common_names).fill_null(-1).to_numpy()[places]
+        guesses = np.searchsorted(hashes, blocks.word_hashes(distinct))
+        entries = np.where(pc.equal(names.take(guesses), distinct), guesses, -1)[places]
         pairs, counts = np.unique((tokens.owners() << 32 | places)[entries < 0], return_counts=True)
         rare = pa.StructArray.from_arrays([distinct.take(pairs & 0xFFFFFFFF), counts], ["token", "occurrences"])
         rare_lists = blocks.lists(rare, np.searchsorted(pairs >> 32, np.arange(len(block) + 1)))
         return [rare_lists, *(blocks.sums(by_entry[entries], tokens.bounds) for by_entry in common_values)]
 
     fields = f"rare array<struct<token: binary, occurrences: int>>, {values.toNullable().toDDL()}"
-    partial = blocks.measure_texts(texts, "text", add_common, fields, _BLOCK_BYTES).drop("text")
+    partial = blocks.measure_texts(texts, "text", add_common, fields).drop("text")
     # The row numbers are written down before anything is joined on them, so a repeated task cannot change them.
     partial = scratch.stage(partial.withColumn("row", F.monotonically_increasing_id()))
     rest = (
