@@ -54,7 +54,9 @@ def drop_near_duplicates(
     )
     marked = with_fingerprints(keyed.drop("row"), "text", shingle_words)
     survivors = _with_roots(marked, max_distance).groupBy("root").agg(F.min("id").alias("id"))
-    return keyed.drop("text").dropDuplicates(["id"]).join(survivors, "id", "left_semi").select("row.*")
+    # With exactly the type of the stored keys, removing repeated rows and joining share one shuffle of the texts.
+    rows = keyed.select(F.col("id").cast(survivors.schema["id"].dataType), "row").dropDuplicates(["id"])
+    return rows.join(survivors, "id", "left_semi").select("row.*")
 
 
 def with_fingerprints(docs: DataFrame, text_col: str = "text", shingle_words: int = 3) -> DataFrame:
