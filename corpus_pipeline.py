@@ -40,13 +40,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``ids`` and ``n_tokens``, and whether the ids decode to its text. A null text has no ids."""
     ranks = read_ranks(tokenizer_file(BYTE_VOCABULARY))
-    texts = docs.select("doc_id", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
-    decoded = byte_bpe.decode(byte_bpe.encode(texts, ranks).drop("text"), ranks)
-    return decoded.select(
+    return byte_bpe.encode(docs, ranks, round_trip=True).select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),
-        (F.sha2("decoded", 256) == F.col("text_sha256")).alias("round_trip_ok"),
+        (F.col("decoded").cast("string") == F.coalesce("text", F.lit(""))).alias("round_trip_ok"),
     )
 
 
