@@ -2,8 +2,10 @@
 
 Within every window of words, the k-gram with the smallest hash is kept as a fingerprint. A window that a document
 shares with a benchmark item has the same smallest k-gram in both, so joining fingerprints misses no shared window.
-Each hit is then extended over the words themselves, to the left and right, so a hash collision reports nothing.
+Each hit is then extended to the left and right into whole windows, which count only if an item has the same words.
 
+A hit meets its fingerprint once, however many items have it. So a stock phrase in a million documents and in a
+thousand items makes a million rows, not a billion; a document meets only the items that it shares a window with.
 A bit filter of fixed maximum size spares the shuffle nearly all fingerprints that no item has. The benchmark
 itself is joined, and may be of any size.
 """
@@ -13,13 +15,13 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.functions.columns import column
 from deskmart.llm import blocks
 from deskmart.llm.blocks import Texts, Tokens
-from deskmart.operators.skew import many_to_many_join
+from deskmart.operators.skew import many_to_many_join, skew_join
 from deskmart.sources import scratch
 
 # A window holds this many k-grams. Few and long ones keep stock phrases from meeting in the join.
@@ -60,22 +62,18 @@ def find_contamination(
     # The row numbers are written down before anything is joined on them, so a repeated task cannot change them.
     suspects = scratch.stage(texts.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
-    items = items.drop("position").withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
-    runs = many_to_many_join(suspects.select("row", F.inline("anchors")), items, "fingerprint").select(
-        "row",
-        "item_id",
-        "need",
-        (F.col("position") - _common_prefix(F.reverse("before"), F.reverse("item_before"))).alias("start"),
-        (F.col("position") + _common_prefix(F.col("onward"), F.col("item_onward"))).alias("end"),
-    )
+    fingerprints = items.select("fingerprint", "need").distinct()
+    hits = skew_join(suspects.select("row", F.inline("anchors")), fingerprints, "fingerprint")
+    passages = scratch.stage(_extend(items).select("passage", "item_id").distinct())
+    shared = scratch.stage(skew_join(_extend(hits), passages.select("passage").distinct(), "passage", "left_semi"))
+
     covered = F.transform(F.collect_set(F.struct("start", "end")), lambda run: F.sequence(run["start"], run["end"] - 1))
-    hits = (
-        runs.where("end - start >= need")
-        .groupBy("row")
-        .agg(F.array_distinct(F.flatten(covered)).alias("hit_words"), F.collect_set("item_id").alias("item_ids"))
-    )
+    hit_words = shared.groupBy("row").agg(F.array_distinct(F.flatten(covered)).alias("hit_words"))
+    leaks = many_to_many_join(shared.select("row", "passage").distinct(), passages, "passage")
+    item_ids = leaks.groupBy("row").agg(F.collect_set("item_id").alias("item_ids"))
     found = (F.sort_array(F.coalesce(name, F.array())).alias(name) for name in ("hit_words", "item_ids"))
-    return suspects.join(hits, "row", "left").select(F.col("id").alias(id_col), "n_words", *found)
+    joined = suspects.join(hit_words.join(item_ids, "row"), "row", "left")
+    return joined.select(F.col("id").alias(id_col), "n_words", *found)
 
 
 def drop_contaminated(
@@ -164,6 +162,15 @@ def _words(texts: Texts) -> Tokens:
     return texts.lower().split(blocks.ALPHANUMERICS)
 
 
-def _common_prefix(words: Column, others: Column) -> Column:
-    agree = F.zip_with(words, others, lambda word, other: F.coalesce(word == other, F.lit(False)))
-    return (F.array_position(F.array_append(agree, False), False) - 1).cast("int")
+def _extend(anchors: DataFrame) -> DataFrame:
+    """One row for each run of ``need`` words through an anchor: its ``start``, ``end`` and text, the ``passage``."""
+    n_before, left, need = F.size("before"), F.col("words_to_the_left"), F.col("need")
+    words = F.slice(F.concat("before", "onward"), n_before - left + 1, need)
+    start = F.col("position") - left
+    return (
+        anchors.withColumn("words_to_the_left", F.explode(F.sequence(F.lit(0), n_before)))
+        .where((left < need) & (left + F.size("onward") >= need))
+        .withColumns({"start": start, "end": start + need.cast("int"), "passage": words.cast("array<string>")})
+        .withColumn("passage", F.array_join("passage", " "))
+        .drop("fingerprint", "need", "position", "before", "onward", "words_to_the_left")
+    )

@@ -5,7 +5,9 @@ import random
 import numpy as np
 import pytest
 
+from deskmart.llm import decontamination
 from deskmart.llm.decontamination import drop_contaminated, find_contamination, winnow
+from deskmart.operators.skew import many_to_many_join
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
@@ -36,6 +38,25 @@ def test_text_of_two_words_is_exact_despite_all_its_ties(spark, window):
     assert_exact(spark, texts, list(enumerate(items)), window)
 
 
+def test_stock_phrases_and_stutters_do_not_pair_every_document_with_every_item(spark, monkeypatch):
+    joined_rows = []
+
+    def counted_join(*arguments):
+        joined = many_to_many_join(*arguments)
+        joined_rows.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(decontamination, "many_to_many_join", counted_join)
+    nine_words = "which of the following statements is the most likely"
+    items = [*((number, f"q{number} {nine_words} a{number}") for number in range(100)), (100, "0 " * 300)]
+    texts = [*(f"d{number} {nine_words} e{number}" for number in range(100)), f"{nine_words} a7", "0 " * 400]
+
+    rows = assert_exact(spark, texts, items)
+
+    assert [row.item_ids for row in rows] == [[]] * 100 + [[7], [100]]
+    assert joined_rows == [2]
+
+
 def test_winnowing_keeps_a_fraction_of_the_positions_and_leaves_no_window_out():
     hashes = np.random.default_rng(1).integers(0, 2**64, 5000, np.uint64)
     positions, _ = winnow(hashes, np.arange(5000, 0, -1), window=10)
