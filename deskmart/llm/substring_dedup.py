@@ -31,7 +31,7 @@ def remove_repeated_passages(
 
     Chunks have about ``2 * radius`` bytes. A run of repeated chunks is removed if it has ``min_bytes``, so common
     phrases stay, as do the ragged ends of a passage, which share their chunks with other text. The defaults
-    catch passages from about 40 words on.
+    catch passages from about 40 words on. A phrase that is repeated back to back is a passage like any other.
 
     Adds ``removed_spans`` (byte offsets into the original text), ``removed_bytes``, and ``shared_bytes``, which
     counts first occurrences too. A null text stays null and an empty one empty. Rows that agree in id and text are
@@ -106,7 +106,9 @@ def _chunk_starts(texts: Texts, radius: int) -> np.ndarray:
     heights[blocks.ranges(padded.bounds[:-1], np.full(len(texts), margin))] = 0
 
     tallest = _sliding_max(np.pad(heights, radius), radius)
-    peaks = np.flatnonzero((heights > tallest[: len(heights)]) & (heights >= tallest[radius + 1 :]))
+    before, after = tallest[: len(heights)], tallest[radius + 1 :]
+    # Of equal heights the first wins. But where a few words recur, each of them must, or there would be no cut at all.
+    peaks = np.flatnonzero((heights + (heights >> 17) > before) & (heights >= after))
     is_cut = np.zeros(len(texts.raw), bool)
     is_cut[peaks - margin * np.searchsorted(padded.bounds, peaks, "right")] = True
     return texts.starts(is_cut)

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from deskmart.llm.substring_dedup import gear_hashes, remove_repeated_passages, with_chunks
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
@@ -48,6 +49,15 @@ def test_planted_passages_stay_once_and_other_text_is_left_alone(spark):
         assert text[start:end].strip() in passages[row.doc_id % 100]
 
 
+@pytest.mark.parametrize("phrase", ["spam ", "buy now ", "ñu é\n"])
+def test_a_passage_that_only_stutters_is_found_too(spark, phrase):
+    texts = [f"{prose(seed, 40)} {phrase * 51}{prose(seed + 100, 40)}" for seed in range(5)]
+    for row, text in zip(by_id(remove_repeated_passages(documents(spark, texts))), texts):
+        [(start, end)] = row.removed_spans
+        assert text.encode()[start:end].decode() in phrase * 51
+        assert end - start > len(phrase.encode()) * 30
+
+
 def test_removal_equals_one_pass_over_all_chunks_in_order(spark):
     draw = random.Random(3)
     texts = [" ".join(prose(draw.randrange(30), 35) for _ in range(draw.randrange(6))) for _ in range(80)]
