@@ -8,7 +8,7 @@ one begins. The second pass joins lines into records; only those that straddle s
 import csv
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmart.sources import splits
+
 # A quote opens a quoted cell only at the start of a cell, so a stray one, as in 5" disk, is harmless.
 _REST_OF_QUOTED_CELL = r'(?:[^"]|"")*"(?:[^,"][^,]*)?'
 _CELL = rf'(?:"{_REST_OF_QUOTED_CELL}|[^,"][^,]*|)'
@@ -34,7 +36,7 @@ def read_records(spark: SparkSession, path: str, multiline: bool = True) -> tupl
     line_end = "\r" if opening and "\r" in opening[0].rstrip("\r") else "\n"
     header = _cells(opening[0].split("\r")[0]) if opening else []
 
-    lines = _lines(spark, path, line_end)
+    lines = splits.located(spark.read.text(path, lineSep=line_end))
     began_in = _find_straddlers(lines) if multiline else {}
     assemble = partial(_assemble, began_in=began_in, header=header, line_end=line_end.encode())
     lines = lines.select("split", "place", "line")
@@ -52,23 +54,11 @@ def read_records(spark: SparkSession, path: str, multiline: bool = True) -> tupl
     return header, records.where(~F.col("record").isin(b"", b"\r")).withColumn("record", without_return)
 
 
-def _lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
-    lines = spark.read.text(path, lineSep=line_end).selectExpr(
-        "xxhash64(_metadata.file_path) AS file",
-        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
-        "_metadata.file_block_start AS place",
-        "_metadata.file_block_length < _metadata.file_size AS is_part",
-        "binary(value) AS line",
-    )
-    # Spark sizes splits anew for every action, by the cores that it has just then. This fixes them for both passes.
-    return DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.rdd(), lines._jdf.schema()), spark)
-
-
 def _find_straddlers(lines: DataFrame) -> dict[int, int]:
     """For each split that begins inside a quoted cell, the split in which that record began."""
 
     def try_both_cases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, parts in _by_split(batches):
+        for _, parts in splits.by_split(batches):
             if_outside, if_inside, closes = False, True, False
             for part in parts:
                 states = _ends_in_quotes(part["line"], if_inside)
@@ -80,9 +70,9 @@ def _find_straddlers(lines: DataFrame) -> dict[int, int]:
     schema = "file long, place long, split long, if_outside boolean, if_inside boolean, closes boolean"
     reports = lines.where("is_part").mapInArrow(try_both_cases, schema).collect()
     began_in = {}
-    for _, splits in groupby(sorted(reports), itemgetter(0)):
+    for _, own in groupby(sorted(reports), itemgetter(0)):
         is_inside, origin = False, None
-        for report in splits:
+        for report in own:
             if is_inside:
                 began_in[report.split] = origin
             if report.closes or not is_inside:
@@ -104,7 +94,7 @@ def _assemble(
         marks = (pa.repeat(mark, len(records)) for mark in (is_unclosed, pa.scalar(origin, pa.int64()), place))
         return pa.record_batch([records, *marks], ["record", "is_unclosed", "began_in", "place"])
 
-    for (split, place), parts in _by_split(batches):
+    for (split, place), parts in splits.by_split(batches):
         origin, expects_header = began_in.get(split), place == 0
         is_inside, unfinished = origin is not None, pa.array([], pa.binary())
         for part in parts:
@@ -141,16 +131,5 @@ def _ends_in_quotes(lines: pa.Array, starts_inside: bool) -> np.ndarray:
     return (flips[2:] - flips[last_set]) % 2 == 1
 
 
-def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], Iterator[pa.RecordBatch]]]:
-    """A partition's lines, grouped by their split and its place in the file."""
-
-    def parts() -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            changes = 1 + np.flatnonzero(np.diff(batch["split"].to_numpy()))
-            yield from (batch[start:end] for start, end in pairwise([0, *changes, len(batch)]))
-
-    return groupby(parts(), lambda part: (part["split"][0].as_py(), part["place"][0].as_py()))
-
-
 def _cells(record: str) -> list[str]:
     return next(csv.reader([record.rstrip("\r")]))

@@ -10,8 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from deskmart import schemas
 from deskmart.functions.cells import WHOLE_JSON_STRINGS, null_if_missing
 from deskmart.functions.columns import computed_once
-from deskmart.operators.sizing import tasks_for
-from deskmart.sources import csv_records, files, scratch
+from deskmart.sources import csv_records, files, json_arrays
 
 # RFC 4180: a quote is doubled and a backslash is an ordinary character. Spark's default would split a
 # quoted JSON cell over several columns.
@@ -80,17 +79,15 @@ def read_events(spark: SparkSession, *paths: str) -> DataFrame:
 
     Each file is JSON Lines or one JSON array, whatever the others are. It is also an export of its own, except that
     the ``part-*`` files of a folder make up one together. Finding an export's fields takes a pass over its records,
-    because the last one may bring a new field. Absent paths have no rows.
+    because the last one may bring a new field. Either form is read in parallel. Absent paths have no rows.
     """
     paths = [path for path in paths if files.exists(spark, path)]
-    texts = _texts(spark, paths).where(r"value RLIKE '\\S'")
-    inspected = _inspect_files(texts)
-    arrays = [file.file for file in inspected if file.is_array]
+    arrays = json_arrays.find_arrays(spark, paths)
+    lines = spark.read.text(paths).selectExpr("_metadata.file_path AS file", "value", "false AS is_array")
+    texts = lines.where(~F.col("file").isin(arrays) & F.col("value").rlike(r"\S"))
     if arrays:
-        is_array = F.col("file").isin(arrays)
-        elements = _elements(_texts(spark, paths, wholetext=True).where(is_array))
-        texts = texts.where(~is_array).union(elements)
-        inspected = [*(file for file in inspected if not file.is_array), *_inspect_files(elements)]
+        texts = texts.union(json_arrays.read_elements(spark, paths, arrays).withColumn("is_array", F.lit(True)))
+    inspected = _inspect_files(texts)
     record = F.from_json("value", _EVENT_RECORD, _EVENT_OPTIONS)
     return _tidy_events(texts.select(F.inline(F.array(record)), _export_fields(inspected).alias(schemas.EXPORT_FIELDS)))
 
@@ -103,11 +100,6 @@ def stream_events(spark: SparkSession, folder: str, files_per_batch: int | None
     return _tidy_events(reader.json(folder))
 
 
-def _texts(spark: SparkSession, paths: Sequence[str], wholetext: bool = False) -> DataFrame:
-    texts = spark.read.text(paths, wholetext)
-    return texts.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS split", "value")
-
-
 def _inspect_files(texts: DataFrame) -> list[Row]:
     """For each ``file``: whether it ``is_array``, and which of the known ``fields`` any of its records has."""
     members = F.col("members")
@@ -115,32 +107,15 @@ def _inspect_files(texts: DataFrame) -> list[Row]:
     has_ip = F.coalesce(F.array_contains(F.json_object_keys(members["metadata"]), "ip"), F.lit(True))
     nested = F.when(F.map_contains_key(members, "metadata") & has_ip, "metadata.ip")
     known = F.array_intersect(F.lit(_EVENT_RECORD.names), F.map_keys(members))
-    shapes = (
-        texts.withColumn("members", computed_once(F.from_json("value", "map<string, string>", WHOLE_JSON_STRINGS)))
-        .withColumn("line", F.monotonically_increasing_id())
-        .groupBy(
-            "file",
-            "split",
-            F.col("value").rlike(r"\A\s*\[\s*(?:[{\]]|\z)").alias("opens_array"),
-            F.concat_ws(" ", known, nested).alias("fields"),
-        )
-        .agg(F.min("line").alias("line"))
-    )
-    is_array = F.min_by("opens_array", F.struct("split", "line")).alias("is_array")
     fields = F.array_distinct(F.flatten(F.collect_set(F.split("fields", " ")))).alias("fields")
-    return shapes.groupBy("file").agg(is_array, fields).collect()
-
-
-def _elements(documents: DataFrame) -> DataFrame:
-    """The text of each element of the JSON arrays, dealt out at once. A broken array stays whole, as one text."""
-    text = F.ltrim("value", F.lit("\ufeff"))
-    # Spark ignores what follows a closing bracket, so the array is read as the first of two.
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",[]]")), "array<array<string>>", WHOLE_JSON_STRINGS)
-    elements = F.when(F.size("pair") == 2, F.get("pair", 0))
-    values = documents.withColumn("pair", computed_once(pair)).select(
-        "file", "split", F.explode(F.coalesce(elements, F.array("value"))).alias("value")
+    return (
+        texts.withColumn("members", computed_once(F.from_json("value", "map<string, string>", WHOLE_JSON_STRINGS)))
+        .select("file", "is_array", F.concat_ws(" ", known, nested).alias("fields"))
+        .distinct()
+        .groupBy("file", "is_array")
+        .agg(fields)
+        .collect()
     )
-    return scratch.stage(values.fillna("null").repartition(tasks_for(documents)))
 
 
 def _export_fields(inspected: Iterable[Row]) -> Column:

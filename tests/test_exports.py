@@ -1,4 +1,4 @@
-"""Large CSV files, and event exports of mixed age and form. All rows are made up, and some deliberately corrupted."""
+"""Large files, and event exports of mixed age and form. All rows are made up, and some deliberately corrupted."""
 
 import csv
 import json
@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskmart.plans import ingestion, training_text
-from deskmart.sources import exports
+from deskmart.sources import exports, json_arrays
 from deskmart.sources.warehouse import EVENTS, VISITS
 from tests.comparison import assert_rows
 from tests.samples import customer, event, visit, write_csv
@@ -90,6 +90,51 @@ def test_a_folder_of_an_array_and_of_lines_loses_no_event(warehouse, source_dir)
     assert_rows(warehouse.read(EVENTS).select("event_id"), [(str(number),) for number in range(300)])
 
 
+def array_elements(spark, folder):
+    paths = [str(folder)]
+    rows = json_arrays.read_elements(spark, paths, json_arrays.find_arrays(spark, paths)).collect()
+    by_file = {}
+    for row in rows:
+        by_file.setdefault(row.file.rpartition("/")[2], []).append(row.value)
+    return by_file
+
+
+@pytest.mark.parametrize("split_bytes", [1500, 1_000_000])
+def test_arrays_are_read_element_for_element_wherever_splits_and_batches_end(spark, tmp_path, configure, split_bytes):
+    draw = random.Random(1)
+
+    def text():
+        return "".join(draw.choices(["a", '"', "\\", "}", "},{", "[", "]", "\n", "é"], k=draw.randrange(9)))
+
+    records = [{"id": number, text(): text(), "more": [{text(): {}}, [text()]]} for number in range(150)]
+    records[70:73] = [{"long": '}, {"' * 1000, "deep": [{}] * 1500}, None, 5]
+    (tmp_path / "one_line").write_text(json.dumps(records, ensure_ascii=False), encoding="utf-8")
+    (tmp_path / "indented").write_text(json.dumps([*records, [{}]], indent=0) + "\n" * 2000)
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 23)
+
+    found = array_elements(spark, tmp_path)
+
+    for name, expected in {"one_line": records, "indented": [*records, [{}]]}.items():
+        assert sorted(json.dumps(json.loads(value)) for value in found[name]) == sorted(map(json.dumps, expected))
+
+
+def test_a_large_broken_array_is_set_aside_as_written_in_small_pieces(spark, tmp_path, configure):
+    whole = json.dumps([{"id_evento": number} for number in range(200)])
+    broken = {"cut": whole[:-1], "comma": whole.replace("100},", "100}"), "twice": whole + whole}
+    for name, content in {"whole": whole, **broken}.items():
+        (tmp_path / name).write_text(content)
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+
+    found = array_elements(spark, tmp_path)
+
+    for name, content in broken.items():
+        assert sorted("".join(found[name])) == sorted(content)
+        assert all(piece in content and len(piece) < 1100 for piece in found[name])
+    events = exports.parsed_rows(exports.read_events(spark, str(tmp_path)))
+    assert_rows(events.select("id_evento"), [(str(number),) for number in range(200)])
+
+
 def test_what_follows_an_array_is_not_passed_over(warehouse, tmp_path):
     write_lines(tmp_path / "two arrays.json", [[event(1)], [event(2)]])
     assert ingestion.load_events(warehouse, str(tmp_path)) == 1
