@@ -7,7 +7,7 @@ never been stored, or whose tables have been reloaded since, is computed in full
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.functions.times import on_days, utc_day
@@ -18,10 +18,11 @@ from deskmart.plans.visit_counts import add_to_recurrence
 from deskmart.plans.visit_updates import changed_rows, finish_pending_merge
 from deskmart.sources import scratch
 from deskmart.sources.published import PublishedTable
-from deskmart.sources.warehouse import CUSTOMERS, DAY, EVENTS, VISITS, Table, Warehouse
+from deskmart.sources.warehouse import CUSTOMERS, DAY, EVENTS, NO_DAY, VISITS, Table, Warehouse
 
 # A total this much smaller than the amounts that cancelled in it has lost too many digits to be kept.
 _MAX_CANCELLATION = 1e6
+_LATENCY_GROUP = ("plataforma", "event_name")
 
 
 def prepare(warehouse: Warehouse) -> None:
@@ -67,21 +68,35 @@ def refresh_segment_value(warehouse: Warehouse, kpi: PublishedTable) -> None:
 
 
 def refresh_platform_latency(warehouse: Warehouse, kpi: PublishedTable) -> None:
-    """Add up stored daily sums over the days that remain, so that an expiry reads no event."""
+    """Add up stored daily sums, so that a load reads only the events of its days, and an expiry reads none."""
     daily, load = PublishedTable(kpi.spark, f"{kpi.root}/daily"), warehouse.load_id(EVENTS)
-    group = ["plataforma", "event_name"]
     summed, stored = daily.current(), kpi.current()
     if summed is None or summed.notes["load"] != load:
-        sums = F.sum("latencia_ms").alias("total"), F.count("latencia_ms").alias("measured"), F.count("*").alias("all")
-        daily.replace(warehouse.read(EVENTS).groupBy(DAY, *group).agg(*sums), load=load)
+        _sum_changed_days(warehouse, daily, summed.notes.get("signatures", {}) if summed else {}, load)
     days = warehouse.days(EVENTS)
     notes = {"load": load, "days": [day.isoformat() for day in days]}
     if stored is None or stored.notes != notes:
-        remaining = daily.read().where(on_days(DAY, days) | F.col(DAY).isNull()).groupBy(group)
+        remaining = daily.read().where(on_days(DAY, days) | F.col(DAY).isNull()).groupBy(*_LATENCY_GROUP)
         mean = F.try_divide(F.sum("total"), F.sum("measured"))
         kpi.replace(remaining.agg(mean.alias("latencia_promedio"), F.sum("all").alias("volumen_eventos")), **notes)
 
 
+def _sum_changed_days(warehouse: Warehouse, daily: PublishedTable, known: dict[str, int], load: str | None) -> None:
+    """Publish the daily sums anew, keeping those of the days whose files are still the ``known`` ones."""
+
+    def among(days: Collection[str]) -> Column:
+        dated = F.col(DAY).cast("string").isin(sorted(days))
+        return dated | F.col(DAY).isNull() if NO_DAY in days else dated
+
+    signatures = warehouse.day_signatures(EVENTS)
+    unchanged = {day for day, signature in signatures.items() if known.get(day) == signature}
+    sums = F.sum("latencia_ms").alias("total"), F.count("latencia_ms").alias("measured"), F.count("*").alias("all")
+    rows = warehouse.read(EVENTS).where(among(signatures.keys() - unchanged)).groupBy(DAY, *_LATENCY_GROUP).agg(*sums)
+    if unchanged:
+        rows = rows.unionByName(daily.read().where(among(unchanged)))
+    daily.replace(rows, load=load, signatures=signatures)
+
+
 def _refresh(
     warehouse: Warehouse,
     kpi: PublishedTable,

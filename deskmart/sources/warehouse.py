@@ -13,10 +13,12 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 from deskmart import schemas
 from deskmart.functions.columns import quoted
 from deskmart.functions.times import utc_day
-from deskmart.sources import files, scratch
+from deskmart.sources import files, listings, scratch
 
 # The partition column. Spark prunes partitions only on a filter that names it.
 DAY = "dia"
+# What Spark calls the partition of the rows without a day.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 # Small marker files. Spark reads no file or folder whose name starts with an underscore.
 _OWN_TABLES_FOLDER, _LOAD_ID_FILE, _DROPPED_DAY_FILE = "_tables", "_load_id", "_dropped"
@@ -171,6 +173,15 @@ class Warehouse:
         days = partitions.select(F.substring_index("partition", "=", -1).try_cast("date").alias(DAY))
         return sorted(row[DAY] for row in days.dropna().collect())
 
+    def day_signatures(self, table: Table) -> dict[str, int]:
+        """A number for each listed day, or ``NO_DAY``, that changes with its files. A later read sees all of those."""
+        self.create(table)
+        name, day_of_file = self.identifier(table.name), F.regexp_extract("path", f"/{DAY}=([^/]+)/[^/]+$", 1)
+        on_disk = listings.signatures(self.spark, [self.folder(table.name)], day_of_file)
+        self.spark.catalog.refreshTable(name)
+        listed = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        return {day: signature for day, signature in on_disk.items() if f"{DAY}={day}" in listed}
+
     def overwrite_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
         """Replace the content of ``days``, which are exactly the days of ``rows``, and of no others."""
         if not days:

@@ -164,6 +164,31 @@ def test_upkeep_that_stopped_during_the_expiry_is_completed_by_a_later_session(s
         assert_rows(maintenance.maintain(reopened, updates, date(2028, 2, 1)), expected)
 
 
+def test_after_a_load_the_latency_kpi_reads_only_the_days_that_it_touched(spark, warehouse, monkeypatch):
+    def events(*timed):
+        return map_events(frame(spark, "raw_events", [event(event_ts=time, latencia_ms=ms) for time, ms in timed]))
+
+    def refreshed():
+        kpi_refresh.refresh_platform_latency(warehouse, kpi)
+        return [tuple(row)[2:] for row in kpi.read().collect()]
+
+    kpi, read = PublishedTable(spark, warehouse.folder("latency")), warehouse.read
+    assert refreshed() == []
+    warehouse.replace(EVENTS, events(("2026-01-01", "10"), ("2026-01-02", "20"), ("unreadable", "30")))
+    assert refreshed() == [(20.0, 3)]
+
+    with monkeypatch.context() as patch:
+        # Were the first day read again, its event would now be missing.
+        patch.setattr(warehouse, "read", lambda table: read(table).where(f"NOT {DAY} <=> DATE '2026-01-01'"))
+        warehouse.append_once(EVENTS, events(("2026-01-02", "40"), ("2026-01-03", "50")), "stream", 0)
+        assert refreshed() == [(30.0, 5)]
+        warehouse.append_once(EVENTS, events(("unreadable", "60")), "stream", 1)
+        assert refreshed() == [(35.0, 6)]
+
+    warehouse.replace(EVENTS, events(("2026-01-02", "70")))
+    assert refreshed() == [(70.0, 1)]
+
+
 def test_an_old_and_a_new_change_do_not_open_the_weeks_between_them(spark, warehouse, capsys):
     load(warehouse, [visit(month, "a", f"2026-{month:02d}-15") for month in range(1, 13)])
     kpi = PublishedTable(spark, warehouse.folder("recurring"))
