@@ -1,15 +1,18 @@
-"""How many tokens each text has under a SentencePiece model, without encoding the texts.
+"""How many tokens each text has under an existing tokenizer, without encoding the texts.
 
-No piece reaches across the start of a word, so a text has as many pieces as its pre-tokens together: each run
-of spaces with what follows it. Every distinct pre-token of the corpus is encoded once, and its count is joined
-to the documents' pre-token frequencies.
+No piece reaches from one pre-token into the next, so a text has as many pieces as its pre-tokens together. Every
+distinct pre-token of the corpus is encoded once, and its count is joined to the documents' pre-token frequencies.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from deskmart.functions.columns import column
 from deskmart.llm import blocks, token_tables
@@ -17,6 +20,9 @@ from deskmart.llm.blocks import Texts, Tokens
 from deskmart.llm.vocabularies import SPACE_MARK
 from deskmart.sources import scratch
 
+# Stands for any added token, such as an end-of-text mark. No UTF-8 text holds this byte.
+_ADDED_TOKEN = b"\xff"
+
 
 def count_pieces(
     docs: DataFrame,
@@ -25,36 +31,73 @@ def count_pieces(
     text_col: str = "text",
     common_tokens: int = token_tables.COMMON_TOKENS,
 ) -> DataFrame:
-    """The id, ``n_bytes`` (UTF-8) and ``n_tokens`` of every document, given the content of a ``.model`` file.
+    """The id, ``n_bytes`` (UTF-8) and ``n_tokens`` of every document.
 
-    Counts equal the library's, without begin and end tokens; null and empty texts have 0 of both. A model with
-    pieces that span words is refused. At most ``common_tokens`` counts are broadcast, which changes no result.
+    ``model`` is the content of a SentencePiece ``.model`` file or of a ``.json`` file of the tokenizers library.
+    Counts equal the library's, without begin and end tokens, truncation or padding; null and empty texts have 0 of
+    both. A model whose words cannot be counted apart is refused. At most ``common_tokens`` counts are broadcast,
+    which changes no result.
     """
-    processor = SentencePieceProcessor(model_proto=model)
-    spans_words = regex.compile(f"[^{SPACE_MARK}]{SPACE_MARK}").search
-    if any(spans_words(processor.id_to_piece(piece)) for piece in range(len(processor))):
-        raise ValueError("The model has pieces that span words, so words cannot be counted apart")
+    tokenizer = _JsonTokenizer(model) if model.startswith(b"{") else _SentencePiece(model)
+    distinct = token_tables.count_tokens(docs, text_col, tokenizer.pre_tokens).select("token", "frequency")
+    table = blocks.measure_texts(distinct, "token", lambda tokens: [tokenizer.count(tokens)], "n_tokens long")
+    text = blocks.utf8(text_col)
+    texts = docs.select(column(id_col).alias("id"), F.length(text).cast("long").alias("n_bytes"), text.alias("text"))
+    totals = token_tables.sum_over_tokens(texts, tokenizer.pre_tokens, scratch.stage(table), common_tokens)
+    return totals.withColumnRenamed("id", id_col)
 
-    def normalize(text: bytes) -> bytes:
-        return processor.normalize(text.decode(errors="replace")).replace(SPACE_MARK, " ").encode()
 
-    def pre_tokens(texts: Texts) -> Tokens:
-        texts = texts.map(normalize)
+class _SentencePiece:
+    """A pre-token is a run of spaces with what follows it."""
+
+    def __init__(self, model: bytes) -> None:
+        self._processor = SentencePieceProcessor(model_proto=model)
+        spans_words = regex.compile(f"[^{SPACE_MARK}]{SPACE_MARK}").search
+        if any(spans_words(self._processor.id_to_piece(piece)) for piece in range(len(self._processor))):
+            raise ValueError("The model has pieces that span words, so words cannot be counted apart")
+
+    def pre_tokens(self, texts: Texts) -> Tokens:
+        texts = texts.map(self._normalize)
         is_space = texts.data == ord(" ")
         starts = texts.starts(is_space & ~np.roll(is_space, 1))
         return Tokens(texts.cut(starts), np.searchsorted(starts, texts.bounds))
 
-    def count(tokens: Texts) -> list:
+    def count(self, tokens: Texts) -> list[int]:
+        encode = self._processor.encode
         # Behind another word, a pre-token's spaces are neither trimmed nor added to, just as within its text.
-        lead = len(processor.encode(b"a"))
-        sizes = (
-            len(processor.encode(b"a" + token)) - lead if token.startswith(b" ") else len(processor.encode(token))
-            for token in tokens
-        )
-        return [list(sizes)]
-
-    distinct = token_tables.count_tokens(docs, text_col, pre_tokens).select("token", "frequency")
-    table = scratch.stage(blocks.measure_texts(distinct, "token", count, "n_tokens long"))
-    text = blocks.utf8(text_col)
-    texts = docs.select(column(id_col).alias("id"), F.length(text).cast("long").alias("n_bytes"), text.alias("text"))
-    return token_tables.sum_over_tokens(texts, pre_tokens, table, common_tokens).withColumnRenamed("id", id_col)
+        lead = len(encode(b"a"))
+        return [len(encode(b"a" + token)) - lead if token.startswith(b" ") else len(encode(token)) for token in tokens]
+
+    def _normalize(self, text: bytes) -> bytes:
+        return self._processor.normalize(text.decode(errors="replace")).replace(SPACE_MARK, " ").encode()
+
+
+class _JsonTokenizer:
+    """Pre-tokens are the added tokens, and what the file's normalizer and pre-tokenizer make of the text between."""
+
+    def __init__(self, model: bytes) -> None:
+        self._tokenizer = Tokenizer.from_buffer(model)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if self._tokenizer.pre_tokenizer is None:
+            raise ValueError("The tokenizer has no pre-tokenizer, so words cannot be counted apart")
+        normalizes = self._tokenizer.normalizer is not None
+        if any(own.lstrip or own.rstrip or own.single_word or own.normalized and normalizes for own in added):
+            raise ValueError("The tokenizer has added tokens that are not matched just as they are written")
+        longest_first = sorted((token.content for token in added), key=len, reverse=True)
+        self._added = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
+
+    def pre_tokens(self, texts: Texts) -> Tokens:
+        by_text = [pa.array(self._split(text.decode(errors="replace")), pa.large_binary()) for text in texts]
+        return Tokens(pa.concat_arrays(by_text), blocks.bounds_of([len(own) for own in by_text]))
+
+    def count(self, tokens: Texts) -> list[int]:
+        tokenize = self._tokenizer.model.tokenize
+        return [1 if token == _ADDED_TOKEN else len(tokenize(token.decode())) for token in tokens]
+
+    def _split(self, text: str) -> Iterator[bytes]:
+        normalizer, pre_tokenizer = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        for number, part in enumerate(self._added.split(text)):
+            if number:
+                yield _ADDED_TOKEN
+            if normalized := part and (part if normalizer is None else normalizer.normalize_str(part)):
+                yield from (token.encode() for token, _ in pre_tokenizer.pre_tokenize_str(normalized))

@@ -1,9 +1,10 @@
-"""Token counts against encoding each whole text with the SentencePiece library."""
+"""Token counts against encoding each whole text with the tokenizer's own library."""
 
 import random
 
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tokenizers import AddedToken, Tokenizer
 
 from deskmart.llm.token_counts import count_pieces
 from deskmart.llm.vocabularies import tokenizer_file
@@ -21,3 +22,26 @@ def test_counts_equal_the_librarys_however_many_are_broadcast(spark, as_if_large
     encode = SentencePieceProcessor(model_proto=model).encode
     expected = [(len((text or "").encode()), len(encode(text or ""))) for text in texts]
     assert [(row.n_bytes, row.n_tokens) for row in rows] == expected
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_counts_under_a_json_tokenizer_equal_the_librarys_and_are_never_truncated(spark, name):
+    tokenizer, draw = Tokenizer.from_file(str(tokenizer_file(name))), random.Random(2)
+    parts = [*"  \n;tHe1É😀", "e\u0301", "'ll", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"]
+    texts = [*ODD_TEXTS, prose(1, 50_000), *("".join(draw.choices(parts, k=size)) for size in range(200))]
+    expected = [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
+    tokenizer.enable_truncation(8)
+
+    rows = by_id(count_pieces(documents(spark, texts), tokenizer.to_str().encode(), common_tokens=300))
+
+    assert [row.n_tokens for row in rows] == expected
+
+
+def test_a_json_tokenizer_whose_counts_would_differ_is_refused(spark):
+    tokenizer, docs = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json"))), documents(spark, ["a <mask>"])
+    tokenizer.add_special_tokens([AddedToken("<mask>", lstrip=True)])
+    with pytest.raises(ValueError, match="added tokens"):
+        count_pieces(docs, tokenizer.to_str().encode())
+    tokenizer.pre_tokenizer = None
+    with pytest.raises(ValueError, match="no pre-tokenizer"):
+        count_pieces(docs, tokenizer.to_str().encode())
