@@ -5,6 +5,8 @@ data folder, which holds ``documents``, ``labels`` and ``benchmark``. All stages
 that they were given. Nulls are allowed in every column, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,10 @@ from deskmart.llm.pii_examples import made_up_examples
 from deskmart.llm.queries import BYTE_VOCABULARY, read_table
 from deskmart.llm.vocabularies import read_ranks, tokenizer_file
 from deskmart.operators.sizing import spread
-from deskmart.sources import scratch
+from deskmart.session import build_session
+from deskmart.sources import listings, scratch
+from deskmart.sources.feeds import feed_path
+from deskmart.sources.published import PublishedTable
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +68,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch.stage(stage(spark, spread(docs), sf_dir))
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Like ``run``, but publish and return every stage's result, each under its name in ``output_dir``.
+
+    Called again after a stop, it skips the stages that were complete. If a file of the three input tables has
+    changed since, all stages run anew. A change of code or vocabulary is not noticed and needs another folder.
+    """
+    tables = [feed_path(sf_dir, name) for name in ("documents", "labels", "benchmark")]
+    inputs = listings.signatures(spark, tables, F.lit("inputs"))
+    docs, results = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        table = PublishedTable(spark, f"{output_dir}/{name}")
+        version = table.current()
+        if version is None or version.notes != inputs:
+            version = table.replace(stage(spark, spread(docs), sf_dir), **inputs)
+        docs = results[name] = table.read(version)
+    return results
+
+
+def main() -> None:
+    """Run or resume the pipeline, and print how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="where each stage's result is published")
+    parser.add_argument("--local-cores", type=int, help="run on this machine with so many cores")
+    args = parser.parse_args()
+    spark = build_session("corpus-pipeline", args.local_cores)
+    for name, kept in run_resumably(spark, args.data_dir, args.output_dir).items():
+        print(f"{name}: {kept.count()} documents")
+
+
+if __name__ == "__main__":
+    main()
