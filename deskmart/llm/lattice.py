@@ -42,31 +42,42 @@ class PieceTrie:
 
 
 class Lattice:
-    """The lattices of a block of words: a node before each byte and after the last, and an edge for each match."""
+    """The lattices of a block of words, with an edge for each match of a piece.
+
+    Every segmentation passes through the places that no match reaches across. Words are cut there into stretches,
+    whose probabilities multiply, so a megabyte without a space takes no more steps than its longest stretch. Each
+    stretch has a node before each byte and after the last.
+    """
 
     def __init__(self, words: Texts, trie: PieceTrie, log_probabilities: np.ndarray) -> None:
-        nodes = blocks.bounds_of(words.lengths + 1)
-        self._firsts, self._lasts = nodes[:-1], nodes[1:] - 1
         symbols = np.insert(words.data.astype(np.int32), words.bounds[1:], _WORD_END)
-        self._starts, self._ends, self._pieces = trie.matches(symbols)
-        self._words = np.repeat(np.arange(len(words), dtype=np.int32), words.lengths + 1)[self._starts]
+        starts, ends, self._pieces = trie.matches(symbols)
+        self._words = np.repeat(np.arange(len(words), dtype=np.int32), words.lengths + 1)[starts]
         self._weights = log_probabilities[self._pieces]
         self._n_pieces = len(log_probabilities)
 
+        starts, ends = starts - self._words, ends - self._words
+        cuts = _uncrossed(starts, ends, len(words.raw))
+        self._word_bounds = np.searchsorted(cuts, words.bounds)
+        self._stretches = np.repeat(np.arange(len(cuts) - 1, dtype=np.int32), np.diff(cuts))[starts]
+        self._starts, self._ends = starts + self._stretches, ends + self._stretches
+        nodes = blocks.bounds_of(np.diff(cuts) + 1)
+        self._firsts, self._lasts = nodes[:-1], nodes[1:] - 1
+
     def log_likelihoods(self) -> np.ndarray:
         """The natural logarithm of each word's probability, summed over all its segmentations."""
-        return self._sweep(self._firsts, self._starts, self._ends)[self._lasts]
+        return blocks.sums(self._sweep(self._firsts, self._starts, self._ends)[self._lasts], self._word_bounds)
 
     def expected_uses(self, frequencies: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used if the words occur so often."""
         forward = self._sweep(self._firsts, self._starts, self._ends)
         backward = self._sweep(self._lasts, self._ends, self._starts)
-        shares = forward[self._starts] + self._weights + backward[self._ends] - forward[self._lasts][self._words]
+        shares = forward[self._starts] + self._weights + backward[self._ends] - forward[self._lasts][self._stretches]
         return np.bincount(self._pieces, np.exp(shares) * frequencies[self._words], self._n_pieces)
 
     def _sweep(self, origins: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The log weight of all paths from each word's origin to each node. All words advance a byte at a time."""
-        steps = np.abs(targets - origins[self._words])
+        """The log weight of all paths from a stretch's origin to each node. All stretches advance a byte at a time."""
+        steps = np.abs(targets - origins[self._stretches])
         order = np.argsort(steps.astype(np.min_scalar_type(steps.max())), kind="stable")
         sources, targets, weights = sources[order], targets[order], self._weights[order]
         totals = np.full(self._lasts[-1] + 1, -np.inf)
@@ -74,3 +85,10 @@ class Lattice:
         for first, end in pairwise(blocks.bounds_of(np.bincount(steps)).data):
             np.logaddexp.at(totals, targets[first:end], totals[sources[first:end]] + weights[first:end])
         return totals
+
+
+def _uncrossed(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """The positions from 0 to ``size`` that lie strictly inside no match."""
+    reach = np.zeros(size + 1, ends.dtype)
+    np.maximum.at(reach, starts + 1, ends)
+    return np.flatnonzero(np.maximum.accumulate(reach) <= np.arange(size + 1))

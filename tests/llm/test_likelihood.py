@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ def weighted_paths(text: bytes, vocabulary: UnigramModel) -> list[tuple[list[byt
 
 
 def test_forward_and_backward_sums_equal_those_over_all_segmentations(vocabulary):
-    words = [word.encode() for word in (" the", " lattices", "a", " école", " 😀", " aaaaaaa")]
+    words = [word.encode() for word in (" the", " lattices", "a", " école", " 😀", " aaaaaaa", " it日本/to9be")]
     totals, uses = [], Counter()
     for frequency, word in enumerate(words, 1):
         paths = weighted_paths(word, vocabulary)
@@ -40,7 +41,20 @@ def test_forward_and_backward_sums_equal_those_over_all_segmentations(vocabulary
     assert np.exp(vocabulary.log_probabilities).sum() == pytest.approx(1)
     np.testing.assert_allclose(lattice.log_likelihoods(), np.log(totals))
     expected = [uses[piece] for piece in vocabulary.pieces]
-    np.testing.assert_allclose(lattice.expected_uses(np.arange(1, 7))[:-1], expected)
+    np.testing.assert_allclose(lattice.expected_uses(np.arange(len(words)) + 1)[:-1], expected)
+
+
+def test_a_long_word_takes_no_more_steps_than_its_longest_stretch(vocabulary, monkeypatch):
+    n_steps = []
+    monkeypatch.setattr("deskmart.llm.lattice.pairwise", lambda bounds: n_steps.append(len(bounds)) or pairwise(bounds))
+    phrase = "lattice日本語。".encode()
+    words = Texts.of(pa.array([phrase * 20_000, b"", phrase]))
+
+    totals = Lattice(words, PieceTrie(vocabulary.pieces), vocabulary.log_probabilities).log_likelihoods()
+
+    once = math.log(sum(chance for _, chance in weighted_paths(phrase, vocabulary)))
+    np.testing.assert_allclose(totals, [20_000 * once, 0, once])
+    assert max(n_steps) < len(phrase)
 
 
 def test_a_score_is_the_marginal_over_the_lattice_of_the_whole_text(spark, vocabulary):
