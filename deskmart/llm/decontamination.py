@@ -10,7 +10,7 @@ A bit filter of fixed maximum size spares the shuffle nearly all fingerprints th
 itself is joined, and may be of any size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -107,10 +107,10 @@ def winnow(hashes: np.ndarray, remaining: np.ndarray, window: int) -> tuple[np.n
 def _item_anchors(texts: Texts, window: int) -> list:
     words = _words(texts)
     hashes = words.hashes()
-    found = [winnow(hashes, words.remaining(), window)]
+    found = {window: winnow(hashes, words.remaining(), window)}
     for size in np.intersect1d(words.counts, np.arange(1, window)):
         firsts = words.bounds[:-1][words.counts == size]
-        found.append((firsts, blocks.gram_hashes(hashes, size)[firsts]))
+        found[size] = firsts, blocks.gram_hashes(hashes, size)[firsts]
     return [words.counts, _anchors(words, found, window)]
 
 
@@ -124,9 +124,9 @@ def _suspects(texts: Texts, window: int, short_sizes: Sequence[int], bit_filter:
         passes = (cells >> (fingerprints & 63)) & (cells >> (fingerprints >> 6 & 63)) & 1 == 1
         return positions[passes], fingerprints[passes]
 
-    found = [passing(*winnow(hashes, remaining, window))]
+    found = {window: passing(*winnow(hashes, remaining, window))}
     for size in short_sizes:
-        found.append(passing(np.flatnonzero(remaining >= size), blocks.gram_hashes(hashes, size)[remaining >= size]))
+        found[size] = passing(np.flatnonzero(remaining >= size), blocks.gram_hashes(hashes, size)[remaining >= size])
     return [words.counts, _anchors(words, found, window)]
 
 
@@ -140,15 +140,20 @@ def _build_filter(items: DataFrame, n_anchors: int) -> np.ndarray:
     return cells.view(np.uint64)
 
 
-def _anchors(words: Tokens, found: Sequence[tuple[np.ndarray, np.ndarray]], window: int) -> pa.ListArray:
-    """Each text's fingerprints, with the words on either side that a window through them can hold."""
-    positions, fingerprints = map(np.concatenate, zip(*found))
+def _anchors(words: Tokens, found: Mapping[int, tuple[np.ndarray, np.ndarray]], window: int) -> pa.ListArray:
+    """Each text's fingerprints, with the words on either side that a run through them can hold.
+
+    ``found`` has the positions and fingerprints for each length of run. A run shorter than a window is hashed
+    whole, so it carries only its own words; a short item may be a common word, with a hit in every line.
+    """
+    positions, fingerprints = map(np.concatenate, zip(*found.values()))
+    sizes = np.repeat(list(found), [len(own) for own, _ in found.values()])
     order = np.argsort(positions, kind="stable")
-    positions, fingerprints = positions[order], fingerprints[order].view(np.int64)
+    positions, fingerprints, sizes = positions[order], fingerprints[order].view(np.int64), sizes[order]
     owners = np.searchsorted(words.bounds, positions, "right") - 1
     in_text = positions - words.bounds[owners]
-    n_before = np.minimum(in_text, _GRAMS_PER_WINDOW - 1)
-    n_onward = np.minimum(words.bounds[owners + 1] - positions, window)
+    n_before = np.minimum(in_text, _GRAMS_PER_WINDOW - 1) * (sizes == window)
+    n_onward = np.minimum(words.bounds[owners + 1] - positions, sizes)
     before, onward = (
         blocks.lists(words.values.take(blocks.ranges(starts, counts)), blocks.bounds_of(counts))
         for starts, counts in ((positions - n_before, n_before), (positions, n_onward))

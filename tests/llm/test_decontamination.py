@@ -38,6 +38,12 @@ def test_text_of_two_words_is_exact_despite_all_its_ties(spark, window):
     assert_exact(spark, texts, list(enumerate(items)), window)
 
 
+def test_short_items_of_every_length_are_told_apart_from_the_long_item_that_holds_them(spark):
+    words = prose(3, 12).split()
+    parts = [" ".join(words[at : at + size]) for size in range(1, 13) for at in range(13 - size)]
+    assert_exact(spark, [*parts, *(f"x y z {part} x y z" for part in parts)], list(enumerate(parts)))
+
+
 def test_stock_phrases_and_stutters_do_not_pair_every_document_with_every_item(spark, monkeypatch):
     joined_rows = []
 
