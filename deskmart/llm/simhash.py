@@ -10,6 +10,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,11 +98,11 @@ def link_fingerprints(
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in in_blocks(batches, shard_rows):
             paths, parts = zip(*vantage_tree.route(tree, _points(table), max_distance))
-            shards = pa.array(paths).take(np.repeat(np.arange(len(paths)), [len(part) for part in parts]))
-            yield pa.record_batch({"shard": shards, "fingerprint": np.concatenate(parts).view(np.int64)})
+            points, bounds = np.concatenate(parts).view(np.int64), blocks.bounds_of([len(part) for part in parts])
+            yield pa.record_batch({"shard": paths, "parcel": blocks.lists(points, bounds)})
 
     def link(shard: pa.Table) -> pa.Table:
-        points = np.sort(_points(shard))
+        points = np.sort(pc.list_flatten(shard["parcel"]).to_numpy().view(np.uint64))
         roots = np.arange(len(points))
         pairs = (pa.record_batch([*ends], ["one", "other"]) for ends in vantage_tree.close_pairs(points, max_distance))
         for found in in_blocks(pairs, len(points)):
@@ -109,7 +110,8 @@ def link_fingerprints(
         linked = points != points[roots]
         return pa.table({"fingerprint": points[linked].view(np.int64), "other": points[roots[linked]].view(np.int64)})
 
-    shards = fingerprints.mapInArrow(deal, "shard string, fingerprint long")
+    # The overlap copies each fingerprint several times, so they travel in parcels, at eight bytes a copy.
+    shards = fingerprints.mapInArrow(deal, "shard string, parcel array<long>")
     shards = shards.repartition(tasks_for(fingerprints), "shard")
     return shards.groupBy("shard").applyInArrow(link, "fingerprint long, other long")
 
