@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from deskmart.functions.columns import column
 from deskmart.llm import blocks, learning
 from deskmart.llm.blocks import Texts, Tokens
+from deskmart.operators.sizing import narrowed_to
+from deskmart.sources import scratch
 
 REPEAT_WORDS = 8
 FOLDS = 4
@@ -58,12 +60,12 @@ def fit_quality(
     Other labels than 0 and 1 and null ids are ignored, and an id with both is trusted. Unless both labels occur,
     the ratio rejects nothing.
     """
-    labels = learning.binary_labels(labels, id_col, label_col)
+    labels = scratch.stage(learning.binary_labels(labels, id_col, label_col))
     trusted = learning.bounded_sample(labels.where("label = 1"), max_trusted)
     texts = learning.texts_with_labels(docs, trusted, id_col, text_col, "left")
     log_ratios = _fit_log_ratios(texts.select("text", F.col("label").isNotNull()), buckets)
 
-    texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
+    texts = narrowed_to(docs.select(column(id_col).alias("id"), column(text_col).alias("text")), labels, "id")
     scores = blocks.measure_texts(texts, "text", lambda block: [_mean_ratios(block, log_ratios)], "score double")
     # Ratios lie within a few units of zero, so rounding bounds the size of the histogram.
     histogram = scores.join(labels, "id").groupBy(F.round("score", 3)).agg(F.sum("label"), F.sum(1 - F.col("label")))

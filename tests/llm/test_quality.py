@@ -23,7 +23,7 @@ def test_counts_equal_plain_counting(spark):
     assert [row.kept for row in rows[-2:]] == [False, True]
 
 
-def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark):
+def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark, any_size):
     spoilers = {0: lambda text: text.replace(" ", "### "), 1: lambda text: text.upper().replace(" ", "!! ")}
     texts = [spoilers.get(seed % 10, str)(prose(seed, 30 + 3 * (seed % 97))) for seed in range(500)]
     labels = [(doc_id, int(doc_id % 10 > 1)) for doc_id in range(200)] + [(None, 1), (300, None), (2, 1)]
