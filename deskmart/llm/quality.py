@@ -6,7 +6,8 @@ corpus, and a document scores the mean log ratio of the two over its n-grams. In
 decides on every document, so equal texts share their fate and a rerun keeps the same ones.
 
 Texts fall into folds by their content and are scored with the counts of the other folds. Otherwise a trusted text
-would vouch for itself, and a threshold learned from it would be too strict for all others.
+would vouch for itself, and a threshold learned from it would be too strict for all others. Copies of a text share
+its fold, so they count as one: a large group of them would shift the scores of all other folds against their own.
 """
 
 from collections.abc import Iterator
@@ -50,31 +51,32 @@ def fit_quality(
     buckets: int = 1 << 14,
     max_trusted: int = 100_000,
     loss_cost: float = 3.0,
-    safety_sigmas: float = 8.0,
 ) -> QualityModel:
-    """Fit both multinomials and the threshold.
+    """Fit both multinomials and the threshold, counting each distinct text once however many rows hold it.
 
-    The raw multinomial counts every document, and the trusted one at most ``max_trusted`` of those labelled 1.
-    The threshold makes the fewest mistakes on all labelled documents, where losing a good one counts as
-    ``loss_cost`` bad ones kept, but it stays ``safety_sigmas`` standard deviations below the median of the good.
-    Other labels than 0 and 1 and null ids are ignored, and an id with both is trusted. Unless both labels occur,
-    the ratio rejects nothing.
+    The raw multinomial counts every text, and the trusted one at most ``max_trusted`` of those labelled 1. The
+    threshold makes the fewest mistakes on all labelled texts, where losing a good one counts as ``loss_cost`` bad
+    ones kept. Other labels than 0 and 1 and null ids are ignored, and a text with both is trusted. Unless both
+    labels occur, the ratio rejects nothing.
     """
-    labels = scratch.stage(learning.binary_labels(labels, id_col, label_col))
-    trusted = learning.bounded_sample(labels.where("label = 1"), max_trusted)
-    texts = learning.texts_with_labels(docs, trusted, id_col, text_col, "left")
-    log_ratios = _fit_log_ratios(texts.select("text", F.col("label").isNotNull()), buckets)
-
-    texts = narrowed_to(docs.select(column(id_col).alias("id"), column(text_col).alias("text")), labels, "id")
+    rows = docs.select(column(id_col).alias("id"), blocks.utf8(text_col).alias("text"))
+    rows = rows.withColumn("text_hash", F.xxhash64("text"))
+    labelled = rows.select("id", "text_hash").join(learning.binary_labels(labels, id_col, label_col), "id")
+    labelled = scratch.stage(labelled.groupBy("text_hash").agg(F.max("label").alias("label")))
+    trusted = learning.bounded_sample(labelled.where("label = 1"), max_trusted)
+    texts = rows.drop("id")
+    flagged = texts.distinct().join(F.broadcast(trusted), "text_hash", "left")
+    log_ratios = _fit_log_ratios(flagged.select("text", F.col("label").isNotNull()), buckets)
+
+    texts = narrowed_to(texts, labelled, "text_hash")
     scores = blocks.measure_texts(texts, "text", lambda block: [_mean_ratios(block, log_ratios)], "score double")
+    scores = scores.groupBy("text_hash").agg(F.min("score").alias("score")).join(labelled, "text_hash")
     # Ratios lie within a few units of zero, so rounding bounds the size of the histogram.
-    histogram = scores.join(labels, "id").groupBy(F.round("score", 3)).agg(F.sum("label"), F.sum(1 - F.col("label")))
+    histogram = scores.groupBy(F.round("score", 3)).agg(F.sum("label"), F.sum(1 - F.col("label")))
     levels, good, bad = np.array(sorted(histogram.collect()), float).reshape(-1, 3).T
     if not good.any():
         return QualityModel(log_ratios, -np.inf)
-    one_sigma_low, median = np.quantile(levels, [0.16, 0.5], weights=good, method="inverted_cdf")
-    safe = median - safety_sigmas * (median - one_sigma_low)
-    return QualityModel(log_ratios, min(learning.cheapest_cut(levels, loss_cost * good, bad), float(safe)))
+    return QualityModel(log_ratios, learning.cheapest_cut(levels, loss_cost * good, bad))
 
 
 def assess_quality(

@@ -34,6 +34,49 @@ def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark, any_size):
     assert by_id(kept) == [row for row in by_id(docs) if row.doc_id % 10 > 1]
 
 
+def test_junk_goes_and_prose_stays_when_a_third_of_the_rows_are_copies(spark, any_size):
+    # The junk is made up for the test by corrupting every fifth text.
+    texts = [prose(seed, 30 + 3 * (seed % 97)).replace(" ", " " if seed % 5 else "### ") for seed in range(500)]
+    labels = [(doc_id, int(doc_id % 5 > 0)) for doc_id in range(200)]
+    copy_ids = [*range(500, 730), *[1, None] * 10]
+    docs = documents(spark, texts + [texts[1]] * 250, ids=[*range(500), *copy_ids])
+
+    model = fit_quality(docs, spark.createDataFrame(labels + [(doc_id, 1) for doc_id in copy_ids[::2]], LABELS))
+
+    kept = {row.text for row in drop_low_quality(docs, model).collect()}
+    assert kept == {text for seed, text in enumerate(texts) if seed % 5}
+    without_copies = fit_quality(documents(spark, texts), spark.createDataFrame(labels, LABELS))
+    assert model.threshold == without_copies.threshold
+    assert np.array_equal(model.log_ratios, without_copies.log_ratios)
+
+
+def test_labelled_copies_neither_outvote_other_texts_nor_crowd_the_trusted_sample(spark):
+    # The junk is made up for the test. Text 0 is junk too, but mislabelled as good.
+    texts = [prose(seed, 200).replace(" ", " " if seed % 5 else "### ") for seed in range(200)]
+    labels = [(doc_id, int(doc_id % 5 > 0 or not 0 < doc_id < 200)) for doc_id in range(300)]
+    labels = spark.createDataFrame(labels, LABELS)
+
+    once, often = (fit_quality(documents(spark, texts + texts[:1] * n), labels, max_trusted=100) for n in (0, 100))
+
+    assert often.threshold == once.threshold > -np.inf
+    assert np.array_equal(often.log_ratios, once.log_ratios)
+
+
+def test_widely_scattered_good_scores_do_not_loosen_the_threshold(spark):
+    # Made up for the test: good texts have up to 40 of their 200 words corrupted, and junk has 100.
+    texts = [prose(seed, 200).replace(" ", "### ", seed % 41 if seed % 5 else 100) for seed in range(300)]
+    labels = spark.createDataFrame([(doc_id, int(doc_id % 5 > 0)) for doc_id in range(300)], LABELS)
+    docs = documents(spark, texts)
+
+    rows = by_id(assess_quality(docs, fit_quality(docs, labels)))
+
+    def cost(verdicts):
+        return sum(3 * (not kept) if row.doc_id % 5 else kept for row, kept in zip(rows, verdicts))
+
+    scores = np.round([row.log_ratio for row in rows], 3)
+    assert cost(row.kept for row in rows) == min(cost(scores >= cut) for cut in scores)
+
+
 def test_the_ratio_rejects_nothing_unless_both_labels_occur(spark):
     docs = documents(spark, [prose(1, 50), prose(2, 50)])
     for labels in ([], [(0, 1)], [(0, 0)]):
