@@ -38,6 +38,19 @@ def gaps_between(spans: Column, size: Column) -> Column:
     )
 
 
+def union(spans: Column, size: Column) -> Column:
+    """The ascending spans that remain when those that overlap or touch are joined, in a text of ``size`` bytes."""
+
+    def complement(ascending: Column) -> Column:
+        return F.filter(gaps_between(ascending, size), lambda gap: gap["byte_end"] > gap["byte_start"])
+
+    def with_furthest_ends(ordered: Column) -> Column:
+        ends = running(ordered["byte_end"], F.greatest)
+        return F.zip_with(ordered, ends, lambda span, end: span.withField("byte_end", end))
+
+    return let(let(let(F.sort_array(spans), with_furthest_ends), complement), complement)
+
+
 def replace_spans(text_bytes: Column, spans: Column, marks: Column) -> Column:
     """The text with each of the ascending byte ``spans`` replaced by its mark, or removed if it has none."""
 

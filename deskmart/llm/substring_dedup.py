@@ -7,8 +7,14 @@ before it. Of all chunks with one digest, only the first in the corpus is needed
 
 Repeats are never looked up. One aggregation finds the first chunk of each digest, which a passage shared by
 millions of documents cannot skew, and whatever lies between a document's first chunks is a repeat.
+
+A passage of short words, such as a table of numbers, may hold too few whole chunks to be found this way, or none.
+Whether it does depends only on its own bytes, so each such window of words is digested whole in all its occurrences,
+and takes part in the same aggregation.
 """
 
+from itertools import repeat
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -22,40 +28,62 @@ from deskmart.llm.blocks import Texts
 # Each byte shifts the hash by one bit, so a 16-bit hash depends on the last 16 bytes.
 _CONTEXT_BYTES = 16
 _GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) & 0xFFFF for byte in range(256)], np.uint16)
+# Shuffled rows are the cost of this job, so the place of a piece travels as one number. From the highest bit down it
+# holds whether the piece is a window, its start, its length, and whether it is unique.
+_WINDOW_BIT = -(1 << 63)
+_OFFSET_MASK = (1 << 31) - 1
 
 
 def remove_repeated_passages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", radius: int = 20, min_bytes: int = 96
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    radius: int = 20,
+    min_bytes: int = 96,
+    min_words: int = 40,
 ) -> DataFrame:
     """``docs`` with the passages cut from their texts that occur earlier, by id and then by position.
 
+    Every repeated passage of at least ``min_words`` words and ``min_bytes`` bytes is found, and many of fewer words.
     Chunks have about ``2 * radius`` bytes. A run of repeated chunks is removed if it has ``min_bytes``, so common
-    phrases stay, as do the ragged ends of a passage, which share their chunks with other text. The defaults
-    catch passages from about 40 words on. A phrase that is repeated back to back is a passage like any other.
+    phrases stay, as may the ragged ends of a passage, which share their chunks with other text. A phrase that is
+    repeated back to back is a passage like any other.
 
     Adds ``removed_spans`` (byte offsets into the original text), ``removed_bytes``, and ``shared_bytes``, which
     counts first occurrences too. A null text stays null and an empty one empty. Rows that agree in id and text are
     one document and get one result. Null ids come first, and a hash of the text breaks ties between equal ids.
     """
-    key, firsts = blocks.unused_name(), blocks.unused_name()
+    key, firsts, windows = (blocks.unused_name() for _ in range(3))
     keyed = docs.withColumn(key, blocks.document_key(id_col, text_col))
     texts = keyed.select(F.col(f"{key}.*"), column(text_col).alias("text"))
-    # Shuffled rows are the cost of this job, so a chunk's two offsets travel as one number, doubled to make room for
-    # a last bit that says whether the chunk is unique.
-    first_chunks = (
-        with_chunks(texts, "text", radius)
-        .select("id", "text_hash", F.inline("chunks"))
-        .withColumn("place", F.expr("(bigint(byte_start) << 32) + (bigint(byte_end - byte_start) << 1)"))
+
+    def digest_pieces(block: Texts) -> list:
+        cuts = _chunk_starts(block, radius)
+        chunks = _pieces(block, cuts, _ends(block, cuts), is_window=False)
+        return [chunks, _pieces(block, *_windows(block, cuts, radius, min_bytes, min_words), is_window=True)]
+
+    def place_windows(block: Texts) -> list:
+        starts, ends = _windows(block, _chunk_starts(block, radius), radius, min_bytes, min_words)
+        return [_places(block, starts, ends, is_window=True)]
+
+    pieces = "array<struct<place: long, digest_high: long, digest_low: long>>"
+    first_pieces = (
+        blocks.measure_texts(texts, "text", digest_pieces, f"chunks {pieces}, windows {pieces}")
+        .select("id", "text_hash", F.inline(F.concat("chunks", "windows")))
         .groupBy("digest_high", "digest_low")
         .agg(F.min(F.struct("id", "text_hash", "place")).alias("first"), F.count("*").alias("copies"))
         .groupBy(F.col("first").dropFields("place").alias(key))
         .agg(F.sort_array(F.collect_list(F.expr("first.place + int(copies = 1)"))).alias(firsts))
     )
-    own = F.transform(F.coalesce(firsts, F.array()), _unpack)
+    own = F.coalesce(firsts, F.array())
     text_bytes = blocks.utf8(text_col)
 
-    def long_gaps(chunks: Column) -> Column:
-        return F.filter(spans.gaps_between(chunks, F.length(text_bytes)), lambda gap: _size(gap) >= min_bytes)
+    def passages_besides(places: Column) -> Column:
+        chunks = F.transform(F.filter(places, lambda place: place >= 0), _unpack)
+        runs = F.filter(spans.gaps_between(chunks, F.length(text_bytes)), lambda gap: _size(gap) >= min_bytes)
+        own_windows = F.transform(F.filter(places, lambda place: place < 0), lambda place: place.bitwiseAND(~1))
+        other_windows = F.transform(F.array_except(windows, own_windows), _unpack)
+        return spans.union(_with_missed_windows(runs, other_windows, min_bytes), F.length(text_bytes))
 
     def results(removed: Column) -> Column:
         rest = spans.replace_spans(text_bytes, removed, F.array().cast("array<string>"))
@@ -63,11 +91,12 @@ def remove_repeated_passages(
             F.when(column(text_col).isNotNull(), rest).alias(text_col),
             removed.alias("removed_spans"),
             _total_size(removed).alias("removed_bytes"),
-            _total_size(long_gaps(F.filter(own, lambda chunk: chunk["is_unique"]))).alias("shared_bytes"),
+            _total_size(passages_besides(F.filter(own, lambda place: place % 2 != 0))).alias("shared_bytes"),
         )
 
-    joined = keyed.join(first_chunks, key, "left")
-    return blocks.with_fields(joined, spans.let(long_gaps(own), results)).drop(key, firsts)
+    joined = blocks.measure_texts(keyed, text_col, place_windows, f"{windows} array<long>")
+    joined = joined.join(first_pieces, key, "left")
+    return blocks.with_fields(joined, spans.let(passages_besides(own), results)).drop(key, firsts, windows)
 
 
 def with_chunks(docs: DataFrame, text_col: str = "text", radius: int = 20) -> DataFrame:
@@ -79,7 +108,7 @@ def with_chunks(docs: DataFrame, text_col: str = "text", radius: int = 20) -> Da
         digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, pieces)), np.int64)
         bounds = np.searchsorted(starts, texts.bounds)
         origins = np.repeat(texts.bounds[:-1], np.diff(bounds))
-        fields = [starts - origins, np.append(starts, len(texts.raw))[1:] - origins, digests[::2], digests[1::2]]
+        fields = [starts - origins, _ends(texts, starts) - origins, digests[::2], digests[1::2]]
         names = ["byte_start", "byte_end", "digest_high", "digest_low"]
         return [blocks.lists(pa.StructArray.from_arrays(fields, names), bounds)]
 
@@ -123,9 +152,65 @@ def _sliding_max(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _ends(texts: Texts, starts: np.ndarray) -> np.ndarray:
+    return np.append(starts, len(texts.raw))[1:]
+
+
+def _windows(
+    texts: Texts, cuts: np.ndarray, radius: int, min_bytes: int, min_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The start and end of the shortest passage from each word on, unless its chunks are sure to reveal a repeat."""
+    in_word = np.frombuffer(texts.raw.translate(blocks.WORDS), bool)
+    edges = texts.starts(in_word != np.roll(in_word, 1))
+    starts, ends = edges[in_word[edges]], _ends(texts, edges)[in_word[edges]]
+    bounds = np.searchsorted(starts, texts.bounds)
+    last_words = np.maximum(np.arange(len(starts)) + min_words - 1, np.searchsorted(ends, starts + min_bytes))
+    fits = last_words < np.repeat(bounds[1:], np.diff(bounds))
+    starts, ends = starts[fits], ends[last_words[fits]]
+    # Only the cuts that depend on no byte outside a passage are made in all its occurrences.
+    first_cuts = cuts.take(np.searchsorted(cuts, starts + radius + _CONTEXT_BYTES - 1), mode="clip")
+    last_cuts = cuts.take(np.searchsorted(cuts, ends - radius) - 1, mode="clip")
+    is_needed = last_cuts - first_cuts < min_bytes
+    return starts[is_needed], ends[is_needed]
+
+
+def _places(texts: Texts, starts: np.ndarray, ends: np.ndarray, is_window: bool) -> pa.ListArray:
+    bounds = np.searchsorted(starts, texts.bounds)
+    origins = np.repeat(texts.bounds[:-1], np.diff(bounds))
+    return blocks.lists(is_window * _WINDOW_BIT | (starts - origins) << 32 | (ends - starts) << 1, bounds)
+
+
+def _pieces(texts: Texts, starts: np.ndarray, ends: np.ndarray, is_window: bool) -> pa.ListArray:
+    # The seed keeps a window from passing for a repeat of a chunk with the very same bytes.
+    contents = map(texts.raw.__getitem__, map(slice, starts.tolist(), ends.tolist()))
+    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, contents, repeat(int(is_window)))), np.int64)
+    places = _places(texts, starts, ends, is_window)
+    fields, names = [places.values, digests[::2], digests[1::2]], ["place", "digest_high", "digest_low"]
+    return pa.ListArray.from_arrays(places.offsets, pa.StructArray.from_arrays(fields, names))
+
+
+def _with_missed_windows(runs: Column, windows: Column, min_bytes: int) -> Column:
+    """The runs, and the windows of which no run covers ``min_bytes``, by one sweep over both."""
+
+    def mark(span: Column, is_run: bool) -> Column:
+        # A window sorts behind the runs that start early enough to cover so much of it.
+        at = span["byte_start"] if is_run else span["byte_end"] - min_bytes + 1
+        return F.struct(at.alias("at"), F.lit(is_run).alias("is_run"), span.alias("span"))
+
+    def unless_covered(item: Column, reach: Column) -> Column:
+        return F.when(item["is_run"] | (reach < item["span"]["byte_start"] + min_bytes), item["span"])
+
+    def sweep(marks: Column) -> Column:
+        run_ends = F.transform(marks, lambda item: F.when(item["is_run"], item["span"]["byte_end"]).otherwise(0))
+        return F.array_compact(F.zip_with(marks, spans.running(run_ends, F.greatest), unless_covered))
+
+    runs, windows = F.transform(runs, lambda run: mark(run, True)), F.transform(windows, lambda span: mark(span, False))
+    return spans.let(F.sort_array(F.concat(runs, windows)), sweep)
+
+
 def _unpack(place: Column) -> Column:
-    start, length = F.shiftright(place, 32).cast("int"), F.shiftright(place % (1 << 32), 1).cast("int")
-    return F.struct(start.alias("byte_start"), (start + length).alias("byte_end"), (place % 2 == 1).alias("is_unique"))
+    start, length = (F.shiftright(place, bits).bitwiseAND(_OFFSET_MASK).cast("int") for bits in (32, 1))
+    return F.struct(start.alias("byte_start"), (start + length).alias("byte_end"))
 
 
 def _size(span: Column) -> Column:

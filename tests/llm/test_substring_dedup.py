@@ -1,6 +1,7 @@
 """Content-defined chunks, and the removal of planted passages."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -49,6 +50,51 @@ def test_planted_passages_stay_once_and_other_text_is_left_alone(spark):
         assert text[start:end].strip() in passages[row.doc_id % 100]
 
 
+def numbers(seed: int, n_words: int, digits: int) -> str:
+    draw = random.Random(seed)
+    return " ".join(f"{draw.randrange(10**digits):0{digits}}" for _ in range(n_words))
+
+
+@pytest.mark.parametrize(("n_words", "digits"), [(51, 1), (60, 1), (40, 2), (51, 2), (51, 3)])
+def test_every_repeated_passage_of_short_words_is_found(spark, n_words, digits):
+    passages = [numbers(seed, n_words, digits) for seed in range(100)]
+    texts = [f"{prose(seed, seed % 70)} a{seed}a {passages[seed % 100]} z{seed}z" for seed in range(200)] + passages
+
+    rows = by_id(remove_repeated_passages(documents(spark, texts)))
+
+    assert [row.doc_id for row in rows if row.removed_bytes] == list(range(100, 300))
+    assert all(row.shared_bytes >= 96 for row in rows)
+    for row, text in zip(rows[100:], texts[100:]):
+        [(start, end)] = row.removed_spans
+        assert row.text == text[:start] + text[end:]
+        assert row.removed_bytes == end - start >= 96
+        assert text[start:end].strip() in passages[row.doc_id % 100]
+
+
+def test_short_words_repeat_within_a_text_but_not_below_the_least_size(spark):
+    table, short, single = numbers(1, 51, 1), numbers(2, 48, 1), numbers(3, 5000, 1)
+    texts = [f"ñ {table} é {table} ü {table}", f"a {short} b {short}", single]
+
+    rows = by_id(remove_repeated_passages(documents(spark, texts)))
+
+    assert [row.text for row in rows] == [f"ñ {table} é  ü ", *texts[1:]]
+    assert [row.shared_bytes for row in rows] == [3 * len(table), 0, 0]
+
+
+def test_no_repeat_that_a_search_of_all_windows_finds_is_missed(spark):
+    draw = random.Random(4)
+    parts = [numbers(seed, draw.randrange(20, 120), 1 + seed % 4) for seed in range(60)]
+    parts += [prose(seed, 40) for seed in range(60)]
+    texts = [" ".join(draw.choices(parts, k=draw.randrange(8))) for _ in range(150)]
+    seen = set()
+    for row, text in zip(by_id(remove_repeated_passages(documents(spark, texts))), texts):
+        for match in re.finditer(r"(?<!\S)(?=((?:\S+ ){39}\S+))(?=(.{95,}?\S)(?!\S))", text):
+            window, at = max(match.groups(), key=len), match.start()
+            overlaps = [min(end, at + len(window)) - max(start, at) for start, end in row.removed_spans]
+            assert window not in seen or max(overlaps, default=0) >= 96
+            seen.add(window)
+
+
 @pytest.mark.parametrize("phrase", ["spam ", "buy now ", "ñu é\n"])
 def test_a_passage_that_only_stutters_is_found_too(spark, phrase):
     texts = [f"{prose(seed, 40)} {phrase * 51}{prose(seed + 100, 40)}" for seed in range(5)]
