@@ -95,6 +95,34 @@ def test_pruned_lexical_search_equals_scoring_every_pair(spark, monkeypatch, k,
     assert_rows(hits, tf_idf_hits(asked, chunks, k, max_distance))
 
 
+def bags(texts, idfs):
+    kind = pa.struct([("ids", pa.list_(pa.int64())), ("idfs", pa.list_(pa.float64()))])
+    return pa.chunked_array([[{"ids": ids, "idfs": np.asarray(idfs)[ids]} for ids in map(np.sort, texts)]], kind)
+
+
+def test_lexical_search_measures_little_more_than_its_hits_when_most_pairs_share_words(monkeypatch):
+    random = np.random.default_rng(4)
+    idfs = random.uniform(1, 3, 400)
+    asked, chunks = (bags((400 * random.random(shape) ** 2).astype(int), idfs) for shape in ((50, 12), (3000, 60)))
+    looked_up, weight_in = [], lexical._InvertedIndex.weight_in
+
+    def counted(index, lists, held):
+        looked_up.append(len(lists))
+        return weight_in(index, lists, held)
+
+    monkeypatch.setattr(lexical._InvertedIndex, "weight_in", counted)
+    askers = np.concatenate([question for question, _, _ in lexical.rank_sparse(asked, chunks, 5, 1.8)])
+    assert np.bincount(askers, minlength=50).min() >= 5
+    assert sum(looked_up) <= 50 * 12 * 6
+
+
+def test_a_chunk_without_a_shared_token_is_no_candidate_at_any_distance():
+    idfs = [0.0, 1.0, 2.0, 3.0]
+    asked, chunks = bags([[0, 1], [3]], idfs), bags([[1], [2], [0, 2]], idfs)
+    found = [hit for candidates in lexical.rank_sparse(asked, chunks, 5, 4.0) for hit in zip(*candidates)]
+    assert found == [(0, 0, 0.0), (0, 2, 2.0)]
+
+
 @pytest.mark.parametrize("few", [0, top_k.FEW_QUESTIONS])
 def test_equal_vectors_are_searched_once_also_in_several_blocks(spark, monkeypatch, few):
     monkeypatch.setattr(top_k, "FEW_QUESTIONS", few)
