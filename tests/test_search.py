@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from deskmart.arrow import from_matrix
 from deskmart.operators.answers import AnswerPolicy
@@ -70,6 +71,51 @@ def test_a_partition_larger_than_a_block_is_searched_in_pieces(spark, configure,
     assert_rows(hits, brute_force(questions, chunks, 3))
 
 
+@pytest.mark.parametrize("n_questions", [20, 16_000], ids=["few questions", "many questions"])
+def test_a_task_ranks_blocks_of_bounded_size_however_large_its_share(spark, configure, n_questions):
+    configure("spark.sql.shuffle.partitions", 1)
+
+    def first_chunk(asked, held, k):
+        if max(asked.nbytes, held.nbytes) > 10 << 20:
+            raise MemoryError(f"{len(asked)} questions and {len(held)} chunks at once")
+        yield np.arange(len(asked)), np.zeros(len(asked), int), np.zeros(len(asked))
+
+    questions, chunks = (
+        spark.range(count, numPartitions=1).selectExpr(f"id AS {key}", "array_repeat(float(id), 96) AS vector")
+        for key, count in (("question_id", n_questions), ("chunk_id", 60_000))
+    )
+    hits = top_k.top_k_join(questions, chunks, chunks.count, F.lit(4 * 96), first_chunk, 1)
+    assert_rows(hits.groupBy("chunk_id").count(), [(0, questions.count())])
+
+
+@pytest.fixture
+def in_stored_blocks(monkeypatch):
+    for limit in ("FEW_QUESTIONS", "MAX_BROADCAST_BYTES", "MAX_TILED_PAIRS"):
+        monkeypatch.setattr(top_k, limit, 0)
+    monkeypatch.setattr(top_k, "MIN_BLOCK_ROWS", 100)
+    monkeypatch.setattr(top_k, "BLOCK_BYTES", 1000)
+
+
+def test_stored_blocks_give_the_exact_hits_with_ties_across_blocks(spark, configure, in_stored_blocks):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    questions, chunks = (np.random.default_rng(n).normal(size=(n, 12)).astype(np.float32) for n in (50, 300))
+    chunks[::3] = questions[0] = questions[1]
+    asked = table(spark, "question_id", questions)
+    assert_rows(exact.nearest_chunks(asked, table(spark, "chunk_id", chunks), 5, 12), brute_force(questions, chunks, 5))
+    assert exact.nearest_chunks(asked, table(spark, "chunk_id", chunks[:, :3]), 5, 12).isEmpty()
+
+
+def test_stored_blocks_serve_the_lexical_search(spark, in_stored_blocks):
+    random = np.random.default_rng(6)
+    chunks, asked = (
+        [" ".join(f"w{word % 90}" for word in random.zipf(1.3, random.integers(longest))) for _ in range(count)]
+        for count, longest in ((200, 20), (50, 8))
+    )
+    questions = spark.createDataFrame(enumerate(asked), "question_id long, pregunta string")
+    index = spark.createDataFrame(enumerate(chunks), "chunk_id long, texto string")
+    assert_rows(lexical_search(questions, index), tf_idf_hits(asked, chunks))
+
+
 def test_lexical_search_ignores_order_punctuation_and_words_in_every_chunk(spark, any_size):
     index = spark.createDataFrame(
         list(enumerate(["de pago cita", "Cita, de PAGO", "de", "de turno"])), "chunk_id long, texto string"
