@@ -88,6 +88,16 @@ def test_a_task_ranks_blocks_of_bounded_size_however_large_its_share(spark, conf
     assert_rows(hits.groupBy("chunk_id").count(), [(0, questions.count())])
 
 
+def test_many_questions_do_not_pass_through_one_machine_however_large_the_index(spark, monkeypatch):
+    fetched, fetch = [], top_k._fetch
+    monkeypatch.setattr(top_k, "_fetch", lambda rows: fetched.append(fetch(rows)) or fetched[-1])
+    questions = spark.range(24_000).selectExpr("id AS question_id", "array_repeat(float(id), 384) AS vector")
+    chunks = spark.range(3).selectExpr("id AS chunk_id", "array_repeat(float(8000 * id + 3999.5), 384) AS vector")
+    hits = top_k.top_k_join(questions, chunks, lambda: 1_000_000, F.lit(4 * 384), exact.rank_dense, 1)
+    assert_rows(hits.select("question_id", "chunk_id"), [(at, at // 8000) for at in range(24_000)])
+    assert sum(map(len, fetched)) <= top_k.FEW_QUESTIONS + 1
+
+
 @pytest.fixture
 def in_stored_blocks(monkeypatch):
     for limit in ("FEW_QUESTIONS", "MAX_BROADCAST_BYTES", "MAX_TILED_PAIRS"):
