@@ -2,7 +2,8 @@
 
 Spark splits a large file at line ends, and a task cannot see whether its split begins inside a quoted cell. A
 first pass therefore reports how each split would end in either case, and chaining those reports settles how each
-one begins. The second pass joins lines into records; only those that straddle splits are shuffled.
+one begins. Files of a single split need no such pass. The second pass joins lines into records; only those that
+straddle splits are shuffled, and only their splits are read once more.
 """
 
 import csv
@@ -37,13 +38,15 @@ def read_records(spark: SparkSession, path: str, multiline: bool = True) -> tupl
     header = _cells(opening[0].split("\r")[0]) if opening else []
 
     lines = splits.located(spark.read.text(path, lineSep=line_end))
-    began_in = _find_straddlers(lines) if multiline else {}
+    began_in, partition_of = _find_straddlers(lines) if multiline else ({}, {})
     assemble = partial(_assemble, began_in=began_in, header=header, line_end=line_end.encode())
-    lines = lines.select("split", "place", "line")
-    records = lines.mapInArrow(assemble, _PIECES).where("began_in IS NULL").select("record", "is_unclosed")
+    columns = ["split", "place", "line"]
+    records = lines.select(columns).mapInArrow(assemble, _PIECES).where("began_in IS NULL").drop("began_in", "place")
     if began_in:
-        concerned = lines.where(f"split IN ({', '.join(map(str, {*began_in, *began_in.values()}))})")
-        pieces = concerned.mapInArrow(assemble, _PIECES).where("began_in IS NOT NULL")
+        straddled = {*began_in, *began_in.values()}
+        nearby = splits.of_partitions(lines, map(partition_of.get, straddled))
+        concerned = nearby.where(f"split IN ({', '.join(map(str, straddled))})")
+        pieces = concerned.select(columns).mapInArrow(assemble, _PIECES).where("began_in IS NOT NULL")
         in_order = F.sort_array(F.collect_list(F.struct("place", "record")))["record"].cast("array<string>")
         mended = pieces.groupBy("began_in").agg(
             F.array_join(in_order, line_end).cast("binary"), F.max_by("is_unclosed", "place")
@@ -54,8 +57,8 @@ def read_records(spark: SparkSession, path: str, multiline: bool = True) -> tupl
     return header, records.where(~F.col("record").isin(b"", b"\r")).withColumn("record", without_return)
 
 
-def _find_straddlers(lines: DataFrame) -> dict[int, int]:
-    """For each split that begins inside a quoted cell, the split in which that record began."""
+def _find_straddlers(lines: DataFrame) -> tuple[dict[int, int], dict[int, int]]:
+    """For each split that begins inside a quoted cell, the split in which that record began; and their partitions."""
 
     def try_both_cases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, parts in splits.by_split(batches):
@@ -65,10 +68,10 @@ def _find_straddlers(lines: DataFrame) -> dict[int, int]:
                 if_inside, closes = bool(states[-1]), closes or not states.all()
                 if_outside = bool(_ends_in_quotes(part["line"], if_outside)[-1])
             report = {"if_outside": [if_outside], "if_inside": [if_inside], "closes": [closes]}
-            yield pa.record_batch({name: part[name][:1] for name in ("file", "place", "split")} | report)
+            yield pa.record_batch({name: part[name][:1] for name in ("file", "place", "split", "partition")} | report)
 
-    schema = "file long, place long, split long, if_outside boolean, if_inside boolean, closes boolean"
-    reports = lines.where("is_part").mapInArrow(try_both_cases, schema).collect()
+    schema = "file long, place long, split long, partition int, if_outside boolean, if_inside boolean, closes boolean"
+    reports = splits.of_split_files(lines).mapInArrow(try_both_cases, schema).collect()
     began_in = {}
     for _, own in groupby(sorted(reports), itemgetter(0)):
         is_inside, origin = False, None
@@ -78,7 +81,7 @@ def _find_straddlers(lines: DataFrame) -> dict[int, int]:
             if report.closes or not is_inside:
                 origin = report.split
             is_inside = report.if_inside if is_inside else report.if_outside
-    return began_in
+    return began_in, {report.split: report.partition for report in reports}
 
 
 def _assemble(

@@ -1,6 +1,8 @@
-"""Small metadata operations on any file system that Spark can reach. Table data never passes here."""
+"""Small metadata operations on any file system that Spark can reach. No table is read whole here."""
 
 import uuid
+from collections.abc import Iterator
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -46,6 +48,26 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def scanned_name(spark: SparkSession, uri: str) -> str:
+    """One of a scan's ``inputFiles`` as that scan spells it in ``_metadata.file_path``."""
+    as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    return as_path(as_path(unquote(uri)).toString()).toUri().toString()
+
+
+def read_blocks(spark: SparkSession, uri: str, size: int = 512) -> Iterator[bytes]:
+    """One of a scan's ``inputFiles`` in blocks, unpacked as the scan would, for a caller that needs its first bytes."""
+    file_system, location = _resolve(spark, unquote(uri))
+    if not file_system.getFileStatus(location).getLen():
+        return
+    codecs = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.CodecStreams")
+    stream = codecs.createInputStream(spark._jsc.hadoopConfiguration(), location)
+    try:
+        while block := bytes(stream.readNBytes(size)):
+            yield block
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or overwrite a small UTF-8 file."""
     file_system, location = _resolve(spark, path)

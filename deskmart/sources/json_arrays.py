@@ -7,6 +7,8 @@ begins. The second pass cuts the text into runs of some thousand whole elements,
 
 from codecs import BOM_UTF8
 from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -20,8 +22,11 @@ from pyspark.sql import functions as F
 from deskmart.functions.cells import WHOLE_JSON_STRINGS
 from deskmart.functions.columns import computed_once
 from deskmart.operators.sizing import tasks_for
-from deskmart.sources import scratch, splits
+from deskmart.sources import files, scratch, splits
 
+_ARRAY_OPENINGS = (b"[", b"[{", b"[}", b"[]", b"[\r", b"[\n")
+# Opening a file is mostly waiting for the store.
+_FILES_AT_ONCE = 16
 _MARKS = bytes(byte in b'"[]{}' for byte in range(256))
 _FRAGMENTS = "file string, began_at long, run int, place long, part int, text binary, ends_file boolean"
 
@@ -43,14 +48,11 @@ class _Split(NamedTuple):
 
 
 def find_arrays(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    """The files under ``paths`` that open like an array of objects. Only their first splits matter."""
-    openings = _scan(spark, paths).where("_metadata.file_block_start = 0").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("value").rlike(r"\A\s*\[[ \t]*(?:[{\]\r\n]|\z)").alias("opens_array"),
-        F.monotonically_increasing_id().alias("line"),
-    )
-    forms = openings.groupBy("file").agg(F.min_by("opens_array", "line").alias("is_array"))
-    return [row.file for row in forms.where("is_array").collect()]
+    """The files under ``paths`` that open like an array of objects. Only their first bytes are read."""
+    uris = _scan(spark, paths).inputFiles()
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        openings = pool.map(partial(_opening, spark), uris)
+    return [files.scanned_name(spark, uri) for uri, opening in zip(uris, openings) if opening in _ARRAY_OPENINGS]
 
 
 def read_elements(spark: SparkSession, paths: Sequence[str], arrays: Sequence[str]) -> DataFrame:
@@ -79,6 +81,18 @@ def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.read.text(list(paths), lineSep="}")
 
 
+def _opening(spark: SparkSession, uri: str) -> bytes:
+    """A file's first byte after any white space, and the next one that is no blank or tab."""
+    text = b""
+    with closing(files.read_blocks(spark, uri)) as blocks:
+        for number, block in enumerate(blocks):
+            text = (text + (block if number else block.removeprefix(BOM_UTF8))).lstrip()
+            text = text[:1] + text[1:].lstrip(b" \t")
+            if len(text) > 1:
+                break
+    return text[:2]
+
+
 def _chain_splits(lines: DataFrame) -> dict[int, _Split]:
     """What a task needs to know about each split of the files that have several."""
 

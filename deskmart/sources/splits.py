@@ -6,12 +6,13 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def located(texts: DataFrame, *more_columns: str) -> DataFrame:
     """Each ``line`` of a text scan, with numbers for its ``file`` and ``split`` and the split's ``place`` in the file.
 
-    ``is_part`` says whether the file has other splits too.
+    ``is_part`` says whether the file has other splits too, and ``partition`` which task reads the split.
     """
     spark = texts.sparkSession
     lines = texts.selectExpr(
@@ -23,7 +24,24 @@ def located(texts: DataFrame, *more_columns: str) -> DataFrame:
         *more_columns,
     )
     # Spark sizes splits anew for every action, by the cores that it has just then. This fixes them for all passes.
-    return DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.rdd(), lines._jdf.schema()), spark)
+    fixed = DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.rdd(), lines._jdf.schema()), spark)
+    return fixed.withColumn("partition", F.spark_partition_id())
+
+
+def of_split_files(lines: DataFrame) -> DataFrame:
+    """The ``located`` lines of the files that have several splits. Partitions of whole files are not read."""
+    partitions = lines._jdf.queryExecution().toRdd().partitions()
+    concerned = [own.index() for own in partitions if any(split.length() < split.fileSize() for split in own.files())]
+    return of_partitions(lines, concerned).where("is_part")
+
+
+def of_partitions(lines: DataFrame, partitions: Iterable[int]) -> DataFrame:
+    """The ``located`` lines of some partitions. A filter on ``partition`` would still read all the others."""
+    spark = lines.sparkSession
+    wanted = spark._jvm.PythonUtils.toSeq(list(partitions)).toSet()
+    pruning = getattr(spark._jvm, "org.apache.spark.rdd.PartitionPruningRDD")
+    rows = pruning.create(lines._jdf.queryExecution().toRdd(), wanted)
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, lines._jdf.schema(), False), spark)
 
 
 def by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], Iterator[pa.RecordBatch]]]:

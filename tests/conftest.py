@@ -60,6 +60,18 @@ def any_size(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture
+def bytes_read(spark: SparkSession) -> Callable[[], int]:
+    """How many bytes the session has read from files since the test began."""
+    statistics = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getAllStatistics
+
+    def total() -> int:
+        return sum(own.getBytesRead() for own in statistics())
+
+    before = total()
+    return lambda: total() - before
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.temporary(spark)

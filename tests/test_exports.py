@@ -1,6 +1,7 @@
 """Large files, and event exports of mixed age and form. All rows are made up, and some deliberately corrupted."""
 
 import csv
+import gzip
 import json
 import random
 
@@ -46,6 +47,24 @@ def test_one_file_with_quoted_line_breaks_is_read_cell_for_cell_by_many_tasks(sp
     assert cells.select(F.spark_partition_id()).distinct().count() > 10
 
 
+def test_files_of_a_single_split_are_read_once(spark, tmp_path, bytes_read):
+    rows = [(str(number // 2), "two\nlines " * 20 if number % 3 else None) for number in range(8000)]
+    with (tmp_path / "one.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("id", "note"), *rows])
+    assert_rows(exports.read_csv(spark, str(tmp_path / "one.csv")), rows)
+    assert bytes_read() < 1.5 * (tmp_path / "one.csv").stat().st_size
+
+
+def test_a_record_that_straddles_two_splits_has_only_those_read_again(spark, tmp_path, configure, bytes_read):
+    rows = [(str(number), "x" * 1000) for number in range(10_000)]
+    rows[5000] = ("straddles", "line\n" * 200_000)
+    with (tmp_path / "one.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("id", "note"), *rows])
+    configure("spark.sql.files.maxPartitionBytes", 1_000_000)
+    assert_rows(exports.read_csv(spark, str(tmp_path / "one.csv")), rows)
+    assert bytes_read() < 2.7 * (tmp_path / "one.csv").stat().st_size
+
+
 def test_stray_quotes_and_short_rows_are_read_but_surplus_cells_and_open_quotes_are_not(spark, tmp_path):
     (tmp_path / "odd.csv").write_text('\na,b\n5" disk,1\n\n"x,y"\n1,2,,4\na,b\n2,"open\n3,end')
     expected = [('5" disk', "1", None), ("x,y", None, None), ("a", "b", None)]
@@ -90,6 +109,23 @@ def test_a_folder_of_an_array_and_of_lines_loses_no_event(warehouse, source_dir)
     assert_rows(warehouse.read(EVENTS).select("event_id"), [(str(number),) for number in range(300)])
 
 
+def test_the_form_of_a_file_is_told_from_its_first_bytes(spark, tmp_path, bytes_read):
+    write_lines(tmp_path / "lines.json", map(event, range(20_000)))
+    write_lines(tmp_path / "array.json", [[*map(event, range(20_000))]])
+    assert json_arrays.find_arrays(spark, [str(tmp_path)]) == [f"file:{tmp_path}/array.json"]
+    assert bytes_read() < (tmp_path / "lines.json").stat().st_size / 10
+
+
+def test_only_what_opens_like_an_array_of_objects_is_taken_for_one(spark, tmp_path):
+    arrays = ["[", "[]", "[}", "[ \t", "[\r1]", "\ufeff[{}]", "\n\f" * 3000 + "[" + " \t" * 3000 + "{}]"]
+    others = ["", " \n", "{}", "[1]", "[[{}]]", "[INFO] {}", "}[{}]", " \ufeff[{}]", "[" + " " * 3000 + "null]"]
+    for number, content in enumerate([*arrays, *others]):
+        (tmp_path / f"{number}.json").write_bytes(content.encode())
+        (tmp_path / f"{number}.json.gz").write_bytes(gzip.compress(content.encode()) if content else b"")
+    expected = [f"file:{tmp_path}/{number}.{kind}" for number in range(len(arrays)) for kind in ("json", "json.gz")]
+    assert sorted(json_arrays.find_arrays(spark, [str(tmp_path)])) == expected
+
+
 def array_elements(spark, folder):
     paths = [str(folder)]
     rows = json_arrays.read_elements(spark, paths, json_arrays.find_arrays(spark, paths)).collect()
