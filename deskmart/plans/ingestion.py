load_event_exports: drop the passes whose answer is already known

Symptom: The event loader read every array file to chain its splits even if it had only one, started a task on every split to see whether any event exists, and read back an empty folder to count no rejects.
Evidence: With 1,012,000 events, the split pass read 494,028 rows and reported on none, the emptiness test read 24,591 rows in 22 tasks, and the count took two more stages.
Fix: Chain splits only in partitions of files that are split, stop looking at the first event, and count rejects only if the load met some.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 764 -> 759 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 9.29 -> 5.77 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3122 -> 2934 s, shuffle 3.73 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 56.11 -> 34.84 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 848 -> 727 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 9.29 -> 5.77 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -143,14 +143,16 @@ def load_events(warehouse: Warehouse, *paths: str) -> int:
     spark, folder = warehouse.spark, rejects_folder(warehouse, EVENTS)
     records = exports.read_events(spark, *paths)
     broken = exports.unparsed_rows(records)
-    if exports.parsed_rows(records).isEmpty():
+    # This reads on only until it finds an event, whereas isEmpty starts a task on every split.
+    if not exports.parsed_rows(records).select(F.lit(True)).take(1):
         logger.warning("No events in %s; %s stays as it is", list(paths), EVENTS.name)
     else:
         seen = Observation()
         observed = records.observe(seen, F.count(exports.UNPARSED_RECORD).alias("broken"))
         warehouse.replace(EVENTS, map_events(exports.parsed_rows(observed)))
         if not seen.get["broken"]:
-            broken = broken.limit(0)
+            broken.limit(0).write.parquet(folder, mode="overwrite")
+            return 0
     broken.write.parquet(folder, mode="overwrite")
     return spark.read.schema(broken.schema).parquet(folder).count()
 

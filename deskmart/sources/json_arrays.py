@@ -2,7 +2,8 @@
 
 Spark splits a file at closing braces, and a task cannot see whether its split begins inside a string, or how deep.
 A first pass reports what each split would do in either case, and chaining those reports settles how each one
-begins. The second pass cuts the text into runs of some thousand whole elements, which Spark's parser then reads.
+begins. Files of a single split need no such pass. The second pass cuts the text into runs of some thousand whole
+elements, which Spark's parser then reads.
 """
 
 from codecs import BOM_UTF8
@@ -110,7 +111,7 @@ def _chain_splits(lines: DataFrame) -> dict[int, _Split]:
             yield pa.record_batch(where | report | {"size": [size]})
 
     schema = "file long, place long, split long, flips boolean, deepens array<long>, lowest array<long>, size long"
-    reports = lines.where("is_part").drop("path").mapInArrow(try_both_cases, schema).collect()
+    reports = splits.of_split_files(lines).drop("path").mapInArrow(try_both_cases, schema).collect()
     known = {}
     for _, own in groupby(sorted(reports), itemgetter(0)):
         state, n_read, head, _ = _Split()

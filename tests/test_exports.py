@@ -155,6 +155,34 @@ def test_arrays_are_read_element_for_element_wherever_splits_and_batches_end(spa
         assert sorted(json.dumps(json.loads(value)) for value in found[name]) == sorted(map(json.dumps, expected))
 
 
+def test_an_array_of_a_single_split_is_read_once(spark, tmp_path, bytes_read):
+    records = [{"id_evento": None, "json_detalle": "x" * 100}] * 20_000
+    write_lines(tmp_path / "array.json", [records])
+    assert [*map(json.loads, array_elements(spark, tmp_path)["array.json"])] == records
+    assert bytes_read() < 1.5 * (tmp_path / "array.json").stat().st_size
+
+
+def test_one_event_is_enough_to_know_that_the_exports_are_not_empty(warehouse, tmp_path, configure, bytes_read):
+    for number in range(20):
+        write_lines(tmp_path / f"part-{number}.json", [event(number)] * 20)
+    configure("spark.sql.files.maxPartitionBytes", 100_000)
+    assert ingestion.load_events(warehouse, str(tmp_path)) == 0
+    # Files this small are read whole for their form too, and then for their fields and for the load.
+    assert bytes_read() < 3.5 * sum(path.stat().st_size for path in tmp_path.iterdir())
+    assert warehouse.read(EVENTS).count() == 400
+
+
+def test_events_behind_broken_files_are_loaded_and_a_sound_load_clears_the_rejects(warehouse, tmp_path, configure):
+    for number in range(6):
+        (tmp_path / f"{number}.json").write_text("not json\n" * 10)
+    write_lines(tmp_path / "last.json", [{"id_evento": None}] * 2)
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    assert ingestion.load_events(warehouse, str(tmp_path)) == 60
+    assert_rows(warehouse.read(EVENTS).select("event_id"), [(None,), (None,)])
+    assert ingestion.load_events(warehouse, str(tmp_path / "last.json")) == 0
+    assert warehouse.spark.read.parquet(ingestion.rejects_folder(warehouse, EVENTS)).isEmpty()
+
+
 def test_a_large_broken_array_is_set_aside_as_written_in_small_pieces(spark, tmp_path, configure):
     whole = json.dumps([{"id_evento": number} for number in range(200)])
     broken = {"cut": whole[:-1], "comma": whole.replace("100},", "100}"), "twice": whole + whole}
