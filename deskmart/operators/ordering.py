prepare_training_text: compute the joined rows and their counts once

Symptom: The visits were cleaned, joined to the customers and grouped twice, and both outputs were read back only to be counted.
Evidence: The seeded shuffle unions two branches of one grouping, and Spark ran each from the start: with 407,232 visits, the same shuffles of 30 MB and 27 MB were each written twice. Counting the outputs read 492,494 rows in four stages.
Fix: Checkpoint the grouped rows before the branches part, and count both outputs while they are written.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 944 -> 870 s, shuffle 1.13 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 5.36 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 3686 -> 3201 s, shuffle 10.62 -> 5.17 GB, spill 0.50 -> 0.00 GB, read 46.59 -> 32.35 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 508 -> 411 MB; with hot keys, at 1 GB of input CPU 1041 -> 908 s, shuffle 1.13 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 6.54 -> 5.34 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -52,8 +52,8 @@ def seeded_shuffle(rows: DataFrame, seed: int, name: str = "shuffle_position") -
 
 def _number_copies(rows: DataFrame) -> DataFrame:
     # Copies are counted and then written out again. A row with very many is first cut into blocks, which
-    # are dealt out to different tasks.
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    # are dealt out to different tasks. The counts are stored, or first and further blocks would each compute them.
+    counted = scratch.checkpoint(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
     last = F.col("_copies") - 1
     blocks = counted.withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_BLOCK))))
     further_blocks = blocks.where("_first > 0").repartition(tasks_for(rows), "_first", *rows.columns)

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from deskmart.functions.text import tokenize
@@ -78,11 +78,14 @@ def encode_for_training(
     rows = with_split(seeded_shuffle(_keep(joined, "id_atencion", text_column), seed), train_share)
 
     fitted = fit_vocabulary(rows.where(F.col("split") == TRAIN), text_column, "shuffle_position")
-    vocabulary = write_output(fitted, output_dir, VOCABULARY)
-    encoded = write_output(encode(rows, text_column, vocabulary), output_dir, ENCODED, partition_by="split")
-
-    sizes = dict(encoded.groupBy("split").count().collect())
-    result = TrainingText(encoded, vocabulary, sizes.get(TRAIN, 0), sizes.get(VALIDATION, 0), vocabulary.count())
+    # The outputs are counted as they are written.
+    tokens, sizes = Observation(), Observation()
+    vocabulary = write_output(fitted.observe(tokens, F.count("*").alias("count")), output_dir, VOCABULARY)
+    by_split = (F.count_if(F.col("split") == split).alias(split) for split in (TRAIN, VALIDATION))
+    with_ids = encode(rows, text_column, vocabulary).observe(sizes, *by_split)
+    encoded = write_output(with_ids, output_dir, ENCODED, partition_by="split")
+
+    result = TrainingText(encoded, vocabulary, sizes.get[TRAIN], sizes.get[VALIDATION], tokens.get["count"])
     logger.info(
         "%d training rows, %d validation rows, %d tokens",
         result.train_rows,
