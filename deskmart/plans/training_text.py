prepare_training_text: join only the customers whose id repeats

Symptom: Once the customers outgrew a broadcast, every visit was cleaned an extra time to look for hot keys and then shuffled with its text, although the customers supply no column.
Evidence: With 407,232 visits, the hot-key searches took six stages and the join shuffled 30 MB. Only 2,928 of 77,207 customer rows share their id, and in this left join only those change the result.
Fix: If the text comes from the visits and the customers are too large to broadcast, keep only the rows of repeated ids. These are broadcast if they fit Spark's threshold, and otherwise take the salted join as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 944 -> 870 s, shuffle 1.13 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 5.36 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 3686 -> 3201 s, shuffle 10.62 -> 5.17 GB, spill 0.50 -> 0.00 GB, read 46.59 -> 32.35 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 508 -> 411 MB; with hot keys, at 1 GB of input CPU 1041 -> 908 s, shuffle 1.13 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 6.54 -> 5.34 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -10,7 +10,8 @@ from deskmart.functions.text import tokenize
 from deskmart.operators.cleaning import clean_customers, clean_visits
 from deskmart.operators.customers import enrich
 from deskmart.operators.ordering import seeded_shuffle, with_position
-from deskmart.operators.sizing import tasks_for
+from deskmart.operators.sizing import fits_broadcast, tasks_for
+from deskmart.operators.skew import skew_join
 from deskmart.operators.vocabulary import TRAIN, VALIDATION, encode, fit_vocabulary, with_split
 from deskmart.sources import exports, scratch
 from deskmart.sources.outputs import write_output
@@ -74,7 +75,11 @@ def encode_for_training(
     if text_column not in visits.columns + customers.columns:
         raise ValueError(f"The exports have no text column {text_column!r}")
     # Staged and narrow, the customers are known to be small far more often than their CSV file suggests.
-    joined = enrich(visits, scratch.stage(_keep(customers, "id_cliente", text_column)))
+    lookup = scratch.stage(_keep(customers, "id_cliente", text_column))
+    if text_column in visits.columns and not fits_broadcast(lookup):
+        # The customers supply no column, so a visit with one customer row comes out just like a visit with none.
+        lookup = scratch.stage(_with_repeated_ids(lookup))
+    joined = enrich(visits, lookup)
     rows = with_split(seeded_shuffle(_keep(joined, "id_atencion", text_column), seed), train_share)
 
     fitted = fit_vocabulary(rows.where(F.col("split") == TRAIN), text_column, "shuffle_position")
@@ -110,5 +115,11 @@ def encode_visits(visits: DataFrame, vocabulary_dir: str, output_dir: str) -> Da
     return write_output(encoded.drop(TEXT_COLUMN), output_dir, ENCODED)
 
 
+def _with_repeated_ids(customers: DataFrame) -> DataFrame:
+    """All rows of the customers that have several."""
+    repeated = customers.groupBy("id_cliente").count().where("count > 1").select("id_cliente")
+    return skew_join(customers, scratch.stage(repeated), "id_cliente", "left_semi")
+
+
 def _keep(rows: DataFrame, *names: str) -> DataFrame:
     return rows.select([name for name in rows.columns if name in names])
