@@ -77,10 +77,15 @@ def ingest(spark: SparkSession, source_dir: str, namespace: str, options: LoadOp
         )
     views = kpi_views.publish_views(warehouse)
 
+    # Counting the tables first lists their files for the views too. Scans that start together each list them anew.
+    tables = (VISITS, CUSTOMERS, EVENTS)
+    counts = run_together(spark, *(warehouse.read(table).count for table in tables))
+    loaded = {table.name: count for table, count in zip(tables, counts)}
+    dropped = {name: count - loaded[name] for name, count in exported.items()} | {EVENTS.name: broken_events}
+    one_row = spark.range(1, numPartitions=1)
     report = [
-        *(_size(warehouse, name, "table", F.lit(count) - F.count("*")) for name, count in exported.items()),
-        _size(warehouse, EVENTS.name, "table", F.lit(broken_events)),
-        *(_size(warehouse, name, "view", F.lit(None)) for name in views),
+        *(one_row.select(_size(name, "table", F.lit(count), dropped[name])) for name, count in loaded.items()),
+        *(spark.table(warehouse.identifier(name)).select(_size(name, "view", F.count("*"))) for name in views),
     ]
     return reduce(DataFrame.union, report)
 
@@ -169,13 +174,13 @@ def _opened(spark: SparkSession, path: str, schema: StructType, options: LoadOpt
         yield raw
 
 
-def _size(warehouse: Warehouse, name: str, kind: str, dropped: Column) -> DataFrame:
-    return warehouse.spark.table(warehouse.identifier(name)).agg(
+def _size(name: str, kind: str, rows: Column, dropped: int | None = None) -> list[Column]:
+    return [
         F.lit(name).alias("object_name"),
         F.lit(kind).alias("object_kind"),
-        F.count("*").alias("row_count"),
-        dropped.cast("long").alias("rows_dropped"),
-    )
+        rows.cast("long").alias("row_count"),
+        F.lit(dropped).cast("long").alias("rows_dropped"),
+    ]
 
 
 def _store_visits(warehouse: Warehouse, raw: DataFrame) -> None:

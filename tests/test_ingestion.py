@@ -84,6 +84,21 @@ def test_exports_reach_the_views_and_a_rerun_changes_nothing(spark, warehouse, s
     assert all(column.description for column in spark.catalog.listColumns(warehouse.identifier(VISITS.name)))
 
 
+def test_the_views_of_the_report_find_the_files_of_their_tables_listed(spark, warehouse, source_dir):
+    discovered = getattr(spark._jvm, "org.apache.spark.metrics.source.HiveCatalogMetrics").METRIC_FILES_DISCOVERED()
+    report = ingestion.ingest(spark, str(source_dir), warehouse.namespace)
+    before = discovered.getCount()
+    assert len(report.collect()) == 6
+    assert discovered.getCount() == before
+
+
+def test_a_first_run_without_events_reports_an_empty_event_table(spark, warehouse, tmp_path):
+    write_csv(tmp_path / ingestion.VISITS_FILE, [visit(id_cliente="")])
+    write_csv(tmp_path / ingestion.CUSTOMERS_FILE, [customer(), customer()])
+    report = ingestion.ingest(spark, str(tmp_path), warehouse.namespace)
+    assert [row[2:] for row in report.collect()] == [(0, 1), (2, 0), (0, 0), *[(0, None)] * 3]
+
+
 def test_the_views_agree_with_the_operators(spark, warehouse, small_data, configure):
     configure("spark.sql.session.timeZone", "America/Bogota")
     visits, customers, events = (read(spark, small_data) for read in (inputs.visits, inputs.customers, inputs.events))
